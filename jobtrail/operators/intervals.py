@@ -1,0 +1,87 @@
+"""Matching points with the intervals that hold them, without trying all pairs within a key.
+
+Points are 64-bit integers; intervals include both ends. Both operators lay grids with cells of
+1, 2, 4, ... units over the number line and put each interval on the one grid that suits it. A point
+then visits one cell on each grid that its key uses, which is usually one grid and at most 64.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobtrail.operators.keyed import skew_join, union_all
+from jobtrail.operators.ordered import lowest, running
+from jobtrail.sources.scratch import materialize
+
+MIN_LONG = -(1 << 63)
+MAX_LONG = (1 << 63) - 1
+
+
+def _highest_bit(number: Column) -> Column:
+    return F.length(F.bin(number)) - 1
+
+
+def _cell(point: str) -> Column:
+    """The number of the point's cell on grid `_level`. Flipping the sign bit keeps the order."""
+    return F.call_function("shiftrightunsigned", F.col(point).bitwiseXOR(MIN_LONG), F.col("_level"))
+
+
+def _non_empty(intervals: DataFrame, start: Column, end: Column) -> DataFrame:
+    return intervals.withColumns({"_start": start, "_end": end}).where(F.col("_start") <= F.col("_end"))
+
+
+def _on_grids(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each point once per grid on which some interval of its key might hold it."""
+    grids = intervals.groupBy(*keys, "_level").agg(F.min("_start").alias("_from"), F.max("_end").alias("_to"))
+    return (
+        skew_join(points, grids, keys)
+        .where(F.col("_at").between(F.col("_from"), F.col("_to")))
+        .withColumn("_cell", _cell("_at"))
+        .drop("_from", "_to")
+    )
+
+
+def join_within(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: Column, start: Column, end: Column
+) -> DataFrame:
+    """Inner join of points and intervals on `keys` and `start <= at <= end`.
+
+    An interval spans at most three cells, none longer than itself, so it meets only nearby points.
+    """
+    sized = _non_empty(intervals, start, end).withColumn("_level", _highest_bit(F.col("_end") - F.col("_start") + 2))
+    cells = sized.withColumn("_cell", F.explode(F.sequence(_cell("_start"), _cell("_end"))))
+    return (
+        skew_join(_on_grids(points.withColumn("_at", at), sized, keys), cells, [*keys, "_level", "_cell"])
+        .where(F.col("_at").between(F.col("_start"), F.col("_end")))
+        .drop("_at", "_start", "_end", "_level", "_cell")
+    )
+
+
+def lowest_covering(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: Column, end: Column, value: str
+) -> DataFrame:
+    """For each (keys, at) that some interval holds, the least `value` among those intervals.
+
+    The work is linear even if every interval holds every point. An interval goes on the coarsest
+    grid that separates its ends. There it runs from its start to the end of an even cell, and from
+    the beginning of the next, odd cell to its end. A running minimum, forwards through even cells
+    and backwards through odd ones, therefore meets exactly the intervals that hold a point.
+    """
+    sized = _non_empty(intervals, start, end).select(*keys, "_start", "_end", value)
+    sized = materialize(sized.withColumn("_level", _highest_bit(F.col("_start").bitwiseXOR(F.col("_end")))))
+    ends = (
+        sized.withColumn("_at", F.explode(F.array("_start", "_end")))
+        .groupBy(*keys, "_level", "_at")
+        .agg(F.min(value).alias(value))
+        .withColumns({"_cell": _cell("_at"), "_is_point": F.lit(False)})
+    )
+    probes = _on_grids(points.select(*keys, F.col(at).alias("_at")), sized, keys).withColumn("_is_point", F.lit(True))
+    forwards = F.col("_cell").bitwiseAND(1) == 0
+    sweep = union_all([ends, probes]).withColumn("_step", F.when(forwards, F.col("_at")).otherwise(F.bitwise_not("_at")))
+    swept = running(materialize(sweep), [*keys, "_level", "_cell"], ["_step", "_is_point"], _least=lowest(F.col(value)))
+    return (
+        swept.where(F.col("_is_point") & F.col("_least").isNotNull())
+        .groupBy(*keys, F.col("_at").alias(at))
+        .agg(F.min("_least").alias(value))
+    )

@@ -1,0 +1,79 @@
+"""Per-key picks and joins that stay parallel when one key holds a large share of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# The columns that identify one step of one job.
+STEP = ["job_id", "job_type"]
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. Missing columns become null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*(name for name in rows.columns if name not in keys))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's least row by `order`. Every task sends one row per key into the shuffle.
+
+    All columns are carried along, so select the needed ones first.
+    """
+    pick = F.min_by(_others(rows, keys), F.struct(*order))
+    return rows.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's greatest row by `order`; the counterpart of `first_per_key`."""
+    pick = F.max_by(_others(rows, keys), F.struct(*order))
+    return rows.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*")
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    """Each key's first `limit` rows, with their place from 1 in `pos`.
+
+    Spark cuts every task's share of a key to the limit ahead of the shuffle, for limits up to
+    `spark.sql.optimizer.windowGroupLimitThreshold`. Use `ordered.numbered` for larger ones.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("pos", place).where(F.col("pos") <= limit)
+
+
+def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key with a side that has few rows for each key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
+    nothing after the join relies on its partitioning. An aggregated side or a following `groupBy`
+    on the same keys silently rules that out. Joining on the keys' hash as well gives the join a
+    partitioning of its own, so it can always be split. Spark still broadcasts a small side.
+    """
+    key_hash = F.xxhash64(*keys)
+    joined = many.withColumn("_key_hash", key_hash).join(
+        few.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
+    )
+    return joined.drop("_key_hash")
+
+
+def having_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `wanted`. Either side may repeat a key any number of times."""
+    return skew_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def lacking_key(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `unwanted`, which holds each key only a few times."""
+    return skew_join(rows, unwanted.select(*keys), keys, "left_anti")
+
+
+def grand_total(rows: DataFrame, column: str) -> Column:
+    """The sum of a column over all of `rows`, for use in another frame's expressions."""
+    return rows.select(F.sum(column)).scalar()
+
+
+def or_zero(number: Column | str) -> Column:
+    """The number, or 0 in place of null."""
+    return F.coalesce(number, F.lit(0))

@@ -1,0 +1,189 @@
+"""Running values along each key's rows, without sending a hot key to a single task.
+
+A plain window sorts all rows of a key in one task. Here a sample first finds the keys that are too
+large for that and cuts each of them into consecutive slices of about equal size. The window runs
+within slices, and one summary row per slice carries the running values across the cuts. All other
+keys pass through the same single shuffle whole. The sample affects only the balance, never results.
+"""
+
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+from jobtrail.operators.keyed import or_zero, skew_join
+from jobtrail.sources.scratch import materialize
+
+SLICE_ROWS_SETTING = "spark.jobtrail.minSliceRows"
+DEFAULT_SLICE_ROWS = 25_000
+
+# Slices grow beyond their minimum size rather than beyond this number, which bounds the sample
+# and the broadcast summaries whatever the size of the input.
+MAX_SLICES = 8192
+SAMPLES_PER_SLICE = 8
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of `value` over a key's rows up to the current one. Null values are skipped."""
+
+    value: Column
+    over_frame: Callable[[Column], Column]
+    over_slice: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    includes_current: bool = True
+
+    @property
+    def before(self) -> "Running":
+        """The same aggregate over the earlier rows only."""
+        return replace(self, includes_current=False)
+
+
+def total(value: Column) -> Running:
+    """The running sum, 0 over no rows."""
+    return Running(value, F.sum, F.sum, lambda own, carried: or_zero(own) + or_zero(carried))
+
+
+def highest(value: Column) -> Running:
+    """The greatest value so far."""
+    return Running(value, F.max, F.max, F.greatest)
+
+
+def lowest(value: Column) -> Running:
+    """The least value so far."""
+    return Running(value, F.min, F.min, F.least)
+
+
+def latest(value: Column) -> Running:
+    """The most recent value. Over a union of facts and probes this is an as-of join."""
+    return Running(
+        value,
+        lambda each: F.last(each, ignorenulls=True),
+        lambda each: F.max_by(each, F.when(each.isNotNull(), F.col("_position"))),
+        F.coalesce,
+    )
+
+
+def _position(rows: DataFrame, order: Sequence[str], descending: bool) -> Column:
+    """The order columns as one struct of integers that sorts ascending."""
+    parts = []
+    for index, name in enumerate(order):
+        is_time = isinstance(rows.schema[name].dataType, TimestampType)
+        number = F.unix_micros(name) if is_time else F.col(name).cast("long")
+        parts.append((F.bitwise_not(number) if descending else number).alias(f"p{index}"))
+    return F.struct(*parts)
+
+
+def _sample_cuts(points: DataFrame) -> list[dict]:
+    """Ascending (key hash, position) pairs that divide the keys holding two slices or more."""
+    min_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    count = points.count()
+    if count < 2 * min_rows:
+        return []
+    slice_rows = max(min_rows, count // MAX_SLICES)
+    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = sorted(points.sample(fraction=stride / slice_rows, seed=0).collect())
+    cuts = []
+    for _, group in groupby(sample, key=lambda point: point.key):
+        of_key = list(group)
+        if len(of_key) >= 2 * stride:
+            cuts += of_key[stride::stride]
+    return [cut.asDict(recursive=True) for cut in cuts]
+
+
+def _cuts_passed(point: Column, cuts: list[dict], point_type: str) -> Column:
+    """How many of the cuts lie at or before `point`, by binary search."""
+    table = F.from_json(F.lit(json.dumps(cuts)), f"array<{point_type}>")
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda passed, step: F.when(F.get(table, passed + step - 1) <= point, passed + step).otherwise(passed),
+    )
+
+
+class KeyOrder:
+    """Rows prepared for one or more passes in `order` within each key; all passes share one shuffle.
+
+    Keys and order columns must not be null. The order columns are integers, booleans or times and
+    must together tell a key's rows apart. The input is read up to three times, so `materialize` it
+    if it is costly to compute.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False):
+        self._keys = list(keys)
+        key_hash = F.xxhash64(*keys)
+        point = [key_hash.alias("key"), F.col("_position").alias("position")]
+        rows = rows.withColumn("_position", _position(rows, order, descending))
+        points = rows.select(*point)
+        self._is_hot = None
+        if cuts := _sample_cuts(points):
+            self._is_hot = key_hash.isin(*{cut["key"] for cut in cuts})
+            slice_number = _cuts_passed(F.struct(*point), cuts, points.schema.simpleString())
+            rows = rows.withColumn("_slice", F.when(self._is_hot, slice_number).otherwise(0))
+        self._group = [*keys, "_slice"] if cuts else self._keys
+        self.rows = rows
+
+    def scan(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
+        """Add running aggregates to `self.rows`, or to the filtered or extended result of a scan."""
+        in_order = Window.partitionBy(*self._group).orderBy("_position")
+        own = {
+            name: each.over_frame(each.value).over(
+                in_order.rowsBetween(Window.unboundedPreceding, 0 if each.includes_current else -1)
+            )
+            for name, each in aggregates.items()
+        }
+        if self._is_hot is None:
+            return rows.withColumns({name: each.merge(own[name], F.lit(None)) for name, each in aggregates.items()})
+        return (
+            rows.withColumns(own)
+            .join(F.broadcast(self._carried(rows, aggregates)), self._group, "left")
+            .withColumns({name: each.merge(F.col(name), F.col("_carried")[name]) for name, each in aggregates.items()})
+            .drop("_carried")
+        )
+
+    def _carried(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+        """For each slice of a hot key, the aggregates over all earlier slices."""
+        earlier = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        summaries = (
+            rows.where(self._is_hot)
+            .groupBy(*self._group)
+            .agg(*(each.over_slice(each.value).alias(name) for name, each in aggregates.items()))
+        )
+        carried = (each.over_frame(F.col(name)).over(earlier).alias(name) for name, each in aggregates.items())
+        return materialize(summaries.select(*self._group, F.struct(*carried).alias("_carried")))
+
+
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False, **aggregates: Running
+) -> DataFrame:
+    """Add running aggregates in a single pass. See `KeyOrder` for what the input must be like."""
+    ordered = KeyOrder(rows, keys, order, descending)
+    return ordered.scan(ordered.rows, **aggregates).drop("_position", "_slice")
+
+
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "pos", descending: bool = False
+) -> DataFrame:
+    """Number each key's rows from 1, as a 64-bit integer."""
+    return running(rows, keys, order, descending, **{name: total(F.lit(1))})
+
+
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, **percents: int) -> DataFrame:
+    """Per key, the values of an integer column at rank ceil(percent * n / 100), ignoring nulls.
+
+    The built-in exact percentiles hold all of a key's values in one task's memory; this does not.
+    """
+    tally = materialize(rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count())
+    sizes = tally.groupBy(*keys).agg(F.sum("count").alias("size"))
+    ranked = skew_join(running(tally, keys, [column], rank=total(F.col("count"))), sizes, keys)
+    return ranked.groupBy(*keys).agg(
+        *(
+            F.min(F.when(F.col("rank") * 100 >= F.col("size") * percent, F.col(column))).alias(name)
+            for name, percent in percents.items()
+        )
+    )

@@ -1,0 +1,12 @@
+-- uses: log_events
+WITH buffered AS (
+    SELECT *, time_bucket(INTERVAL 2 SECOND, added_at) AS tick,
+        (row_number() OVER (PARTITION BY tick ORDER BY entry_id) - 1) // 200 AS batch
+    FROM log_events
+)
+SELECT min(entry_id) AS first_entry_id, max(entry_id) AS last_entry_id, count(*) AS events,
+    count(*) FILTER (NOT eos) AS lines, count(*) FILTER (eos) AS markers, min(added_at) AS opened_at,
+    CASE count(*) WHEN 200 THEN max(added_at) ELSE tick + INTERVAL 2 SECOND END AS flushed_at,
+    CASE count(*) WHEN 200 THEN 'size' ELSE 'time' END AS reason
+FROM buffered
+GROUP BY tick, batch

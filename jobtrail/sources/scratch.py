@@ -1,0 +1,74 @@
+"""Working space in the cluster's shared checkpoint folder.
+
+Intermediate results are written there as Parquet, which cuts their lineage and lets them outlive
+any executor. Only the uniquely named folders that this module makes are ever removed.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobtrail.sources.folders import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_made_in_scope: ContextVar[list["_ScratchFolder"] | None] = ContextVar("scratch_folders", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobtrail-"))
+    return context.getCheckpointDir()
+
+
+class _ScratchFolder(Folder):
+    """A folder with a new, unique name. It goes away with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.location = f"{shared_root(spark).rstrip('/')}/jobtrail-{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty folder that lasts as long as the enclosing `scratch_scope` or the application."""
+    folder = _ScratchFolder(spark, purpose)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made inside. Keeps endless jobs from piling them up."""
+    made: list[_ScratchFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, for results that are read several times or whose lineage must be cut."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
