@@ -13,7 +13,7 @@ from jobtrail.functions.text import byte_count
 from jobtrail.functions.times import HOUR, MINUTE, SECOND, floor_time, micros_between, shifted
 from jobtrail.operators.keyed import STEP, union_all
 from jobtrail.operators.ordered import latest, running
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize_large
 
 STATUS_COUNT_KEY = ["window_start", "source", "job_type", "status"]
 BURST_KEY = ["job_id", "window_start"]
@@ -109,7 +109,7 @@ def drain_times(endings: DataFrame, closings: DataFrame, within_seconds: int) ->
     tolerance = within_seconds * SECOND
     probes = endings.select("entry_id", *STEP, "status", "ended_at", shifted("ended_at", -tolerance).alias("at"))
     facts = closings.select("entry_id", *STEP, F.col("event_time").alias("at"))
-    merged = materialize(union_all([probes, facts]).withColumn("is_marker", F.col("ended_at").isNull()))
+    merged = materialize_large(union_all([probes, facts]).withColumn("is_marker", F.col("ended_at").isNull()))
     following = latest(F.when(F.col("is_marker"), F.struct("entry_id", "at")))
     drain_us = micros_between("ended_at", "marker.at")
     return (

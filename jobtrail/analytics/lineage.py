@@ -7,7 +7,7 @@ from jobtrail.functions.statuses import is_failure
 from jobtrail.operators.events import latest_statuses, plugin_spans
 from jobtrail.operators.keyed import skew_join, union_all
 from jobtrail.operators.ordered import latest, running
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize, materialize_large
 
 # The columns of a run that the functions below need, besides `job_id` and `request_id`.
 FOLDERS = ("input_dirs", "output_dir")
@@ -25,8 +25,9 @@ def with_parents(runs: DataFrame) -> DataFrame:
         F.struct(F.col("output_dir").alias("folder"), F.lit(True).alias("writes")),
     )
     writer = latest(F.when(F.col("writes") & (F.col("folder") != ""), F.struct(*own)))
+    folder_uses = materialize_large(runs.select(*own, F.inline(uses)))
     return (
-        running(materialize(runs.select(*own, F.inline(uses))), ["folder"], ["request_id", "writes"], parent=writer)
+        running(folder_uses, ["folder"], ["request_id", "writes"], parent=writer)
         .where(~F.col("writes"))
         .select(*own, "parent")
     )

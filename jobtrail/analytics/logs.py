@@ -8,7 +8,7 @@ from jobtrail.functions.text import TRACEBACK_HEADER, message_pattern
 from jobtrail.operators.events import distinct_lines, first_copies, latest_statuses
 from jobtrail.operators.keyed import STEP, having_key, or_zero, skew_join, top_per_key
 from jobtrail.operators.ordered import latest, running
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize, materialize_large
 
 LOG_ORDER = ["event_time", "entry_id"]
 
@@ -40,7 +40,7 @@ def tracebacks(log_events: DataFrame) -> DataFrame:
     is_indented = line.startswith(" ") | line.startswith("\t")
     header = F.when(is_header, F.struct(*LOG_ORDER))
     lines = materialize(distinct_lines(log_events, *STEP, "event_time", "line").drop("event_id"))
-    relevant = materialize(having_key(lines, lines.where(is_header), STEP))
+    relevant = materialize_large(having_key(lines, lines.where(is_header), STEP))
     above = latest(F.when(~is_indented, F.struct(header.alias("header")))).before
     closing_line = F.max(F.when(~is_indented & ~is_header, line))
     return (

@@ -10,7 +10,7 @@ from jobtrail.operators import kubernetes
 from jobtrail.operators.events import first_copies, plugin_spans, recency, reports, step_spans, terminal_reports
 from jobtrail.operators.keyed import STEP, or_zero, skew_join
 from jobtrail.operators.ordered import exact_percentiles, highest, latest, running, total
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize, materialize_large
 
 # The exit code of a process that was killed, which in a container mostly means out of memory.
 KILLED_EXIT_CODE = 137
@@ -18,7 +18,7 @@ KILLED_EXIT_CODE = 137
 
 def stale_reports(status_events: DataFrame) -> DataFrame:
     """The reports that lose against the one stored when they arrive, and whether that hides an end."""
-    arrivals = materialize(reports(status_events).select(*STEP, "entry_id", "event_id", "event_time", "status"))
+    arrivals = materialize_large(reports(status_events).select(*STEP, "entry_id", "event_id", "event_time", "status"))
     stored = highest(F.struct(*recency(), "event_id", "status")).before
     behind_us = micros_between("event_time", "stored.event_time")
     is_copy = F.col("event_id") == F.col("stored.event_id")
@@ -89,7 +89,8 @@ def daily_peaks(status_events: DataFrame) -> DataFrame:
         .select("job_type", F.explode("days").alias("day"))
         .select("job_type", (F.col("day") * DAY).alias("at"), F.lit(0).alias("change"))
     )
-    stops = materialize(changes.unionByName(midnights).groupBy("job_type", "at").agg(F.sum("change").alias("change")))
+    stops = changes.unionByName(midnights).groupBy("job_type", "at").agg(F.sum("change").alias("change"))
+    stops = materialize_large(stops)
     level, since = F.col("level"), F.timestamp_micros("since")
     return (
         running(stops, ["job_type"], ["at"], level=total(F.col("change")).before, since=latest(F.col("at")).before)

@@ -13,7 +13,7 @@ from jobtrail.model import CLEANUP, COMPLETED, ERRORED, FAILED, JOB_TYPES, RUNNI
 from jobtrail.operators.events import distinct_lines, first_copies, latest_statuses, lines
 from jobtrail.operators.keyed import STEP, grand_total, last_per_key, union_all
 from jobtrail.operators.ordered import exact_percentiles, latest, running
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize, materialize_large
 
 _JOB = ["job_id"]
 _TIME_ORDER = ["event_time", "entry_id"]
@@ -72,7 +72,7 @@ def route_counts(workflow_events: DataFrame) -> DataFrame:
 
     Only the changes of step, which the route's text has to hold anyway, are gathered per job.
     """
-    history = materialize(_history(workflow_events, "event_time", "error"))
+    history = materialize_large(_history(workflow_events, "event_time", "error"))
     step = F.col("current_step")
     change = F.when(~step.eqNullSafe(F.col("step_before")), F.struct(*_TIME_ORDER, step))
     routes = materialize(

@@ -15,33 +15,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """Each key's least row by `order`. Every task sends one row per key into the shuffle.
-
-    All columns are carried along, so select the needed ones first.
-    """
-    pick = F.min_by(_others(rows, keys), F.struct(*order))
-    return rows.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*")
+    """Each key's least row by `order`. Every task sends only one row per key into the shuffle."""
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each key's greatest row by `order`; the counterpart of `first_per_key`."""
-    pick = F.max_by(_others(rows, keys), F.struct(*order))
-    return rows.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*")
+    return first_per_key(rows, keys, *map(F.desc, order))
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    """Each key's first `limit` rows, with their place from 1 in `pos`.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str = "pos"
+) -> DataFrame:
+    """Each key's first `limit` rows, with their place from 1 in the column `name`.
 
     Spark cuts every task's share of a key to the limit ahead of the shuffle, for limits up to
     `spark.sql.optimizer.windowGroupLimitThreshold`. Use `ordered.numbered` for larger ones.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("pos", place).where(F.col("pos") <= limit)
+    return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
 def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

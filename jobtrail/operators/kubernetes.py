@@ -11,7 +11,7 @@ from jobtrail.model import ERRORED, KUBERNETES, SUCCEEDED
 from jobtrail.operators.intervals import MAX_LONG, MIN_LONG, lowest_covering
 from jobtrail.operators.keyed import first_per_key, last_per_key, union_all
 from jobtrail.operators.ordered import KeyOrder, latest, running, total
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize, materialize_large
 
 JOB_NAME_LABEL = "job-name"
 
@@ -155,7 +155,7 @@ def status_changes(
     is_deletion = F.col("watch_type").eqNullSafe(DELETED)
     observations = with_exit_codes(observations, versions, wanted=is_terminal(F.col("status")) & ~is_deletion)
     earlier = memory.withColumns({"seq": F.lit(MIN_LONG), "part": F.lit(-1)})
-    order = KeyOrder(materialize(union_all([observations, failures, earlier])), _JOB_NAME, _ARRIVAL)
+    order = KeyOrder(materialize_large(union_all([observations, failures, earlier])), _JOB_NAME, _ARRIVAL)
 
     is_failure = F.col("part") == POD
     own_status = F.when(is_deletion, "").otherwise(F.col("status"))

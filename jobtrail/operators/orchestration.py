@@ -16,7 +16,7 @@ from jobtrail.operators.events import terminal_reports
 from jobtrail.operators.keyed import or_zero, skew_join
 from jobtrail.operators.ordered import KeyOrder, lowest
 from jobtrail.operators.requests import SITE_SETTINGS
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize, materialize_large
 
 
 def _answers(responses: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _ending_reports(runs: DataFrame, status_events: DataFrame) -> DataFrame:
     """Per job, the report that ends each step, if any, and the number of its terminal reports."""
     routes = runs.select("job_id", "created_at", F.col("current_step").alias("at"), "answers", *SITE_SETTINGS)
     reports = terminal_reports(status_events).select("job_id", "job_type", "entry_id", "status", "added_at")
-    order = KeyOrder(materialize(skew_join(reports, routes, ["job_id"])), ["job_id"], ["entry_id"])
+    order = KeyOrder(materialize_large(skew_join(reports, routes, ["job_id"])), ["job_id"], ["entry_id"])
     rows = order.rows
     for step in JOB_TYPES:
         is_waiting = (F.col("at") == step) & F.col(f"answers.{step}.outcome").isNull()

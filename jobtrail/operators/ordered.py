@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from jobtrail.operators.keyed import or_zero, skew_join
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import is_small, materialize, materialize_large
 
 SLICE_ROWS_SETTING = "spark.jobtrail.minSliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -80,6 +80,8 @@ def _position(rows: DataFrame, order: Sequence[str], descending: bool) -> Column
 
 def _sample_cuts(points: DataFrame) -> list[dict]:
     """Ascending (key hash, position) pairs that divide the keys holding two slices or more."""
+    if is_small(points):
+        return []
     min_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     count = points.count()
     if count < 2 * min_rows:
@@ -110,8 +112,8 @@ class KeyOrder:
     """Rows prepared for one or more passes in `order` within each key; all passes share one shuffle.
 
     Keys and order columns must not be null. The order columns are integers, booleans or times and
-    must together tell a key's rows apart. The input is read up to three times, so `materialize` it
-    if it is costly to compute.
+    must together tell a key's rows apart. A large input is read up to three times, so pass it
+    through `materialize_large` if it is costly to compute.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False):
@@ -178,7 +180,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, **perce
 
     The built-in exact percentiles hold all of a key's values in one task's memory; this does not.
     """
-    tally = materialize(rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count())
+    tally = materialize_large(rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count())
     sizes = tally.groupBy(*keys).agg(F.sum("count").alias("size"))
     ranked = skew_join(running(tally, keys, [column], rank=total(F.col("count"))), sizes, keys)
     return ranked.groupBy(*keys).agg(

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from jobtrail.operators.keyed import having_key, or_zero, skew_join, union_all
 from jobtrail.operators.ordered import numbered, running, total
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize, materialize_large
 
 # A smallest block holds 2 ** LEAF_BITS lines, and every other one 2 ** FAN_BITS smaller blocks.
 LEAF_BITS = 10
 FAN_BITS = 8
 
 
-def _is_needed(count: Column | int) -> Column:
+def _is_needed(count: Column) -> Column:
     """Whether `count` visible lines that follow `newer` others overlap the page or begin the list.
 
     The beginning is kept so that a call with an empty page still learns its total.
@@ -70,7 +70,7 @@ def newest_lines(calls: DataFrame, lines: DataFrame, leaf_bits: int = LEAF_BITS,
     line's columns. An empty page is one row with `pos` 0 and nulls for the line.
     """
     details = [name for name in lines.columns if name != "job_id"]
-    asked_for = materialize(having_key(lines, calls, ["job_id"]))
+    asked_for = materialize_large(having_key(lines, calls, ["job_id"]))
     newest_first = numbered(asked_for, ["job_id"], ["event_time", "entry_id"], "rank", descending=True)
     ranked = materialize(newest_first.withColumn("rank", F.col("rank") - 1))
     sizes = ranked.groupBy("job_id").agg(F.count("*").alias("size"))
@@ -103,7 +103,7 @@ def newest_lines(calls: DataFrame, lines: DataFrame, leaf_bits: int = LEAF_BITS,
                 "total": F.coalesce("total", F.count("*").over(in_block)),
             }
         )
-        .where(_is_needed(1))
+        .where(on_page | ((F.col("newer") == 0) & (F.least("total", "stop") <= F.col("skip"))))
         .select(
             "call_id",
             F.when(on_page, F.least("total", "stop") - F.col("newer")).alias("pos"),

@@ -12,7 +12,7 @@ from jobtrail.operators.events import STATUS_DETAILS, first_copies, lines, recen
 from jobtrail.operators.keyed import having_key, union_all
 from jobtrail.operators.ordered import Running, highest, lowest, running
 from jobtrail.operators.paging import newest_lines
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize_large
 
 DEFAULT_PAGE_LINES = 1000
 
@@ -28,7 +28,7 @@ def _as_of_read(calls: DataFrame, events: DataFrame, **aggregates: Running) -> D
     merged = union_all([having_key(events, calls, ["job_id"]), probes]).withColumns(
         {"is_call": F.col("call_id").isNotNull(), "id": F.coalesce("call_id", "entry_id")}
     )
-    answered = running(materialize(merged), ["job_id"], ["added_at", "is_call", "id"], **aggregates)
+    answered = running(materialize_large(merged), ["job_id"], ["added_at", "is_call", "id"], **aggregates)
     return answered.where("is_call").select("call_id", "job_id", *aggregates)
 
 

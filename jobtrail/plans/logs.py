@@ -47,14 +47,14 @@ def timed_log_flush(spark: SparkSession, folder: str) -> DataFrame:
 
 def flush_markers(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Each step's flush marker, and whether it is live, has expired or was cleared by completion."""
-    data = Telemetry(spark, folder)
-    return maintenance.rebuild_flush_markers(Warehouse.temporary(spark), data.events(LOGS), data.events(WORKFLOW), now)
+    data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
+    return maintenance.rebuild_flush_markers(store, data.log_closings(), data.events(WORKFLOW), now)
 
 
 def flush_gate(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """For each step, whether cleanup would have to wait for its log at `now`."""
     data = Telemetry(spark, folder)
-    return flushing.gate_from_events(data.events(STATUS), data.events(LOGS), now)
+    return flushing.gate_from_events(data.events(STATUS), data.log_closings(), now)
 
 
 def log_retention(spark: SparkSession, folder: str, now: datetime = RETENTION_RUN) -> DataFrame:

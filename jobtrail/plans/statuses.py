@@ -42,7 +42,8 @@ def status_merge(spark: SparkSession, folder: str, cut: datetime = LAST_MINUTE)
     store.job_status.replace(events.status_rows(status_events.where(is_earlier)))
     changes = loading.merge_reports(store, status_events.where(~is_earlier))
     merged = store.job_status.read().select(*STEP, "status", "exit_code", "event_id", "updated_at")
-    return merged.join(changes, STEP, "left").fillna("untouched", ["change"])
+    old_status = F.when(F.col("change").isNull(), F.col("status")).otherwise(F.col("old_status"))
+    return merged.join(changes, STEP, "left").withColumn("old_status", old_status).fillna("untouched", ["change"])
 
 
 def confirmed_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ def workflow_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """How long each run in cleanup waited for its logs, and the final status that it got."""
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
     _backfill(data, store)
-    finished = workflows.complete(store, data.events(STATUS), data.events(LOGS))
+    finished = workflows.complete(store, data.events(STATUS), data.log_closings())
     return finished.select("job_id", "cleanup_at", "completed_at", "retries", "forced", "workflow_status")
 
 

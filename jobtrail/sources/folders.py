@@ -20,14 +20,6 @@ class Folder:
             return []
         return [child.getPath().getName() for child in self._files.listStatus(self._path)]
 
-    def size(self, up_to: int) -> int:
-        """The bytes stored under the path. Counting stops at `up_to`, so huge folders cost little."""
-        total = 0
-        listing = self._files.listFiles(self._path, True)
-        while total < up_to and listing.hasNext():
-            total += listing.next().getLen()
-        return min(total, up_to)
-
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._path)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.functions.times import utc_day
-from jobtrail.operators.keyed import lacking_key
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.tables import Commit, Table
 
@@ -25,11 +24,7 @@ class LogIndex(Table):
     def add(self, events: DataFrame) -> None:
         """Store the lines among log events. An entry that is stored already is not stored again."""
         lines = events.where(~F.col("eos")).withColumn("log_date", utc_day("event_time"))
-        if self._commits():
-            # Entries mostly come in order, so this bound spares reading nearly all of the index.
-            least = lines.agg(F.min("entry_id")).first()[0]
-            lines = lacking_key(lines, self.read().where(F.col("entry_id") >= F.lit(least)), ["entry_id"])
-        self.append(lines)
+        self.append_absent(lines, ["entry_id"], rising="entry_id")
 
     def read(self) -> DataFrame:
         """All lines that have not expired."""

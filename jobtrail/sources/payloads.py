@@ -1,7 +1,10 @@
 """Strict decoding and encoding of the JSON that streams and submissions carry.
 
-`from_json` would turn a number into a string and cannot tell a null from an absent field. Payloads
-are therefore parsed into variants, whose JSON types are checked before any value is converted.
+`from_json` reads the values, but it turns a number into a string, ignores trailing text and cannot
+tell a null from an absent field. If encoding the values again gives back the very same text, as it
+does for what the producers write, none of that has happened. Only the other payloads are parsed a
+second time, into a variant, to learn their JSON types.
+
 Bad input never fails a job; it is labelled, so that each consumer can drop or quarantine it.
 """
 
@@ -13,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.ids import log_event_id, status_event_id, workflow_event_id
-from jobtrail.functions.text import non_empty
 from jobtrail.functions.times import iso_text, parse_time
 from jobtrail.model import DOCKER, JOB_TYPES, LOGS, STATUS, STATUSES, WORKFLOW
 
@@ -24,14 +26,15 @@ OFF_SCHEMA = "off_schema"
 
 TEXT_LIST = "array<string>"
 
-# The variant types that may stand for each column type.
+# The variant types that may stand for each column type, and that of a JSON null.
 _JSON_TYPES = {
-    "string": ("STRING",),
-    "timestamp": ("STRING",),
-    "int": ("BIGINT",),
-    "boolean": ("BOOLEAN",),
-    TEXT_LIST: ("ARRAY<STRING>", "ARRAY<VOID>"),
+    "string": ["STRING"],
+    "int": ["BIGINT"],
+    "boolean": ["BOOLEAN"],
+    TEXT_LIST: ["ARRAY<STRING>", "ARRAY<VOID>"],
 }
+_JSON_NULL = "VOID"
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
@@ -45,54 +48,63 @@ class Field:
     default: str | int | bool | None = None
     choices: tuple[str, ...] = ()
 
-    def value(self, raw: Column) -> Column:
-        """The field as a typed column, with its default if it is absent. Lists default to empty."""
-        if self.type == "timestamp":
-            return parse_time(raw.try_cast("string"))
-        default = F.array() if self.type == TEXT_LIST else F.lit(self.default)
-        return F.coalesce(raw.try_cast(self.type), default.cast(self.type))
-
-    def accepts(self, raw: Column) -> Column:
-        """Whether the field is as it should be. Expects its `value` in a column of its name."""
-        fits = F.schema_of_variant(raw).isin(*_JSON_TYPES[self.type])
-        value = F.col(self.name)
+    def or_default(self, value: Column) -> Column:
+        """The value, or the field's default if it is absent. Lists default to empty."""
+        if self.type == TEXT_LIST:
+            return F.coalesce(value, F.array())
+        return value if self.default is None else F.coalesce(value, F.lit(self.default))
+
+    def is_usable(self, value: Column) -> Column:
+        """Whether there is a value, and one that the field may have."""
         if self.choices:
-            fits &= value.isin(*self.choices)
-        elif self.type == "timestamp":
-            fits &= value.isNotNull()
-        elif self.type == "int":
-            fits &= raw.try_cast("int").isNotNull()
-        elif self.type == TEXT_LIST:
-            fits &= F.forall(value, lambda element: element.isNotNull())
-        if self.nullable:
-            fits = F.is_variant_null(raw) | fits
-        return F.when(raw.isNull(), not self.required).otherwise(fits)
+            return value.isNotNull() & value.isin(*self.choices)
+        if self.type == TEXT_LIST:
+            return value.isNotNull() & F.forall(value, lambda element: element.isNotNull())
+        return value.isNotNull()
+
+    def accepts(self, value: Column, json_type: Column) -> Column:
+        """Whether the field is as it should be, given its JSON type, which is null if it is absent."""
+        return (
+            F.when(json_type.isNull(), not self.required)
+            .when(json_type == _JSON_NULL, self.nullable)
+            .otherwise(json_type.isin(_JSON_TYPES[self.type]) & self.is_usable(value))
+        )
+
+
+_EVENT_ID = Field("event_id")
+_TIMESTAMP = Field("timestamp")
+_JOB_ID = Field("job_id", required=True)
+_JOB_TYPE = Field("job_type", required=True, choices=JOB_TYPES)
 
 
 @dataclass(frozen=True)
 class EventFormat:
-    """The fields of one stream's events, beyond the id and the time that all events have."""
+    """The JSON members of one stream's events, in the order in which producers write them."""
 
-    fields: tuple[Field, ...]
+    members: tuple[Field, ...]
     derived_id: Callable[[], Column]
 
+    @property
+    def fields(self) -> list[Field]:
+        """The members beyond the id and the time that all events have."""
+        return [member for member in self.members if member not in (_EVENT_ID, _TIMESTAMP)]
+
     @property
     def names(self) -> list[str]:
+        """The columns of the `fields`."""
         return [field.name for field in self.fields]
 
     @property
     def schema(self) -> str:
+        """The columns of the `fields` with their types."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
 
-_ENVELOPE = (Field("event_id", default=""), Field("timestamp", "timestamp"))
-_JOB_ID = Field("job_id", required=True)
-_JOB_TYPE = Field("job_type", required=True, choices=JOB_TYPES)
-
 # The wire format of the three streams, with the defaults for absent fields.
 EVENT_FORMATS = {
     STATUS: EventFormat(
         (
+            _EVENT_ID,
             _JOB_ID,
             _JOB_TYPE,
             Field("status", required=True, choices=STATUSES),
@@ -101,58 +113,77 @@ EVENT_FORMATS = {
             Field("cmd", default=""),
             Field("message", default=""),
             Field("exit_code", "int", nullable=True),
+            _TIMESTAMP,
             Field("source", default=DOCKER),
         ),
         status_event_id,
     ),
     LOGS: EventFormat(
         (
+            _EVENT_ID,
             _JOB_ID,
             _JOB_TYPE,
             Field("container_name", default=""),
             Field("line", default=""),
             Field("stream", default="stdout"),
             Field("eos", "boolean", default=False),
+            _TIMESTAMP,
         ),
         log_event_id,
     ),
     WORKFLOW: EventFormat(
         (
+            _EVENT_ID,
             _JOB_ID,
             Field("current_step", required=True),
             Field("current_step_status", required=True),
             Field("workflow_status", required=True),
             Field("error", nullable=True),
+            _TIMESTAMP,
         ),
         workflow_event_id,
     ),
 }
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value` as a one-row generator, which keeps later filters from repeating its computation."""
-    return F.explode(F.array(value))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda each: body(each))[0]
 
 
-@cache
-def _parsing_steps(column: str, fields: tuple[Field, ...]) -> tuple[dict[str, Column], ...]:
+def _json_types(text: Column) -> Column:
+    """The type of each member of a JSON object; null if the text is not exactly one object."""
     # The parser ignores whatever follows the first value. Putting the text in a list ahead of its
     # own checksum shows whether it really was a single value.
-    checksum = F.crc32(F.col(column).cast("binary"))
-    listed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(","), checksum, F.lit("]")))
-    members = ", ".join(f"`{field.name}` variant" for field in fields)
-    single_object = F.when(
-        F.try_variant_get("_listed", "$[1]", "bigint") == checksum,
-        F.try_variant_get("_listed", "$[0]", f"struct<{members}>"),
-    )
-    raw = F.col("_object")
-    by_name = sorted(fields, key=lambda field: field.name)
-    offenders = (F.when(~field.accepts(raw[field.name]), field.name) for field in by_name)
+    checksum = F.crc32(text.cast("binary"))
+
+    def members(listed: Column) -> Column:
+        is_single = F.try_variant_get(listed, "$[1]", "bigint") == checksum
+        return F.when(is_single, F.try_variant_get(listed, "$[0]", "map<string, variant>"))
+
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
+    return F.transform_values(_let(listed, members), lambda _, member: F.schema_of_variant(member))
+
+
+@cache
+def _parsing_steps(column: str, fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
+    text = F.col(column)
+    values = {field: F.col("_values")[field.name] for field in fields}
+
+    def offenders(types: Column) -> Column:
+        by_name = sorted(fields, key=lambda field: field.name)
+        names = (F.when(~field.accepts(values[field], types[field.name]), field.name) for field in by_name)
+        return F.when(types.isNotNull(), F.concat_ws(",", *names))
+
+    is_plain = F.to_json("_values", _WITH_NULLS) == text
+    for field, value in values.items():
+        is_plain &= field.is_usable(value) | value.isNull() if field.nullable else field.is_usable(value)
+    typed = (field.or_default(value).alias(field.name) for field, value in values.items())
     return (
-        {"_listed": listed},
-        {"_object": evaluated_once(single_object)},
-        {field.name: field.value(raw[field.name]) for field in fields},
-        {"bad_fields": evaluated_once(F.when(raw.isNotNull(), F.concat_ws(",", *offenders)))},
+        F.from_json(text, ", ".join(f"`{field.name}` {field.type}" for field in fields)).alias("_values"),
+        F.when(is_plain, "").otherwise(_let(_json_types(text), offenders)).alias("_bad_fields"),
+        # Filters are not pushed through a generator, so they cannot make Spark parse the text again.
+        F.inline(F.array(F.struct(*typed, F.col("_bad_fields").alias("bad_fields")))),
     )
 
 
@@ -162,21 +193,26 @@ def parse_objects(rows: DataFrame, column: str, fields: tuple[Field, ...]) -> Da
     `bad_fields` is '' for a valid object, the sorted names of the absent or ill-typed fields joined
     by commas for an invalid one, and null if the text is not exactly one JSON object.
     """
-    for columns in _parsing_steps(column, fields):
-        rows = rows.withColumns(columns)
-    return rows.drop("_listed", "_object")
+    for step in _parsing_steps(column, fields):
+        rows = rows.select("*", step)
+    return rows.drop("_values", "_bad_fields")
 
 
 @cache
-def _envelope_columns(event_type: str) -> tuple[Column, Column]:
-    event_id = F.coalesce(non_empty("event_id"), EVENT_FORMATS[event_type].derived_id())
+def _envelope_steps(event_type: str) -> tuple[dict[str, Column], ...]:
+    stated_time, bad_fields, event_id = F.col("timestamp"), F.col("bad_fields"), F.col("event_id")
+    event_time = F.when(stated_time.isNull(), F.col("added_at")).otherwise(parse_time(stated_time))
     problem = (
-        F.when(F.col("bad_fields") == "", None)
-        .when(F.col("bad_fields").isNotNull(), OFF_SCHEMA)
+        F.when((bad_fields == "") & F.col("event_time").isNotNull(), None)
+        .when(bad_fields.isNotNull(), OFF_SCHEMA)
         .when(F.col("data").isNotNull(), MALFORMED)
         .otherwise(MISSING)
     )
-    return event_id, problem
+    derived_id = EVENT_FORMATS[event_type].derived_id()
+    return (
+        {"event_time": F.explode(F.array(event_time))},
+        {"problem": problem, "event_id": F.when(event_id != "", event_id).otherwise(derived_id)},
+    )
 
 
 def parse_entries(entries: DataFrame, event_type: str) -> DataFrame:
@@ -185,13 +221,10 @@ def parse_entries(entries: DataFrame, event_type: str) -> DataFrame:
     The event columns of invalid entries are meaningless. An event without a time gets the time of
     its arrival, and one without an id gets the derived id.
     """
-    event_id, problem = _envelope_columns(event_type)
-    return (
-        parse_objects(entries, "data", (*_ENVELOPE, *EVENT_FORMATS[event_type].fields))
-        .withColumn("event_time", F.coalesce("timestamp", "added_at"))
-        .withColumns({"event_id": event_id, "problem": problem})
-        .drop("timestamp", "bad_fields")
-    )
+    parsed = parse_objects(entries, "data", EVENT_FORMATS[event_type].members)
+    for columns in _envelope_steps(event_type):
+        parsed = parsed.withColumns(columns)
+    return parsed.drop("timestamp", "bad_fields")
 
 
 def is_valid() -> Column:
@@ -214,11 +247,20 @@ def decode_events(entries: DataFrame, event_type: str) -> DataFrame:
     return valid_events(parse_entries(entries, event_type))
 
 
+def decode_log_closings(entries: DataFrame) -> DataFrame:
+    """The end-of-log markers of a log stream.
+
+    JSON has only one way to write `true`, so the mass of lines can be passed over without parsing.
+    """
+    return decode_events(entries.where(F.col("data").contains("true")), LOGS).where("eos")
+
+
 def json_object(*members: Column | str) -> Column:
     """A JSON object that spells out null members."""
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*members), _WITH_NULLS)
 
 
 def encode_event(event_type: str) -> Column:
     """The JSON payload of an event, the inverse of `decode_events`."""
-    return json_object("event_id", *EVENT_FORMATS[event_type].names, iso_text("event_time").alias("timestamp"))
+    timestamp = iso_text("event_time").alias(_TIMESTAMP.name)
+    return json_object(*(timestamp if each is _TIMESTAMP else each.name for each in EVENT_FORMATS[event_type].members))

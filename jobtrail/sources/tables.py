@@ -17,12 +17,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from jobtrail.operators.keyed import having_key, lacking_key, last_per_key, union_all
 from jobtrail.sources.folders import Folder
+from jobtrail.sources.scratch import input_bytes
 
+# Micro-batches leave many small files. This many commits are merged if together they are this small.
 COMMITS_PER_COMPACTION = 16
+COMPACTION_BYTES = 256 << 20
 
 _write_locks: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
 
@@ -42,10 +45,6 @@ class Commit(NamedTuple):
         version, since, label = name.removeprefix("commit=").split("-", 2)
         return cls(int(version), int(since), label)
 
-    @property
-    def span(self) -> int:
-        return self.version - self.since + 1
-
 
 class Table:
     """A table that grows by appends.
@@ -74,15 +73,21 @@ class Table:
         """The rows as of now; later writes do not show up in the result."""
         return self._scan(self._commits()).drop("commit")
 
-    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def absent(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
         """The rows whose key the table lacks.
 
+        `rising` names a column that follows from the key and tends to grow from batch to batch. Only
+        stored rows that reach its least value among `rows` are read, which skips nearly all files.
+
         An anti join could broadcast only the table. Picking out the shared keys first lets Spark
         broadcast a small batch instead, so a large table is scanned but not shuffled.
         """
         if not self._commits():
             return rows
-        return lacking_key(rows, having_key(self.read(), rows, keys), keys)
+        stored = self.read()
+        if rising:
+            stored = stored.where(F.col(rising) >= _least(rows, rising))
+        return lacking_key(rows, having_key(stored, rows, keys), keys)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that the table does not have are left out."""
@@ -91,9 +96,10 @@ class Table:
                 self._compact_recent()
                 self._publish(self._arranged(rows), self._batch or "write")
 
-    def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key the table lacks."""
-        self.append(self.absent(rows, keys))
+    def append_absent(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> None:
+        """Add the `absent` ones among rows."""
+        with self._lock:
+            self.append(self.absent(rows, keys, rising))
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the whole content for `rows`, which may be computed from it."""
@@ -148,10 +154,16 @@ class Table:
         return self._scan(commits)
 
     def _compact_recent(self) -> None:
-        """Merge the newest commits once enough of a similar size have piled up."""
         recent = self._compactable()[-COMMITS_PER_COMPACTION:]
-        if len(recent) == COMMITS_PER_COMPACTION and recent[0].span <= 2 * recent[-1].span:
-            self._publish(self._arranged(self._merged(recent)), "compact", since=recent[0].since)
+        if len(recent) == COMMITS_PER_COMPACTION and input_bytes(self._scan(recent)) < COMPACTION_BYTES:
+            self._publish(self._arranged(self._merged(recent).hint("rebalance")), "compact", since=recent[0].since)
+
+
+def _least(rows: DataFrame, column: str) -> Column:
+    """The least value of an integer or time column as a literal, which Parquet scans can filter by."""
+    if isinstance(rows.schema[column].dataType, TimestampType):
+        return F.timestamp_micros(_least(rows.select(F.unix_micros(column).alias(column)), column))
+    return F.lit(rows.agg(F.min(column)).first()[0]).cast("long")
 
 
 def _current(commits: Sequence[Commit]) -> list[Commit]:
@@ -185,7 +197,8 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged(self._commits()).where(~F.col("_deleted")).drop("_deleted")
+        commits = self._commits()
+        return _without_deleted(self._winners(self._scan(commits), commits))
 
     def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows that share `columns`, by default the key, with `wanted`.
@@ -197,7 +210,7 @@ class KeyedTable(Table):
         if columns and not set(columns) <= set(self.keys):
             # A later version of a key may no longer match.
             return having_key(self.lookup(versions), wanted, columns)
-        return self._winners(versions, commits).where(~F.col("_deleted")).drop("_deleted")
+        return _without_deleted(self._winners(versions, commits))
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Insert or update one row per key; rows that meet `delete_if` remove their key instead."""
@@ -215,7 +228,9 @@ class KeyedTable(Table):
         super().replace(rows.withColumn("_deleted", F.lit(False)))
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._winners(self._scan(commits), commits)
+        winners = self._winners(self._scan(commits), commits)
+        # A deletion has to be kept only while an earlier commit may still hold its key.
+        return winners.where(~F.col("_deleted")) if commits[0].since <= 1 else winners
 
     def _winners(self, versions: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) > 1:
@@ -223,3 +238,7 @@ class KeyedTable(Table):
             precedence = [self._newest_by, -version] if self._newest_by else [version]
             versions = last_per_key(versions, self.keys, *precedence)
         return versions.select(*self.schema.names)
+
+
+def _without_deleted(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col("_deleted")).drop("_deleted")

@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtrail.model import LOGS
 from jobtrail.sources.folders import Folder
-from jobtrail.sources.payloads import decode_events
+from jobtrail.sources.payloads import decode_events, decode_log_closings
 from jobtrail.sources.schemas import STREAM_TABLES, TABLES
+from jobtrail.sources.scratch import input_bytes
 
 # Spark gives a task at least this much of a file, which is far too much JSON for one core while
 # the others idle. Below the second size, spreading the work costs more than it saves.
@@ -58,6 +60,10 @@ class Telemetry:
         """The valid entries of an event stream, decoded."""
         return decode_events(self.payloads(event_type), event_type)
 
+    def log_closings(self) -> DataFrame:
+        """The end-of-log markers among the `events` of the log stream."""
+        return decode_log_closings(self.entries(LOGS))
+
     def entry_stream(self, event_type: str) -> DataFrame:
         """The raw entries of all shards of an event stream, as a stream."""
         return self._spread(self.stream(STREAM_TABLES[event_type]), event_type)
@@ -65,6 +71,6 @@ class Telemetry:
     def _spread(self, entries: DataFrame, event_type: str) -> DataFrame:
         """Deal a table out to all cores if it is too small for its scan to do so."""
         cores = self.spark.sparkContext.defaultParallelism
-        enough = cores * _BYTES_PER_CORE
-        size = Folder(self.spark, self.path(STREAM_TABLES[event_type])).size(up_to=enough)
-        return entries.repartition(cores, "entry_id") if _WORTH_SPREADING_BYTES < size < enough else entries
+        size = input_bytes(self.entries(event_type))
+        is_worthwhile = _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE
+        return entries.repartition(cores, "entry_id") if is_worthwhile else entries

@@ -1,11 +1,12 @@
 """Live tables for dashboards and alerts.
 
-Events can be days late and copies months late, and a watermark would have to drop them or keep months
-of state in the executors. These jobs keep mergeable summaries in warehouse tables instead and redo
-only the keys that a batch touches, so their results do not depend on lateness or batch boundaries.
+Events can be days late and copies months late, so there is no watermark, which would have to drop
+them. Spark's state store remembers the ids seen so far. What follows from the first copies is kept
+as mergeable summaries in warehouse tables, of which a batch redoes only the keys that it touches.
+Results therefore depend neither on lateness nor on batch boundaries.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.analytics import activity
+from jobtrail.functions.statuses import is_terminal
 from jobtrail.functions.text import severity
 from jobtrail.functions.times import SECOND, shifted
 from jobtrail.model import LOGS, STATUS
-from jobtrail.operators.events import first_copies, lines, reports, step_spans, terminal_reports
+from jobtrail.operators.events import lines, reports, step_spans, terminal_reports
 from jobtrail.operators.keyed import STEP, skew_join, union_all
+from jobtrail.operators.shards import across_streams
 from jobtrail.sources.payloads import EVENT_FORMATS, decode_events
 from jobtrail.sources.scratch import materialize
 from jobtrail.sources.tables import KeyedTable, Table
@@ -30,17 +33,22 @@ _STEP_LIVES = f"{_STEP}, started_at timestamp, ended_at timestamp"
 _LINE_SPANS = f"{_STEP}, period timestamp, first_at timestamp, last_at timestamp"
 
 
-def _events(entries: DataFrame, event_type: str, *columns: Column | str) -> DataFrame:
-    return decode_events(entries, event_type).select("event_id", "entry_id", *columns)
+def first_arrivals(events: DataFrame, *columns: Column | str, within: Sequence[str] = ()) -> DataFrame:
+    """A stream, for update mode, of the first copy of each event id, with the given columns.
 
-
-def _first_seen(store: Warehouse, name: str, events: DataFrame) -> DataFrame:
-    """The first copies of the ids that no earlier batch had. The ids are remembered under `name`."""
-    seen = store.table(f"monitors/{name}_ids", "event_id string")
-    details = events.drop("event_id", "entry_id").columns
-    fresh = materialize(seen.absent(first_copies(events, *details), ["event_id"]))
-    seen.append(fresh)
-    return fresh
+    `dropDuplicates` would keep any one of the copies that share a batch, and would send all copies of
+    an id to one task. An aggregate keeps the earliest and combines copies ahead of the shuffle. It is
+    emitted again whenever a copy comes, so it carries the time of the batch that first saw it.
+    """
+    this_batch = F.current_timestamp()
+    return (
+        events.withColumn("_seen_at", this_batch)
+        .groupBy(*within, "event_id")
+        .agg(F.min_by(F.struct("_seen_at", "entry_id", *columns), F.struct("_seen_at", "entry_id")).alias("first"))
+        .where(F.col("first._seen_at") == this_batch)
+        .select(*within, "event_id", "first.*")
+        .drop("_seen_at")
+    )
 
 
 def _accumulate(table: KeyedTable, news: DataFrame, stored: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
@@ -61,13 +69,13 @@ def distinct_statuses(store: Warehouse) -> Table:
 
 
 def deduplicate_statuses(status_entries: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Pass on the first copy of each status event. The output doubles as the memory of sent ids."""
-    columns = [*EVENT_FORMATS[STATUS].names, "event_time"]
+    """Pass on the first copy of each status event, however late the others come."""
 
-    def process(store: Warehouse, events: DataFrame) -> None:
-        distinct_statuses(store).append_absent(first_copies(events, *columns), ["event_id"])
+    def process(store: Warehouse, fresh: DataFrame) -> None:
+        distinct_statuses(store).append(fresh)
 
-    return runner.start(store, "status_dedup", process, every, events=_events(status_entries, STATUS, *columns))
+    fresh = first_arrivals(decode_events(status_entries, STATUS), *EVENT_FORMATS[STATUS].names, "event_time")
+    return runner.start(store, "status_dedup", process, every, "update", fresh=fresh)
 
 
 def log_progress(store: Warehouse) -> KeyedTable:
@@ -79,13 +87,13 @@ def log_progress(store: Warehouse) -> KeyedTable:
 
 
 def track_log_progress(log_entries: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each container's log volume and completeness. Copies count, so Spark's own state suffices."""
+    """Keep each container's log volume, copies included, and whether its log has ended."""
 
     def process(store: Warehouse, changed: DataFrame) -> None:
         log_progress(store).upsert(changed)
 
     changed = activity.log_progress(decode_events(log_entries, LOGS))
-    return runner.start(store, "log_progress", process, every, output_mode="update", changed=changed)
+    return runner.start(store, "log_progress", process, every, "update", changed=changed)
 
 
 def status_counts(store: Warehouse) -> KeyedTable:
@@ -99,13 +107,14 @@ def status_counts(store: Warehouse) -> KeyedTable:
 def count_statuses(status_entries: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep hourly counts of distinct reports by runtime, step type and status."""
 
-    def process(store: Warehouse, events: DataFrame) -> None:
+    def process(store: Warehouse, fresh: DataFrame) -> None:
         table = status_counts(store)
-        counts = activity.hourly_status_counts(reports(_first_seen(store, "counted_status", events)))
+        counts = activity.hourly_status_counts(fresh)
         _accumulate(table, counts, table.lookup(counts), events=F.sum, nonzero_exits=F.sum)
 
-    events = _events(status_entries, STATUS, "source", "job_type", "status", "exit_code", "event_time")
-    return runner.start(store, "status_counts", process, every, events=events)
+    events = decode_events(status_entries, STATUS)
+    fresh = reports(first_arrivals(events, "source", "job_type", "status", "exit_code", "event_time"))
+    return runner.start(store, "status_counts", process, every, "update", fresh=fresh.drop("event_id"))
 
 
 def error_bursts(store: Warehouse) -> KeyedTable:
@@ -118,14 +127,15 @@ def alert_on_error_bursts(
 ) -> StreamingQuery:
     """Keep an alert for each job and ten-minute window with at least `min_errors` distinct error lines."""
 
-    def process(store: Warehouse, events: DataFrame) -> None:
+    def process(store: Warehouse, fresh: DataFrame) -> None:
         windows = store.keyed_table("monitors/severity_counts", _SEVERITY_COUNTS, activity.BURST_KEY)
-        counts = activity.severity_counts(lines(_first_seen(store, "rated_log", events)))
+        counts = activity.severity_counts(fresh)
         totals = _accumulate(windows, counts, windows.lookup(counts), lines=F.sum, errors=F.sum, warnings=F.sum)
         error_bursts(store).upsert(totals.where(F.col("errors") >= min_errors))
 
-    events = _events(log_entries, LOGS, "job_id", "eos", "event_time", severity(F.col("line")).alias("severity"))
-    return runner.start(store, "error_bursts", process, every, events=events)
+    rated = severity(F.col("line")).alias("severity")
+    fresh = lines(first_arrivals(decode_events(log_entries, LOGS), "job_id", "eos", "event_time", rated))
+    return runner.start(store, "error_bursts", process, every, "update", fresh=fresh.drop("event_id"))
 
 
 def log_sessions(store: Warehouse) -> KeyedTable:
@@ -139,15 +149,14 @@ def track_log_sessions(
 ) -> StreamingQuery:
     """Keep each step's bursts of distinct lines. A late line may join two stored sessions into one."""
 
-    def process(store: Warehouse, events: DataFrame) -> None:
+    def process(store: Warehouse, fresh: DataFrame) -> None:
         sessions = log_sessions(store)
-        fresh = lines(_first_seen(store, "session_log", events))
         stored = sessions.lookup(fresh, STEP)
         spans = union_all([activity.line_spans(fresh, gap_seconds), stored])
         sessions.revise(stored, activity.merge_sessions(spans, gap_seconds))
 
-    events = _events(log_entries, LOGS, *STEP, "eos", "event_time")
-    return runner.start(store, "log_sessions", process, every, events=events)
+    fresh = lines(first_arrivals(decode_events(log_entries, LOGS), *STEP, "eos", "event_time"))
+    return runner.start(store, "log_sessions", process, every, "update", fresh=fresh.select(*STEP, "event_time"))
 
 
 def drain_times(store: Warehouse) -> KeyedTable:
@@ -165,11 +174,10 @@ def match_endings_with_logs(
 ) -> StreamingQuery:
     """Keep, for each distinct terminal report, the end-of-log marker near it, whichever arrives first."""
 
-    def process(store: Warehouse, statuses: DataFrame, logs: DataFrame) -> None:
+    def process(store: Warehouse, fresh: DataFrame) -> None:
         matches = drain_times(store)
         markers = store.table("monitors/log_closings", f"entry_id bigint, {_STEP}, event_time timestamp")
-        endings = terminal_reports(_first_seen(store, "matched_status", statuses))
-        closings = _first_seen(store, "matched_log", logs).where("eos")
+        endings, closings = terminal_reports(fresh), fresh.where("eos")
         touched = (
             union_all([endings, closings])
             .groupBy(*STEP)
@@ -186,9 +194,12 @@ def match_endings_with_logs(
         matches.upsert(activity.drain_times(to_match, candidates, within_seconds))
         markers.append(closings)
 
-    statuses = _events(status_entries, STATUS, *STEP, "status", "event_time")
-    logs = _events(log_entries, LOGS, *STEP, "eos", "event_time")
-    return runner.start(store, "drain_times", process, every, statuses=statuses, logs=logs)
+    entries = {STATUS: status_entries, LOGS: log_entries}
+    events = across_streams(lambda each: decode_events(entries[each], each), entries)
+    # Every event claims its id, but only ends need to be remembered with their details.
+    end = F.when(is_terminal(F.col("status")) | F.col("eos"), F.struct(*STEP, "status", "eos", "event_time"))
+    fresh = first_arrivals(events, end.alias("end"), within=["event_type"]).where(F.col("end").isNotNull())
+    return runner.start(store, "drain_times", process, every, "update", fresh=fresh.select("entry_id", "end.*"))
 
 
 def silence_alerts(store: Warehouse) -> KeyedTable:

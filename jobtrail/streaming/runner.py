@@ -1,16 +1,29 @@
 """Running a function over the micro-batches of one or more streams, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.operators.keyed import union_all
-from jobtrail.sources.scratch import scratch_scope
+from jobtrail.sources.scratch import materialize, scratch_scope
 from jobtrail.sources.warehouse import Warehouse
 
 
+def _merged(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Several streams as one, with a struct column for each, so that they advance in step."""
+    if len(sources) == 1:
+        return next(iter(sources.values()))
+    return union_all(rows.select(F.struct("*").alias(source)) for source, rows in sources.items())
+
+
+def _separated(batch: DataFrame, sources: Sequence[str]) -> dict[str, DataFrame]:
+    if len(sources) == 1:
+        return {sources[0]: batch}
+    return {source: batch.where(batch[source].isNotNull()).select(f"{source}.*") for source in sources}
+
+
 def start(
     store: Warehouse,
     name: str,
@@ -25,18 +38,19 @@ def start(
     '2 seconds'. Spark acknowledges a batch in the checkpoint only after `process` has returned, and
     replays it otherwise. The store is labelled with the batch, so a replay writes nothing twice.
     """
-    merged = union_all(rows.select(F.struct("*").alias(source)) for source, rows in sources.items())
+    merged = _merged(sources)
 
     def run_batch(batch: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, so a fresh checkpoint cannot reuse old labels.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        new_rows = {source: batch.where(batch[source].isNotNull()).select(f"{source}.*") for source in sources}
-        batch.persist()
-        try:
-            with scratch_scope():
-                process(store.for_batch(f"{name}-{query_id[:8]}-{number}"), **new_rows)
-        finally:
-            batch.unpersist()
+        with scratch_scope():
+            # The session of a query with state has adaptive execution switched off. Reading its batch
+            # back in the store's session restores the handling of skew, and runs the state update once.
+            rows = materialize(batch, store.spark) if output_mode == "update" else batch.persist()
+            try:
+                process(store.for_batch(f"{name}-{query_id[:8]}-{number}"), **_separated(rows, list(sources)))
+            finally:
+                rows.unpersist()
 
     writer = merged.writeStream.foreachBatch(run_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
