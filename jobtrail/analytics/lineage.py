@@ -12,6 +12,8 @@ from jobtrail.sources.scratch import materialize, materialize_large
 # The columns of a run that the functions below need, besides `job_id` and `request_id`.
 FOLDERS = ("input_dirs", "output_dir")
 
+EXTENSIONS_PER_PASS = 3
+
 
 def with_parents(runs: DataFrame) -> DataFrame:
     """Add `parent`: the last earlier run that wrote the folder which a run reads, or null.
@@ -37,8 +39,8 @@ def fold_to_roots(runs: DataFrame, weight: Column, parent_is_marked: Column) ->
     """Follow the `parent` links of `with_parents` to their end.
 
     Adds `root_job_id`, `depth`, `chain_weight` (the sum over the run and its ancestors) and `mark`
-    (the `job_id` of the nearest marked ancestor and its `distance`). Each pass joins a partial chain
-    with the one that starts where it ends, doubling its reach, so chains of length n take log2(n)
+    (the `job_id` of the nearest marked ancestor and its `distance`). Each pass extends a partial chain
+    three times by the known chain that starts where it ends, so chains of length n take log4(n)
     passes. Finished chains are not written again.
     """
 
@@ -56,23 +58,28 @@ def fold_to_roots(runs: DataFrame, weight: Column, parent_is_marked: Column) ->
     )
     links = F.col("depth") + 1
     further_mark = mark("rest.mark.job_id", links + F.col("rest.mark.distance"))
-    extended = {
+    joined = {
         "next": F.col("rest.next"),
         "root_job_id": F.col("rest.root_job_id"),
         "depth": links + F.col("rest.depth"),
         "chain_weight": F.col("chain_weight") + F.col("rest.chain_weight"),
         "mark": F.coalesce("mark", F.when(F.col("rest.mark").isNotNull(), further_mark)),
     }
+    is_partial = F.col("next").isNotNull()
+    extended = {name: F.when(is_partial, value).otherwise(F.col(name)) for name, value in joined.items()}
     finished: list[DataFrame] = []
     while True:
         chains = materialize(chains)
-        partial = chains.where(F.col("next").isNotNull())
         known = union_all([*finished, chains])
-        if partial.isEmpty():
+        finished.append(chains.where(~is_partial))
+        chains = chains.where(is_partial)
+        if chains.isEmpty():
             return known.drop("next")
-        finished.append(chains.where(F.col("next").isNull()))
-        rests = known.select(F.col("job_id").alias("next"), F.struct(*extended).alias("rest"))
-        chains = skew_join(partial, rests, ["next"]).withColumns(extended).drop("rest")
+        rests = known.select(F.col("job_id").alias("link"), F.struct(*joined).alias("rest"))
+        for _ in range(EXTENSIONS_PER_PASS):
+            # A chain that is finished meanwhile looks itself up, so that null keys do not pile up.
+            linked = chains.withColumn("link", F.coalesce("next", "job_id"))
+            chains = skew_join(linked, rests, ["link"]).withColumns(extended).drop("link", "rest")
 
 
 def ancestry(runs: DataFrame) -> DataFrame:

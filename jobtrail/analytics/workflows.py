@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.statuses import is_failure, is_terminal
-from jobtrail.functions.steps import final_status
+from jobtrail.functions.steps import implied_status, status_columns
 from jobtrail.functions.text import severity
 from jobtrail.functions.times import SECOND, micros_between, utc_day
 from jobtrail.model import CLEANUP, COMPLETED, ERRORED, FAILED, JOB_TYPES, RUNNING, WORKFLOW_STEPS
@@ -48,12 +48,8 @@ def step_tracker(workflow_events: DataFrame) -> DataFrame:
 
 def outcomes(runs: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add to each run the `status` of its four steps, side by side, and the `outcome` they imply."""
-    columns = {step: f"{step}_status" for step in JOB_TYPES}
-    side_by_side = statuses.groupBy("job_id").agg(
-        *(F.max(F.when(F.col("job_type") == step, F.col("status"))).alias(name) for step, name in columns.items())
-    )
-    outcome = final_status({step: F.col(name) for step, name in columns.items()})
-    return runs.join(side_by_side, "job_id", "left").withColumn("outcome", outcome)
+    side_by_side = statuses.groupBy("job_id").agg(*status_columns())
+    return runs.join(side_by_side, "job_id", "left").withColumn("outcome", implied_status())
 
 
 def recorded_routes(history: DataFrame) -> DataFrame:

@@ -40,3 +40,13 @@ def final_status(statuses: Mapping[str, Column]) -> Column:
     helpers = (~is_required(step) | (statuses[step] == SUCCEEDED) for step in JOB_TYPES if step != "plugin")
     plugin = statuses["plugin"]
     return F.when(reduce(and_, helpers) & plugin.isin(SUCCEEDED, ERRORED), plugin).otherwise(FAILED)
+
+
+def status_columns() -> list[Column]:
+    """Aggregates that put the statuses of a job's steps side by side, as `copy_status` and so on."""
+    return [F.max(F.when(F.col("job_type") == step, F.col("status"))).alias(f"{step}_status") for step in JOB_TYPES]
+
+
+def implied_status() -> Column:
+    """The `final_status` of a row that has the `status_columns`."""
+    return final_status({step: F.col(f"{step}_status") for step in JOB_TYPES})

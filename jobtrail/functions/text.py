@@ -68,6 +68,11 @@ def tokens(line: Column | str) -> Column:
     return F.array_remove(F.split(token_text(line), " "), "")
 
 
+def wording(line: Column | str) -> Column:
+    """The tokens of a line that consist of letters only: what it says, without its numbers and ids."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"), 0)
+
+
 def words(line: Column | str) -> Column:
     """The pieces of a line between spaces and tabs."""
     return F.regexp_extract_all(line, F.lit(r"[^ \t]+"), 0)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.concurrency import concurrently
 from jobtrail.model import LOGS, STATUS
 from jobtrail.operators import flushing, recovery
 from jobtrail.operators.events import confirmations, status_rows
@@ -46,10 +47,15 @@ def quarantine_due(
 def _settle(store: Warehouse, decided: DataFrame, event_type: str, now: datetime) -> DataFrame:
     """Act on decided pending rows. The ledger goes last, so a failed write leaves its entries pending."""
     decided = materialize(decided)
-    _APPLY[event_type](store, decided.where("applied"))
+    # Markers and confirmations date from the redelivery, not from the entry's first arrival.
+    redelivered = decided.where("applied").withColumn("added_at", F.lit(now))
     exhausted = decided.where(F.col("outcome") == recovery.DEAD_LETTER)
     letters = recovery.as_dead_letters(exhausted, event_type, F.lit(recovery.EXHAUSTED), F.lit(now))
-    store.dead_letters(event_type).append_absent(letters, ["origin_id"])
+    concurrently(
+        store.spark,
+        lambda: _APPLY[event_type](store, redelivered),
+        lambda: store.dead_letters(event_type).append_absent(letters, ["origin_id"]),
+    )
     ledger = decided.where("still_pending").withColumns(
         {
             "shard": F.col("ledger_shard"),

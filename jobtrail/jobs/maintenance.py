@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.concurrency import for_each
 from jobtrail.functions.ids import shard_of
 from jobtrail.functions.text import byte_count
 from jobtrail.jobs.loading import quarantine_invalid
@@ -67,8 +68,7 @@ def reshard_streams(store: Warehouse, streams: Mapping[str, DataFrame], new_shar
         return parsed.select("entry_id", "added_at", "shard", "data", "problem", "job_id", new_shard)
 
     entries = materialize(shards.across_streams(routed, streams))
-    for event_type in streams:
-        quarantine_invalid(store, entries.where(F.col("event_type") == event_type), event_type)
+    for_each(store.spark, lambda each: quarantine_invalid(store, entries.where(F.col("event_type") == each), each), streams)
     schema = """
         entry_id bigint, added_at timestamp, data string, job_id string, pos bigint, old_shard int,
         misrouted boolean, event_type string, new_shard int"""

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.concurrency import concurrently
 from jobtrail.model import CLEANUP, COMPLETED, JOB_TYPES, STARTED, SUCCEEDED, WORKFLOW
 from jobtrail.operators import flushing, orchestration, outbox
 from jobtrail.operators.events import first_copies
 from jobtrail.operators.flushing import CleanupPolicy
-from jobtrail.operators.keyed import having_key, lacking_key, or_zero, skew_join
+from jobtrail.operators.keyed import having_key, lacking_key, or_zero, skew_join, union_all
 from jobtrail.operators.ordered import numbered
 from jobtrail.operators.requests import new_workflows, parse_requests
 from jobtrail.sources.payloads import EVENT_FORMATS
@@ -24,15 +25,18 @@ def rejected_requests(store: Warehouse) -> Table:
     return store.table("rejected_requests", schema)
 
 
-def _admit(store: Warehouse, requests: DataFrame) -> DataFrame:
-    """Set invalid requests aside, and return a job_workflow row for each job that has none yet."""
-    parsed = parse_requests(requests)
-    rejected_requests(store).append_absent(parsed.where(F.col("bad_fields") != ""), ["request_id"])
-    return lacking_key(new_workflows(parsed), store.job_workflow.lookup(requests), ["job_id"])
+def _set_aside(store: Warehouse, requests: DataFrame) -> None:
+    invalid = parse_requests(requests).where(F.col("bad_fields") != "")
+    rejected_requests(store).append_absent(invalid, ["request_id"])
+
+
+def _new_runs(store: Warehouse, requests: DataFrame) -> DataFrame:
+    """A job_workflow row for each job with a valid request that has none yet."""
+    return lacking_key(new_workflows(parse_requests(requests)), store.job_workflow.lookup(requests), ["job_id"])
 
 
 def _announce(store: Warehouse, events: DataFrame) -> None:
-    """Publish and record the workflow events that the history lacks."""
+    """Publish and then record the workflow events that the history lacks."""
     news = materialize(store.workflow_history.absent(events, ["event_id"]))
     envelope = {"added_at": F.col("event_time"), "seq": F.col("pos"), "part": F.lit(0)}
     store.stream(WORKFLOW).publish(news.withColumns(envelope), order=["job_id", "pos"])
@@ -46,27 +50,41 @@ def request_steps(store: Warehouse, advanced: DataFrame) -> None:
 
 def submit(store: Warehouse, requests: DataFrame) -> None:
     """Start a run for each job's first valid request. Jobs that have a run are left as they are."""
-    started = materialize(_admit(store, requests))
-    _announce(store, orchestration.current_events(started, STARTED))
-    store.job_workflow.upsert(started)
 
+    def start_runs() -> None:
+        started = materialize(_new_runs(store, requests))
+        _announce(store, orchestration.current_events(started, STARTED))
+        store.job_workflow.upsert(started)
+
+    concurrently(store.spark, start_runs, lambda: _set_aside(store, requests))
 
-def advance(store: Warehouse, requests: DataFrame, responses: DataFrame, status_events: DataFrame) -> None:
-    """Start runs for new requests and move on every run that these requests or reports concern.
+
+def advance(
+    store: Warehouse,
+    requests: DataFrame,
+    responses: DataFrame,
+    status_events: DataFrame,
+    new_answers: DataFrame | None = None,
+) -> None:
+    """Start runs for new requests and move on every run that these requests, reports or answers concern.
 
     The runs' rows are written last. If the job stops before that, it does the same work again and
     finds its requests and events in place, whereas the other order could leave a run waiting in a
     step that nobody was asked to start.
     """
-    concerned = requests.select("job_id").union(status_events.select("job_id"))
+    concerned = union_all(rows.select("job_id") for rows in (requests, status_events, new_answers) if rows is not None)
     under_way = store.job_workflow.lookup(concerned).where(F.col("current_step").isin(*JOB_TYPES))
-    runs = _admit(store, requests).unionByName(under_way)
-    advanced = materialize(orchestration.advance(runs, responses, status_events))
-    request_steps(store, advanced)
+    runs = _new_runs(store, requests).unionByName(under_way)
+    advanced = materialize(orchestration.advance(runs, having_key(responses, concerned, ["job_id"]), status_events))
     # A step without a container has no log to wait for.
     without_container = orchestration.entered_steps(advanced).where("instant").withColumnRenamed("step", "job_type")
-    store.flush_markers.upsert(flushing.markers(without_container, "entered_at"))
-    _announce(store, orchestration.transitions(advanced))
+    concurrently(
+        store.spark,
+        lambda: _set_aside(store, requests),
+        lambda: request_steps(store, advanced),
+        lambda: store.flush_markers.upsert(flushing.markers(without_container, "entered_at")),
+        lambda: _announce(store, orchestration.transitions(advanced)),
+    )
     store.job_workflow.upsert(advanced)
 
 
@@ -77,18 +95,12 @@ def backfill(store: Warehouse, requests: DataFrame, responses: DataFrame, status
     return advanced
 
 
-def complete(
-    store: Warehouse,
-    status_events: DataFrame,
-    log_events: DataFrame,
-    now: datetime | None = None,
-    policy: CleanupPolicy = CleanupPolicy(),
-) -> DataFrame:
-    """Finish the runs in cleanup and return them. With `now`, those that must wait longer are left."""
-    waiting = materialize(store.job_workflow.read().where(F.col("current_step") == CLEANUP))
-    due = flushing.completions(waiting, status_events, log_events, policy)
-    if now is not None:
-        due = due.where(F.col("completed_at") <= F.lit(now))
+def _in_cleanup(store: Warehouse) -> DataFrame:
+    return materialize(store.job_workflow.matching(F.col("current_step") == CLEANUP))
+
+
+def _finish(store: Warehouse, due: DataFrame) -> DataFrame:
+    """Have the containers removed and record the end of runs with `completed_at` and `workflow_status`."""
     finished = materialize(due).withColumns(
         {
             "current_step": F.lit(COMPLETED),
@@ -97,13 +109,32 @@ def complete(
             "last_pos": F.col("last_pos") + 1,
         }
     )
-    store.outbox.append_absent(outbox.removal_requests(finished), outbox.REQUEST_KEY)
-    store.flush_markers.upsert(store.flush_markers.lookup(finished, ["job_id"]), delete_if=F.lit(True))
-    _announce(store, orchestration.current_events(finished, SUCCEEDED))
-    store.job_workflow.upsert(finished)
+    if not finished.isEmpty():
+        markers = store.flush_markers
+        concurrently(
+            store.spark,
+            lambda: store.outbox.append_absent(outbox.removal_requests(finished), outbox.REQUEST_KEY),
+            lambda: markers.upsert(markers.lookup(finished, ["job_id"]), delete_if=F.lit(True)),
+            lambda: _announce(store, orchestration.current_events(finished, SUCCEEDED)),
+        )
+        store.job_workflow.upsert(finished)
     return finished
 
 
+def complete(
+    store: Warehouse, status_events: DataFrame, log_events: DataFrame, policy: CleanupPolicy = CleanupPolicy()
+) -> DataFrame:
+    """Finish all runs in cleanup as timely checks would have, judging by when events arrived, and return them."""
+    return _finish(store, flushing.completions(_in_cleanup(store), status_events, log_events, policy))
+
+
+def complete_ready(store: Warehouse, now: datetime, policy: CleanupPolicy = CleanupPolicy()) -> DataFrame:
+    """One check against the stored statuses and markers: finish and return the runs that need not wait."""
+    waiting = _in_cleanup(store)
+    statuses, markers = (table.lookup(waiting, ["job_id"]) for table in (store.job_status, store.flush_markers))
+    return _finish(store, flushing.ready_runs(waiting, statuses, markers, now, policy))
+
+
 def record_history(store: Warehouse, workflow_events: DataFrame) -> None:
     """Append the events of a workflow stream that the history lacks, numbering on within each job."""
     history = store.workflow_history

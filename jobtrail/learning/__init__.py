@@ -1 +1 @@
-"""Models and patterns learned from submissions, statuses and logs."""
+"""Models learned from telemetry: predictions, clusters, message templates and anomaly scores."""

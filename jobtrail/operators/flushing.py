@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions.statuses import is_terminal
-from jobtrail.functions.steps import final_status
+from jobtrail.functions.steps import final_status, implied_status, status_columns
 from jobtrail.functions.times import SECOND, floor_div, micros_between, shifted
 from jobtrail.model import COMPLETED, JOB_TYPES, MARKER_TTL_SECONDS, QUIET_SECONDS
 from jobtrail.operators.events import latest_statuses, recency, reports
@@ -76,6 +76,23 @@ def gate_from_events(status_events: DataFrame, log_events: DataFrame, now: datet
     return gate(statuses, markers(log_events.where(F.col("eos") & arrived)), now)
 
 
+def ready_runs(
+    workflows: DataFrame, statuses: DataFrame, flush_markers: DataFrame, now: datetime, policy: CleanupPolicy
+) -> DataFrame:
+    """The job_workflow rows in cleanup that may complete at `now`, with `completed_at` and `workflow_status`."""
+    per_job = (
+        gate(statuses, flush_markers, now, policy.quiet_seconds)
+        .groupBy("job_id")
+        .agg(F.bool_or("waiting").alias("waiting"), *status_columns())
+    )
+    out_of_patience = micros_between("updated_at", F.lit(now)) >= policy.retries * policy.retry_seconds * SECOND
+    return (
+        workflows.join(per_job, "job_id", "left")
+        .where(~F.col("waiting").eqNullSafe(True) | out_of_patience)
+        .withColumns({"completed_at": F.lit(now), "workflow_status": implied_status()})
+    )
+
+
 def _news_per_check(runs: DataFrame, status_events: DataFrame, log_events: DataFrame, policy: CleanupPolicy) -> DataFrame:
     """Per job, the best report and the last marker that each check is the first to see for each step.
 

@@ -19,6 +19,11 @@ from jobtrail.operators.requests import SITE_SETTINGS
 from jobtrail.sources.scratch import materialize, materialize_large
 
 
+def ends_at_once() -> Column:
+    """Whether a schedule response ends its step without a container."""
+    return F.col("error").isNotNull() | is_terminal(F.col("compute_status"))
+
+
 def _answers(responses: DataFrame) -> DataFrame:
     """Per job, the control plane's first answer for each step. `outcome` is set if it ends the step."""
     refused = F.col("error").isNotNull()

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.concurrency import for_each
 from jobtrail.functions.times import iso_text
 from jobtrail.model import EVENT_TYPES, LOGS, STATUS, WORKFLOW
 from jobtrail.operators.events import STATUS_DETAILS, first_copies, lines
@@ -13,9 +14,8 @@ from jobtrail.operators.keyed import STEP, first_per_key, having_key, skew_join,
 from jobtrail.operators.ordered import numbered
 from jobtrail.operators.paging import newest_lines
 from jobtrail.operators.serving import stored_statuses
-from jobtrail.operators.shards import across_streams
 from jobtrail.sources.payloads import encode_event, json_object
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import materialize, materialize_large
 
 ALL = "all"
 SUBSCRIPTION_ENDPOINTS = (*EVENT_TYPES, ALL)
@@ -104,28 +104,27 @@ def timelines(
     of `read_at`. The 'live' phase follows. A subscriber is registered before its history is read, so
     the two overlap; live events whose id the subscriber already has are left out.
     """
-    # Workflow events stay whole, because the first copy of an id may belong to another job.
-    events = {
-        event_type: materialize(rows if event_type == WORKFLOW else having_key(rows, subscriptions, ["job_id"]))
-        for event_type, rows in streams.items()
-    }
 
-    def replay_of(event_type: str) -> DataFrame:
+    def replay_and_arrivals(event_type: str) -> tuple[DataFrame, DataFrame]:
         calls = subscriptions.where(F.col("endpoint").isin(event_type, ALL)).select("call_id", "job_id", "read_at")
-        return _replay(calls, event_type, events[event_type], render(event_type, True).alias("shown"), replay_lines)
-
-    def arrivals_of(event_type: str) -> DataFrame:
+        events = streams[event_type]
+        # Workflow events stay whole, because the first copy of an id may belong to another job.
+        events = materialize(events if event_type == WORKFLOW else having_key(events, calls, ["job_id"]))
+        tag = F.lit(event_type).alias("event_type")
+        history = _replay(calls, event_type, events, render(event_type, True).alias("shown"), replay_lines)
         shown = render(event_type, False).alias("shown")
-        return events[event_type].select("job_id", "added_at", "entry_id", "event_id", "event_time", shown)
+        arrivals = events.select("job_id", "added_at", "entry_id", "event_id", "event_time", shown, tag)
+        return materialize(history.select("*", tag)), arrivals
 
-    replayed = materialize(across_streams(replay_of))
-    arrived = live_events(subscriptions, across_streams(arrivals_of))
+    parts = for_each(subscriptions.sparkSession, replay_and_arrivals, streams)
+    replayed, arrivals = map(union_all, zip(*parts))
+    arrived = live_events(subscriptions, arrivals)
     live = (
         first_per_key(arrived, ["call_id", "event_id"], "added_at", "event_type", "entry_id")
         .join(replayed, ["call_id", "event_id"], "left_anti")
         .withColumns({"section": F.lit(_LIVE), "turn": F.unix_micros("added_at")})
     )
-    sent = replayed.unionByName(materialize(live.select(*replayed.columns))).withColumn("type_rank", _type_rank())
+    sent = replayed.unionByName(materialize_large(live.select(*replayed.columns))).withColumn("type_rank", _type_rank())
     phase = F.when(F.col("section") == _LIVE, "live").otherwise("replay").alias("phase")
     return numbered(sent, ["call_id"], ["section", "turn", "type_rank", "entry_id"]).select(
         "call_id", "pos", phase, "event_type", "entry_id", "event_id", "event_time", "shown"

@@ -1,17 +1,22 @@
 """The forwarders, and the whole paths that begin with them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.analytics import workflows
+from jobtrail.concurrency import for_each
 from jobtrail.functions.text import byte_count
 from jobtrail.functions.times import iso_text
 from jobtrail.model import CLEANUP, COMPLETED, DOCKER, KUBERNETES, LOGS, STATUS
+from jobtrail.operators import outbox
 from jobtrail.operators.events import reports
 from jobtrail.operators.keyed import STEP, having_key, union_all
+from jobtrail.plans.moments import NOW
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
-from jobtrail.streaming import paths
+from jobtrail.streaming import control, paths
 from jobtrail.streaming.forwarders import forward_logs, forward_statuses
 from jobtrail.streaming.runner import finish
 
@@ -64,8 +69,9 @@ def runtime_to_status_table(spark: SparkSession, folder: str) -> DataFrame:
         forwarded = reports(store.stream(STATUS).events()).groupBy(*STEP).agg(F.count("*").alias("events"))
         return store.job_status.read().join(forwarded, STEP)
 
-    tables = union_all(map(table_of, (DOCKER, KUBERNETES))).withColumn("updated_iso", iso_text("updated_at"))
-    return tables.select("source", *STEP, "status", *_DETAILS, "event_id", "updated_iso", "events")
+    return union_all(for_each(spark, table_of, (DOCKER, KUBERNETES))).select(
+        "source", *STEP, "status", *_DETAILS, "event_id", iso_text("updated_at").alias("updated_iso"), "events"
+    )
 
 
 def runtime_to_log_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +106,22 @@ def runtime_to_workflow_outcome(spark: SparkSession, folder: str) -> DataFrame:
         F.when(is_over, COMPLETED).otherwise(F.col("current_step")).alias("current_step"),
         F.when(is_over, F.col("outcome")).otherwise(F.col("status")).alias("status"),
     )
+
+
+def _recorded_control_plane(requests: DataFrame) -> None:
+    """Needs to do nothing, since the telemetry already holds its answers and its containers."""
+
+
+def live_control_loop(
+    spark: SparkSession, folder: str, control_plane: control.ControlPlane = _recorded_control_plane, now: datetime = NOW
+) -> DataFrame:
+    """Where each run stands once the whole loop is idle, with the requests sent and the lines stored for it."""
+    store = Warehouse.temporary(spark)
+    control.ControlLoop(Telemetry(spark, folder), store, control_plane, (DOCKER, KUBERNETES)).run_until_idle(now)
+    requests = control.sent_requests(store).read()
+    sent = requests.groupBy("job_id").agg(
+        *(F.count_if(F.col("action") == action).alias(f"{action}_requests") for action in (outbox.START, outbox.REMOVE))
+    )
+    logged = store.log_index.read().groupBy("job_id").agg(F.count("*").alias("lines"))
+    runs = store.job_workflow.read().select("job_id", "current_step", "status", "updated_at")
+    return runs.join(sent, "job_id", "left").join(logged, "job_id", "left").fillna(0)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.analytics import traffic
+from jobtrail.concurrency import for_each
 from jobtrail.functions.ids import stream_name
 from jobtrail.jobs import delivery, maintenance
 from jobtrail.model import EVENT_TYPES, LOGS, SHARD_CAPS, STATUS
@@ -62,8 +63,8 @@ def pending_sweep_batch(spark: SparkSession, folder: str) -> DataFrame:
 def dead_letters(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The dead letters of the status and log streams, once everything that is due is quarantined."""
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
-    for event_type in ACKNOWLEDGED:
-        delivery.quarantine_due(store, data.entries(event_type), data.table("pending_entries"), event_type, now)
+    pending = data.table("pending_entries")
+    for_each(spark, lambda each: delivery.quarantine_due(store, data.entries(each), pending, each, now), ACKNOWLEDGED)
     letters = across_streams(lambda each: store.dead_letters(each).read(), ACKNOWLEDGED)
     entry_id = F.col("origin_id").alias("entry_id")
     return letters.select("event_type", entry_id, "origin_stream", "reason", "data", "replayable", "dead_at")
@@ -91,8 +92,9 @@ def pending_drain(spark: SparkSession, folder: str, now: datetime = NOW) -> Data
     """The fate of each pending entry when recovery goes on until the backlog is gone."""
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
     pending = data.table("pending_entries")
+    drained = for_each(spark, lambda each: delivery.drain(store, data.entries(each), pending, each, now), ACKNOWLEDGED)
     return (
-        union_all(delivery.drain(store, data.entries(each), pending, each, now) for each in ACKNOWLEDGED)
+        union_all(drained)
         .withColumnsRenamed({"outcome": "fate", "passes": "round_no"})
         .select("event_type", "entry_id", "fate", "round_no", "deliveries")
     )
@@ -132,12 +134,13 @@ def stream_trim(
     store = Warehouse.temporary(spark)
     entries = across_streams(Telemetry(spark, folder).entries)
 
-    def kept_under(setting: str, caps: Mapping[str, int]) -> DataFrame:
+    def kept_under(setting: str) -> DataFrame:
+        caps = settings[setting]
         trimmed = maintenance.trim_streams(store, entries, f"trimmed/{setting}", caps).read()
         return trimmed.groupBy(F.lit(setting).alias("setting"), *SHARD, shards.cap_of(caps).alias("cap")).agg(
             F.count("*").alias("kept"), F.min("entry_id").alias("oldest_kept"), F.max("entry_id").alias("newest_kept")
         )
 
     before = entries.groupBy(*SHARD).agg(F.count("*").alias("entries"))
-    after = union_all(kept_under(setting, caps) for setting, caps in settings.items())
+    after = union_all(for_each(spark, kept_under, settings))
     return after.join(before, SHARD).select("setting", *SHARD, "cap", "entries", "kept", "oldest_kept", "newest_kept")

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.ids import shard_of
 from jobtrail.model import SHARDS
-from jobtrail.sources.folders import Folder
 from jobtrail.sources.payloads import decode_events, encode_event
-from jobtrail.sources.tables import Commit, Table
+from jobtrail.sources.tables import FollowedTable
 
 # `seq` is the input row that caused an event, and `part` tells the events of one row apart.
-_COLUMNS = "entry_id bigint, added_at timestamp, seq bigint, part int, data string"
+_SCHEMA = "entry_id bigint, added_at timestamp, seq bigint, part int, data string, shard int"
 
 
-class ShardedStream(Table):
+class ShardedStream(FollowedTable):
     """Producers `publish` typed events; consumers read JSON entries in the order of `entry_id`."""
 
     def __init__(self, spark: SparkSession, path: str, event_type: str, shards: int = SHARDS, batch: str | None = None):
-        super().__init__(spark, path, f"{_COLUMNS}, shard int", batch, partition_by=["shard"], sort_by=["entry_id"])
+        super().__init__(spark, path, _SCHEMA, batch, partition_by=["shard"], sort_by=["entry_id"])
         self.event_type = event_type
         self.shards = shards
 
@@ -49,13 +48,7 @@ class ShardedStream(Table):
 
     def entry_stream(self) -> DataFrame:
         """The entries of all shards as a stream, from the earliest."""
-        Folder(self.spark, self.path).create()
-        entries = self.spark.readStream.schema(f"{_COLUMNS}, commit string, shard int").parquet(self.path)
-        return entries.select("entry_id", "added_at", "shard", "data")
+        return self.stream().select("entry_id", "added_at", "shard", "data")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).sortWithinPartitions(*self._layout)
-
-    def _compactable(self) -> list[Commit]:
-        """None: consumers would take rewritten files for new entries."""
-        return []

@@ -175,6 +175,22 @@ def _current(commits: Sequence[Commit]) -> list[Commit]:
     return kept[::-1]
 
 
+class FollowedTable(Table):
+    """A table that other jobs read as a stream."""
+
+    def stream(self) -> DataFrame:
+        """All rows as a stream, from the earliest. A micro-batch takes whole commits."""
+        Folder(self.spark, self.path).create()
+        schema = StructType(list(self.schema)).add("commit", "string")
+        partitions = ["commit", *self._partition_by]
+        in_file_order = [schema[name] for name in (*(n for n in schema.names if n not in partitions), *partitions)]
+        return self.spark.readStream.schema(StructType(in_file_order)).parquet(self.path).select(*self.schema.names)
+
+    def _compactable(self) -> list[Commit]:
+        """None: followers would take rewritten files for new rows."""
+        return []
+
+
 class KeyedTable(Table):
     """A table with one current row per key. A change appends only the changed rows.
 
@@ -212,6 +228,10 @@ class KeyedTable(Table):
             return having_key(self.lookup(versions), wanted, columns)
         return _without_deleted(self._winners(versions, commits))
 
+    def matching(self, condition: Column) -> DataFrame:
+        """The current rows that meet a selective condition, which is pushed down to the files."""
+        return self.lookup(self._scan(self._commits()).where(condition)).where(condition)
+
     def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Insert or update one row per key; rows that meet `delete_if` remove their key instead."""
         self.append(rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if))

@@ -11,7 +11,7 @@ from jobtrail.sources.log_index import LogIndex
 from jobtrail.sources.schemas import PENDING
 from jobtrail.sources.scratch import scratch_folder
 from jobtrail.sources.sharded_stream import ShardedStream
-from jobtrail.sources.tables import KeyedTable, Table
+from jobtrail.sources.tables import FollowedTable, KeyedTable, Table
 
 JOB_STATUS = """
     job_id string, job_type string, status string, image string, cmd string, message string,
@@ -102,6 +102,6 @@ class Warehouse:
         return self.keyed_table("flush_markers", FLUSH_MARKERS, STEP)
 
     @property
-    def outbox(self) -> Table:
+    def outbox(self) -> FollowedTable:
         """Requests for the control plane to start a step or to remove its container."""
-        return self.table("outbox", OUTBOX)
+        return FollowedTable(self.spark, self.path("outbox"), OUTBOX, self.batch)

@@ -15,6 +15,7 @@ from jobtrail.jobs.loading import quarantine_invalid
 from jobtrail.model import LOGS, STATUS
 from jobtrail.operators.events import terminal_reports
 from jobtrail.operators.keyed import STEP
+from jobtrail.operators.orchestration import ends_at_once
 from jobtrail.operators.ordered import numbered
 from jobtrail.sources.payloads import decode_events, parse_entries, valid_events, without_valid_payloads
 from jobtrail.sources.tables import Table
@@ -93,11 +94,17 @@ def consume_logs_in_batches(
 
 
 def orchestrate(telemetry: Telemetry, entries: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Start a run for each new submission and advance runs as their steps report an end."""
-
-    def process(store: Warehouse, requests: DataFrame, endings: DataFrame) -> None:
-        workflows.advance(store, requests, telemetry.table("schedule_responses"), endings)
-
-    endings = terminal_reports(decode_events(entries, STATUS)).select(*STEP, "entry_id", "status", "added_at")
-    requests = telemetry.stream("workflow_requests")
-    return runner.start(store, "orchestrator", process, every, endings=endings, requests=requests)
+    """Start a run for each new submission, and advance runs as their steps end or are refused."""
+
+    def process(store: Warehouse, endings: DataFrame, answers: DataFrame, requests: DataFrame) -> None:
+        workflows.advance(store, requests, telemetry.table("schedule_responses"), endings, answers)
+
+    return runner.start(
+        store,
+        "orchestrator",
+        process,
+        every,
+        endings=terminal_reports(decode_events(entries, STATUS)).select(*STEP, "entry_id", "status", "added_at"),
+        answers=telemetry.stream("schedule_responses").where(ends_at_once()).select("job_id"),
+        requests=telemetry.stream("workflow_requests"),
+    )

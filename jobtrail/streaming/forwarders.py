@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobtrail.concurrency import concurrently, for_each
 from jobtrail.model import DOCKER, KUBERNETES, LOGS, STATUS, runtime_of
 from jobtrail.operators import docker, kubernetes, log_text
 from jobtrail.operators.keyed import first_per_key, having_key, lacking_key, last_per_key, union_all
@@ -74,8 +75,12 @@ class KubernetesFeeds:
         all_versions = versions.unionByName(exited_pods.lookup(jobs, ["job_name"]))
         known = memory.lookup(union_all([jobs, failures]))
         sent, remembered = kubernetes.status_changes(jobs, failures, all_versions, known)
-        memory.upsert(remembered, delete_if=F.col("status") == "")
-        exited_pods.upsert(last_per_key(versions, ["pod_name"], "seq"), delete_if=F.col("exit_code").isNull())
+        last_versions = last_per_key(versions, ["pod_name"], "seq")
+        concurrently(
+            store.spark,
+            lambda: memory.upsert(remembered, delete_if=F.col("status") == ""),
+            lambda: exited_pods.upsert(last_versions, delete_if=F.col("exit_code").isNull()),
+        )
         return sent
 
     def log_events(self, store: Warehouse, chunks: DataFrame) -> DataFrame:
@@ -115,11 +120,11 @@ def forward_statuses(
     identity = ["source", "event_id"]
 
     def process(store: Warehouse, **new_rows: DataFrame) -> None:
-        sent_ids = store.table("forwarder/sent_ids", "source string, event_id string")
-        events = union_all(each.status_events(store, new_rows).select(*columns) for each in feeds.values())
-        unsent = materialize(sent_ids.absent(first_per_key(events, identity, "seq", "part"), identity))
-        store.stream(STATUS).publish(unsent, order)
-        sent_ids.append(unsent)
+        sent_ids = store.table("forwarder/sent_ids", "source string, event_id string, event_time timestamp")
+        events = for_each(store.spark, lambda each: each.status_events(store, new_rows).select(*columns), feeds.values())
+        firsts = materialize(first_per_key(union_all(events), identity, "seq", "part"))
+        unsent = sent_ids.absent(firsts, identity, rising="event_time")
+        concurrently(store.spark, lambda: store.stream(STATUS).publish(unsent, order), lambda: sent_ids.append(unsent))
 
     sources = {name: rows for each in feeds.values() for name, rows in each.sources().items()}
     return runner.start(store, "_".join([*feeds, "status_forwarder"]), process, every, **sources)

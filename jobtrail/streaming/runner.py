@@ -59,9 +59,10 @@ def start(
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for queries to end. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
