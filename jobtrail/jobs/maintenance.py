@@ -46,7 +46,7 @@ def term_index(store: Warehouse) -> Table:
 
 def build_term_index(store: Warehouse, log_events: DataFrame) -> None:
     """Index the distinct lines for `search.search_index`."""
-    term_index(store).replace(materialize(search.postings(log_events)))
+    term_index(store).replace(search.postings(log_events))
 
 
 def trim_streams(store: Warehouse, entries: DataFrame, name: str, caps: Mapping[str, int] = SHARD_CAPS) -> Table:

@@ -25,12 +25,15 @@ STATUSES = (
 # Statuses that only a whole workflow can have.
 RUNNING = "running"
 FAILED = "failed"
+NOT_FOUND = "not_found"
 
 # The three event streams.
 STATUS = "status"
 LOGS = "logs"
 WORKFLOW = "workflow"
 EVENT_TYPES = (STATUS, LOGS, WORKFLOW)
+# The streams whose consumers acknowledge entries.
+ACKNOWLEDGED = (STATUS, LOGS)
 
 # The compute environments, and the runtime whose feeds each of them produces.
 DOCKER = "docker"

@@ -97,15 +97,17 @@ def _sample_cuts(points: DataFrame) -> list[dict]:
     return [cut.asDict(recursive=True) for cut in cuts]
 
 
-def _cuts_passed(point: Column, cuts: list[dict], point_type: str) -> Column:
-    """How many of the cuts lie at or before `point`, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), f"array<{point_type}>")
-    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(table, passed + step - 1) <= point, passed + step).otherwise(passed),
-    )
+def _with_slices(rows: DataFrame, cuts: list[dict]) -> DataFrame:
+    """Add `_slice`: how many of the cuts lie at or before `_point`, by an unrolled binary search."""
+    point_type = rows.schema["_point"].dataType.simpleString()
+    passed = F.col("_slice")
+    rows = rows.withColumn("_slice", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        step = 1 << power
+        midpoints = F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), f"array<{point_type}>")
+        is_past = (F.get(midpoints, passed) <= F.col("_point")).eqNullSafe(True)
+        rows = rows.withColumn("_slice", passed * 2 + is_past.cast("int"))
+    return rows
 
 
 class KeyOrder:
@@ -125,8 +127,8 @@ class KeyOrder:
         self._is_hot = None
         if cuts := _sample_cuts(points):
             self._is_hot = key_hash.isin(*{cut["key"] for cut in cuts})
-            slice_number = _cuts_passed(F.struct(*point), cuts, points.schema.simpleString())
-            rows = rows.withColumn("_slice", F.when(self._is_hot, slice_number).otherwise(0))
+            rows = _with_slices(rows.withColumn("_point", F.struct(*point)), cuts).drop("_point")
+            rows = rows.withColumn("_slice", F.when(self._is_hot, F.col("_slice")).otherwise(0))
         self._group = [*keys, "_slice"] if cuts else self._keys
         self.rows = rows
 

@@ -46,7 +46,7 @@ def _descend(blocks: DataFrame, ranked: DataFrame, bits: int, fan_bits: int) ->
     )
     visible = F.col("visible")
     counted = running(
-        union_all([probes, arrivals]),
+        materialize_large(union_all([probes, arrivals])),
         ["job_id", "block"],
         ["at", "is_probe", "id"],
         visible=total((~F.col("is_probe")).cast("int")),

@@ -2,23 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.functions.binding import let
 from jobtrail.functions.text import token_text, tokens
 from jobtrail.operators.events import distinct_lines
 from jobtrail.operators.keyed import STEP
 
 
+def _runs_of_terms(by_term: Column) -> Column:
+    """(term, place) pairs that are sorted by term, as one (term, positions) pair per term."""
+
+    def posting(starts: Column, index: Column) -> Column:
+        start, end = starts[index], F.coalesce(F.get(starts, index + 1), F.array_size(by_term))
+        positions = F.slice(by_term, start + 1, end - start)["place"]
+        return F.struct(by_term[start]["term"].alias("term"), positions.alias("positions"))
+
+    def start_of_run(pair: Column, at: Column) -> Column:
+        return F.when(~pair["term"].eqNullSafe(F.get(by_term, at - 1)["term"]), at)
+
+    starts = F.array_compact(F.transform(by_term, start_of_run))
+    return let(starts, lambda bound: F.transform(bound, lambda _, index: posting(bound, index)))
+
+
 def postings(log_events: DataFrame) -> DataFrame:
-    """For each term and distinct line that has it, the term's places among the line's tokens."""
-    # Grouping by the event id as well reuses the shuffle that removed the copies.
+    """For each term and distinct line that has it, the term's places among the line's tokens.
+
+    In most lines each token is a posting as it stands. Where a term repeats, its places are gathered
+    within the line's row, so tokens are not shuffled for it.
+    """
+    pairs = F.transform("tokens", lambda term, place: F.struct(term.alias("term"), place.alias("place")))
+    has_repeats = F.array_size(F.array_distinct("tokens")) < F.array_size("tokens")
+    runs, index = F.col("runs"), F.col("index")
     return (
         distinct_lines(log_events, "job_id", "line")
-        .select("event_id", "entry_id", "job_id", F.posexplode(tokens("line")).alias("position", "term"))
-        .groupBy("event_id", "entry_id", "job_id", "term")
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        .select("term", "entry_id", "job_id", "positions")
+        .withColumn("tokens", tokens("line"))
+        .withColumn("runs", F.when(has_repeats, let(F.sort_array(pairs), _runs_of_terms)))
+        .select("entry_id", "job_id", runs, F.posexplode(F.coalesce(runs["term"], "tokens")).alias("index", "term"))
+        .select("term", "entry_id", "job_id", F.coalesce(runs[index]["positions"], F.array(index)).alias("positions"))
     )
 
 

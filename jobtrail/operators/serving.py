@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.times import iso_text
-from jobtrail.model import JOB_TYPES
+from jobtrail.model import JOB_TYPES, NOT_FOUND
 from jobtrail.operators.events import STATUS_DETAILS, first_copies, lines, recency, reports
 from jobtrail.operators.keyed import having_key, union_all
 from jobtrail.operators.ordered import Running, highest, lowest, running
@@ -59,7 +59,7 @@ def workflow_states(calls: DataFrame, workflow_events: DataFrame) -> DataFrame:
         "call_id",
         "job_id",
         "last.current_step",
-        F.coalesce("last.workflow_status", F.lit("not_found")).alias("status"),
+        F.coalesce("last.workflow_status", F.lit(NOT_FOUND)).alias("status"),
         F.col("first.event_time").alias("created_at"),
         F.col("last.event_time").alias("updated_at"),
     )

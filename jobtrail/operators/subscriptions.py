@@ -20,10 +20,10 @@ from jobtrail.sources.scratch import materialize, materialize_large
 ALL = "all"
 SUBSCRIPTION_ENDPOINTS = (*EVENT_TYPES, ALL)
 REPLAY_LINES = 5000
+REPLAY_ORDER = (STATUS, WORKFLOW, LOGS)
 QUEUE_SIZE = 1000
 
-_REPLAY_ORDER = (STATUS, WORKFLOW, LOGS)
-_LIVE = len(_REPLAY_ORDER)
+_LIVE = len(REPLAY_ORDER)
 _END_OF_TIME_US = 1 << 58
 
 # Builds what a subscriber is shown of an event, given its type and whether it is being replayed.
@@ -91,7 +91,7 @@ def _replay(calls: DataFrame, event_type: str, events: DataFrame, shown: Column,
         pages = calls.withColumns({"skip": F.lit(0), "take": F.lit(replay_lines)})
         stored = lines(events).select("job_id", "added_at", "entry_id", "event_id", "event_time", shown)
         replayed = newest_lines(pages, stored).where(F.col("pos") > 0).withColumnRenamed("pos", "turn")
-    section = F.lit(_REPLAY_ORDER.index(event_type)).alias("section")
+    section = F.lit(REPLAY_ORDER.index(event_type)).alias("section")
     return replayed.select("call_id", section, "turn", "entry_id", "event_id", "event_time", "shown")
 
 

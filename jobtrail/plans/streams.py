@@ -10,7 +10,7 @@ from jobtrail.analytics import traffic
 from jobtrail.concurrency import for_each
 from jobtrail.functions.ids import stream_name
 from jobtrail.jobs import delivery, maintenance
-from jobtrail.model import EVENT_TYPES, LOGS, SHARD_CAPS, STATUS
+from jobtrail.model import ACKNOWLEDGED, EVENT_TYPES, LOGS, SHARD_CAPS, STATUS
 from jobtrail.operators import recovery, shards
 from jobtrail.operators.keyed import STEP, union_all
 from jobtrail.operators.shards import SHARD, across_streams
@@ -21,9 +21,6 @@ from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import dispatch, handlers
 from jobtrail.streaming.runner import finish
 
-# The streams whose consumers acknowledge entries.
-ACKNOWLEDGED = (STATUS, LOGS)
-
 TRIM_SETTINGS = {"default": SHARD_CAPS, "tight": dict.fromkeys(EVENT_TYPES, 200)}
 
 

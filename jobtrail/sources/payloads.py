@@ -15,6 +15,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.functions.binding import let
 from jobtrail.functions.ids import log_event_id, status_event_id, workflow_event_id
 from jobtrail.functions.times import iso_text, parse_time
 from jobtrail.model import DOCKER, JOB_TYPES, LOGS, STATUS, STATUSES, WORKFLOW
@@ -146,11 +147,6 @@ EVENT_FORMATS = {
 }
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda each: body(each))[0]
-
-
 def _json_types(text: Column) -> Column:
     """The type of each member of a JSON object; null if the text is not exactly one object."""
     # The parser ignores whatever follows the first value. Putting the text in a list ahead of its
@@ -162,7 +158,7 @@ def _json_types(text: Column) -> Column:
         return F.when(is_single, F.try_variant_get(listed, "$[0]", "map<string, variant>"))
 
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    return F.transform_values(_let(listed, members), lambda _, member: F.schema_of_variant(member))
+    return F.transform_values(let(listed, members), lambda _, member: F.schema_of_variant(member))
 
 
 @cache
@@ -181,7 +177,7 @@ def _parsing_steps(column: str, fields: tuple[Field, ...]) -> tuple[Column, Colu
     typed = (field.or_default(value).alias(field.name) for field, value in values.items())
     return (
         F.from_json(text, ", ".join(f"`{field.name}` {field.type}" for field in fields)).alias("_values"),
-        F.when(is_plain, "").otherwise(_let(_json_types(text), offenders)).alias("_bad_fields"),
+        F.when(is_plain, "").otherwise(let(_json_types(text), offenders)).alias("_bad_fields"),
         # Filters are not pushed through a generator, so they cannot make Spark parse the text again.
         F.inline(F.array(F.struct(*typed, F.col("_bad_fields").alias("bad_fields")))),
     )

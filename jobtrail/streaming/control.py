@@ -40,6 +40,12 @@ def send_requests(store: Warehouse, control_plane: ControlPlane, every: str | No
     return runner.start(store, "request_sender", process, every, requests=store.outbox.stream())
 
 
+def check_cleanups(store: Warehouse, now: datetime | None = None, policy: CleanupPolicy = CleanupPolicy()) -> None:
+    """Check the runs in cleanup once, by the wall clock unless `now` is given."""
+    with scratch_scope():
+        workflows.complete_ready(store, now or datetime.now(UTC), policy)
+
+
 def time_cleanups(store: Warehouse, policy: CleanupPolicy = CleanupPolicy()) -> StreamingQuery:
     """Check the runs in cleanup by the wall clock, also while no events arrive."""
     clock = store.spark.readStream.format("rate").option("numPartitions", 1).load()
@@ -47,7 +53,7 @@ def time_cleanups(store: Warehouse, policy: CleanupPolicy = CleanupPolicy()) ->
     def process(store: Warehouse, ticks: DataFrame) -> None:
         # The time comes from the source, so a replayed batch decides as its first attempt did.
         if (seconds := ticks.agg(F.max(F.unix_seconds("timestamp"))).first()[0]) is not None:
-            workflows.complete_ready(store, datetime.fromtimestamp(seconds, UTC), policy)
+            check_cleanups(store, datetime.fromtimestamp(seconds, UTC), policy)
 
     return runner.start(store, "cleanup_timer", process, f"{policy.retry_seconds} seconds", ticks=clock)
 
@@ -79,8 +85,7 @@ class ControlLoop:
         while True:
             runner.finish(*self._forward())
             runner.finish(*self._consume())
-            with scratch_scope():
-                workflows.complete_ready(self.store, now or datetime.now(UTC), self.cleanup)
+            check_cleanups(self.store, now, self.cleanup)
             sender = send_requests(self.store, self.control_plane)
             runner.finish(sender)
             if not any(progress.numInputRows for progress in sender.recentProgress):

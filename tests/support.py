@@ -3,12 +3,17 @@
 import json
 import os
 from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobtrail.plans import sql
 from jobtrail.sources.schemas import TABLES
@@ -43,9 +48,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in zip(*columns.values())]
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a frame as sorted tuples, with times in UTC. Nulls sort first."""
-    found = _tuples((frame.select(*columns) if columns else frame).toArrow())
+    found = _tuples((result.select(*columns) if columns else result).toArrow())
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -61,3 +66,37 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, folder: str | Pa
         f"{missing.total()} missing rows, such as {list(missing)[:2]}"
     )
     return actual.num_rows
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def arrow_table(values: Sequence[dict | tuple], schema: str) -> pa.Table:
+    """Rows given as tuples, or as dicts that may leave out null fields."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in values], fields)
+
+
+def frame(spark: SparkSession, values: Sequence[dict | tuple], schema: str) -> DataFrame:
+    """An `arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(values, schema))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
