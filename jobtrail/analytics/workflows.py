@@ -9,7 +9,7 @@ from jobtrail.functions.statuses import is_failure, is_terminal
 from jobtrail.functions.steps import implied_status, status_columns
 from jobtrail.functions.text import severity
 from jobtrail.functions.times import SECOND, micros_between, utc_day
-from jobtrail.model import CLEANUP, COMPLETED, ERRORED, FAILED, JOB_TYPES, RUNNING, WORKFLOW_STEPS
+from jobtrail.model import CLEANUP, COMPLETED, ERRORED, FAILED, RUNNING, WORKFLOW_STEPS
 from jobtrail.operators.events import distinct_lines, first_copies, latest_statuses, lines
 from jobtrail.operators.keyed import STEP, grand_total, last_per_key, union_all
 from jobtrail.operators.ordered import exact_percentiles, latest, running

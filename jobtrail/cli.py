@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobtrail import lookups
 from jobtrail.jobs import delivery, maintenance
 from jobtrail.model import ACKNOWLEDGED, DOCKER, ENVIRONMENTS, LOG_RETENTION_DAYS, LOGS, SHARDS, STATUS
-from jobtrail.operators import shards
-from jobtrail.operators.keyed import union_all
+from jobtrail.operators import recovery
 from jobtrail.operators.serving import DEFAULT_PAGE_LINES
 from jobtrail.plans import forwarding, logs, models, monitors, runtimes, serving, statuses, streams, workflows
 from jobtrail.session import build_session
@@ -85,11 +84,11 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _reclaim(options: argparse.Namespace) -> None:
-    store = _warehouse(options)
+    store, now = _warehouse(options), datetime.now(UTC)
     settle = delivery.drain if options.drain else delivery.reclaim
     for event_type in ACKNOWLEDGED:
-        entries, pending = store.stream(event_type).read(), store.pending(event_type).read()
-        _print(settle(store, entries, pending, event_type, datetime.now(UTC)).groupBy("event_type", "outcome").count())
+        entries, pending = store.stream(event_type).read(), recovery.aged(store.pending(event_type).read(), now)
+        _print(settle(store, entries, pending, event_type, now).groupBy("event_type", "outcome").count())
 
 
 def _expire(options: argparse.Namespace) -> None:
@@ -97,10 +96,7 @@ def _expire(options: argparse.Namespace) -> None:
 
 
 def _metrics(options: argparse.Namespace) -> None:
-    store = _warehouse(options)
-    entries = {event_type: store.stream(event_type).read() for event_type in ACKNOWLEDGED}
-    pending = union_all(store.pending(event_type).read() for event_type in ACKNOWLEDGED)
-    _print(shards.metrics(entries, pending, store.shards).orderBy(*shards.SHARD))
+    _print(lookups.stream_health(_warehouse(options)))
 
 
 def _show(options: argparse.Namespace) -> None:

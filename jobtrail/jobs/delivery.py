@@ -39,31 +39,29 @@ def quarantine_due(
     policy: RecoveryPolicy = RecoveryPolicy(),
 ) -> None:
     """Copy the entries that are due for quarantine to the stream's dead letters."""
-    due = recovery.with_quarantine_reason(entries, pending, event_type, policy).where(F.col("reason").isNotNull())
+    due = recovery.due_for_quarantine(entries, pending, event_type, policy)
     letters = recovery.as_dead_letters(parse_entries(due, event_type), event_type, F.col("reason"), F.lit(now))
     store.dead_letters(event_type).append_absent(letters, ["origin_id"])
 
 
+def quarantine_exhausted(store: Warehouse, decided: DataFrame, event_type: str, now: datetime) -> None:
+    """Keep the entries that a recovery pass gave up on as dead letters, once each."""
+    exhausted = decided.where(F.col("outcome") == recovery.DEAD_LETTER)
+    letters = recovery.as_dead_letters(exhausted, event_type, F.lit(recovery.EXHAUSTED), F.lit(now))
+    store.dead_letters(event_type).append_absent(letters, ["origin_id"])
+
+
 def _settle(store: Warehouse, decided: DataFrame, event_type: str, now: datetime) -> DataFrame:
     """Act on decided pending rows. The ledger goes last, so a failed write leaves its entries pending."""
     decided = materialize(decided)
     # Markers and confirmations date from the redelivery, not from the entry's first arrival.
     redelivered = decided.where("applied").withColumn("added_at", F.lit(now))
-    exhausted = decided.where(F.col("outcome") == recovery.DEAD_LETTER)
-    letters = recovery.as_dead_letters(exhausted, event_type, F.lit(recovery.EXHAUSTED), F.lit(now))
     concurrently(
         store.spark,
         lambda: _APPLY[event_type](store, redelivered),
-        lambda: store.dead_letters(event_type).append_absent(letters, ["origin_id"]),
-    )
-    ledger = decided.where("still_pending").withColumns(
-        {
-            "shard": F.col("ledger_shard"),
-            "times_delivered": F.col("deliveries"),
-            "idle_ms": F.when(F.col("outcome") == recovery.RETRY, 0).otherwise(F.col("idle_ms")),
-        }
+        lambda: quarantine_exhausted(store, decided, event_type, now),
     )
-    store.pending(event_type).replace(ledger)
+    store.pending(event_type).replace(recovery.remaining_ledger(decided, now))
     return decided
 
 

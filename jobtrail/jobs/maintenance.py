@@ -68,7 +68,11 @@ def reshard_streams(store: Warehouse, streams: Mapping[str, DataFrame], new_shar
         return parsed.select("entry_id", "added_at", "shard", "data", "problem", "job_id", new_shard)
 
     entries = materialize(shards.across_streams(routed, streams))
-    for_each(store.spark, lambda each: quarantine_invalid(store, entries.where(F.col("event_type") == each), each), streams)
+
+    def set_aside(event_type: str) -> None:
+        quarantine_invalid(store, entries.where(F.col("event_type") == event_type), event_type)
+
+    for_each(store.spark, set_aside, streams)
     schema = """
         entry_id bigint, added_at timestamp, data string, job_id string, pos bigint, old_shard int,
         misrouted boolean, event_type string, new_shard int"""

@@ -56,7 +56,7 @@ def _surprise(lines: DataFrame, steps: DataFrame) -> DataFrame:
     uses = materialize(skew_join(uses, steps.select(*STEP, "peer_image"), STEP))
     users = uses.groupBy(*_PEERS, "word").agg(F.count("*").alias("users"))
     peers = steps.groupBy(*_PEERS).agg(F.count("*").alias("peers"))
-    rarity = skew_join(users, peers, _PEERS).select(*_PEERS, "word", F.log(F.col("peers") / F.col("users")).alias("rarity"))
+    rarity = skew_join(users, peers, _PEERS).withColumn("rarity", F.log(F.col("peers") / F.col("users")))
     return (
         skew_join(uses, rarity, [*_PEERS, "word"])
         .groupBy(*STEP)

@@ -24,8 +24,9 @@ def anchored(examples: DataFrame, labels: tuple[float, float], **neutral: Column
     The two keep a model defined where the history is empty or has only one outcome.
     """
     anchors = examples.sparkSession.range(1, numPartitions=1).withColumns(neutral)
-    anchors = anchors.select(*neutral, F.explode(F.lit(list(labels))).alias("label"), F.lit(_ANCHOR_WEIGHT).alias("weight"))
-    return examples.select(*neutral, F.col("label").cast("double"), F.lit(1.0).alias("weight")).unionByName(anchors)
+    anchors = anchors.select(*neutral, F.explode(F.lit(list(labels))).alias("label"))
+    weighted = examples.select(*neutral, F.col("label").cast("double"), F.lit(1.0).alias("weight"))
+    return weighted.unionByName(anchors.withColumn("weight", F.lit(_ANCHOR_WEIGHT)))
 
 
 def failure_classifier(examples: int, prior_variance: float) -> LogisticRegression:

@@ -1,18 +1,20 @@
-"""Questions about one job, answered from the stored tables.
+"""Questions about one job and about the streams, answered from the stored tables.
 
 The job id reaches the Parquet scans as a filter. To answer many calls at once, or as of earlier
 moments, see `operators.serving` and `operators.subscriptions`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.model import EVENT_TYPES, LOGS, NOT_FOUND, STATUS, WORKFLOW
+from jobtrail.model import ACKNOWLEDGED, EVENT_TYPES, LOGS, NOT_FOUND, STATUS, WORKFLOW
+from jobtrail.operators import shards
 from jobtrail.operators.keyed import union_all
 from jobtrail.operators.serving import DEFAULT_PAGE_LINES
 from jobtrail.operators.subscriptions import REPLAY_LINES, REPLAY_ORDER, json_frame
+from jobtrail.sources.tables import Table
 from jobtrail.sources.warehouse import Warehouse
 
 _LOG_ORDER = ("event_time", "entry_id")
@@ -61,3 +63,13 @@ def replay(store: Warehouse, job_id: str, event_types: Sequence[str] = EVENT_TYP
         )
 
     return union_all(map(frames, event_types)).orderBy("section", "turn", "tie").drop("section", "turn", "tie")
+
+
+def stream_health(store: Warehouse) -> DataFrame:
+    """Depth, pending entries and dead letters of the stored status and log streams, by shard."""
+
+    def of_both(table: Callable[[str], Table]) -> DataFrame:
+        return shards.across_streams(lambda event_type: table(event_type).read(), ACKNOWLEDGED)
+
+    counted = map(of_both, (store.stream, store.pending, store.dead_letters))
+    return shards.metrics(*counted, store.shards).orderBy(*shards.SHARD)

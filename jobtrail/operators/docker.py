@@ -79,7 +79,8 @@ def with_launch_details(changes: DataFrame, inspects: DataFrame) -> DataFrame:
     launch = F.when(F.col("cause") != "destroy", F.col("launch"))
     return (
         skew_join(changes, details, _CONTAINER, "left")
-        .withColumns({"image": or_empty(F.coalesce(non_empty("image"), launch["image"])), "cmd": or_empty(launch["cmd"])})
+        .withColumns({"image": F.coalesce(non_empty("image"), launch["image"]), "cmd": launch["cmd"]})
+        .fillna("", ["image", "cmd"])
         .drop("launch")
     )
 

@@ -52,7 +52,8 @@ def latest_statuses(status_events: DataFrame, *columns: str) -> DataFrame:
 
 def status_rows(status_events: DataFrame) -> DataFrame:
     """Each step's winning report as a row of the job_status table."""
-    return latest_statuses(status_events, *STATUS_DETAILS).withColumnRenamed("event_time", "updated_at").drop("entry_id")
+    latest = latest_statuses(status_events, *STATUS_DETAILS)
+    return latest.withColumnRenamed("event_time", "updated_at").drop("entry_id")
 
 
 def step_spans(status_events: DataFrame, *extra: Column) -> DataFrame:

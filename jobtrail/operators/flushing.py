@@ -93,7 +93,9 @@ def ready_runs(
     )
 
 
-def _news_per_check(runs: DataFrame, status_events: DataFrame, log_events: DataFrame, policy: CleanupPolicy) -> DataFrame:
+def _news_per_check(
+    runs: DataFrame, status_events: DataFrame, log_events: DataFrame, policy: CleanupPolicy
+) -> DataFrame:
     """Per job, the best report and the last marker that each check is the first to see for each step.
 
     However many events a job has, this leaves at most one element per step and check.
@@ -104,7 +106,8 @@ def _news_per_check(runs: DataFrame, status_events: DataFrame, log_events: DataF
             log_events.where("eos").select(*STEP, "added_at", F.col("added_at").alias("marked_at")),
         ]
     )
-    first_check = F.greatest(-floor_div(micros_between("added_at", "cleanup_at"), policy.retry_seconds * SECOND), F.lit(0))
+    lead_us = micros_between("added_at", "cleanup_at")
+    first_check = F.greatest(-floor_div(lead_us, policy.retry_seconds * SECOND), F.lit(0))
     return (
         skew_join(facts, runs.select("job_id", "cleanup_at"), ["job_id"])
         .withColumn("check", first_check)

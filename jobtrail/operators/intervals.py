@@ -78,8 +78,9 @@ def lowest_covering(
     )
     probes = _on_grids(points.select(*keys, F.col(at).alias("_at")), sized, keys).withColumn("_is_point", F.lit(True))
     forwards = F.col("_cell").bitwiseAND(1) == 0
-    sweep = union_all([ends, probes]).withColumn("_step", F.when(forwards, F.col("_at")).otherwise(F.bitwise_not("_at")))
-    swept = running(materialize_large(sweep), [*keys, "_level", "_cell"], ["_step", "_is_point"], _least=lowest(F.col(value)))
+    step = F.when(forwards, F.col("_at")).otherwise(F.bitwise_not("_at"))
+    sweep = materialize_large(union_all([ends, probes]).withColumn("_step", step))
+    swept = running(sweep, [*keys, "_level", "_cell"], ["_step", "_is_point"], _least=lowest(F.col(value)))
     return (
         swept.where(F.col("_is_point") & F.col("_least").isNotNull())
         .groupBy(*keys, F.col("_at").alias(at))

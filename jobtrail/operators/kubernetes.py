@@ -206,7 +206,8 @@ def log_triggers(pods: DataFrame) -> DataFrame:
     started = (
         running(rows, ["name"], ["seq"], deletions=total(F.col("deleted")))
         .where("started")
-        .select("name", (F.col("deletions") + 1).cast("int").alias("life"), "seq", "uid", "received_at", "container_name")
+        .withColumn("life", (F.col("deletions") + 1).cast("int"))
+        .select("name", "life", "seq", "uid", "received_at", "container_name")
     )
     return first_per_key(started, ["name", "life"], "seq")
 

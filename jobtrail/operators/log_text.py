@@ -91,6 +91,10 @@ def reassemble_lines(chunks: DataFrame) -> DataFrame:
     joined = (
         pieces.where("partial")
         .groupBy("tail_id", "line_no")
-        .agg(F.array_join(fragments, "").alias("raw_line"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .agg(
+            F.array_join(fragments, "").alias("raw_line"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+        )
     )
     return whole.unionByName(joined)

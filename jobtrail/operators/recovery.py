@@ -1,12 +1,14 @@
 """What becomes of entries that were delivered but never acknowledged."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.ids import stream_name
 from jobtrail.functions.text import or_empty
+from jobtrail.functions.times import floor_div, micros_between
 from jobtrail.model import LOGS, MAX_DELIVERIES, MIN_IDLE_MS, STATUS
 from jobtrail.operators.keyed import top_per_key
 from jobtrail.sources.payloads import MALFORMED, MISSING, is_valid, parse_entries
@@ -69,18 +71,24 @@ def invalid_as_dead_letters(parsed: DataFrame, event_type: str) -> DataFrame:
     return as_dead_letters(parsed.where(~is_valid()), event_type, reason, F.col("added_at"))
 
 
-def with_quarantine_reason(
+def due_for_quarantine(
     entries: DataFrame, pending: DataFrame, event_type: str, policy: RecoveryPolicy = RecoveryPolicy()
 ) -> DataFrame:
-    """Add the `reason` for which an entry is due for quarantine, null for all others.
+    """The entries of a stream that are to be given up on, each with its `reason`.
 
     Log entries without a payload are simply dropped, so only status entries are quarantined for it.
     """
-    exhausted = pending.where((F.col("event_type") == event_type) & policy.is_idle() & policy.is_exhausted())
-    flagged = entries.join(exhausted.select("entry_id", F.lit(EXHAUSTED).alias("reason")), "entry_id", "left")
-    if event_type != STATUS:
-        return flagged
-    return flagged.withColumn("reason", F.when(F.col("data").isNull(), NO_PAYLOAD).otherwise(F.col("reason")))
+    given_up = pending.where((F.col("event_type") == event_type) & policy.is_idle() & policy.is_exhausted())
+    is_empty = F.col("data").isNull() & F.lit(event_type == STATUS)
+    exhausted = entries.where(~is_empty).join(given_up.select("entry_id"), "entry_id")
+    empty = entries.where(is_empty).withColumn("reason", F.lit(NO_PAYLOAD))
+    return exhausted.withColumn("reason", F.lit(EXHAUSTED)).unionByName(empty)
+
+
+def aged(ledger: DataFrame, now: datetime) -> DataFrame:
+    """A stored ledger with the idle times that its rows, written at `as_of`, have reached by `now`."""
+    elapsed_ms = floor_div(micros_between("as_of", F.lit(now)), 1000)
+    return ledger.withColumn("idle_ms", F.col("idle_ms") + elapsed_ms).drop("as_of")
 
 
 def sweep_batch(pending: DataFrame, size: int = 50, policy: RecoveryPolicy = RecoveryPolicy()) -> DataFrame:
@@ -102,7 +110,8 @@ def _with_entries(pending: DataFrame, entries: DataFrame, event_type: str) -> Da
     `shard` is the entry's, `ledger_shard` the pending row's; `added_at` is null if the entry is gone.
     """
     ledger = pending.where(F.col("event_type") == event_type).withColumnRenamed("shard", "ledger_shard")
-    return parse_entries(ledger.join(entries.join(ledger.select("entry_id"), "entry_id"), "entry_id", "left"), event_type)
+    still_there = entries.join(ledger.select("entry_id"), "entry_id")
+    return parse_entries(ledger.join(still_there, "entry_id", "left"), event_type)
 
 
 def reclaim(
@@ -132,7 +141,21 @@ def reclaim(
     return decided.withColumn("still_pending", F.col("outcome").isin(WAIT, RETRY))
 
 
-def drain(pending: DataFrame, entries: DataFrame, event_type: str, policy: RecoveryPolicy = RecoveryPolicy()) -> DataFrame:
+def remaining_ledger(decided: DataFrame, now: datetime) -> DataFrame:
+    """The ledger rows that are left after a pass at `now`. A delivery starts an entry's idle time anew."""
+    return decided.where("still_pending").withColumns(
+        {
+            "shard": F.col("ledger_shard"),
+            "times_delivered": F.col("deliveries"),
+            "idle_ms": F.when(F.col("outcome") == RETRY, 0).otherwise(F.col("idle_ms")),
+            "as_of": F.lit(now),
+        }
+    )
+
+
+def drain(
+    pending: DataFrame, entries: DataFrame, event_type: str, policy: RecoveryPolicy = RecoveryPolicy()
+) -> DataFrame:
     """Where repeating `reclaim` without regard to idle time ends, with the number of `passes` it takes.
 
     Only an invalid status entry survives a pass, and it does so until it is exhausted. Its number of

@@ -74,7 +74,8 @@ def search_index(index: DataFrame, phrases: Sequence[str]) -> DataFrame:
     wanted = (
         index.sparkSession.range(1)
         .select(F.explode(F.lit(list(dict.fromkeys(phrases)))).alias("phrase"))
-        .select("phrase", F.array_size(tokens("phrase")).alias("size"), F.posexplode(tokens("phrase")).alias("offset", "term"))
+        .withColumn("size", F.array_size(tokens("phrase")))
+        .select("*", F.posexplode(tokens("phrase")).alias("offset", "term"))
     )
     terms = [row.term for row in wanted.collect()]
     return (

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions.ids import shard_of, stream_name
-from jobtrail.model import EVENT_TYPES, SHARDS
+from jobtrail.model import ACKNOWLEDGED, EVENT_TYPES, SHARDS
 from jobtrail.operators.keyed import or_zero, skew_join, union_all
 from jobtrail.operators.ordered import numbered
-from jobtrail.operators.recovery import with_quarantine_reason
 from jobtrail.sources.scratch import materialize
 
 SHARD = ["event_type", "shard"]
@@ -30,15 +29,15 @@ def _all_shards(spark: SparkSession, event_types: Sequence[str], shards: int) ->
     )
 
 
-def metrics(streams: Mapping[str, DataFrame], pending: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Depth and pending count of every shard, empty ones too, and each stream's dead-letter count."""
-    entries = across_streams(lambda each: with_quarantine_reason(streams[each], pending, each), streams)
-    depth = entries.groupBy(*SHARD).agg(F.count("*").alias("entries"), F.count("reason").alias("dead"))
+def metrics(entries: DataFrame, pending: DataFrame, dead_letters: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Depth and pending count of every status and log shard, empty ones too, and each stream's dead letters."""
+    depth = entries.groupBy(*SHARD).agg(F.count("*").alias("entries"))
     unacknowledged = pending.groupBy(*SHARD).agg(F.count("*").alias("pending"))
-    listed = _all_shards(pending.sparkSession, list(streams), shards).withColumn("listed", F.lit(True))
+    dead = dead_letters.groupBy("event_type").agg(F.count("*").alias("dead"))
+    listed = _all_shards(pending.sparkSession, ACKNOWLEDGED, shards).withColumn("listed", F.lit(True))
     sums = (or_zero(F.sum(name)).alias(name) for name in ("entries", "pending", "dead"))
     return (
-        union_all([listed, depth, unacknowledged])
+        union_all([listed, depth, unacknowledged, dead])
         .groupBy(*SHARD)
         .agg(*sums, F.bool_or("listed").alias("listed"))
         .withColumn("dead_letters", F.sum("dead").over(Window.partitionBy("event_type")))
@@ -54,10 +53,11 @@ def high_water(
     oldest = pending.groupBy(*SHARD).agg(F.min("entry_id").alias("oldest_pending"))
     # One row per listed shard, whatever the size of the streams.
     listed = _all_shards(entries.sparkSession, event_types, shards).join(oldest, SHARD, "left")
+    is_behind = F.col("entry_id") >= F.col("oldest_pending")
     seen = (
         entries.join(F.broadcast(listed), SHARD)
         .groupBy(*SHARD)
-        .agg(F.max("entry_id").alias("newest"), F.count_if(F.col("entry_id") >= F.col("oldest_pending")).alias("behind"))
+        .agg(F.max("entry_id").alias("newest"), F.count_if(is_behind).alias("behind"))
     )
     return listed.join(seen, SHARD, "left").select(
         *SHARD, or_zero("newest").alias("high_water"), "oldest_pending", or_zero("behind").alias("behind")

@@ -27,7 +27,9 @@ TRIM_SETTINGS = {"default": SHARD_CAPS, "tight": dict.fromkeys(EVENT_TYPES, 200)
 def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Entries, pending entries and dead letters for each shard of the status and log streams."""
     data = Telemetry(spark, folder)
-    return shards.metrics({each: data.entries(each) for each in ACKNOWLEDGED}, data.table("pending_entries"))
+    pending = data.table("pending_entries")
+    due = across_streams(lambda each: recovery.due_for_quarantine(data.entries(each), pending, each), ACKNOWLEDGED)
+    return shards.metrics(across_streams(data.entries, ACKNOWLEDGED), pending, due)
 
 
 def shard_high_water(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +103,8 @@ def handler_retry_delivery(spark: SparkSession, folder: str, handler: handlers.H
     """How each status entry that is not pending yet fares with a handler, by default a consistency check."""
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
     handler = handler or handlers.consistency_check()
-    store.pending(STATUS).replace(data.table("pending_entries").where(F.col("event_type") == STATUS))
+    backlog = data.table("pending_entries").where(F.col("event_type") == STATUS)
+    handlers.pending_entries(store, "main").replace(backlog.withColumn("as_of", F.lit(NOW)))
     finish(handlers.deliver_to_handler(data.entry_stream(STATUS), store, "main", handler))
     return handlers.handled_entries(store, "main").read()
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from jobtrail.operators.keyed import having_key, lacking_key, last_per_key, union_all
+from jobtrail.operators.keyed import having_key, lacking_key, last_per_key
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.scratch import input_bytes
 

@@ -27,7 +27,9 @@ WORKFLOW_HISTORY = """
     current_step_status string, workflow_status string, error string, event_time timestamp"""
 FLUSH_MARKERS = "job_id string, job_type string, set_at timestamp, expires_at timestamp"
 OUTBOX = "job_id string, step string, action string, endpoint string, body string, requested_at timestamp"
-DEAD_LETTERS = "origin_id bigint, origin_stream string, reason string, data string, replayable boolean, dead_at timestamp"
+LEDGER = f"{PENDING}, as_of timestamp"
+DEAD_LETTERS = """
+    origin_id bigint, origin_stream string, reason string, data string, replayable boolean, dead_at timestamp"""
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class Warehouse:
 
     def pending(self, event_type: str) -> Table:
         """The ledger of one stream's entries that were delivered but not acknowledged."""
-        return self.table(f"pending/{event_type}", PENDING)
+        return self.table(f"pending/{event_type}", LEDGER)
 
     @property
     def job_status(self) -> KeyedTable:

@@ -121,8 +121,8 @@ def forward_statuses(
 
     def process(store: Warehouse, **new_rows: DataFrame) -> None:
         sent_ids = store.table("forwarder/sent_ids", "source string, event_id string, event_time timestamp")
-        events = for_each(store.spark, lambda each: each.status_events(store, new_rows).select(*columns), feeds.values())
-        firsts = materialize(first_per_key(union_all(events), identity, "seq", "part"))
+        events = union_all(for_each(store.spark, lambda each: each.status_events(store, new_rows), feeds.values()))
+        firsts = materialize(first_per_key(events.select(*columns), identity, "seq", "part"))
         unsent = sent_ids.absent(firsts, identity, rising="event_time")
         concurrently(store.spark, lambda: store.stream(STATUS).publish(unsent, order), lambda: sent_ids.append(unsent))
 
@@ -133,7 +133,10 @@ def forward_statuses(
 def forward_logs(
     telemetry: Telemetry, store: Warehouse, *environments: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish the container output of one or more compute environments as lines and end-of-log markers."""
+    """Publish the container output of one or more compute environments as lines and end-of-log markers.
+
+    A container's snapshot or pod row must land no later than its output, or that output has no job.
+    """
     feeds = _feeds(telemetry, environments)
 
     def process(store: Warehouse, chunks: DataFrame) -> None:

@@ -3,19 +3,22 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobtrail.jobs.delivery import quarantine_exhausted
 from jobtrail.jobs.loading import quarantine_invalid
 from jobtrail.model import STATUS, SUCCEEDED
-from jobtrail.operators.recovery import ACKED, DEAD_LETTER
+from jobtrail.operators import recovery
+from jobtrail.operators.recovery import ACKED, DEAD_LETTER, RETRY, RecoveryPolicy
 from jobtrail.sources.payloads import EVENT_FORMATS, MISSING, is_valid, parse_entries, without_valid_payloads
 from jobtrail.sources.scratch import materialize
 from jobtrail.sources.tables import Table
-from jobtrail.sources.warehouse import Warehouse
+from jobtrail.sources.warehouse import LEDGER, Warehouse
 from jobtrail.streaming import runner
 
 PENDING = "pending"
@@ -95,7 +98,12 @@ def call_handler(parsed: DataFrame, handler: Handler, policy: RetryPolicy = Retr
 def handled_entries(store: Warehouse, name: str) -> Table:
     """What became of each entry that was offered to the handler called `name`."""
     schema = "entry_id bigint, shard int, event_id string, outcome string, attempts int, error string"
-    return store.table(f"handlers/{name}", schema)
+    return store.table(f"handlers/{name}/entries", schema)
+
+
+def pending_entries(store: Warehouse, name: str) -> Table:
+    """The ledger of the entries that the handler called `name` has not dealt with yet."""
+    return store.table(f"handlers/{name}/pending", LEDGER)
 
 
 def deliver_to_handler(
@@ -108,24 +116,56 @@ def deliver_to_handler(
 ) -> StreamingQuery:
     """Offer each status entry to `handler`, and add those that fail to the pending ledger.
 
-    Entries that are pending already are left to the reclaimer. Those without a payload can never
-    succeed and go straight to the dead letters.
+    Entries that are pending already are left to `redeliver_to_handler`. Those without a payload can
+    never succeed and go straight to the dead letters.
     """
     is_missing = F.col("problem").eqNullSafe(MISSING)
     verdict = {
         "outcome": F.when(F.col("error").isNull(), ACKED).when(is_missing, DEAD_LETTER).otherwise(PENDING),
         "event_id": F.when(is_valid(), F.col("event_id")),
     }
-    ledger_row = {"event_type": STATUS, "consumer": name, "times_delivered": 1, "idle_ms": 0}
+    ledger_row = {
+        "event_type": F.lit(STATUS),
+        "consumer": F.lit(name),
+        "times_delivered": F.lit(1),
+        "idle_ms": F.lit(0),
+        "as_of": F.current_timestamp(),
+    }
 
     def process(store: Warehouse, parsed: DataFrame) -> None:
-        ledger = store.pending(STATUS)
+        ledger = pending_entries(store, name)
         offered = ledger.absent(parsed, ["entry_id"])
         results = materialize(call_handler(offered, handler, policy)).withColumns(verdict)
         quarantine_invalid(store, offered.where(is_missing), STATUS)
-        failed = results.where(F.col("outcome") == PENDING)
-        ledger.append(failed.withColumns({column: F.lit(value) for column, value in ledger_row.items()}))
+        ledger.append(results.where(F.col("outcome") == PENDING).withColumns(ledger_row))
         handled_entries(store, name).append(results)
 
     parsed = without_valid_payloads(parse_entries(entries, STATUS))
     return runner.start(store, f"handler_{name}", process, every, parsed=parsed)
+
+
+def redeliver_to_handler(
+    entries: DataFrame,
+    store: Warehouse,
+    name: str,
+    handler: Handler,
+    now: datetime,
+    policy: RecoveryPolicy = RecoveryPolicy(),
+) -> DataFrame:
+    """One recovery pass over a handler's ledger, with one try for each idle entry; see `recovery.reclaim`.
+
+    Entries that fail again stay pending until they are exhausted. The pass rewrites the ledger, so run
+    it while `deliver_to_handler` is not running.
+    """
+    ledger = pending_entries(store, name)
+    decided = materialize(recovery.reclaim(recovery.aged(ledger.read(), now), entries, STATUS, policy))
+    errors = call_handler(decided.where("applied"), handler, RetryPolicy(tries=1)).select("entry_id", "error")
+    failed = F.col("error").isNotNull()
+    verdict = {
+        "outcome": F.when(failed, RETRY).otherwise(F.col("outcome")),
+        "still_pending": F.col("still_pending") | failed,
+    }
+    settled = materialize(decided.join(errors, "entry_id", "left").withColumns(verdict))
+    quarantine_exhausted(store, settled, STATUS, now)
+    ledger.replace(recovery.remaining_ledger(settled, now))
+    return settled

@@ -87,7 +87,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def arrow_table(values: Sequence[dict | tuple], schema: str) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave out null fields."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in values], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in values]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, values: Sequence[dict | tuple], schema: str) -> DataFrame:

@@ -6,8 +6,10 @@ Any value that may be null sometimes is, and some payloads are corrupted on purp
 
 import json
 from datetime import timedelta, timezone
+from itertools import product
 from random import Random
 
+from jobtrail.functions.naming import TYPE_LABELS
 from jobtrail.model import EVENT_TYPES, JOB_TYPES, STATUSES, TERMINAL_STATUSES, WORKFLOW_STEPS
 from tests.landing import DOCKER_WORKER, KUBERNETES_WORKER, at
 
@@ -27,6 +29,7 @@ LINES = [
     "\traise",
     "KeyError: 'x'",
 ]
+LINE_ENDS = ["\n", "\n", "\r\n", "\n\n", "\x85", "\N{LINE SEPARATOR}", "\x1c", ""]
 SECONDS = 3700
 
 
@@ -54,7 +57,7 @@ class _Tangler(Random):
         return self.pick(text, text, text.replace("+00:00", "Z"), text.replace(".750000", ".750000999"))
 
     def labels(self, role):
-        kinds = {key: self.pick(*JOB_TYPES, "", "odd", None) for key in ("org.example.job_type", "example.org/job-type")}
+        kinds = {key: self.pick(*JOB_TYPES, "", "odd", None) for key in TYPE_LABELS}
         return self.maybe({**role, **{key: kind for key, kind in kinds.items() if self.random() < 0.3}}, 0.05)
 
     def payload(self, members):
@@ -69,7 +72,8 @@ class _Tangler(Random):
     def entries(self, size, members):
         def make(second):
             event_id = self.pick("", f"id{self.randrange(size * 2)}")
-            event = {"event_id": event_id, "job_id": self.choice(JOBS), **members(), "timestamp": self.time_text(second)}
+            event = {"event_id": event_id, "job_id": self.choice(JOBS), **members()}
+            event["timestamp"] = self.time_text(second)
             return self.pick(0, 0, 1, 7), self.payload(event)
 
         return self.arrivals(size, make)
@@ -122,10 +126,13 @@ class _Tangler(Random):
     def watch(self):
         return self.pick("LISTED", "ADDED", "DELETED", *["MODIFIED"] * 4), self.pick(*["default"] * 9, "other")
 
+    def condition(self):
+        return {"type": self.pick("Failed", "Done"), "status": self.pick("True", "", None)}
+
     def job(self, second):
         containers = self.some(lambda: {"image": self.maybe("i"), "command": self.some(lambda: "go"), "args": ["-q"]})
         status = {
-            "conditions": self.some(lambda: {"type": self.pick("Failed", "Done"), "status": self.pick("True", "", None)}),
+            "conditions": self.some(self.condition),
             **{counter: self.pick(None, None, 0, 1) for counter in ("active", "succeeded", "failed")},
             "start_time": self.maybe(self.moment(second), 0.4),
             "completion_time": self.maybe(self.moment(second), 0.4),
@@ -152,7 +159,7 @@ class _Tangler(Random):
     def chunk(self, second):
         def piece():
             stamp = self.pick(f"{self.time_text(second)} ", self.time_text(second), "2026-13-01T00:00:00Z ", " ", "")
-            return stamp + self.choice(LINES) + self.pick("\n", "\n", "\r\n", "\n\n", "\x85", " ", "\x1c", "")
+            return stamp + self.choice(LINES) + self.choice(LINE_ENDS)
 
         text = self.maybe("".join(piece() for _ in range(self.randrange(4))))
         closed = self.pick(None, None, None, "eof", "error", "waiting")
@@ -196,6 +203,8 @@ def tangled_tables(seed: int = 1) -> dict[str, list[tuple]]:
     config = {"image": "first", "cmd": ["run", None, "now"], "labels": DOCKER_WORKER}
     started = [{"state": {"running": {"started_at": None}}}]
     known = list(enumerate(zip("xyz", ("hot", "a-copy", "a"))))
+    steps = product(dict.fromkeys(JOBS), JOB_TYPES)
+    answers = [dice.answer(*step, attempt) for step in steps for attempt in dice.pick([], [2, 1])]
     return {
         "container_events": dice.arrivals(250, dice.docker_event),
         "container_inspects": [(seq, at(0), "lookup", key, f"/{name}", config, None) for seq, (key, name) in known]
@@ -212,8 +221,6 @@ def tangled_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "workflow_stream": dice.entries(200, dice.transition),
         "pending_entries": [dice.ledger_row(n, kind) for kind in EVENT_TYPES for n in dice.sample(range(1000), 250)],
         "workflow_requests": dice.arrivals(150, dice.request),
-        "schedule_responses": dice.with_repeats(
-            [dice.answer(job, step, n) for job in dict.fromkeys(JOBS) for step in JOB_TYPES for n in dice.pick([], [2, 1])]
-        ),
+        "schedule_responses": dice.with_repeats(answers),
         "api_calls": dice.with_repeats(dice.arrivals(120, dice.call)),
     }

@@ -145,7 +145,8 @@ def test_time_texts(check):
             ("2026-01-15", None),
         ],
     )
-    check("time timestamp", times.display_time("time"), [(NOON, "12:00:00.000"), (NOON.replace(microsecond=70_999), "12:00:00.070")])
+    shown = [(NOON, "12:00:00.000"), (NOON.replace(microsecond=70_999), "12:00:00.070")]
+    check("time timestamp", times.display_time("time"), shown)
 
 
 def test_ids_and_shards_equal_their_definitions(check):
@@ -155,7 +156,7 @@ def test_ids_and_shards_equal_their_definitions(check):
     check(
         "job_id string, job_type string, status string, event_time timestamp",
         ids.status_event_id(),
-        [("ü", "copy", STARTED, time, digest(f"ü:copy:started:{time}")) for time in (NOON, NOON.replace(microsecond=10))],
+        [("ü", "copy", STARTED, at, digest(f"ü:copy:started:{at}")) for at in (NOON, NOON.replace(microsecond=10))],
     )
     check(
         "job_id string, current_step string, current_step_status string, workflow_status string, error string",

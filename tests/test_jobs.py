@@ -100,7 +100,8 @@ def test_cleanup_completes_a_run_once(landing, store):
     delivery.apply_logs(store, data.events(LOGS))
     workflows.backfill(store, data.table("workflow_requests"), data.table("schedule_responses"), data.events(STATUS))
     for expected in ([(2, at(24))], []):
-        assert rows(workflows.complete(store, data.events(STATUS), data.events(LOGS)), "retries", "completed_at") == expected
+        finished = workflows.complete(store, data.events(STATUS), data.events(LOGS))
+        assert rows(finished, "retries", "completed_at") == expected
         assert rows(store.job_workflow.read(), "current_step", "status") == [("completed", ERRORED)]
         assert rows(store.workflow_history.read(), "current_step_status", "workflow_status") == [(SUCCEEDED, ERRORED)]
         assert rows(store.outbox.read(), "step", "action") == [(step, "remove") for step in sorted(JOB_TYPES)]
@@ -109,7 +110,8 @@ def test_cleanup_completes_a_run_once(landing, store):
 
 def test_the_history_numbers_on_and_skips_known_ids(landing, store):
     def event(n, step):
-        return entry(n, {"job_id": "a", "current_step": step, "current_step_status": STARTED, "workflow_status": "running"})
+        statuses = {"current_step_status": STARTED, "workflow_status": "running"}
+        return entry(n, {"job_id": "a", "current_step": step, **statuses})
 
     for batch in ([event(1, "copy")], [event(2, "copy"), event(3, "plugin")]):
         landing.land(workflow_stream=batch)
@@ -127,7 +129,7 @@ def test_merging_the_same_reports_again_finds_them_stale(landing, store):
 def test_reclaiming_statuses(landing, store):
     landing.land(
         status_stream=[entry(1, report(STARTED, 1)), entry(2, "{"), entry(3, report(ERRORED, 3)), entry(4, "{")],
-        pending_entries=[pending(1, STATUS), pending(2, STATUS), pending(3, STATUS, 5), pending(4, STATUS, 9, idle_ms=1)],
+        pending_entries=[pending(1, STATUS), pending(2, STATUS), pending(3, STATUS, 5), pending(4, STATUS, 9, 1)],
     )
     arguments = (store, landing.data.entries(STATUS), landing.data.table("pending_entries"), STATUS, NOW)
     without_quarantine = delivery.reclaim(*arguments, recovery.RecoveryPolicy(keep_dead_letters=False))
@@ -150,7 +152,7 @@ def test_log_entries_stay_pending_until_their_write_succeeds(landing, store, mon
         pending_entries=[pending(1, LOGS), pending(2, LOGS)],
     )
     ledger = store.pending(LOGS)
-    ledger.replace(landing.data.table("pending_entries"))
+    ledger.replace(landing.data.table("pending_entries").withColumn("as_of", F.lit(NOW)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         break_the_log_index(patch)
         delivery.reclaim(store, landing.data.entries(LOGS), ledger.read(), LOGS, NOW)
@@ -180,10 +182,29 @@ def test_a_handler_gets_three_tries(landing, store):
         (4, "pending", 0, "malformed"),
         (5, "dead_letter", 0, "missing"),
     ]
-    assert rows(store.pending(STATUS).read(), "entry_id") == [(3,), (4,)]
+    assert rows(handlers.pending_entries(store, "flaky").read(), "entry_id") == [(3,), (4,)]
     assert handlers.RetryPolicy(tries=7).pauses() == [0, 0.2, 0.4, 0.8, 1.6, 2, 2]
 
 
+def test_pending_entries_return_to_their_handler_until_they_are_exhausted(landing, store):
+    landing.land(
+        status_stream=[entry(1, report(STARTED, 1)), entry(2, report(STARTED, 2, job_id=""))],
+        pending_entries=[pending(entry_id, STATUS, times_delivered=4, idle_ms=0) for entry_id in (1, 2)],
+    )
+    ledger = handlers.pending_entries(store, "check")
+    ledger.replace(landing.data.table("pending_entries").withColumn("as_of", F.lit(at(0))))
+
+    def outcomes_at(seconds):
+        entries, handler = landing.data.entries(STATUS), handlers.consistency_check()
+        return rows(handlers.redeliver_to_handler(entries, store, "check", handler, at(seconds)), "entry_id", "outcome")
+
+    assert outcomes_at(20) == [(1, "wait"), (2, "wait")]
+    assert outcomes_at(30) == [(1, "acked"), (2, "retry")]
+    assert outcomes_at(60) == [(2, "dead_letter")]
+    assert rows(ledger.read()) == []
+    assert rows(store.dead_letters(STATUS).read(), "origin_id") == [(2,)]
+
+
 def test_resharding_keeps_payloads_and_sets_invalid_entries_aside(landing, store):
     valid = entry(1, report(STARTED, 1, unknown="kept"))
     landing.land(status_stream=[valid, entry(2, "{")])
@@ -198,7 +219,8 @@ def test_resharding_keeps_payloads_and_sets_invalid_entries_aside(landing, store
 
 def test_only_live_flush_markers_are_kept(landing, store):
     completion = {"job_id": "done", "current_step": "completed", "current_step_status": "", "workflow_status": ""}
-    closings = [entry(n, log("", n, job_id=job, eos=True)) for n, job in [(1400, "old"), (1401, "live"), (1402, "done")]]
+    closed_at = {"old": 1400, "live": 1401, "done": 1402}
+    closings = [entry(second, log("", second, job_id=job, eos=True)) for job, second in closed_at.items()]
     landing.land(log_stream=closings, workflow_stream=[entry(1402, completion)])
     states = maintenance.rebuild_flush_markers(store, landing.data.log_closings(), landing.data.events(WORKFLOW), NOW)
     assert rows(states.where(F.col("state") != "live"), "job_id", "state") == [("done", "cleared"), ("old", "expired")]

@@ -56,7 +56,8 @@ def test_run_time_beats_the_median_of_the_image(spark, folder, ended_plugins):
 
 def test_log_wording_beats_the_share_of_error_lines(spark, folder):
     statement = f"""
-        SELECT job_id, outcome <> 'finishedSuccessfully' AS failed, avg((severity IS NOT DISTINCT FROM 'error')::INT) AS errors
+        SELECT job_id, outcome <> 'finishedSuccessfully' AS failed,
+            avg((severity IS NOT DISTINCT FROM 'error')::INT) AS errors
         FROM ({sql.statement("rated_lines")}) JOIN ({sql.statement("step_durations")}) USING (job_id, job_type)
         WHERE job_type = 'plugin' AND is_first AND ended_at >= '{CUT}'
         GROUP BY ALL"""
@@ -128,4 +129,5 @@ def test_planted_anomalies_stand_out_for_the_right_reason(landing):
         log_stream=[entry(n, line) for n, line in enumerate(lines)],
     )
     scores = anomalies.score_steps(landing.data.events(STATUS), landing.data.events(LOGS))
-    assert rows(scores.where("anomalous"), "job_id", "reason") == [(name, name) for name in ("timing", "volume", "wording")]
+    flagged = rows(scores.where("anomalous"), "job_id", "reason")
+    assert flagged == [(name, name) for name in ("timing", "volume", "wording")]

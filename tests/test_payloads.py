@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from jobtrail.model import LOGS, STATUS
+from jobtrail.model import LOGS, STATUS, SUCCEEDED
 from jobtrail.operators import docker, kubernetes
 from jobtrail.operators.requests import parse_requests
 from jobtrail.sources import native
@@ -92,7 +92,8 @@ def test_requests_name_their_bad_fields(spark):
         {**request(4, "a"), "body": None},
     ]
     parsed = parse_requests(frame(spark, submissions, TABLES["workflow_requests"]))
-    assert rows(parsed, "request_id", "bad_fields") == [(1, ""), (2, "args,cpu_limit,env"), (3, "entrypoint,image"), (4, "body")]
+    faults = [bad_fields for _, bad_fields in rows(parsed, "request_id", "bad_fields")]
+    assert faults == ["", "args,cpu_limit,env", "entrypoint,image", "body"]
 
 
 def documents(spark, document):
@@ -118,8 +119,9 @@ def test_native_kubernetes_json(spark):
         "spec": {"template": {"spec": {"containers": [{"image": "tool", "command": ["run"]}]}}},
         "status": {"succeeded": 1, "completionTime": "2026-04-30T23:00:09Z"},
     }
-    pod = {"metadata": metadata, "status": {"initContainerStatuses": [{"state": {"waiting": {"reason": "ErrImagePull"}}}]}}
+    blocked = {"state": {"waiting": {"reason": "ErrImagePull"}}}
+    pod = {"metadata": metadata, "status": {"initContainerStatuses": [blocked]}}
     jobs = native.kubernetes_jobs(documents(spark, {"type": "MODIFIED", "object": job}))
     pods = native.kubernetes_pods(documents(spark, {"type": "ADDED", "object": pod}))
-    assert rows(kubernetes.job_statuses(jobs), "status", "cmd", "event_time") == [("finishedSuccessfully", "run", at(9))]
+    assert rows(kubernetes.job_statuses(jobs), "status", "cmd", "event_time") == [(SUCCEEDED, "run", at(9))]
     assert rows(kubernetes.pod_failures(pods), "job_id", "message") == [("j", "ErrImagePull: pod ErrImagePull")]

@@ -11,7 +11,7 @@ from tests.support import physical_plan, sample_folder
 
 @pytest.mark.parametrize(
     "name",
-    ["docker_change_statuses", "k8s_exit_codes", "log_phrase_search", "flush_gate", "status_history", "stuck_workflows"],
+    ["container_drift", "k8s_exit_codes", "log_phrase_search", "flush_gate", "status_history", "stuck_workflows"],
 )
 def test_no_python_and_no_cross_joins(spark, name):
     plan = physical_plan(ready_made_queries()[name](spark, sample_folder("sf0.001")))
@@ -24,7 +24,8 @@ def test_filters_on_decoded_fields_do_not_parse_payloads_again(spark):
 
 
 def test_copies_are_dropped_ahead_of_the_shuffle(spark):
-    assert re.search(r"row_number\(\), 1, Partial", physical_plan(logs.log_message_patterns(spark, sample_folder("sf0.001"))))
+    plan = physical_plan(logs.log_message_patterns(spark, sample_folder("sf0.001")))
+    assert "row_number(), 1, Partial" in plan
 
 
 def test_filters_and_column_choices_reach_the_scan(spark):

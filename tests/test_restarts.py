@@ -52,7 +52,8 @@ def test_three_instalments_with_a_crash_in_the_second(spark, landing, store, mon
     landing.land(**{table: tables.pop(table) for table in KNOWN_FROM_THE_START})
 
     def land_between(start, end):
-        landing.land(**{table: [row for row in rows if at(start) <= row[1] < at(end)] for table, rows in tables.items()})
+        for table, values in tables.items():
+            landing.land(**{table: [row for row in values if at(start) <= row[1] < at(end)]})
 
     land_between(0, 700)
     query(spark, landing.path)

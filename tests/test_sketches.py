@@ -45,7 +45,8 @@ def test_lag_percentiles(spark, folder):
     statement = f"""
         SELECT event_type, added_at::DATE, list_sort(list(epoch_us(added_at) - epoch_us(event_time)))
         FROM ({sql.statement("all_events")}) GROUP BY ALL ORDER BY ALL"""
-    for estimate, (*key, lags) in zip(rows(streams.approx_ingest_lag(spark, folder)), exact(statement, folder), strict=True):
+    estimates = rows(streams.approx_ingest_lag(spark, folder))
+    for estimate, (*key, lags) in zip(estimates, exact(statement, folder), strict=True):
         assert (*estimate[:3], estimate[-1]) == (*key, len(lags), lags[-1])
         for share, lag in zip((0.5, 0.95, 0.99), estimate[3:]):
             assert lag in lags

@@ -18,7 +18,8 @@ pytestmark = pytest.mark.usefixtures("hot_keys")
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_values(spark, descending):
     dice = Random(1)
-    data = [(dice.choice("hhhhhggab"), n, dice.choice([None] * 9 + [n % 17])) for n in dice.sample(range(-500, 500), 400)]
+    numbers = dice.sample(range(-500, 500), 400)
+    data = [(dice.choice("hhhhhggab"), n, dice.choice([None] * 9 + [n % 17])) for n in numbers]
     data.append(("alone", 0, None))
     value = F.col("value")
     result = ordered.running(
@@ -35,7 +36,8 @@ def test_running_values(spark, descending):
     for key, n, own in sorted(data, key=lambda row: row[1], reverse=descending):
         before = seen.get(key, [])
         seen[key] = upto = before + ([] if own is None else [own])
-        expected.append((key, n, own, sum(upto), max(upto, default=None), min(before, default=None), *(before[-1:] or [None])))
+        last = before[-1] if before else None
+        expected.append((key, n, own, sum(upto), max(upto, default=None), min(before, default=None), last))
     assert rows(result) == sorted(expected)
 
 
@@ -49,7 +51,7 @@ def test_a_hot_key_is_cut_into_even_slices_and_others_are_not(spark):
 
 
 def test_a_join_with_an_aggregate_can_be_split(spark):
-    many = spark.range(40_000, numPartitions=8).select(F.greatest(F.col("id") % 2 * F.col("id"), F.lit(0)).alias("key"), "id")
+    many = spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") % 2 * F.col("id"))
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -78,19 +80,23 @@ def test_points_meet_the_intervals_that_hold_them(spark):
     points = sorted({(dice.choice("aab"), dice.randrange(-70, 70)) for _ in range(150)})
     starts = [dice.randrange(-70, 70) for _ in range(60)]
     spans = [(dice.choice("aac"), low, low + dice.choice([-1, 0, 1, 5, 33, 2**50]), n) for n, low in enumerate(starts)]
-    frames = frame(spark, points, "key string, p bigint"), frame(spark, spans, "key string, low bigint, high bigint, n int")
+    frames = (
+        frame(spark, points, "key string, p bigint"),
+        frame(spark, spans, "key string, low bigint, high bigint, n int"),
+    )
     bounds = F.col("low"), F.col("high")
     pairs = [(key, p, n) for key, p in points for other, low, high, n in spans if key == other and low <= p <= high]
     assert rows(intervals.join_within(*frames, ["key"], F.col("p"), *bounds), "key", "p", "n") == pairs
     least = {(key, p): n for key, p, n in reversed(pairs)}
-    assert rows(intervals.lowest_covering(*frames, ["key"], "p", *bounds, "n")) == sorted((*k, n) for k, n in least.items())
+    covered = intervals.lowest_covering(*frames, ["key"], "p", *bounds, "n")
+    assert rows(covered) == sorted((*point, n) for point, n in least.items())
 
 
 def test_pages_through_several_levels_of_blocks(spark):
     dice = Random(4)
     lines = [(dice.choice("hhhhhhhab"), at(dice.randrange(50)), at(dice.randrange(50)), n) for n in range(150)]
     calls = [
-        (n, dice.choice("hhhaz"), at(dice.randrange(-2, 55)), dice.choice([0, 1, 17, 90, 500]), dice.choice([0, 1, 9, 500]))
+        (n, dice.choice("hhhaz"), at(dice.randrange(-2, 55)), *dice.choices([0, 1, 9, 17, 90, 500], k=2))
         for n in range(80)
     ]
     result = paging.newest_lines(
