@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.text import byte_count
 from jobtrail.functions.times import HOUR, MINUTE, SECOND, floor_time, micros_between, shifted
-from jobtrail.operators.keyed import STEP, union_all
-from jobtrail.operators.ordered import latest, running
-from jobtrail.sources.scratch import materialize_large
+from jobtrail.scratch import materialize_large
+from jobtrail.skew.keyed import STEP, union_all
+from jobtrail.skew.ordered import latest, running
 
 STATUS_COUNT_KEY = ["window_start", "source", "job_type", "status"]
 BURST_KEY = ["job_id", "window_start"]

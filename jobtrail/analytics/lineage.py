@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.statuses import is_failure
 from jobtrail.operators.events import latest_statuses, plugin_spans
-from jobtrail.operators.keyed import skew_join, union_all
-from jobtrail.operators.ordered import latest, running
-from jobtrail.sources.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.keyed import skew_join, union_all
+from jobtrail.skew.ordered import latest, running
 
 # The columns of a run that the functions below need, besides `job_id` and `request_id`.
 FOLDERS = ("input_dirs", "output_dir")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from jobtrail.functions.statuses import is_failure, is_terminal
 from jobtrail.functions.text import TRACEBACK_HEADER, message_pattern
 from jobtrail.operators.events import distinct_lines, first_copies, latest_statuses
-from jobtrail.operators.keyed import STEP, having_key, or_zero, skew_join, top_per_key
-from jobtrail.operators.ordered import latest, running
-from jobtrail.sources.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.keyed import STEP, having_key, or_zero, skew_join, top_per_key
+from jobtrail.skew.ordered import latest, running
 
 LOG_ORDER = ["event_time", "entry_id"]
 

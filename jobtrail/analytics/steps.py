@@ -8,9 +8,9 @@ from jobtrail.functions.times import DAY, HOUR, SECOND, floor_div, micros_betwee
 from jobtrail.model import SUCCEEDED
 from jobtrail.operators import kubernetes
 from jobtrail.operators.events import first_copies, plugin_spans, recency, reports, step_spans, terminal_reports
-from jobtrail.operators.keyed import STEP, or_zero, skew_join
-from jobtrail.operators.ordered import exact_percentiles, highest, latest, running, total
-from jobtrail.sources.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.keyed import STEP, or_zero, skew_join
+from jobtrail.skew.ordered import exact_percentiles, highest, latest, running, total
 
 # The exit code of a process that was killed, which in a container mostly means out of memory.
 KILLED_EXIT_CODE = 137

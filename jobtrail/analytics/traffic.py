@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from jobtrail.functions.text import byte_count, tokens
 from jobtrail.functions.times import micros_between, utc_day
 from jobtrail.operators.events import lines
-from jobtrail.operators.keyed import grand_total, or_zero, top_per_key
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import grand_total, or_zero, top_per_key
 from jobtrail.sources.payloads import MALFORMED, MISSING, OFF_SCHEMA, is_valid
-from jobtrail.sources.scratch import materialize
 
 # Distinct-count sketches of this size are off by less than 1% on average.
 HLL_BITS = 14

@@ -11,9 +11,9 @@ from jobtrail.functions.text import severity
 from jobtrail.functions.times import SECOND, micros_between, utc_day
 from jobtrail.model import CLEANUP, COMPLETED, ERRORED, FAILED, RUNNING, WORKFLOW_STEPS
 from jobtrail.operators.events import distinct_lines, first_copies, latest_statuses, lines
-from jobtrail.operators.keyed import STEP, grand_total, last_per_key, union_all
-from jobtrail.operators.ordered import exact_percentiles, latest, running
-from jobtrail.sources.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.keyed import STEP, grand_total, last_per_key, union_all
+from jobtrail.skew.ordered import exact_percentiles, latest, running
 
 _JOB = ["job_id"]
 _TIME_ORDER = ["event_time", "entry_id"]

@@ -10,8 +10,8 @@ from jobtrail.model import LOGS, STATUS
 from jobtrail.operators import flushing, recovery
 from jobtrail.operators.events import confirmations, status_rows
 from jobtrail.operators.recovery import RecoveryPolicy
+from jobtrail.scratch import materialize
 from jobtrail.sources.payloads import parse_entries
-from jobtrail.sources.scratch import materialize
 from jobtrail.sources.warehouse import Warehouse
 
 

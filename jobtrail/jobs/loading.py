@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.operators.events import status_rows
-from jobtrail.operators.keyed import STEP
 from jobtrail.operators.recovery import invalid_as_dead_letters
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP
 from jobtrail.sources.payloads import EVENT_FORMATS, parse_entries, valid_events, without_valid_payloads
-from jobtrail.sources.scratch import materialize
 from jobtrail.sources.tables import Table
 from jobtrail.sources.warehouse import Warehouse
 

@@ -10,11 +10,11 @@ from jobtrail.concurrency import for_each
 from jobtrail.functions.ids import shard_of
 from jobtrail.functions.text import byte_count
 from jobtrail.jobs.loading import quarantine_invalid
-from jobtrail.model import LOG_RETENTION_DAYS, SHARD_CAPS
+from jobtrail.model import DEAD_LETTER_CAP, LOG_RETENTION_DAYS, SHARD_CAPS
 from jobtrail.operators import flushing, search, shards
+from jobtrail.scratch import materialize
 from jobtrail.sources.payloads import is_valid, parse_entries
 from jobtrail.sources.schemas import ENTRIES
-from jobtrail.sources.scratch import materialize
 from jobtrail.sources.tables import Table
 from jobtrail.sources.warehouse import Warehouse
 
@@ -56,6 +56,12 @@ def trim_streams(store: Warehouse, entries: DataFrame, name: str, caps: Mapping[
     return trimmed
 
 
+def trim_dead_letters(store: Warehouse, event_type: str, cap: int = DEAD_LETTER_CAP) -> None:
+    """Keep only the newest `cap` dead letters of a stream."""
+    letters = store.dead_letters(event_type)
+    letters.replace(letters.read().orderBy(F.desc("dead_at"), F.desc("origin_id")).limit(cap))
+
+
 def reshard_streams(store: Warehouse, streams: Mapping[str, DataFrame], new_shards: int) -> Table:
     """Copy the entries of each stream to folders for a new number of shards, with payloads unchanged.
 

@@ -10,11 +10,11 @@ from jobtrail.model import CLEANUP, COMPLETED, JOB_TYPES, STARTED, SUCCEEDED, WO
 from jobtrail.operators import flushing, orchestration, outbox
 from jobtrail.operators.events import first_copies
 from jobtrail.operators.flushing import CleanupPolicy
-from jobtrail.operators.keyed import having_key, lacking_key, or_zero, skew_join, union_all
-from jobtrail.operators.ordered import numbered
 from jobtrail.operators.requests import new_workflows, parse_requests
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import having_key, lacking_key, or_zero, skew_join, union_all
+from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import EVENT_FORMATS
-from jobtrail.sources.scratch import materialize
 from jobtrail.sources.tables import Table
 from jobtrail.sources.warehouse import Warehouse
 

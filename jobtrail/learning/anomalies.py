@@ -11,8 +11,8 @@ from jobtrail.analytics.activity import line_spans
 from jobtrail.functions.text import or_empty, wording
 from jobtrail.functions.times import SECOND, micros_between
 from jobtrail.operators.events import distinct_lines, latest_statuses
-from jobtrail.operators.keyed import STEP, or_zero, skew_join
-from jobtrail.sources.scratch import materialize
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP, or_zero, skew_join
 
 # Steps whose image has fewer logs than this are compared with all such steps of their type.
 MIN_PEERS = 8

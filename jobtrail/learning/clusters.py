@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from jobtrail.analytics.logs import failure_tails
 from jobtrail.functions.text import or_empty, severity, wording
-from jobtrail.operators.keyed import STEP
-from jobtrail.sources.scratch import materialize
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP
 
 TAIL_LINES = 3
 # How many times the words of the telling line, and the exit code, count against other words.

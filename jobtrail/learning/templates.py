@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.text import WILDCARD, words
 from jobtrail.operators.events import distinct_lines
-from jobtrail.operators.keyed import skew_join
-from jobtrail.sources.scratch import materialize
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import skew_join
 
 # A fixed word occurs at its place in at least this many lines, and at least this often relative to
 # the median of its line's words that do.

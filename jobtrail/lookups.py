@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from jobtrail.model import ACKNOWLEDGED, EVENT_TYPES, LOGS, NOT_FOUND, STATUS, WORKFLOW
 from jobtrail.operators import shards
-from jobtrail.operators.keyed import union_all
 from jobtrail.operators.serving import DEFAULT_PAGE_LINES
 from jobtrail.operators.subscriptions import REPLAY_LINES, REPLAY_ORDER, json_frame
+from jobtrail.skew.keyed import union_all
 from jobtrail.sources.tables import Table
 from jobtrail.sources.warehouse import Warehouse
 

@@ -43,6 +43,7 @@ ENVIRONMENTS = {"docker": DOCKER, "podman": DOCKER, "kubernetes": KUBERNETES, "o
 # Default operating limits.
 SHARDS = 8
 SHARD_CAPS = {STATUS: 1_000_000, LOGS: 5_000_000, WORKFLOW: 100_000}
+DEAD_LETTER_CAP = 100_000
 MIN_IDLE_MS = 30_000
 MAX_DELIVERIES = 5
 MARKER_TTL_SECONDS = 3600

@@ -15,9 +15,9 @@ from jobtrail.functions.statuses import (
 from jobtrail.functions.text import command_line, non_empty, or_empty
 from jobtrail.functions.times import from_epoch_nanos
 from jobtrail.model import DOCKER
-from jobtrail.operators.intervals import MIN_LONG
-from jobtrail.operators.keyed import first_per_key, last_per_key, skew_join, union_all
-from jobtrail.operators.ordered import latest, running
+from jobtrail.skew.intervals import MIN_LONG
+from jobtrail.skew.keyed import first_per_key, last_per_key, skew_join, union_all
+from jobtrail.skew.ordered import latest, running
 
 LIFECYCLE_ACTIONS = ("create", "start", "die", "kill", "oom", "destroy")
 

@@ -7,7 +7,7 @@ from jobtrail.functions.ids import status_event_id
 from jobtrail.functions.statuses import confirmed_status, is_confirmation, is_terminal
 from jobtrail.functions.times import micros_between
 from jobtrail.model import NOT_STARTED, STARTED
-from jobtrail.operators.keyed import STEP, first_per_key, last_per_key
+from jobtrail.skew.keyed import STEP, first_per_key, last_per_key
 
 # The message of every confirmation. Downstream systems match on this exact text.
 CONFIRMATION_MESSAGE = "confirmed by celery worker"

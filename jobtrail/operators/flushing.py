@@ -15,8 +15,8 @@ from jobtrail.functions.steps import final_status, implied_status, status_column
 from jobtrail.functions.times import SECOND, floor_div, micros_between, shifted
 from jobtrail.model import COMPLETED, JOB_TYPES, MARKER_TTL_SECONDS, QUIET_SECONDS
 from jobtrail.operators.events import latest_statuses, recency, reports
-from jobtrail.operators.keyed import STEP, skew_join, union_all
-from jobtrail.sources.scratch import materialize
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP, skew_join, union_all
 
 MARKER_TTL = MARKER_TTL_SECONDS * SECOND
 

@@ -8,10 +8,10 @@ from jobtrail.functions.ids import status_event_id
 from jobtrail.functions.statuses import is_terminal, kubernetes_job_status
 from jobtrail.functions.text import command_line, non_empty, or_empty
 from jobtrail.model import ERRORED, KUBERNETES, SUCCEEDED
-from jobtrail.operators.intervals import MAX_LONG, MIN_LONG, lowest_covering
-from jobtrail.operators.keyed import first_per_key, last_per_key, union_all
-from jobtrail.operators.ordered import KeyOrder, latest, running, total
-from jobtrail.sources.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.intervals import MAX_LONG, MIN_LONG, lowest_covering
+from jobtrail.skew.keyed import first_per_key, last_per_key, union_all
+from jobtrail.skew.ordered import KeyOrder, latest, running, total
 
 JOB_NAME_LABEL = "job-name"
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from jobtrail.functions.ids import log_event_id
 from jobtrail.functions.text import is_line_break, split_lines
 from jobtrail.functions.times import parse_time
-from jobtrail.operators.keyed import first_per_key, skew_join
-from jobtrail.operators.ordered import KeyOrder, latest, total
+from jobtrail.skew.keyed import first_per_key, skew_join
+from jobtrail.skew.ordered import KeyOrder, latest, total
 
 
 def _read_stamps(pieces: DataFrame) -> DataFrame:

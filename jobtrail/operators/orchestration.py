@@ -13,10 +13,10 @@ from jobtrail.functions.steps import step_after
 from jobtrail.functions.text import non_empty
 from jobtrail.model import CLEANUP, ERRORED, JOB_TYPES, RUNNING, STARTED
 from jobtrail.operators.events import terminal_reports
-from jobtrail.operators.keyed import or_zero, skew_join
-from jobtrail.operators.ordered import KeyOrder, lowest
 from jobtrail.operators.requests import SITE_SETTINGS
-from jobtrail.sources.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.keyed import or_zero, skew_join
+from jobtrail.skew.ordered import KeyOrder, lowest
 
 
 def ends_at_once() -> Column:

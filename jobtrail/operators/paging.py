@@ -10,13 +10,13 @@ that overlap its page. Most jobs fit into one smallest block and skip the descen
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtrail.operators.keyed import having_key, or_zero, skew_join, union_all
-from jobtrail.operators.ordered import numbered, running, total
-from jobtrail.sources.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.keyed import having_key, or_zero, skew_join, union_all
+from jobtrail.skew.ordered import numbered, running, total
 
 # A smallest block holds 2 ** LEAF_BITS lines, and every other one 2 ** FAN_BITS smaller blocks.
 LEAF_BITS = 10
-FAN_BITS = 8
+FAN_BITS = 10
 
 
 def _is_needed(count: Column) -> Column:

@@ -10,7 +10,7 @@ from jobtrail.functions.ids import stream_name
 from jobtrail.functions.text import or_empty
 from jobtrail.functions.times import floor_div, micros_between
 from jobtrail.model import LOGS, MAX_DELIVERIES, MIN_IDLE_MS, STATUS
-from jobtrail.operators.keyed import top_per_key
+from jobtrail.skew.keyed import top_per_key
 from jobtrail.sources.payloads import MALFORMED, MISSING, is_valid, parse_entries
 
 # The reasons recorded with dead letters.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.steps import OPTIONAL_STEPS, first_step, is_required
 from jobtrail.model import RUNNING
-from jobtrail.operators.keyed import first_per_key, skew_join
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import first_per_key, skew_join
 from jobtrail.sources.payloads import TEXT_LIST, Field, parse_objects
-from jobtrail.sources.scratch import materialize
 
 # The body of a submission, with the defaults for absent fields. Limits are in millicores and MB.
 REQUEST_FIELDS = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions.binding import let
 from jobtrail.functions.text import token_text, tokens
 from jobtrail.operators.events import distinct_lines
-from jobtrail.operators.keyed import STEP
+from jobtrail.skew.keyed import STEP
 
 
 def _runs_of_terms(by_term: Column) -> Column:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from jobtrail.functions.times import iso_text
 from jobtrail.model import JOB_TYPES, NOT_FOUND
 from jobtrail.operators.events import STATUS_DETAILS, first_copies, lines, recency, reports
-from jobtrail.operators.keyed import having_key, union_all
-from jobtrail.operators.ordered import Running, highest, lowest, running
 from jobtrail.operators.paging import newest_lines
-from jobtrail.sources.scratch import materialize_large
+from jobtrail.scratch import materialize_large
+from jobtrail.skew.keyed import having_key, union_all
+from jobtrail.skew.ordered import Running, highest, lowest, running
 
 DEFAULT_PAGE_LINES = 1000
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.ids import shard_of, stream_name
 from jobtrail.model import ACKNOWLEDGED, EVENT_TYPES, SHARDS
-from jobtrail.operators.keyed import or_zero, skew_join, union_all
-from jobtrail.operators.ordered import numbered
-from jobtrail.sources.scratch import materialize
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import or_zero, skew_join, union_all
+from jobtrail.skew.ordered import numbered
 
 SHARD = ["event_type", "shard"]
 

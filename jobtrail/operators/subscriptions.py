@@ -9,13 +9,13 @@ from jobtrail.concurrency import for_each
 from jobtrail.functions.times import iso_text
 from jobtrail.model import EVENT_TYPES, LOGS, STATUS, WORKFLOW
 from jobtrail.operators.events import STATUS_DETAILS, first_copies, lines
-from jobtrail.operators.intervals import join_within
-from jobtrail.operators.keyed import STEP, first_per_key, having_key, skew_join, union_all
-from jobtrail.operators.ordered import numbered
 from jobtrail.operators.paging import newest_lines
 from jobtrail.operators.serving import stored_statuses
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.intervals import join_within
+from jobtrail.skew.keyed import STEP, first_per_key, having_key, skew_join, union_all
+from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import encode_event, json_object
-from jobtrail.sources.scratch import materialize, materialize_large
 
 ALL = "all"
 SUBSCRIPTION_ENDPOINTS = (*EVENT_TYPES, ALL)

@@ -12,8 +12,8 @@ from jobtrail.functions.times import iso_text
 from jobtrail.model import CLEANUP, COMPLETED, DOCKER, KUBERNETES, LOGS, STATUS
 from jobtrail.operators import outbox
 from jobtrail.operators.events import reports
-from jobtrail.operators.keyed import STEP, having_key, union_all
 from jobtrail.plans.moments import NOW
+from jobtrail.skew.keyed import STEP, having_key, union_all
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import control, paths

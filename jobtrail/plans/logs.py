@@ -13,9 +13,9 @@ from jobtrail.jobs import loading, maintenance
 from jobtrail.model import LOGS, STATUS, WORKFLOW
 from jobtrail.operators import flushing, search
 from jobtrail.operators.events import lines
-from jobtrail.operators.keyed import STEP
 from jobtrail.plans.moments import NOW, RETENTION_RUN
-from jobtrail.sources.scratch import materialize
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import consumers

@@ -10,7 +10,7 @@ from jobtrail.learning.training import split_by_time
 from jobtrail.model import LOGS, STATUS
 from jobtrail.operators import requests
 from jobtrail.plans.moments import LAST_MONTH
-from jobtrail.sources.scratch import materialize
+from jobtrail.scratch import materialize
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.model import LOGS, STATUS
-from jobtrail.operators.keyed import STEP
 from jobtrail.plans.moments import NOW
+from jobtrail.skew.keyed import STEP
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import monitors

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtrail.analytics import steps
 from jobtrail.functions.times import iso_text
 from jobtrail.operators import docker, kubernetes, log_text
-from jobtrail.operators.keyed import STEP
+from jobtrail.skew.keyed import STEP
 from jobtrail.sources.telemetry import Telemetry
 
 
@@ -77,7 +77,7 @@ def node_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each chunk of container output, split into time and message."""
-    lines = log_text.text_lines(Telemetry(spark, folder).table("log_chunks"))
+    lines = log_text.text_lines(Telemetry(spark, folder).chunks())
     return lines.select("seq", "line_no", "tail_id", "stamped", "event_time", "line")
 
 

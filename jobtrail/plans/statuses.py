@@ -9,9 +9,9 @@ from jobtrail.analytics import steps
 from jobtrail.jobs import loading
 from jobtrail.model import STATUS
 from jobtrail.operators import events, requests
-from jobtrail.operators.keyed import STEP
 from jobtrail.plans.moments import LAST_MINUTE
-from jobtrail.sources.scratch import materialize
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming.consumers import consume_statuses

@@ -12,9 +12,9 @@ from jobtrail.functions.ids import stream_name
 from jobtrail.jobs import delivery, maintenance
 from jobtrail.model import ACKNOWLEDGED, EVENT_TYPES, LOGS, SHARD_CAPS, STATUS
 from jobtrail.operators import recovery, shards
-from jobtrail.operators.keyed import STEP, union_all
 from jobtrail.operators.shards import SHARD, across_streams
 from jobtrail.plans.moments import LAST_MONTH, NOW
+from jobtrail.skew.keyed import STEP, union_all
 from jobtrail.sources.payloads import parse_entries
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators.keyed import skew_join, union_all
-from jobtrail.operators.ordered import lowest, running
-from jobtrail.sources.scratch import materialize_large
+from jobtrail.scratch import materialize_large
+from jobtrail.skew.keyed import skew_join, union_all
+from jobtrail.skew.ordered import lowest, running
 
 MIN_LONG = -(1 << 63)
 MAX_LONG = (1 << 63) - 1

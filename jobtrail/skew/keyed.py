@@ -1,4 +1,4 @@
-"""Per-key picks and joins that stay parallel when one key holds a large share of the rows."""
+"""Per-key picks that shrink ahead of the shuffle, and joins whose hot keys Spark can split."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce

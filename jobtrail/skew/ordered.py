@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from jobtrail.operators.keyed import or_zero, skew_join
-from jobtrail.sources.scratch import is_small, materialize, materialize_large
+from jobtrail.scratch import is_small, materialize, materialize_large
+from jobtrail.skew.keyed import or_zero, skew_join
 
 SLICE_ROWS_SETTING = "spark.jobtrail.minSliceRows"
 DEFAULT_SLICE_ROWS = 25_000

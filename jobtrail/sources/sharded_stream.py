@@ -26,6 +26,7 @@ class ShardedStream(FollowedTable):
         """Append events, which also carry `added_at`, `seq` and `part`, to the shards of their jobs.
 
         Entry ids rise with `order` and leave gaps, so all tasks number their ranges independently.
+        Finding the ranges reads `events` an extra time.
         """
         with self._lock:
             self.append(

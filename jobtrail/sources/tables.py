@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from jobtrail.operators.keyed import having_key, lacking_key, last_per_key
+from jobtrail.scratch import input_bytes
+from jobtrail.skew.keyed import having_key, lacking_key, last_per_key
 from jobtrail.sources.folders import Folder
-from jobtrail.sources.scratch import input_bytes
 
 # Micro-batches leave many small files. This many commits are merged if together they are this small.
 COMMITS_PER_COMPACTION = 16

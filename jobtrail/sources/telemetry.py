@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.model import LOGS
+from jobtrail.scratch import input_bytes
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.payloads import decode_events, decode_log_closings
 from jobtrail.sources.schemas import STREAM_TABLES, TABLES
-from jobtrail.sources.scratch import input_bytes
 
-# Spark gives a task at least this much of a file, which is far too much JSON for one core while
+# Spark gives a task at least this much of a file, which is far too much text for one core while
 # the others idle. Below the second size, spreading the work costs more than it saves.
 _BYTES_PER_CORE = 4 << 20
 _WORTH_SPREADING_BYTES = 1 << 20
@@ -54,7 +54,7 @@ class Telemetry:
 
     def payloads(self, event_type: str) -> DataFrame:
         """The same rows as `entries`, laid out for decoding all of them."""
-        return self._spread(self.entries(event_type), event_type)
+        return self._spread(self.entries(event_type), STREAM_TABLES[event_type])
 
     def events(self, event_type: str) -> DataFrame:
         """The valid entries of an event stream, decoded."""
@@ -66,11 +66,18 @@ class Telemetry:
 
     def entry_stream(self, event_type: str) -> DataFrame:
         """The raw entries of all shards of an event stream, as a stream."""
-        return self._spread(self.stream(STREAM_TABLES[event_type]), event_type)
+        return self._spread(self.stream(STREAM_TABLES[event_type]), STREAM_TABLES[event_type])
 
-    def _spread(self, entries: DataFrame, event_type: str) -> DataFrame:
-        """Deal a table out to all cores if it is too small for its scan to do so."""
+    def chunks(self) -> DataFrame:
+        """The raw container output, laid out for splitting all of it into lines."""
+        return self._spread(self.table("log_chunks"), "log_chunks")
+
+    def chunk_stream(self) -> DataFrame:
+        """The raw container output as a stream."""
+        return self._spread(self.stream("log_chunks"), "log_chunks")
+
+    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
+        """Deal a table out to all cores, by its unique first column, if it is too small for its scan to do so."""
         cores = self.spark.sparkContext.defaultParallelism
-        size = input_bytes(self.entries(event_type))
-        is_worthwhile = _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE
-        return entries.repartition(cores, "entry_id") if is_worthwhile else entries
+        is_worthwhile = _WORTH_SPREADING_BYTES < input_bytes(self.table(table)) < cores * _BYTES_PER_CORE
+        return rows.repartition(cores, rows.columns[0]) if is_worthwhile else rows

@@ -6,10 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from jobtrail.model import SHARDS
-from jobtrail.operators.keyed import STEP
+from jobtrail.scratch import scratch_folder
+from jobtrail.skew.keyed import STEP
 from jobtrail.sources.log_index import LogIndex
 from jobtrail.sources.schemas import PENDING
-from jobtrail.sources.scratch import scratch_folder
 from jobtrail.sources.sharded_stream import ShardedStream
 from jobtrail.sources.tables import FollowedTable, KeyedTable, Table
 

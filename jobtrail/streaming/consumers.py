@@ -14,9 +14,9 @@ from jobtrail.jobs.delivery import apply_logs, apply_statuses
 from jobtrail.jobs.loading import quarantine_invalid
 from jobtrail.model import LOGS, STATUS
 from jobtrail.operators.events import terminal_reports
-from jobtrail.operators.keyed import STEP
 from jobtrail.operators.orchestration import ends_at_once
-from jobtrail.operators.ordered import numbered
+from jobtrail.skew.keyed import STEP
+from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import decode_events, parse_entries, valid_events, without_valid_payloads
 from jobtrail.sources.tables import Table
 from jobtrail.sources.telemetry import Telemetry

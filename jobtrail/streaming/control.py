@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobtrail.jobs import workflows
 from jobtrail.model import LOGS, STATUS
 from jobtrail.operators.flushing import CleanupPolicy
-from jobtrail.sources.scratch import scratch_scope
+from jobtrail.scratch import scratch_scope
 from jobtrail.sources.tables import Table
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse

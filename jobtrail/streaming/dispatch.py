@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.model import EVENT_TYPES
-from jobtrail.operators.keyed import skew_join
 from jobtrail.operators.serving import calls_to
 from jobtrail.operators.shards import SHARD, across_streams, after_positions, positions
 from jobtrail.operators.subscriptions import SUBSCRIPTION_ENDPOINTS, live_events
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import skew_join
 from jobtrail.sources.payloads import is_valid, parse_entries
-from jobtrail.sources.scratch import materialize
 from jobtrail.sources.tables import KeyedTable, Table
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse

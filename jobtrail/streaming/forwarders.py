@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from jobtrail.concurrency import concurrently, for_each
 from jobtrail.model import DOCKER, KUBERNETES, LOGS, STATUS, runtime_of
 from jobtrail.operators import docker, kubernetes, log_text
-from jobtrail.operators.keyed import first_per_key, having_key, lacking_key, last_per_key, union_all
+from jobtrail.scratch import materialize, materialize_large
+from jobtrail.skew.keyed import first_per_key, having_key, lacking_key, last_per_key, union_all
 from jobtrail.sources.payloads import EVENT_FORMATS
-from jobtrail.sources.scratch import materialize
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import runner
@@ -141,7 +141,7 @@ def forward_logs(
 
     def process(store: Warehouse, chunks: DataFrame) -> None:
         events = (each.log_events(store, chunks.where(F.col("runtime") == name)) for name, each in feeds.items())
-        store.stream(LOGS).publish(union_all(events))
+        store.stream(LOGS).publish(materialize_large(union_all(events)))
 
-    chunks = telemetry.stream("log_chunks").where(F.col("runtime").isin(*feeds))
+    chunks = telemetry.chunk_stream().where(F.col("runtime").isin(*feeds))
     return runner.start(store, "_".join([*feeds, "log_forwarder"]), process, every, chunks=chunks)

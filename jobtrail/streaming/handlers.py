@@ -3,7 +3,7 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,14 +15,16 @@ from jobtrail.jobs.loading import quarantine_invalid
 from jobtrail.model import STATUS, SUCCEEDED
 from jobtrail.operators import recovery
 from jobtrail.operators.recovery import ACKED, DEAD_LETTER, RETRY, RecoveryPolicy
+from jobtrail.scratch import materialize
 from jobtrail.sources.payloads import EVENT_FORMATS, MISSING, is_valid, parse_entries, without_valid_payloads
-from jobtrail.sources.scratch import materialize
 from jobtrail.sources.tables import Table
 from jobtrail.sources.warehouse import LEDGER, Warehouse
 from jobtrail.streaming import runner
 
 PENDING = "pending"
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 # Takes one event as a dict, and raises if it could not deal with it.
 Handler = Callable[[dict], None]
 
@@ -63,6 +65,10 @@ def call_handler(parsed: DataFrame, handler: Handler, policy: RetryPolicy = Retr
     handler must tolerate repeats, which it can tell by `event_id`.
     """
     pauses = policy.pauses()
+    times = ("added_at", "event_time")
+
+    def with_times(event: dict) -> dict:
+        return event | {name: _EPOCH + timedelta(microseconds=event[name]) for name in times}
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +81,7 @@ def call_handler(parsed: DataFrame, handler: Handler, policy: RetryPolicy = Retr
                 for index in waiting:
                     attempts[index] += 1
                     try:
-                        handler(events[index])
+                        handler(with_times(events[index]))
                         errors[index] = None
                     except Exception as error:
                         errors[index] = f"{type(error).__name__}: {error}"
@@ -89,6 +95,7 @@ def call_handler(parsed: DataFrame, handler: Handler, policy: RetryPolicy = Retr
     event = ["event_id", *EVENT_FORMATS[STATUS].names, "event_time"]
     return (
         parsed.select("entry_id", "shard", "added_at", "problem", *event)
+        .withColumns({name: F.unix_micros(name) for name in times})
         .repartitionByRange("job_id", "entry_id")
         .sortWithinPartitions("job_id", "entry_id")
         .mapInArrow(deliver, "entry_id bigint, shard int, event_id string, problem string, attempts int, error string")

@@ -19,10 +19,10 @@ from jobtrail.functions.text import severity
 from jobtrail.functions.times import SECOND, shifted
 from jobtrail.model import LOGS, STATUS
 from jobtrail.operators.events import lines, reports, step_spans, terminal_reports
-from jobtrail.operators.keyed import STEP, skew_join, union_all
 from jobtrail.operators.shards import across_streams
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP, skew_join, union_all
 from jobtrail.sources.payloads import EVENT_FORMATS, decode_events
-from jobtrail.sources.scratch import materialize
 from jobtrail.sources.tables import KeyedTable, Table
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import runner

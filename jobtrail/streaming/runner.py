@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtrail.operators.keyed import union_all
-from jobtrail.sources.scratch import materialize, scratch_scope
+from jobtrail.scratch import materialize, scratch_scope
+from jobtrail.skew.keyed import union_all
 from jobtrail.sources.warehouse import Warehouse
 
 

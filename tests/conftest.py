@@ -3,8 +3,8 @@
 import pytest
 
 from jobtrail import Warehouse, build_session
-from jobtrail.operators.ordered import SLICE_ROWS_SETTING
-from jobtrail.sources.scratch import SMALL_INPUT_SETTING
+from jobtrail.scratch import SMALL_INPUT_SETTING
+from jobtrail.skew.ordered import SLICE_ROWS_SETTING
 from tests.landing import Landing
 from tests.support import settings
 from tests.tangle import tangled_tables

@@ -144,6 +144,8 @@ def test_reclaiming_statuses(landing, store):
     delivery.drain(*arguments)
     assert rows(store.pending(STATUS).read()) == []
     assert rows(store.dead_letters(STATUS).read(), "origin_id") == [(2,), (3,), (4,)]
+    maintenance.trim_dead_letters(store, STATUS, cap=2)
+    assert rows(store.dead_letters(STATUS).read(), "origin_id") == [(3,), (4,)]
 
 
 def test_log_entries_stay_pending_until_their_write_succeeds(landing, store, monkeypatch):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtrail.analytics import lineage
-from jobtrail.operators import intervals, ordered, paging
-from jobtrail.operators.keyed import skew_join
+from jobtrail.operators import paging
+from jobtrail.skew import intervals, ordered
+from jobtrail.skew.keyed import skew_join
 from tests.landing import at
 from tests.support import frame, physical_plan, rows, settings
 

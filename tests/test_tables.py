@@ -7,10 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jobtrail.model import LOGS
+from jobtrail.scratch import scratch_folder, scratch_scope, shared_root
 from jobtrail.sources import tables
 from jobtrail.sources.payloads import decode_events
 from jobtrail.sources.schemas import ENTRIES
-from jobtrail.sources.scratch import scratch_folder, scratch_scope, shared_root
 from tests.landing import at, entry, log
 from tests.support import frame, rows
 
