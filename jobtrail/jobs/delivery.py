@@ -41,14 +41,14 @@ def quarantine_due(
     """Copy the entries that are due for quarantine to the stream's dead letters."""
     due = recovery.due_for_quarantine(entries, pending, event_type, policy)
     letters = recovery.as_dead_letters(parse_entries(due, event_type), event_type, F.col("reason"), F.lit(now))
-    store.dead_letters(event_type).append_absent(letters, ["origin_id"])
+    store.dead_letters(event_type).append_absent(letters, ["origin_id"], rising="origin_id")
 
 
 def quarantine_exhausted(store: Warehouse, decided: DataFrame, event_type: str, now: datetime) -> None:
     """Keep the entries that a recovery pass gave up on as dead letters, once each."""
     exhausted = decided.where(F.col("outcome") == recovery.DEAD_LETTER)
     letters = recovery.as_dead_letters(exhausted, event_type, F.lit(recovery.EXHAUSTED), F.lit(now))
-    store.dead_letters(event_type).append_absent(letters, ["origin_id"])
+    store.dead_letters(event_type).append_absent(letters, ["origin_id"], rising="origin_id")
 
 
 def _settle(store: Warehouse, decided: DataFrame, event_type: str, now: datetime) -> DataFrame:

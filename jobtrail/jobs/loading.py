@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.concurrency import concurrently
 from jobtrail.operators.events import status_rows
 from jobtrail.operators.recovery import invalid_as_dead_letters
 from jobtrail.scratch import materialize
@@ -21,14 +22,18 @@ def event_archive(store: Warehouse, event_type: str) -> Table:
 
 def quarantine_invalid(store: Warehouse, parsed: DataFrame, event_type: str) -> None:
     """Keep the invalid ones among parsed entries as dead letters, with their payload and the reason."""
-    store.dead_letters(event_type).append_absent(invalid_as_dead_letters(parsed, event_type), ["origin_id"])
+    letters = invalid_as_dead_letters(parsed, event_type)
+    store.dead_letters(event_type).append_absent(letters, ["origin_id"], rising="origin_id")
 
 
 def archive(store: Warehouse, entries: DataFrame, event_type: str) -> None:
     """Decode entries into the `event_archive`, so that later work reads columns instead of JSON."""
     parsed = materialize(without_valid_payloads(parse_entries(entries, event_type)))
-    quarantine_invalid(store, parsed, event_type)
-    event_archive(store, event_type).append_absent(valid_events(parsed), ["entry_id"])
+    concurrently(
+        store.spark,
+        lambda: quarantine_invalid(store, parsed, event_type),
+        lambda: event_archive(store, event_type).append_absent(valid_events(parsed), ["entry_id"], rising="entry_id"),
+    )
 
 
 def merge_reports(store: Warehouse, status_events: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def rejected_requests(store: Warehouse) -> Table:
 
 def _set_aside(store: Warehouse, requests: DataFrame) -> None:
     invalid = parse_requests(requests).where(F.col("bad_fields") != "")
-    rejected_requests(store).append_absent(invalid, ["request_id"])
+    rejected_requests(store).append_absent(invalid, ["request_id"], rising="request_id")
 
 
 def _new_runs(store: Warehouse, requests: DataFrame) -> DataFrame:
@@ -37,15 +37,19 @@ def _new_runs(store: Warehouse, requests: DataFrame) -> DataFrame:
 
 def _announce(store: Warehouse, events: DataFrame) -> None:
     """Publish and then record the workflow events that the history lacks."""
-    news = materialize(store.workflow_history.absent(events, ["event_id"]))
+    news = materialize(store.workflow_history.absent(events, ["event_id"], rising="submitted_at"))
     envelope = {"added_at": F.col("event_time"), "seq": F.col("pos"), "part": F.lit(0)}
     store.stream(WORKFLOW).publish(news.withColumns(envelope), order=["job_id", "pos"])
     store.workflow_history.append(news.withColumn("entry_id", F.lit(None).cast("long")))
 
 
+def _request(store: Warehouse, requests: DataFrame) -> None:
+    store.outbox.append_absent(requests, outbox.REQUEST_KEY, rising="submitted_at")
+
+
 def request_steps(store: Warehouse, advanced: DataFrame) -> None:
     """Ask the control plane, once, to start each step that the advanced runs entered."""
-    store.outbox.append_absent(outbox.start_requests(orchestration.entered_steps(advanced)), outbox.REQUEST_KEY)
+    _request(store, outbox.start_requests(orchestration.entered_steps(advanced)))
 
 
 def submit(store: Warehouse, requests: DataFrame) -> None:
@@ -113,7 +117,7 @@ def _finish(store: Warehouse, due: DataFrame) -> DataFrame:
         markers = store.flush_markers
         concurrently(
             store.spark,
-            lambda: store.outbox.append_absent(outbox.removal_requests(finished), outbox.REQUEST_KEY),
+            lambda: _request(store, outbox.removal_requests(finished)),
             lambda: markers.upsert(markers.lookup(finished, ["job_id"]), delete_if=F.lit(True)),
             lambda: _announce(store, orchestration.current_events(finished, SUCCEEDED)),
         )
@@ -142,4 +146,4 @@ def record_history(store: Warehouse, workflow_events: DataFrame) -> None:
     news = materialize(history.absent(firsts, ["event_id"]))
     recorded = having_key(history.read(), news, ["job_id"]).groupBy("job_id").agg(F.max("pos").alias("recorded"))
     placed = skew_join(numbered(news, ["job_id"], ["entry_id"]), recorded, ["job_id"], "left")
-    history.append(placed.withColumn("pos", F.col("pos") + or_zero("recorded")))
+    history.append(placed.withColumns({"pos": F.col("pos") + or_zero("recorded"), "submitted_at": F.lit(None)}))

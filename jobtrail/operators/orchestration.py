@@ -136,8 +136,8 @@ def transitions(advanced: DataFrame) -> DataFrame:
 
     events = F.posexplode(F.flatten(F.transform("visits", events_of))).alias("index", "event")
     return (
-        advanced.select("job_id", "first_pos", events)
-        .select("job_id", (F.col("first_pos") + F.col("index")).alias("pos"), "event.*")
+        advanced.select("job_id", F.col("created_at").alias("submitted_at"), "first_pos", events)
+        .select("job_id", "submitted_at", (F.col("first_pos") + F.col("index")).alias("pos"), "event.*")
         .withColumn("event_id", workflow_event_id())
     )
 
@@ -146,6 +146,7 @@ def current_events(workflows: DataFrame, step_status: str) -> DataFrame:
     """The workflow event that announces where each job_workflow row stands."""
     return workflows.select(
         "job_id",
+        F.col("created_at").alias("submitted_at"),
         F.col("last_pos").alias("pos"),
         "current_step",
         F.lit(step_status).alias("current_step_status"),

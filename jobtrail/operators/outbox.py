@@ -31,6 +31,7 @@ def _request(action: str, body: Column, requested_at: str) -> list[Column | str]
         F.concat("step", F.lit("jobs")).alias("endpoint"),
         F.to_json(body, {"ignoreNullFields": "true"}).alias("body"),
         F.col(requested_at).alias("requested_at"),
+        F.col("created_at").alias("submitted_at"),
     ]
 
 

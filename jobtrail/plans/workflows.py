@@ -80,7 +80,7 @@ def workflow_event_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of the workflow stream: each event once, numbered within its job."""
     store = Warehouse.temporary(spark)
     workflows.record_history(store, Telemetry(spark, folder).events(WORKFLOW))
-    return store.workflow_history.read()
+    return store.workflow_history.read().drop("submitted_at")
 
 
 def workflow_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,8 +76,8 @@ class Table:
     def absent(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
         """The rows whose key the table lacks.
 
-        `rising` names a column that follows from the key and tends to grow from batch to batch. Only
-        stored rows that reach its least value among `rows` are read, which skips nearly all files.
+        `rising` names a column that follows from the key and tends to grow from batch to batch. Stored
+        rows below its least value among `rows` cannot match, so files that hold only such are skipped.
 
         An anti join could broadcast only the table. Picking out the shared keys first lets Spark
         broadcast a small batch instead, so a large table is scanned but not shuffled.
@@ -86,7 +86,7 @@ class Table:
             return rows
         stored = self.read()
         if rising:
-            stored = stored.where(F.col(rising) >= _least(rows, rising))
+            stored = stored.where((F.col(rising) >= _least(rows, rising)) | F.col(rising).isNull())
         return lacking_key(rows, having_key(stored, rows, keys), keys)
 
     def append(self, rows: DataFrame) -> None:

@@ -24,9 +24,12 @@ JOB_WORKFLOW = """
     updated_at timestamp, last_pos int"""
 WORKFLOW_HISTORY = """
     event_id string, job_id string, pos bigint, entry_id bigint, current_step string,
-    current_step_status string, workflow_status string, error string, event_time timestamp"""
+    current_step_status string, workflow_status string, error string, event_time timestamp,
+    submitted_at timestamp"""
 FLUSH_MARKERS = "job_id string, job_type string, set_at timestamp, expires_at timestamp"
-OUTBOX = "job_id string, step string, action string, endpoint string, body string, requested_at timestamp"
+OUTBOX = """
+    job_id string, step string, action string, endpoint string, body string, requested_at timestamp,
+    submitted_at timestamp"""
 LEDGER = f"{PENDING}, as_of timestamp"
 DEAD_LETTERS = """
     origin_id bigint, origin_stream string, reason string, data string, replayable boolean, dead_at timestamp"""
@@ -90,7 +93,7 @@ class Warehouse:
 
     @property
     def workflow_history(self) -> Table:
-        """Every workflow event, once."""
+        """Every workflow event, once. Those recorded from a stream have an `entry_id` but no `submitted_at`."""
         return self.table("workflow_history", WORKFLOW_HISTORY)
 
     @property

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobtrail.concurrency import concurrently
 from jobtrail.functions.times import SECOND, floor_div, floor_time, shifted
 from jobtrail.jobs import workflows
 from jobtrail.jobs.delivery import apply_logs, apply_statuses
@@ -31,8 +32,11 @@ def consume_statuses(entries: DataFrame, store: Warehouse, every: str | None = N
     """
 
     def process(store: Warehouse, parsed: DataFrame) -> None:
-        quarantine_invalid(store, parsed, STATUS)
-        apply_statuses(store, valid_events(parsed))
+        concurrently(
+            store.spark,
+            lambda: quarantine_invalid(store, parsed, STATUS),
+            lambda: apply_statuses(store, valid_events(parsed)),
+        )
 
     parsed = without_valid_payloads(parse_entries(entries, STATUS))
     return runner.start(store, "status_consumer", process, every, parsed=parsed)

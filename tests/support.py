@@ -27,9 +27,13 @@ def sample_folder(name: str) -> str:
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the tables of a telemetry folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table, schema in TABLES.items():
             path = Path(folder, f"{table}.parquet")
-            database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]
+            if files:
+                database.execute(f"CREATE VIEW {table} AS FROM read_parquet({files})")
+            else:
+                database.register(table, arrow_table([], schema))
         return database.sql(statement).to_arrow_table()
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from jobtrail.cli import ready_made_queries
+from jobtrail.model import STATUS
 from jobtrail.plans import logs, runtimes, streams
+from jobtrail.streaming import runner
 from tests.support import physical_plan, sample_folder
 
 
@@ -28,6 +30,18 @@ def test_copies_are_dropped_ahead_of_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan
 
 
+@pytest.mark.parametrize("mode", ["append", "update"])
+def test_micro_batches_are_processed_with_adaptive_execution(tangle, store, mode):
+    entries, plans = tangle.data.entry_stream(STATUS), []
+
+    def process(store, batch):
+        plans.append(physical_plan(batch.distinct()))
+
+    batch = entries.groupBy("shard").count() if mode == "update" else entries
+    runner.finish(runner.start(store, "probe", process, output_mode=mode, batch=batch))
+    assert [plan.splitlines()[1].split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark):
     folder = sample_folder("sf0.001")
     assert "EqualTo(namespace,default)" in physical_plan(runtimes.k8s_job_statuses(spark, folder))

@@ -1,15 +1,20 @@
 """Streaming jobs give the same tables wherever their input is cut and whenever they are stopped."""
 
-from itertools import count
+import time
+from itertools import batched, count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from jobtrail import Warehouse
+from jobtrail import Telemetry, Warehouse
 from jobtrail.cli import ready_made_queries
+from jobtrail.model import STATUS
 from jobtrail.sources.tables import Table
+from jobtrail.streaming import monitors
+from jobtrail.streaming.consumers import consume_statuses
+from jobtrail.streaming.runner import finish
 from tests.landing import at
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows
 from tests.tangle import tangled_tables
 
 STREAMING_QUERIES = [
@@ -63,3 +68,18 @@ def test_three_instalments_with_a_crash_in_the_second(spark, landing, store, mon
         query(spark, landing.path)
     land_between(2000, 9000)
     assert assert_matches_sql(query(spark, landing.path), name, landing.path) > 0
+
+
+def test_many_small_batches_with_compaction_in_between(spark, landing, store, monkeypatch):
+    monkeypatch.setattr("jobtrail.sources.tables.COMMITS_PER_COMPACTION", 3)
+    for entries in batched(tangled_tables()["status_stream"], 80):
+        landing.land(status_stream=entries)
+        # Files are taken in the order of their modification times.
+        time.sleep(0.02)
+    one_by_one = Telemetry(spark, landing.path, files_per_batch=1).entry_stream(STATUS)
+    finish(consume_statuses(one_by_one, store), monitors.count_statuses(one_by_one, store))
+    assert store.job_status.retired_folders()
+    assert_matches_sql(store.job_status.read(), "status_consumer", landing.path)
+    assert_matches_sql(monitors.status_counts(store).read(), "status_counts_stream", landing.path)
+    published = [seq for _, seq in rows(store.stream(STATUS).read(), "entry_id", "seq")]
+    assert published == sorted(set(published))
