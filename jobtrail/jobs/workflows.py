@@ -11,7 +11,7 @@ from jobtrail.operators import flushing, orchestration, outbox
 from jobtrail.operators.events import first_copies
 from jobtrail.operators.flushing import CleanupPolicy
 from jobtrail.operators.requests import new_workflows, parse_requests
-from jobtrail.scratch import materialize
+from jobtrail.scratch import materialize, materialize_large
 from jobtrail.skew.keyed import having_key, lacking_key, or_zero, skew_join, union_all
 from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import EVENT_FORMATS
@@ -37,7 +37,7 @@ def _new_runs(store: Warehouse, requests: DataFrame) -> DataFrame:
 
 def _announce(store: Warehouse, events: DataFrame) -> None:
     """Publish and then record the workflow events that the history lacks."""
-    news = materialize(store.workflow_history.absent(events, ["event_id"], rising="submitted_at"))
+    news = materialize_large(store.workflow_history.absent(events, ["event_id"], rising="submitted_at"))
     envelope = {"added_at": F.col("event_time"), "seq": F.col("pos"), "part": F.lit(0)}
     store.stream(WORKFLOW).publish(news.withColumns(envelope), order=["job_id", "pos"])
     store.workflow_history.append(news.withColumn("entry_id", F.lit(None).cast("long")))

@@ -15,7 +15,7 @@ from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import skew_join
 
 # A fixed word occurs at its place in at least this many lines, and at least this often relative to
-# the median of its line's words that do.
+# its line's typical word: the one a third of the way down those that do, from the most frequent.
 MIN_SUPPORT = 3
 MIN_RATIO = 0.5
 
@@ -46,7 +46,7 @@ def parse_texts(log_events: DataFrame, min_support: int = MIN_SUPPORT, min_ratio
         .select(*summary, "length", F.posexplode("words").alias("place", "word"))
     )
     frequent = slots.groupBy(*_SLOT).agg(F.sum("lines").alias("support")).where(F.col("support") >= min_support)
-    supports = F.sort_array(F.collect_list("support"))
+    supports = F.sort_array(F.collect_list("support"), asc=False)
 
     def is_fixed(slot: Column) -> Column:
         return (slot["support"] >= F.col("typical") * min_ratio).eqNullSafe(True)
@@ -57,7 +57,7 @@ def parse_texts(log_events: DataFrame, min_support: int = MIN_SUPPORT, min_ratio
         .groupBy(*summary)
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("slots"),
-            F.get(supports, F.shiftright(F.array_size(supports), 1)).alias("typical"),
+            F.get(supports, (F.array_size(supports) / 3).cast("int")).alias("typical"),
         )
         .select(
             *summary,

@@ -3,10 +3,8 @@
 import pytest
 
 from jobtrail import Warehouse, build_session
-from jobtrail.scratch import SMALL_INPUT_SETTING
-from jobtrail.skew.ordered import SLICE_ROWS_SETTING
 from tests.landing import Landing
-from tests.support import settings
+from tests.support import HOT_KEY_SETTINGS, settings
 from tests.tangle import tangled_tables
 
 
@@ -38,6 +36,5 @@ def tangle(spark, tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat a dozen rows as a hot key, so that small inputs take the paths meant for skew."""
-    with settings(spark, {SLICE_ROWS_SETTING: "6", SMALL_INPUT_SETTING: "0"}):
+    with settings(spark, HOT_KEY_SETTINGS):
         yield

@@ -11,7 +11,7 @@ from random import Random
 
 from jobtrail.functions.naming import TYPE_LABELS
 from jobtrail.model import EVENT_TYPES, JOB_TYPES, STATUSES, TERMINAL_STATUSES, WORKFLOW_STEPS
-from tests.landing import DOCKER_WORKER, KUBERNETES_WORKER, at
+from tests.landing import DOCKER_WORKER, KUBERNETES_WORKER, at, report, request
 
 JOBS = ["hot"] * 5 + ["a", "b", "c", "d", "e", "f", "g", "B", "é ", ""]
 NAMES = ["hot", "hot", "hot-copy", "a-copy", "a", "a-upload", "a-delete", "b-copy-copy", "b-delete", "hardcopy"]
@@ -194,15 +194,22 @@ class _Tangler(Random):
         return values + self.sample(values, len(values) // 5)
 
 
+def _first_entries(events: list[dict]) -> list[tuple]:
+    return [(entry_id, at(0), 0, json.dumps(event)) for entry_id, event in enumerate(events)]
+
+
 def tangled_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of all telemetry tables, in order of arrival.
 
     Every container and pod is introduced by the first rows, so that later files change no lookups.
+    The streams begin with one job that ran the day before and then stalled.
     """
     dice = _Tangler(seed)
     config = {"image": "first", "cmd": ["run", None, "now"], "labels": DOCKER_WORKER}
     started = [{"state": {"running": {"started_at": None}}}]
     known = list(enumerate(zip("xyz", ("hot", "a-copy", "a"))))
+    day_before = [report("started", -86_400, job_id="old"), report("undefined", -80_000, job_id="old")]
+    stalled = {**day_before[0], "current_step": "plugin", "current_step_status": "", "workflow_status": "running"}
     steps = product(dict.fromkeys(JOBS), JOB_TYPES)
     answers = [dice.answer(*step, attempt) for step in steps for attempt in dice.pick([], [2, 1])]
     return {
@@ -216,11 +223,11 @@ def tangled_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ]
         + dice.arrivals(250, dice.pod),
         "log_chunks": dice.arrivals(250, dice.chunk),
-        "status_stream": dice.entries(500, dice.status),
+        "status_stream": _first_entries(day_before) + dice.entries(500, dice.status),
         "log_stream": dice.entries(700, dice.log),
-        "workflow_stream": dice.entries(200, dice.transition),
+        "workflow_stream": _first_entries([stalled]) + dice.entries(200, dice.transition),
         "pending_entries": [dice.ledger_row(n, kind) for kind in EVENT_TYPES for n in dice.sample(range(1000), 250)],
-        "workflow_requests": dice.arrivals(150, dice.request),
+        "workflow_requests": [tuple(request(0, "old").values())] + dice.arrivals(150, dice.request),
         "schedule_responses": dice.with_repeats(answers),
         "api_calls": dice.with_repeats(dice.arrivals(120, dice.call)),
     }

@@ -95,9 +95,11 @@ def test_templates_and_their_fields_are_recovered(landing):
         lambda: f"INFO wrote {dice.randrange(10**6)} to /tmp/{made_up_word(dice)}",
         lambda: f"sha256 check took {dice.randrange(5)} ms",
         lambda: "all done",
+        lambda: "{} pass {} loss {} step {}".format(*dice.choices(range(6), k=4)),
     ]
-    landing.land(log_stream=[entry(n, log(messages[n % 4](), n)) for n in range(200)] + [entry(200, log(" ", 0))])
+    landing.land(log_stream=[entry(n, log(messages[n % 5](), n)) for n in range(250)] + [entry(250, log(" ", 0))])
     assert rows(templates.discover(landing.data.events(LOGS)), "template", "lines", "field_kinds") == [
+        ("<*> pass <*> loss <*> step <*>", 50, ("number",) * 4),
         ("INFO user <*> logged in", 50, ("text",)),
         ("INFO wrote <*> to <*>", 50, ("number", "path")),
         ("all done", 50, ()),

@@ -1,21 +1,35 @@
 """Every ready-made query that has a SQL statement returns exactly the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobtrail.cli import ready_made_queries
 from jobtrail.plans import sql
-from tests.support import assert_matches_sql, sample_folder, settings
+from tests.support import HOT_KEY_SETTINGS, assert_matches_sql, sample_folder, settings
 
 QUERIES = ready_made_queries()
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_sample_data(spark, name):
-    folder = sample_folder("sf0.01")
-    assert assert_matches_sql(QUERIES[name](spark, folder), name, folder) > 0
+@pytest.fixture(scope="module", params=["sample", "tangle"])
+def comparisons(request, spark, tangle):
+    """The comparison of each selected query, as a future. Small queries leave cores idle, so a few run at once.
+
+    The tangled data is also treated as skewed, and read in a session far from UTC.
+    """
+    folder, changes = sample_folder("sf0.01"), {}
+    if request.param == "tangle":
+        folder, changes = tangle.path, {**HOT_KEY_SETTINGS, "spark.sql.session.timeZone": "Pacific/Chatham"}
+
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with settings(spark, changes), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in sorted(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_tangled_data_with_hot_keys_in_a_foreign_time_zone(spark, tangle, hot_keys, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_matches_sql(QUERIES[name](spark, tangle.path), name, tangle.path)
+def test_query_equals_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0
