@@ -18,7 +18,7 @@ WORD_BUCKETS = 1 << 16
 # A word must occur in this share of the training logs to be used. That leaves out names and ids.
 MIN_LOG_SHARE = 0.02
 
-_SHARES = ("error_share", "warn_share")
+_SHARES = {"error_share": "error", "warn_share": "warn"}
 
 
 def plugin_logs(log_events: DataFrame) -> DataFrame:
@@ -28,11 +28,14 @@ def plugin_logs(log_events: DataFrame) -> DataFrame:
     words = rated.select("job_id", "severity", F.posexplode_outer(wording("line")).alias("place", "word"))
     begins_line = F.coalesce("place", F.lit(0)) == 0
     bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
-    shares = (
-        (F.count_if(begins_line & (F.col("severity") == level)) / F.count_if(begins_line)).alias(name)
-        for level, name in zip(("error", "warn"), _SHARES)
+    rated_lines = (F.count_if(begins_line & (F.col("severity") == level)).alias(level) for level in _SHARES.values())
+    shares = ((F.sum(level) / F.sum("lines")).alias(name) for name, level in _SHARES.items())
+    return (
+        words.groupBy("job_id", bucket.alias("bucket"))
+        .agg(F.count_if(begins_line).alias("lines"), *rated_lines)
+        .groupBy("job_id")
+        .agg(F.collect_list("bucket").cast("array<string>").alias("buckets"), *shares)
     )
-    return words.groupBy("job_id").agg(F.collect_set(bucket).cast("array<string>").alias("buckets"), *shares)
 
 
 def labelled_logs(status_events: DataFrame, log_events: DataFrame) -> DataFrame:

@@ -166,8 +166,7 @@ def status_changes(
     rows = order.scan(rows, sent_before=latest(sets_flag).before, sent_after=latest(sets_flag))
 
     fails = could_fail & ~F.col("sent_before").eqNullSafe(True)
-    rows = order.scan(rows.where(~is_failure | fails), known=latest(own_status).before)
-    rows = materialize(rows.drop("_position"))
+    rows = materialize(order.scan(rows.where(~is_failure | fails), known=latest(own_status).before))
 
     is_change = F.col("watch_type").isin(*CHANGED)
     is_news = is_change & (F.col("status") != or_empty("known"))

@@ -14,7 +14,7 @@ from jobtrail.operators.serving import stored_statuses
 from jobtrail.scratch import materialize, materialize_large
 from jobtrail.skew.intervals import join_within
 from jobtrail.skew.keyed import STEP, first_per_key, having_key, skew_join, union_all
-from jobtrail.skew.ordered import numbered
+from jobtrail.skew.ordered import numbered, running, total
 from jobtrail.sources.payloads import encode_event, json_object
 
 ALL = "all"
@@ -42,6 +42,10 @@ def json_frame(event_type: str, replayed: bool) -> Column:
     return encode_event(event_type)
 
 
+def _closed_us() -> Column:
+    return F.coalesce(F.unix_micros("closed_at"), F.lit(_END_OF_TIME_US))
+
+
 def live_events(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
     """A copy of each event, with `call_id`, for every subscription that was open to it when it came.
 
@@ -58,7 +62,7 @@ def live_events(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
         ["job_id", "event_type"],
         at=F.unix_micros("added_at"),
         start=F.unix_micros("opened_at") + 1,
-        end=F.coalesce(F.unix_micros("closed_at"), F.lit(_END_OF_TIME_US)),
+        end=_closed_us(),
     ).drop("opened_at", "closed_at")
 
 
@@ -68,14 +72,32 @@ def _type_rank() -> Column:
 
 
 def backlog(subscriptions: DataFrame, events: DataFrame, queue_size: int = QUEUE_SIZE) -> DataFrame:
-    """What is left in the queue of each subscriber who never reads, and how many events it dropped."""
-    queued = materialize(live_events(subscriptions, events).withColumn("type_rank", _type_rank()))
-    overflow = queued.groupBy("call_id").agg(F.greatest(F.count("*") - queue_size, F.lit(0)).alias("dropped"))
-    return (
-        skew_join(numbered(queued, ["call_id"], ["added_at", "type_rank", "entry_id"]), overflow, ["call_id"])
-        .where(F.col("pos") > F.col("dropped"))
-        .withColumn("pos", (F.col("pos") - F.col("dropped")).cast("int"))
-        .select("call_id", "pos", "event_type", "entry_id", "event_id", "dropped")
+    """What is left in the queue of each subscriber who never reads, and how many events it dropped.
+
+    All subscribers to one job and endpoint share a feed, whose events are numbered once. The numbers
+    reached at a subscription's opening and closing tell which ones it keeps, so dropped events are
+    counted but never paired with it.
+    """
+    feed = ["job_id", "endpoint"]
+    opening, closing = len(EVENT_TYPES) + 1, len(EVENT_TYPES) + 2
+    bounds = F.stack(F.lit(2), F.unix_micros("opened_at"), F.lit(opening), _closed_us(), F.lit(closing))
+    probes = subscriptions.where(F.col("job_id") != "").select(*feed, "call_id", bounds.alias("at", "turn"))
+    offered = having_key(events.withColumn("endpoint", F.explode(F.array("event_type", F.lit(ALL)))), probes, feed)
+    arrivals = offered.withColumns({"at": F.unix_micros("added_at"), "turn": _type_rank()})
+    merged = materialize_large(union_all([arrivals, probes]).withColumn("id", F.coalesce("call_id", "entry_id")))
+    is_event = F.col("call_id").isNull()
+    counted = materialize(running(merged, feed, ["at", "turn", "id"], number=total(is_event.cast("int"))))
+
+    before, last = (F.max(F.when(F.col("turn") == turn, F.col("number"))) for turn in (opening, closing))
+    dropped = F.greatest(last - before - queue_size, F.lit(0))
+    slots = (
+        counted.where(~is_event)
+        .groupBy("call_id", *feed)
+        .agg(dropped.alias("dropped"), F.when(last > before, F.sequence(before + dropped + 1, last)).alias("kept"))
+        .select("call_id", *feed, "dropped", F.posexplode("kept").alias("index", "number"))
+    )
+    return skew_join(slots, counted.where(is_event).drop("call_id"), [*feed, "number"]).select(
+        "call_id", (F.col("index") + 1).alias("pos"), "event_type", "entry_id", "event_id", "dropped"
     )
 
 

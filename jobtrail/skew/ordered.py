@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -32,9 +32,9 @@ class Running:
     """An aggregate of `value` over a key's rows up to the current one. Null values are skipped."""
 
     value: Column
-    over_frame: Callable[[Column], Column]
-    over_slice: Callable[[Column], Column]
+    aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    depends_on_order: bool = False
     includes_current: bool = True
 
     @property
@@ -42,44 +42,50 @@ class Running:
         """The same aggregate over the earlier rows only."""
         return replace(self, includes_current=False)
 
+    def along(self, in_order: WindowSpec) -> Column:
+        """The running value within a window."""
+        frame = in_order.rowsBetween(Window.unboundedPreceding, 0 if self.includes_current else -1)
+        return self.aggregate(self.value).over(frame)
+
+    def summary(self, position: Column) -> Column:
+        """The value after all rows of a group, which need not be sorted."""
+        if self.depends_on_order:
+            return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+        return self.aggregate(self.value)
+
 
 def total(value: Column) -> Running:
     """The running sum, 0 over no rows."""
-    return Running(value, F.sum, F.sum, lambda own, carried: or_zero(own) + or_zero(carried))
+    return Running(value, F.sum, lambda own, carried: or_zero(own) + or_zero(carried))
 
 
 def highest(value: Column) -> Running:
     """The greatest value so far."""
-    return Running(value, F.max, F.max, F.greatest)
+    return Running(value, F.max, F.greatest)
 
 
 def lowest(value: Column) -> Running:
     """The least value so far."""
-    return Running(value, F.min, F.min, F.least)
+    return Running(value, F.min, F.least)
 
 
 def latest(value: Column) -> Running:
     """The most recent value. Over a union of facts and probes this is an as-of join."""
-    return Running(
-        value,
-        lambda each: F.last(each, ignorenulls=True),
-        lambda each: F.max_by(each, F.when(each.isNotNull(), F.col("_position"))),
-        F.coalesce,
-    )
+    return Running(value, lambda each: F.last(each, ignorenulls=True), F.coalesce, depends_on_order=True)
 
 
-def _position(rows: DataFrame, order: Sequence[str], descending: bool) -> Column:
-    """The order columns as one struct of integers that sorts ascending."""
+def _coordinates(rows: DataFrame, order: Sequence[str], descending: bool) -> list[Column]:
+    """The order columns as integers that sort ascending."""
     parts = []
     for index, name in enumerate(order):
         is_time = isinstance(rows.schema[name].dataType, TimestampType)
         number = F.unix_micros(name) if is_time else F.col(name).cast("long")
         parts.append((F.bitwise_not(number) if descending else number).alias(f"p{index}"))
-    return F.struct(*parts)
+    return parts
 
 
 def _sample_cuts(points: DataFrame) -> list[dict]:
-    """Ascending (key hash, position) pairs that divide the keys holding two slices or more."""
+    """Ascending points, each a key hash and coordinates, that divide the keys holding two slices or more."""
     if is_small(points):
         return []
     min_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -119,28 +125,23 @@ class KeyOrder:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False):
-        self._keys = list(keys)
         key_hash = F.xxhash64(*keys)
-        point = [key_hash.alias("key"), F.col("_position").alias("position")]
-        rows = rows.withColumn("_position", _position(rows, order, descending))
-        points = rows.select(*point)
+        point = [key_hash.alias("key"), *_coordinates(rows, order, descending)]
+        self._keys = self._group = list(keys)
+        self._order = [F.desc(name) if descending else F.asc(name) for name in order]
+        self._point = F.struct(*point)
         self._is_hot = None
-        if cuts := _sample_cuts(points):
-            self._is_hot = key_hash.isin(*{cut["key"] for cut in cuts})
-            rows = _with_slices(rows.withColumn("_point", F.struct(*point)), cuts).drop("_point")
-            rows = rows.withColumn("_slice", F.when(self._is_hot, F.col("_slice")).otherwise(0))
-        self._group = [*keys, "_slice"] if cuts else self._keys
         self.rows = rows
+        if cuts := _sample_cuts(rows.select(*point)):
+            self._group = [*keys, "_slice"]
+            self._is_hot = key_hash.isin(*{cut["key"] for cut in cuts})
+            sliced = _with_slices(rows.withColumn("_point", self._point), cuts).drop("_point")
+            self.rows = sliced.withColumn("_slice", F.when(self._is_hot, F.col("_slice")).otherwise(0))
 
     def scan(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add running aggregates to `self.rows`, or to the filtered or extended result of a scan."""
-        in_order = Window.partitionBy(*self._group).orderBy("_position")
-        own = {
-            name: each.over_frame(each.value).over(
-                in_order.rowsBetween(Window.unboundedPreceding, 0 if each.includes_current else -1)
-            )
-            for name, each in aggregates.items()
-        }
+        in_order = Window.partitionBy(*self._group).orderBy(*self._order)
+        own = {name: each.along(in_order) for name, each in aggregates.items()}
         if self._is_hot is None:
             return rows.withColumns({name: each.merge(own[name], F.lit(None)) for name, each in aggregates.items()})
         return (
@@ -156,9 +157,9 @@ class KeyOrder:
         summaries = (
             rows.where(self._is_hot)
             .groupBy(*self._group)
-            .agg(*(each.over_slice(each.value).alias(name) for name, each in aggregates.items()))
+            .agg(*(each.summary(self._point).alias(name) for name, each in aggregates.items()))
         )
-        carried = (each.over_frame(F.col(name)).over(earlier).alias(name) for name, each in aggregates.items())
+        carried = (each.aggregate(F.col(name)).over(earlier).alias(name) for name, each in aggregates.items())
         return materialize(summaries.select(*self._group, F.struct(*carried).alias("_carried")))
 
 
@@ -167,7 +168,7 @@ def running(
 ) -> DataFrame:
     """Add running aggregates in a single pass. See `KeyOrder` for what the input must be like."""
     ordered = KeyOrder(rows, keys, order, descending)
-    return ordered.scan(ordered.rows, **aggregates).drop("_position", "_slice")
+    return ordered.scan(ordered.rows, **aggregates).drop("_slice")
 
 
 def numbered(

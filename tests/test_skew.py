@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtrail.analytics import lineage
-from jobtrail.operators import paging
+from jobtrail.model import EVENT_TYPES
+from jobtrail.operators import paging, subscriptions
 from jobtrail.skew import intervals, ordered
 from jobtrail.skew.keyed import skew_join
 from tests.landing import at
@@ -114,6 +115,29 @@ def test_pages_through_several_levels_of_blocks(spark):
     assert rows(result, "call_id", "pos", "total", "entry_id") == expected
 
 
+def test_full_queues_keep_their_newest_events(spark):
+    dice = Random(5)
+    events = [(at(dice.randrange(30)), dice.choice(EVENT_TYPES), n, dice.choice("hhha"), "id") for n in range(150)]
+    calls = [
+        (n, dice.choice("hhaz"), dice.choice(["all", "logs"]), at(dice.randrange(30)), dice.choice([None, at(20)]))
+        for n in range(40)
+    ]
+    result = subscriptions.backlog(
+        frame(spark, calls, "call_id bigint, job_id string, endpoint string, opened_at timestamp, closed_at timestamp"),
+        frame(spark, events, "added_at timestamp, event_type string, entry_id bigint, job_id string, event_id string"),
+        queue_size=4,
+    )
+    expected = []
+    for call, job, endpoint, opened_at, closed_at in calls:
+        live = [
+            entry_id
+            for added_at, event_type, entry_id, job_id, _ in sorted(events)
+            if job_id == job and endpoint in ("all", event_type) and opened_at < added_at <= (closed_at or added_at)
+        ]
+        expected += [(call, pos, entry_id, len(live[:-4])) for pos, entry_id in enumerate(live[-4:], 1)]
+    assert rows(result, "call_id", "pos", "entry_id", "dropped") == expected
+
+
 def test_lineage_follows_a_long_chain_to_its_end(spark):
     in_place = [(f"j{n}", n, "dir", "dir") for n in range(300)]
     others = [("slash", 300, "dir/", ""), ("empty", 301, "", "")]
