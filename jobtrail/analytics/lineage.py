@@ -91,10 +91,10 @@ def ancestry(runs: DataFrame) -> DataFrame:
 def failure_impact(runs: DataFrame, status_events: DataFrame) -> DataFrame:
     """The runs that have an ancestor whose plugin failed: the nearest one, and how many there are."""
     plugins = latest_statuses(status_events.where(F.col("job_type") == "plugin"), "status")
-    judged = runs.join(plugins.select("job_id", is_failure(F.col("status")).alias("failed")), "job_id", "left")
+    flagged = runs.join(plugins.select("job_id", is_failure(F.col("status")).alias("failed")), "job_id", "left")
     parent_failed = F.col("parent.failed").eqNullSafe(True)
     return (
-        fold_to_roots(with_parents(judged), parent_failed, parent_failed)
+        fold_to_roots(with_parents(flagged), parent_failed, parent_failed)
         .where(F.col("mark").isNotNull())
         .select(
             "job_id",

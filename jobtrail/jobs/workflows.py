@@ -128,7 +128,7 @@ def _finish(store: Warehouse, due: DataFrame) -> DataFrame:
 def complete(
     store: Warehouse, status_events: DataFrame, log_events: DataFrame, policy: CleanupPolicy = CleanupPolicy()
 ) -> DataFrame:
-    """Finish all runs in cleanup as timely checks would have, judging by when events arrived, and return them."""
+    """Finish all runs in cleanup as timely checks would have, going by when events arrived, and return them."""
     return _finish(store, flushing.completions(_in_cleanup(store), status_events, log_events, policy))
 
 

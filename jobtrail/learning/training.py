@@ -13,7 +13,7 @@ _ANCHOR_WEIGHT = 0.01
 
 
 def split_by_time(examples: DataFrame, time: str, cut: datetime) -> tuple[DataFrame, DataFrame]:
-    """The examples before `cut`, to learn from, and the later ones, to judge the model by."""
+    """The examples before `cut`, to learn from, and the later ones, to test the model on."""
     is_earlier = F.col(time) < F.lit(cut)
     return examples.where(is_earlier), examples.where(~is_earlier)
 

@@ -122,7 +122,7 @@ def _news_per_check(
 def completions(
     workflows: DataFrame, status_events: DataFrame, log_events: DataFrame, policy: CleanupPolicy = CleanupPolicy()
 ) -> DataFrame:
-    """When and how each job_workflow row in cleanup completes, judged by what each check could see.
+    """When and how each job_workflow row in cleanup completes, going by what each check could see.
 
     Adds `cleanup_at`, `completed_at`, `retries`, `forced` and `workflow_status`.
     """

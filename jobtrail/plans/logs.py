@@ -65,7 +65,7 @@ def log_retention(spark: SparkSession, folder: str, now: datetime = RETENTION_RU
 
 
 def log_severity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line's severity, judged from its text, and its time of day for display."""
+    """Each line's severity, read from its text, and its time of day for display."""
     return lines(Telemetry(spark, folder).events(LOGS)).select(
         "entry_id", *STEP, severity(F.col("line")).alias("severity"), display_time("event_time").alias("display_time")
     )

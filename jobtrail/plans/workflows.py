@@ -87,8 +87,8 @@ def workflow_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The latest status of each run's four steps, and the final status that they would give."""
     data = Telemetry(spark, folder)
     runs = _runs(data, *requests.SITE_SETTINGS)
-    judged = reports.outcomes(runs, latest_statuses(data.events(STATUS), "status"))
-    return judged.drop("request_id", "created_at", *requests.SITE_SETTINGS)
+    outcomes = reports.outcomes(runs, latest_statuses(data.events(STATUS), "status"))
+    return outcomes.drop("request_id", "created_at", *requests.SITE_SETTINGS)
 
 
 def step_tracker(spark: SparkSession, folder: str) -> DataFrame:

@@ -208,7 +208,7 @@ def tangled_tables(seed: int = 1) -> dict[str, list[tuple]]:
     config = {"image": "first", "cmd": ["run", None, "now"], "labels": DOCKER_WORKER}
     started = [{"state": {"running": {"started_at": None}}}]
     known = list(enumerate(zip("xyz", ("hot", "a-copy", "a"))))
-    day_before = [report("started", -86_400, job_id="old"), report("undefined", -80_000, job_id="old")]
+    day_before = [report("started", -86_400, job_id="old"), report("finishedSuccessfully", -80_000, job_id="old")]
     stalled = {**day_before[0], "current_step": "plugin", "current_step_status": "", "workflow_status": "running"}
     steps = product(dict.fromkeys(JOBS), JOB_TYPES)
     answers = [dice.answer(*step, attempt) for step in steps for attempt in dice.pick([], [2, 1])]
