@@ -19,6 +19,7 @@ from jobtrail.operators.orchestration import ends_at_once
 from jobtrail.skew.keyed import STEP
 from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import decode_events, parse_entries, valid_events, without_valid_payloads
+from jobtrail.sources.schemas import TABLES
 from jobtrail.sources.tables import Table
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
@@ -101,7 +102,14 @@ def orchestrate(telemetry: Telemetry, entries: DataFrame, store: Warehouse, ever
     """Start a run for each new submission, and advance runs as their steps end or are refused."""
 
     def process(store: Warehouse, endings: DataFrame, answers: DataFrame, requests: DataFrame) -> None:
-        workflows.advance(store, requests, telemetry.table("schedule_responses"), endings, answers)
+        # Answers are taken from the stream only, so that a replayed batch does not see newer ones.
+        earlier = store.table("orchestrator/answers", TABLES["schedule_responses"])
+        responses = earlier.read().unionByName(answers)
+        concurrently(
+            store.spark,
+            lambda: earlier.append(answers),
+            lambda: workflows.advance(store, requests, responses, endings, answers.where(ends_at_once())),
+        )
 
     return runner.start(
         store,
@@ -109,6 +117,6 @@ def orchestrate(telemetry: Telemetry, entries: DataFrame, store: Warehouse, ever
         process,
         every,
         endings=terminal_reports(decode_events(entries, STATUS)).select(*STEP, "entry_id", "status", "added_at"),
-        answers=telemetry.stream("schedule_responses").where(ends_at_once()).select("job_id"),
+        answers=telemetry.stream("schedule_responses"),
         requests=telemetry.stream("workflow_requests"),
     )

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.jobs import workflows
@@ -47,13 +46,15 @@ def check_cleanups(store: Warehouse, now: datetime | None = None, policy: Cleanu
 
 
 def time_cleanups(store: Warehouse, policy: CleanupPolicy = CleanupPolicy()) -> StreamingQuery:
-    """Check the runs in cleanup by the wall clock, also while no events arrive."""
+    """Check the runs in cleanup by the wall clock, also while no events arrive.
+
+    Other jobs change what a check sees, so one that was cut short is not replayed under its batch's
+    label. The next check adds whatever is missing. It may publish a final event again, with the same id.
+    """
     clock = store.spark.readStream.format("rate").option("numPartitions", 1).load()
 
-    def process(store: Warehouse, ticks: DataFrame) -> None:
-        # The time comes from the source, so a replayed batch decides as its first attempt did.
-        if (seconds := ticks.agg(F.max(F.unix_seconds("timestamp"))).first()[0]) is not None:
-            check_cleanups(store, datetime.fromtimestamp(seconds, UTC), policy)
+    def process(_: Warehouse, ticks: DataFrame) -> None:
+        check_cleanups(store, policy=policy)
 
     return runner.start(store, "cleanup_timer", process, f"{policy.retry_seconds} seconds", ticks=clock)
 

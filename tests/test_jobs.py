@@ -11,6 +11,7 @@ from jobtrail.jobs import delivery, loading, maintenance, workflows
 from jobtrail.model import ERRORED, JOB_TYPES, LOGS, STARTED, STATUS, SUCCEEDED, WORKFLOW
 from jobtrail.operators import recovery
 from jobtrail.sources.log_index import LogIndex
+from jobtrail.sources.tables import KeyedTable
 from jobtrail.streaming import consumers, handlers
 from jobtrail.streaming.runner import finish
 from tests.landing import at, entry, log, pending, report, request
@@ -19,11 +20,8 @@ from tests.support import rows
 NOW = at(5000)
 
 
-def break_the_log_index(patch):
-    def add(*_):
-        raise OSError("made-up outage")
-
-    patch.setattr(LogIndex, "add", add)
+def outage(*_):
+    raise OSError("made-up outage")
 
 
 def test_the_status_consumer_confirms_stale_ends_and_quarantines_bad_entries(landing, store):
@@ -45,7 +43,7 @@ def test_a_log_is_marked_as_flushed_only_once_its_lines_are_stored(landing, stor
 
     landing.land(log_stream=[entry(1, log("last words", 1)), entry(2, log("", 2, eos=True)), entry(3, "{")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        break_the_log_index(patch)
+        patch.setattr(LogIndex, "add", outage)
         consume()
     assert rows(store.flush_markers.read()) == []
     landing.land(log_stream=[entry(4, log("", 4, "copy", eos=True))])
@@ -71,12 +69,18 @@ def test_submitting_again_changes_nothing(landing, store):
         assert rows(workflows.rejected_requests(store).read(), "request_id", "bad_fields") == [(1, "image")]
 
 
-def test_a_refusal_that_comes_later_moves_the_run_on(landing, store):
+@pytest.mark.parametrize("crashes_first", [False, True])
+def test_a_refusal_that_comes_later_moves_the_run_on(landing, store, monkeypatch, crashes_first):
     def orchestrate():
         finish(consumers.orchestrate(landing.data, landing.data.entry_stream(STATUS), store))
 
     landing.land(workflow_requests=[request(1, "a", output_dir="out")])
-    orchestrate()
+    if crashes_first:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(KeyedTable, "upsert", outage)
+            orchestrate()
+    else:
+        orchestrate()
     landing.land(schedule_responses=[("a", "copy", 1, None, "no room")])
     orchestrate()
     events = [("copy", STARTED, None), ("copy", ERRORED, "no room"), ("delete", STARTED, None)]
@@ -156,7 +160,7 @@ def test_log_entries_stay_pending_until_their_write_succeeds(landing, store, mon
     ledger = store.pending(LOGS)
     ledger.replace(landing.data.table("pending_entries").withColumn("as_of", F.lit(NOW)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        break_the_log_index(patch)
+        patch.setattr(LogIndex, "add", outage)
         delivery.reclaim(store, landing.data.entries(LOGS), ledger.read(), LOGS, NOW)
     assert ledger.read().count() == 2
     delivery.reclaim(store, landing.data.entries(LOGS), ledger.read(), LOGS, NOW)
