@@ -12,7 +12,7 @@ from jobtrail.model import ERRORED, JOB_TYPES, LOGS, STARTED, STATUS, SUCCEEDED,
 from jobtrail.operators import recovery
 from jobtrail.sources.log_index import LogIndex
 from jobtrail.sources.tables import KeyedTable
-from jobtrail.streaming import consumers, handlers
+from jobtrail.streaming import consumers, forwarders, handlers
 from jobtrail.streaming.runner import finish
 from tests.landing import at, entry, log, pending, report, request
 from tests.support import rows
@@ -24,6 +24,16 @@ def outage(*_):
     raise OSError("made-up outage")
 
 
+def test_a_log_is_published_to_its_shard_in_order_with_its_end_last(landing, store):
+    landing.land(container_inspects=[(1, at(0), "lookup", "c", "/a", {"labels": DOCKER_WORKER})])
+    for chunks in ([(3, "three", None), (2, "one\ntwo", None)], [(4, "four", "eof")]):
+        landing.land(log_chunks=[(seq, at(0), 1, "docker", "c", text, closed) for seq, text, closed in chunks])
+        finish(forwarders.forward_logs(landing.data, store, "podman"))
+    published = [event[1:] for event in rows(store.stream(LOGS).events(), "entry_id", "line", "eos")]
+    assert published == [("one", False), ("two", False), ("three", False), ("four", False), ("", True)]
+    assert {folder.name for folder in Path(store.stream(LOGS).path).glob("*/shard=*")} == {"shard=0"}
+
+
 def test_the_status_consumer_confirms_stale_ends_and_quarantines_bad_entries(landing, store):
     payloads = [report(STARTED, 9), report(ERRORED, 5), report(f"confirmed_{SUCCEEDED}", 20), None, "{", {"job_id": 1}]
     landing.land(status_stream=[entry(n, data) for n, data in enumerate(payloads)])
