@@ -14,7 +14,7 @@ from jobtrail.sources.log_index import LogIndex
 from jobtrail.sources.tables import KeyedTable
 from jobtrail.streaming import consumers, forwarders, handlers
 from jobtrail.streaming.runner import finish
-from tests.landing import at, entry, log, pending, report, request
+from tests.landing import DOCKER_WORKER, at, entry, log, pending, report, request
 from tests.support import rows
 
 NOW = at(5000)
