@@ -3,11 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm import decontamination, line_dedup, near_dedup, quality, sharding
+from jobtrail.llm import (
+    decontamination,
+    html_extraction,
+    language_model,
+    line_dedup,
+    near_dedup,
+    quality,
+    sharding,
+    substring_dedup,
+    tokenizing,
+    url_filter,
+)
+from jobtrail.llm.url_filter import ALLOW, BLOCK, Rule
 from jobtrail.scratch import scratch_folder
 
 SHARD_COUNT = 256
 
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `<folder>/<name>.parquet`."""
@@ -42,6 +62,17 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.deduplicate_lines(read_table(spark, folder, "documents"))
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut out of every document what repeats 100 or more earlier bytes, and sum up what went and what stays."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents into evenly filled shards, and list what was stored where."""
     table = sharding.ShardTable(sharding.numbered_shards(SHARD_COUNT))
@@ -51,6 +82,13 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "shard", "slot", n_bytes.alias("n_bytes"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page, without the menus, adverts and comments around it."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = html_extraction.extract_text(pages, html_extraction.fit_classifier(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Count the words that every document shares with benchmark items, and flag the contaminated ones."""
     benchmark = decontamination.Benchmark(read_table(spark, folder, "benchmark"))
@@ -62,3 +100,34 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         _list_digest("item_ids").alias("items_sha256"),
         "contaminated",
     )
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document to token ids and decode it again, with digests by which to compare both."""
+    encoded = tokenizing.encode(read_table(spark, folder, "documents"), tokenizing.PieceModel(), and_decode=True)
+    return encoded.select(
+        "doc_id", "n_tokens", _list_digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page: by `URL_RULES`, or else by trees trained on the URLs that those decide."""
+    pages = read_table(spark, folder, "pages")
+    classifier = url_filter.fit_classifier(url_filter.label_by_rules(pages, URL_RULES))
+    return url_filter.judge_urls(pages, classifier, URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a trigram model that has learned from four fifths of them."""
+    learn_from = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
+    model = language_model.fit(read_table(spark, folder, "documents"), learn_from)
+    return model.scores().select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
