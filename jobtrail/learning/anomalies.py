@@ -1,21 +1,22 @@
 """How unusual each step's log is among the steps of the same image and type.
 
 Volume, wording and timing are each measured in robust standard deviations from the median of those
-peers, so a few wild steps do not hide each other.
+peers, so a few wild steps do not hide each other. The fewer logs an image has, the more its norm leans on
+that of all steps of the type.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.analytics.activity import line_spans
 from jobtrail.functions.text import or_empty, wording
 from jobtrail.functions.times import SECOND, micros_between
 from jobtrail.operators.events import distinct_lines, latest_statuses
 from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import STEP, or_zero, skew_join
+from jobtrail.skew.ordered import latest, running
 
-# Steps whose image has fewer logs than this are compared with all such steps of their type.
-MIN_PEERS = 8
+# The norm of a step type weighs as much as this many logs of an image.
+PRIOR_PEERS = 4
 # The score from which a step counts as anomalous.
 THRESHOLD = 3.5
 
@@ -24,52 +25,56 @@ _NORMAL_IQR = 1.349
 # The least spread assumed for a measure, so that nearly identical peers do not make trifles stand out.
 _MIN_SPREAD = 0.2
 
-_PEERS = ["peer_image", "job_type"]
+_PEERS = ["image", "job_type"]
+_TYPE = ["job_type"]
 
 
 def _activity(lines: DataFrame) -> DataFrame:
-    """Per step: its lines, the time from first to last, and the longest pause across a minute's end."""
-    pause = micros_between(F.lag("last_at").over(Window.partitionBy(*STEP).orderBy("period")), "first_at")
+    """Per step: its lines, the time from first to last, and the longest pause between two of them."""
+    order = ["event_time", "entry_id"]
     return (
-        line_spans(lines, seconds=60)
-        .withColumn("pause_us", pause)
+        running(lines.select(*STEP, *order), STEP, order, previous=latest(F.col("event_time")).before)
         .groupBy(*STEP)
         .agg(
-            F.sum("lines").alias("lines"),
-            micros_between(F.min("first_at"), F.max("last_at")).alias("span_us"),
-            or_zero(F.max("pause_us")).alias("pause_us"),
+            F.count("*").alias("lines"),
+            micros_between(F.min("event_time"), F.max("event_time")).alias("span_us"),
+            or_zero(F.max(micros_between("previous", "event_time"))).alias("pause_us"),
         )
     )
 
 
 def _with_peers(steps: DataFrame, status_events: DataFrame) -> DataFrame:
+    """Add the image, and how many steps share image and type, as `peers`, or just the type, as `kin`."""
     images = latest_statuses(status_events.where(F.col("image") != ""), "image").select(*STEP, "image")
     steps = materialize(steps.join(images, STEP, "left").withColumn("image", or_empty("image")))
-    sizes = steps.groupBy("image", "job_type").agg(F.count("*").alias("size"))
-    peer_image = F.when(F.col("size") >= MIN_PEERS, F.col("image")).otherwise("")
-    return skew_join(steps, sizes, ["image", "job_type"]).withColumn("peer_image", peer_image)
+    peers = steps.groupBy(*_PEERS).agg(F.count("*").alias("peers"))
+    kin = steps.groupBy(*_TYPE).agg(F.count("*").alias("kin"))
+    return skew_join(skew_join(steps, peers, _PEERS), kin, _TYPE)
+
+
+def _shrunk(own: Column, usual: Column) -> Column:
+    """An image's figure, drawn towards that of the step type."""
+    return (F.col("peers") * own + PRIOR_PEERS * usual) / (F.col("peers") + PRIOR_PEERS)
 
 
 def _surprise(lines: DataFrame, steps: DataFrame) -> DataFrame:
     """Per step, the mean over its words of -log(the share of its peers that use the word)."""
     uses = lines.select(*STEP, F.explode(wording("line")).alias("word")).groupBy(*STEP, "word").count()
-    uses = materialize(skew_join(uses, steps.select(*STEP, "peer_image"), STEP))
-    users = uses.groupBy(*_PEERS, "word").agg(F.count("*").alias("users"))
-    peers = steps.groupBy(*_PEERS).agg(F.count("*").alias("peers"))
-    rarity = skew_join(users, peers, _PEERS).withColumn("rarity", F.log(F.col("peers") / F.col("users")))
-    return (
-        skew_join(uses, rarity, [*_PEERS, "word"])
-        .groupBy(*STEP)
-        .agg((F.sum(F.col("rarity") * F.col("count")) / F.sum("count")).alias("surprise"))
-    )
+    rated = uses = materialize(skew_join(uses, steps.select(*STEP, "image", "peers", "kin"), STEP))
+    for keys, size, name in ((_PEERS, "peers", "own"), (_TYPE, "kin", "usual")):
+        shares = uses.groupBy(*keys, "word").agg((F.count("*") / F.max(size)).alias(name))
+        rated = skew_join(rated, shares, [*keys, "word"])
+    rarity = -F.log(_shrunk(F.col("own"), F.col("usual")))
+    return rated.groupBy(*STEP).agg((F.sum(rarity * F.col("count")) / F.sum("count")).alias("surprise"))
 
 
 def score_steps(status_events: DataFrame, log_events: DataFrame) -> DataFrame:
     """One row per step with lines: a deviation for each aspect, their greatest as `score`, and its `reason`.
 
-    Volume and timing are signed; wording counts only where it is rarer than usual.
+    Volume and timing are signed; wording counts only where it is rarer than usual. `peers` is the number
+    of logs of the step's image and type.
     """
-    lines = materialize(distinct_lines(log_events, *STEP, "event_time", "line").drop("event_id", "entry_id"))
+    lines = materialize(distinct_lines(log_events, *STEP, "event_time", "line").drop("event_id"))
     steps = _with_peers(_activity(lines), status_events)
     measures = {
         "volume": F.log("lines"),
@@ -78,12 +83,13 @@ def score_steps(status_events: DataFrame, log_events: DataFrame) -> DataFrame:
         "pause": F.log1p(F.col("pause_us") / (60 * SECOND)),
     }
     measured = materialize(steps.join(_surprise(lines, steps), STEP, "left").withColumns(measures))
-    norms = measured.groupBy(*_PEERS).agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in measures)
-    )
+
+    def norms(keys: list[str], kind: str) -> DataFrame:
+        quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in measures)
+        return measured.groupBy(*keys).agg(F.struct(*quartiles).alias(kind))
 
     def deviation(name: str) -> Column:
-        low, median, high = (F.col(f"{name}_quartiles")[index] for index in range(3))
+        low, median, high = (_shrunk(F.col("own")[name][index], F.col("usual")[name][index]) for index in range(3))
         return (F.col(name) - median) / F.greatest((high - low) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
 
     span, pause = deviation("span"), deviation("pause")
@@ -94,7 +100,8 @@ def score_steps(status_events: DataFrame, log_events: DataFrame) -> DataFrame:
     }
     worst = F.greatest(*(F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("reason")) for name in aspects))
     return (
-        skew_join(measured, norms, _PEERS)
-        .select(*STEP, "image", "lines", "span_us", *(value.alias(f"{name}_z") for name, value in aspects.items()))
+        skew_join(skew_join(measured, norms(_PEERS, "own"), _PEERS), norms(_TYPE, "usual"), _TYPE)
+        .withColumns({f"{name}_z": value for name, value in aspects.items()})
+        .select(*STEP, "image", "peers", "lines", "span_us", "pause_us", *(f"{name}_z" for name in aspects))
         .withColumns({"score": worst["score"], "reason": worst["reason"], "anomalous": worst["score"] >= THRESHOLD})
     )

@@ -1,99 +1,106 @@
 """Grouping failed steps by how their logs end and by exit code, so that each cause is looked at once.
 
-A failure is described by the words of its last lines, of which the last error counts most. Words that
-only a few failures have are names and ids and are left out. The rest is weighted by TF-IDF and
-clustered by direction with k-means.
+Failures with the same exit code and words share a signature. A signature joins a more common one if their
+weighted Jaccard similarity reaches a threshold. Weighted MinHash finds the candidates, and each is compared only
+with the commonest signature of its bucket. There is no limit on words or clusters.
 """
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.analytics.logs import failure_tails
+from jobtrail.functions.statuses import is_failure
 from jobtrail.functions.text import or_empty, severity, wording
+from jobtrail.operators.events import distinct_lines, latest_statuses
 from jobtrail.scratch import materialize
-from jobtrail.skew.keyed import STEP
+from jobtrail.skew.keyed import STEP, first_per_key, grand_total, having_key, skew_join, top_per_key
 
 TAIL_LINES = 3
-# How many times the words of the telling line, and the exit code, count against other words.
-TELLING_LINE_WEIGHT = 5
-EXIT_CODE_WEIGHT = 3
+MIN_SIMILARITY = 0.5
+LABEL_TERMS = 5
 
-# These two bound the size of the model and of the broadcast cluster table.
-MAX_CLUSTERS = 50
-MAX_TERMS = 2048
+# Buckets per signature, of two samples each. Signatures that are half alike share one 99 times in 100.
+BANDS = 16
 
-MIN_FAILURE_SHARE = 0.01
-LABEL_TERMS = 5
 
+def describe_failures(status_events: DataFrame, log_events: DataFrame, tail_lines: int = TAIL_LINES) -> DataFrame:
+    """Per failed step: its exit code, its `telling_line` and its `terms`.
 
-def describe_failures(status_events: DataFrame, log_events: DataFrame) -> DataFrame:
-    """Per failed step: its exit code, its `telling_line` (the last error, else the last line) and `terms`."""
-    line = F.col("line")
-    is_error = severity(line).eqNullSafe("error")
-    tails = (
-        failure_tails(status_events, log_events, TAIL_LINES)
-        .groupBy(*STEP, "exit_code")
-        .agg(F.max_by(line, F.struct(is_error, "pos")).alias("telling_line"), F.collect_list(line).alias("tail"))
-    )
-    exit_term = F.concat(F.lit("exit="), F.coalesce(F.col("exit_code").cast("string"), F.lit("none")))
-    terms = F.concat(
-        F.array_distinct(wording(F.array_join("tail", " "))),
-        F.flatten(F.array_repeat(F.array_distinct(wording(or_empty("telling_line"))), TELLING_LINE_WEIGHT - 1)),
-        F.array_repeat(exit_term, EXIT_CODE_WEIGHT),
+    The last error anywhere in the log gives both. Without one, they are the last line and the words of the
+    last `tail_lines`.
+    """
+    failed = latest_statuses(status_events, "status", "exit_code").where(is_failure(F.col("status")))
+    failed = materialize(failed.select(*STEP, "exit_code"))
+    lines = having_key(distinct_lines(log_events, *STEP, "event_time", "line"), failed, STEP)
+    rated = lines.withColumn("is_error", severity(F.col("line")).eqNullSafe("error"))
+    telling = F.min_by("line", "pos")
+    text = F.when(F.bool_or("is_error"), telling).otherwise(F.array_join(F.collect_list("line"), " "))
+    endings = (
+        top_per_key(rated, STEP, list(map(F.desc, ("is_error", "event_time", "entry_id"))), tail_lines)
+        .groupBy(*STEP)
+        .agg(telling.alias("telling_line"), text.alias("text"))
     )
-    return tails.select(*STEP, "exit_code", "telling_line", terms.alias("terms"))
-
-
-def _assign(failures: DataFrame, clusters: int) -> DataFrame:
-    """Add each failure's cluster as `prediction`, the cluster's `label`, and the `distance` to its centre."""
-    # A term that all failures share has no weight, but keeps the vocabulary from being empty.
-    failures = failures.withColumn("terms", F.array_append("terms", ""))
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="terms", outputCol="counts", minDF=MIN_FAILURE_SHARE, vocabSize=MAX_TERMS),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=clusters, seed=0),
-        ]
-    ).fit(failures)
-    vocabulary = model.stages[0].vocabulary
-
-    def label(centre: list[float]) -> str:
-        heaviest = sorted(zip(centre, vocabulary), reverse=True)[:LABEL_TERMS]
-        return " ".join(term for weight, term in heaviest if weight > 0)
-
-    centres = [centre.tolist() for centre in model.stages[-1].clusterCenters()]
-    described = failures.sparkSession.createDataFrame(
-        [(number, label(centre), centre) for number, centre in enumerate(centres)],
-        "prediction int, label string, centre array<double>",
+    terms = F.sort_array(F.array_distinct(wording(or_empty("text"))))
+    return failed.join(endings, STEP, "left").select(*STEP, "exit_code", "telling_line", terms.alias("terms"))
+
+
+def _signatures(failures: DataFrame) -> DataFrame:
+    """Each signature with its `count` of failures and its `weights`, heaviest term first.
+
+    A term weighs its IDF, less the share of it that one failure accounts for. So a word that a single failure
+    has, mostly a name or an id, weighs no more than one that all have.
+    """
+    counted = materialize(failures.groupBy("signature", "exit_code", "terms").count())
+    uses = counted.withColumn("term", F.explode_outer("terms")).fillna("", ["term"])
+    frequencies = uses.groupBy("term").agg(F.sum("count").alias("users"))
+    idf = F.log1p(grand_total(counted, "count") / F.col("users"))
+    weights = frequencies.withColumn("weight", F.greatest(idf * (1 - 1 / F.col("users")), F.log(F.lit(2))))
+    listed = F.sort_array(F.collect_list(F.struct("weight", -F.col("users"), "term")), asc=False).alias("weights")
+    return skew_join(uses, weights, ["term"]).groupBy("signature", "exit_code", "count").agg(listed)
+
+
+def _parents(signatures: DataFrame, min_similarity: float) -> DataFrame:
+    """Each signature with the commonest similar leader of its buckets, or else itself, as its `cluster`."""
+    # The term whose exponential clock rings first is drawn in proportion to its weight.
+    clock = "-ln((shiftrightunsigned(xxhash64(w.term, band, {}), 12) + 0.5D) / pow(2, 52)) / w.weight".format
+    draws = (f"array_min(transform(weights, w -> struct({clock(n)}, w.term AS term))).term" for n in range(2))
+    samples = ", ".join(draws)
+    bucket = F.expr(f"explode(transform(sequence(1, {BANDS}), band -> xxhash64(band, exit_code, {samples})))")
+    members = signatures.withColumn("bucket", bucket)
+    leader = F.struct("signature", "count", "weights").alias("leader")
+    leaders = first_per_key(members, ["bucket"], F.desc("count"), "signature").select("bucket", leader)
+    total = "aggregate({}(weights, leader.weights), 0D, (sum, w) -> sum + w.weight)".format
+    similar = skew_join(members, leaders, ["bucket"]).where(
+        F.expr(total("array_intersect")) >= min_similarity * F.expr(total("array_union"))
     )
-    squares = F.zip_with(vector_to_array(F.col("features")), "centre", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return model.transform(failures).join(F.broadcast(described), "prediction").withColumn("distance", distance)
+    chosen = first_per_key(similar, ["signature"], F.desc("leader.count"), "leader.signature")
+    cluster = F.coalesce("leader.signature", "signature").alias("cluster")
+    return signatures.join(chosen, "signature", "left").select("signature", cluster)
+
+
+def _roots(parents: DataFrame) -> DataFrame:
+    """Follow every chain of parents to its end, doubling the stride with each pass."""
+    while True:
+        jumped = materialize(skew_join(parents, parents.toDF("cluster", "further"), ["cluster"]))
+        if jumped.where("further <> cluster").isEmpty():
+            return parents
+        parents = jumped.selectExpr("signature", "further AS cluster")
 
 
-def cluster_failures(failures: DataFrame, clusters: int | None = None) -> DataFrame:
-    """Put each row of `describe_failures` in a `cluster`; the most typical one of each `is_example`.
+def cluster_failures(failures: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Put each row of `describe_failures` in a `cluster`, labelled by the terms of its commonest signature.
 
-    Unless it is given, the number of clusters grows with the square root of the number of failures.
+    One failure with that signature `is_example`. Failures with different exit codes never share a cluster.
     """
-    failures = materialize(failures)
-    if count := failures.count():
-        assigned = _assign(failures, clusters or min(max(math.isqrt(count // 2), 2), MAX_CLUSTERS))
-    else:
-        assigned = failures.withColumns({"prediction": F.lit(0), "label": F.lit(""), "distance": F.lit(0.0)})
-    members = [*STEP, "exit_code", "telling_line", "cluster", "label", "distance"]
-    assigned = materialize(assigned.withColumnRenamed("prediction", "cluster").select(*members))
-    step = F.struct(*STEP)
-    summaries = assigned.groupBy("cluster").agg(
-        F.count("*").alias("cluster_size"), F.min_by(step, F.struct("distance", *STEP)).alias("example")
+    failures = materialize(failures.withColumn("signature", F.xxhash64("exit_code", "terms")))
+    signatures = materialize(_signatures(failures))
+    assigned = skew_join(failures, _roots(materialize(_parents(signatures, min_similarity))), ["signature"])
+    step, label = F.struct(*STEP), F.array_join(F.slice("weights.term", 1, LABEL_TERMS), " ")
+    summaries = (
+        assigned.groupBy("cluster")
+        .agg(F.count("*").alias("cluster_size"), F.min(F.when(F.expr("signature = cluster"), step)).alias("example"))
+        .join(signatures.select(F.col("signature").alias("cluster"), label.alias("label")), "cluster")
     )
-    return assigned.join(F.broadcast(summaries), "cluster").select(
-        *members, "cluster_size", (step == F.col("example")).alias("is_example")
+    is_example = (step == F.col("example")).alias("is_example")
+    return skew_join(assigned, summaries, ["cluster"]).select(
+        *STEP, "exit_code", "telling_line", "cluster", "label", "cluster_size", is_example
     )

@@ -1,68 +1,75 @@
 """Recognising a failing plugin by the words in its log.
 
 The severity rules see only lines that call themselves errors. The model also learns which harmless
-looking messages go with failure, and which alarming ones do not.
+looking messages go with failure, and which alarming ones do not. Every word has a weight: how far it moves the
+odds of failure, drawn towards zero while few logs have it. A logistic regression then judges a log by its most
+and least alarming words, their mean, and its shares of errors and warnings.
 """
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.text import severity, wording
 from jobtrail.learning import training
 from jobtrail.model import SUCCEEDED
 from jobtrail.operators.events import distinct_lines, plugin_spans
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import or_zero, skew_join
 
-# Words are hashed into this many buckets, which bounds both a step's summary and the model.
-WORD_BUCKETS = 1 << 16
-# A word must occur in this share of the training logs to be used. That leaves out names and ids.
-MIN_LOG_SHARE = 0.02
+# A word's evidence is weighed against this many logs that fail at the overall rate.
+PRIOR_LOGS = 4
 
-_SHARES = {"error_share": "error", "warn_share": "warn"}
+_LEVELS = ("error", "warn")
+_FEATURES = ("most_alarming", "least_alarming", "mean_weight", *(f"{level}_share" for level in _LEVELS))
 
 
 def plugin_logs(log_events: DataFrame) -> DataFrame:
-    """Per job with plugin lines: the `buckets` of their words, and the shares of errors and warnings."""
+    """A row per job and `word` of its plugin lines. Summed over a job, `lines`, `error` and `warn` count lines."""
     lines = distinct_lines(log_events, "job_id", "job_type", "line").where(F.col("job_type") == "plugin")
     rated = lines.withColumn("severity", severity(F.col("line")))
     words = rated.select("job_id", "severity", F.posexplode_outer(wording("line")).alias("place", "word"))
-    begins_line = F.coalesce("place", F.lit(0)) == 0
-    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
-    rated_lines = (F.count_if(begins_line & (F.col("severity") == level)).alias(level) for level in _SHARES.values())
-    shares = ((F.sum(level) / F.sum("lines")).alias(name) for name, level in _SHARES.items())
-    return (
-        words.groupBy("job_id", bucket.alias("bucket"))
-        .agg(F.count_if(begins_line).alias("lines"), *rated_lines)
-        .groupBy("job_id")
-        .agg(F.collect_list("bucket").cast("array<string>").alias("buckets"), *shares)
-    )
+    begins_line = or_zero("place") == 0
+    rated_lines = (F.count_if(begins_line & (F.col("severity") == level)).alias(level) for level in _LEVELS)
+    by_word = words.fillna("", ["word"]).groupBy("job_id", "word")
+    return by_word.agg(F.count_if(begins_line).alias("lines"), *rated_lines)
 
 
 def labelled_logs(status_events: DataFrame, log_events: DataFrame) -> DataFrame:
     """The `plugin_logs` of plugins that have ended, with `ended_at` and whether they `failed`."""
     endings = plugin_spans(status_events).where(F.col("outcome").isNotNull())
     labels = endings.select("job_id", "ended_at", (F.col("outcome") != SUCCEEDED).alias("failed"))
-    return plugin_logs(log_events).join(labels, "job_id")
+    return skew_join(plugin_logs(log_events), labels, ["job_id"])
+
+
+def _summaries(logs: DataFrame, path: str, own_logs: int, own_failures: Column) -> DataFrame:
+    """One row per job with the `_FEATURES`, from the saved word counts less what the log itself added to them."""
+    failures, rate = F.col("failures") - own_failures, F.col("rate")
+    successes = F.col("logs") - own_logs - failures
+    weight = or_zero(F.log((failures + PRIOR_LOGS * rate) / (successes + PRIOR_LOGS * (1 - rate)) * (1 - rate) / rate))
+    shares = (F.sum(level) / F.sum("lines") for level in _LEVELS)
+    values = (F.max(weight), F.min(weight), F.avg(weight), *shares)
+    features = [value.alias(name) for name, value in zip(_FEATURES, values)]
+    weighed = skew_join(logs, logs.sparkSession.read.parquet(f"{path}/words"), ["word"], "left")
+    return weighed.groupBy(*logs.drop("word", "lines", *_LEVELS).columns).agg(*features)
 
 
 def train(examples: DataFrame, path: str) -> None:
-    """Learn from `labelled_logs` and save the model."""
+    """Learn from `labelled_logs` and save the model: a table of all words, and the regression."""
+    jobs, failed = examples.select("job_id", "failed").distinct().agg(F.count("*"), F.count_if("failed")).first()
+    words = examples.groupBy("word").agg(F.count("*").alias("logs"), F.count_if("failed").alias("failures"))
+    words.withColumn("rate", F.lit((failed + 1) / (jobs + 2))).write.parquet(f"{path}/words")
+    summaries = _summaries(examples, path, 1, F.col("failed").cast("int")).withColumn("label", F.col("failed"))
+    labelled = materialize(training.anchored(summaries, (0.0, 1.0), **dict.fromkeys(_FEATURES, F.lit(0.0))))
     stages = [
-        CountVectorizer(inputCol="words", outputCol="word_vector", minDF=MIN_LOG_SHARE, vocabSize=WORD_BUCKETS + 1),
-        VectorAssembler(inputCols=["word_vector", *_SHARES], outputCol="features"),
-        training.failure_classifier(examples.count(), prior_variance=0.5),
+        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
+        training.failure_classifier(jobs, prior_variance=4),
     ]
-    neutral = {"buckets": F.array().cast("array<string>"), **dict.fromkeys(_SHARES, F.lit(0.0))}
-    labelled = training.anchored(examples.withColumn("label", F.col("failed")), (0.0, 1.0), **neutral)
-    training.fit_and_save(stages, _with_words(labelled), path)
+    training.fit_and_save(stages, labelled, f"{path}/regression")
 
 
 def with_score(logs: DataFrame, path: str) -> DataFrame:
-    """Add `score`, the probability that the plugin fails, to `plugin_logs`."""
-    scored = training.apply_saved(_with_words(logs), path)
-    return scored.select(*logs.columns, training.failure_probability().alias("score"))
-
-
-def _with_words(logs: DataFrame) -> DataFrame:
-    """One word that all logs share keeps the vocabulary from being empty."""
-    return logs.withColumn("words", F.array_append("buckets", ""))
+    """One row per job of `plugin_logs`, with `score`, the probability that the plugin fails."""
+    summaries = _summaries(logs, path, 0, F.lit(0))
+    scored = training.apply_saved(summaries, f"{path}/regression")
+    return scored.select(*summaries.drop(*_FEATURES).columns, training.failure_probability().alias("score"))

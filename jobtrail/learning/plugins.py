@@ -1,29 +1,26 @@
 """Predicting from a submission alone whether its plugin will fail and how long it will run.
 
 Both models give each image a level of its own, drawn towards the overall level while the image has
-few runs, and let the requested resources act on a logarithmic scale.
+few runs, and let the requested resources act on a logarithmic scale. The levels are saved as a table and
+joined, so there may be any number of images.
 """
 
 import math
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions.times import DAY, HOUR, SECOND
-from jobtrail.learning import training
+from jobtrail.functions.times import DAY, MINUTE
 from jobtrail.model import SUCCEEDED
 from jobtrail.operators.events import plugin_spans
 from jobtrail.operators.requests import REQUEST_FIELDS
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import or_zero, skew_join
 
 RESOURCES = ("cpu_limit", "memory_limit", "gpu_limit", "number_of_workers")
 REQUEST_COLUMNS = ("image", *RESOURCES)
 
-# This bounds the size of a model. Rarer images than these are predicted like unseen ones.
-MAX_IMAGES = 1 << 16
-
 _DEFAULTS = {field.name: field.default for field in REQUEST_FIELDS if field.name in RESOURCES}
 _LONGEST_PREDICTION = 36_500 * DAY
 
@@ -39,47 +36,61 @@ def timed_successes(runs: DataFrame, status_events: DataFrame) -> DataFrame:
     return ended_plugins(runs, status_events).where(~F.col("failed") & (F.col("run_us") > 0))
 
 
-def _with_inputs(runs: DataFrame) -> DataFrame:
-    scaled = {
-        f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) - math.log1p(default) for name, default in _DEFAULTS.items()
-    }
-    return runs.withColumns({"images": F.array("image"), **scaled})
-
-
-def _training_set(labelled: DataFrame, anchor_labels: tuple[float, float]) -> DataFrame:
-    defaults = {name: F.lit(default) for name, default in _DEFAULTS.items()}
-    return _with_inputs(training.anchored(labelled, anchor_labels, image=F.lit(""), **defaults))
-
-
-def _feature_stages() -> list[Estimator | Transformer]:
-    return [
-        CountVectorizer(inputCol="images", outputCol="image_vector", vocabSize=MAX_IMAGES),
-        VectorAssembler(inputCols=["image_vector", *(f"log_{name}" for name in RESOURCES)], outputCol="features"),
-    ]
+def _scaled(resource: str) -> Column:
+    return F.log1p(F.greatest(resource, F.lit(0))) - math.log1p(_DEFAULTS[resource])
+
+
+def _fit(examples: DataFrame, label: Column, path: str, prior_runs: float, ridge: float, fallback: float) -> None:
+    """Save the model `label` = overall + level of the image + slopes x resources.
+
+    The slopes come from differences between runs of one image, by ridge regression. A level counts as if the
+    image also had `prior_runs` average runs. Without any example, the model predicts `fallback`.
+    """
+    inputs = list(map(_scaled, RESOURCES))
+    scatter = [F.covar_pop(x, y) * F.count("*") for x in inputs for y in (*inputs, label)]
+    images = materialize(
+        examples.groupBy("image").agg(
+            F.count("*").alias("runs"),
+            F.array(*map(F.avg, (*inputs, label))).alias("means"),
+            F.array(*scatter).alias("scatter"),
+        )
+    )
+    sums = images.agg(*(or_zero(F.sum(F.col("scatter")[index])) for index in range(len(scatter)))).first()
+    sums = np.array(sums).reshape(len(inputs), -1)
+    slopes = np.linalg.solve(sums[:, :-1] + ridge * np.eye(len(inputs)), sums[:, -1]).tolist()
+    rest = F.col("means")[len(inputs)] - sum(slope * F.col("means")[index] for index, slope in enumerate(slopes))
+    trust = F.col("runs") / (F.col("runs") + prior_runs)
+    overall = images.agg(F.coalesce(F.sum(trust * rest) / F.sum(trust), F.lit(fallback))).first()[0]
+    images.select("image", (trust * (rest - overall)).alias("level")).write.parquet(f"{path}/levels")
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    shared = one_row.select(F.lit(overall).alias("overall"), F.lit(slopes).alias("slopes"))
+    shared.write.parquet(f"{path}/shared")
+
+
+def _with_prediction(runs: DataFrame, path: str) -> DataFrame:
+    read = runs.sparkSession.read
+    overall, slopes = read.parquet(f"{path}/shared").first()
+    prediction = overall + or_zero("level") + sum(slope * _scaled(name) for slope, name in zip(slopes, RESOURCES))
+    return skew_join(runs, read.parquet(f"{path}/levels"), ["image"], "left").withColumn("prediction", prediction)
 
 
 def train_failure_risk(examples: DataFrame, path: str) -> None:
     """Learn from `ended_plugins` and save the model."""
-    classifier = training.failure_classifier(examples.count(), prior_variance=1.5)
-    labelled = _training_set(examples.withColumn("label", F.col("failed")), (0.0, 1.0))
-    training.fit_and_save([*_feature_stages(), classifier], labelled, path)
+    _fit(examples, F.col("failed").cast("double"), path, prior_runs=6, ridge=200, fallback=0.5)
 
 
 def with_failure_risk(runs: DataFrame, path: str) -> DataFrame:
     """Add `risk`, the probability that the plugin fails, to rows with the `REQUEST_COLUMNS`."""
-    scored = training.apply_saved(_with_inputs(runs), path)
-    return scored.select(*runs.columns, training.failure_probability().alias("risk"))
+    risk = F.greatest(F.least("prediction", F.lit(1.0)), F.lit(0.0))
+    return _with_prediction(runs, path).select(*runs.columns, risk.alias("risk"))
 
 
 def train_run_time(examples: DataFrame, path: str) -> None:
     """Learn the logarithm of the running time from `timed_successes` and save the model."""
-    regression = LinearRegression(weightCol="weight", regParam=0.02 / max(examples.count(), 1), standardization=False)
-    labelled = _training_set(examples.withColumn("label", F.log("run_us")), (math.log(SECOND), math.log(HOUR)))
-    training.fit_and_save([*_feature_stages(), regression], labelled, path)
+    _fit(examples, F.log("run_us"), path, prior_runs=0.1, ridge=0.1, fallback=math.log(MINUTE))
 
 
 def with_run_time(runs: DataFrame, path: str) -> DataFrame:
     """Add `predicted_us`, the plugin's typical running time, to rows with the `REQUEST_COLUMNS`."""
     micros = F.greatest(F.least(F.exp("prediction"), F.lit(_LONGEST_PREDICTION)), F.lit(1))
-    scored = training.apply_saved(_with_inputs(runs), path)
-    return scored.select(*runs.columns, F.round(micros).cast("long").alias("predicted_us"))
+    return _with_prediction(runs, path).select(*runs.columns, F.round(micros).cast("long").alias("predicted_us"))

@@ -120,6 +120,25 @@ def test_failures_with_one_cause_share_a_cluster(landing):
     assert [size for _, _, size, is_example in found if is_example] == [50, 50, 50]
 
 
+def test_each_of_many_causes_has_its_own_cluster_however_rare(landing):
+    dice = Random(3)
+    causes = [" ".join(made_up_word(dice) for _ in range(3)) for _ in range(70)]
+    cause_of = [0] * 700 + [number for number in range(1, 70) for _ in range(1 + number % 7)]
+    printed = (
+        (job, seconds, line)
+        for job, cause in enumerate(cause_of)
+        for seconds, line in enumerate([f"[ERROR] {causes[cause]} in {made_up_word(dice)}", *["shutting down"] * 4])
+    )
+    landing.land(
+        status_stream=[entry(n, report(ERRORED, n, job_id=str(n), exit_code=1)) for n in range(len(cause_of))],
+        log_stream=[entry(n, log(line, seconds, job_id=str(job))) for n, (job, seconds, line) in enumerate(printed)],
+    )
+    failures = clusters.describe_failures(landing.data.events(STATUS), landing.data.events(LOGS))
+    found = rows(clusters.cluster_failures(failures), "job_id", "cluster", "label")
+    assert len({(cause_of[int(job)], cluster) for job, cluster, _ in found}) == len({row[1] for row in found}) == 70
+    assert all(set(causes[cause_of[int(job)]].split()) <= set(label.split()) for job, _, label in found)
+
+
 def test_planted_anomalies_stand_out_for_the_right_reason(landing):
     logs = {f"usual{n}": [(f"step {i} done", i) for i in range(9 + n % 3)] for n in range(30)}
     logs["volume"] = [(f"step {i} done", i / 20) for i in range(200)]
