@@ -29,17 +29,19 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     return scrambled(hashes)
 
 
-def least_hashes(data: np.ndarray, window: int, part: int) -> np.ndarray:
-    """For every `window` consecutive bytes, the least hash of any `part` consecutive bytes among them.
+def minimizers(data: np.ndarray, window: int, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every `window` consecutive bytes, the least hash of any `part` of them, and whether the first part has it.
 
-    This is the window's minimizer: equal windows get equal values, and neighbours mostly do. With `part` equal
-    to `window` it is simply a hash of each window.
+    Equal windows get equal values, and neighbours mostly do. With `part` equal to `window` the value is simply
+    a hash of each window.
     """
     least = np.empty(max(len(data) - window + 1, 0), np.uint64)
+    at_front = np.empty(len(least), bool)
     for start in range(0, len(least), STRETCH):
-        values, covered = _hashes(data[start : start + STRETCH + window - 1], part), part
+        values = parts = _hashes(data[start : start + STRETCH + window - 1], part)
+        covered = part
         while covered < window:
             step = min(covered - part + 1, window - covered)
             values, covered = np.minimum(values[:-step], values[step:]), covered + step
-        least[start : start + STRETCH] = values
-    return least
+        least[start : start + STRETCH], at_front[start : start + STRETCH] = values, values == parts[: len(values)]
+    return least, at_front

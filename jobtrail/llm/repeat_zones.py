@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from jobtrail.llm.batches import Batches, cut_bytes, joined_bytes, map_batches, offsets_of, ranges, run_starts
 from jobtrail.llm.census import Census, each_row, key_numbers, pack, sorted_runs, thaw
 from jobtrail.llm.columns import DOCUMENT
-from jobtrail.llm.hashing import least_hashes, scrambled
+from jobtrail.llm.hashing import minimizers, scrambled
 from jobtrail.llm.staging import stage, stage_outcome
 from jobtrail.skew.keyed import first_per_key, union_all
 
@@ -39,7 +39,7 @@ class _Runs:
 
     def __init__(self, texts: pa.Table, window: int, anchor: int):
         self.data, offsets = joined_bytes(texts["text"])
-        least = least_hashes(self.data, window, anchor)
+        least, at_front = minimizers(self.data, window, anchor)
         limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
         cuts = np.sort(np.concatenate([run_starts(least), offsets, limits]))
         rows = np.searchsorted(offsets[:-1], cuts[:-1], "right") - 1
@@ -49,13 +49,16 @@ class _Runs:
         self.firsts = np.repeat(cuts[:-1], parts) + longest * ranges(np.zeros_like(parts), parts)
         self.ends = np.minimum(self.firsts + longest, np.repeat(cuts[1:], parts))
         self.anchors = scrambled(least[self.firsts])
+        # A run that outlasts one occurrence of its anchor has another, and may repeat within itself.
+        departures = np.flatnonzero(at_front)
+        self.occurrences = 1 + np.searchsorted(departures, self.ends - 1) - np.searchsorted(departures, self.firsts)
         self.starts = self.firsts + (texts["start"].to_numpy() - offsets[:-1])[self.rows]
 
 
 def _observe(texts: pa.Table, kind: int, window: int, anchor: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     runs = _Runs(texts, window, anchor)
     names = (texts["text_hash"].to_numpy()[runs.rows] + runs.starts // ZONE_BYTES).view(np.uint64)
-    return runs.anchors, {"count": np.ones_like(runs.rows), "zone": scrambled(names).view(np.int64)}
+    return runs.anchors, {"count": runs.occurrences, "zone": scrambled(names).view(np.int64)}
 
 
 def _cut_pieces(batches: Batches, window: int, anchor: int, crowd: int) -> Batches:

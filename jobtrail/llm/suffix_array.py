@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 
 from jobtrail.llm.batches import ranges, run_starts
-from jobtrail.llm.hashing import least_hashes
+from jobtrail.llm.hashing import minimizers
 
 # Stands to the left of a text's first byte, and for several different bytes. It extends no repeat.
 DIVERSE = 256
@@ -76,7 +76,7 @@ def suffix_buckets(data: np.ndarray, offsets: np.ndarray, min_length: int) -> It
     """
     counts = np.maximum(np.diff(offsets) - min_length + 1, 0)
     positions = ranges(offsets[:-1], counts)
-    windows = least_hashes(data, min_length, min_length)[positions] >> _LEFT_BITS
+    windows = minimizers(data, min_length, min_length)[0][positions] >> _LEFT_BITS
     left = np.where(positions == np.repeat(offsets[:-1], counts), np.uint64(DIVERSE), data[positions - 1])
     chosen = _in_diverse_windows(windows, left)
     starts, lefts, text = positions[chosen].tolist(), left[chosen].tolist(), data.tobytes()
