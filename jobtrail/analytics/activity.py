@@ -6,14 +6,14 @@ that follows from it. The streaming monitors keep the summaries, so no event is
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.text import byte_count
 from jobtrail.functions.times import HOUR, MINUTE, SECOND, floor_time, micros_between, shifted
-from jobtrail.scratch import materialize_large
-from jobtrail.skew.keyed import STEP, union_all
-from jobtrail.skew.ordered import latest, running
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP, skew_join, union_all
+from jobtrail.skew.ordered import KeyOrder, highest, latest, running, total
 
 STATUS_COUNT_KEY = ["window_start", "source", "job_type", "status"]
 BURST_KEY = ["job_id", "window_start"]
@@ -60,8 +60,7 @@ def line_spans(lines: DataFrame, seconds: int) -> DataFrame:
     """The first and last time and the number of a step's lines in each `period` of the clock.
 
     No gap within a period is longer than the period, so gaps beyond `seconds` can be found from the
-    spans alone. A step has at most one span per period, however much it logs, so the calendar
-    bounds the windows that run over a step's spans.
+    spans alone. A step has at most one span per period, however much it logs.
     """
     return lines.groupBy(*STEP, floor_time("event_time", seconds * SECOND).alias("period")).agg(
         F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"), F.count("*").alias("lines")
@@ -70,15 +69,11 @@ def line_spans(lines: DataFrame, seconds: int) -> DataFrame:
 
 def merge_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Join the `line_spans` and earlier sessions of a step that lie at most `gap_seconds` apart."""
-    in_order = Window.partitionBy(*STEP).orderBy("first_at", "last_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_gap", micros_between(reached, "first_at") > gap_seconds * SECOND)
-        .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy(*STEP, "session")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("lines").alias("lines"))
-        .drop("session")
-    )
+    merged = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("lines").alias("lines")
+    order = KeyOrder(materialize(spans.groupBy(*STEP, "first_at").agg(*merged[1:])), STEP, ["first_at"])
+    rows = order.scan(order.rows, reached=highest(F.col("last_at")).before)
+    after_gap = micros_between("reached", "first_at") > gap_seconds * SECOND
+    return order.scan(rows, session=total(after_gap.cast("int"))).groupBy(*STEP, "session").agg(*merged).drop("session")
 
 
 def silences(steps: DataFrame, spans: DataFrame, now: datetime, limit_seconds: int) -> DataFrame:
@@ -87,14 +82,15 @@ def silences(steps: DataFrame, spans: DataFrame, now: datetime, limit_seconds: i
     `steps` has `started_at` and `ended_at`; `spans` are `line_spans` of at most `limit_seconds`.
     """
     active = steps.withColumn("stop", F.coalesce("ended_at", F.lit(now))).where(F.col("stop") > F.col("started_at"))
-    signs = (
-        active.join(spans, STEP, "left")
-        .withColumn("silent_until", F.explode(F.array("started_at", "stop", "first_at", "last_at")))
-        .where(F.col("silent_until").between(F.col("started_at"), F.col("stop")))
+    moments = union_all(
+        rows.select(*STEP, F.explode(F.array(*times)).alias("silent_until"))
+        for rows, times in ((active, ("started_at", "stop")), (spans, ("first_at", "last_at")))
     )
+    is_within = F.col("silent_until").between(F.col("started_at"), F.col("stop"))
+    signs = materialize(skew_join(moments.distinct(), active, STEP).where(is_within))
     ongoing = F.col("ended_at").isNull() & (F.col("silent_until") == F.col("stop"))
     return (
-        signs.withColumn("silent_from", F.lag("silent_until").over(Window.partitionBy(*STEP).orderBy("silent_until")))
+        running(signs, STEP, ["silent_until"], silent_from=latest(F.col("silent_until")).before)
         .where(micros_between("silent_from", "silent_until") > limit_seconds * SECOND)
         .select(*STEP, "silent_from", "silent_until", ongoing.alias("ongoing"))
     )
@@ -109,7 +105,7 @@ def drain_times(endings: DataFrame, closings: DataFrame, within_seconds: int) ->
     tolerance = within_seconds * SECOND
     probes = endings.select("entry_id", *STEP, "status", "ended_at", shifted("ended_at", -tolerance).alias("at"))
     facts = closings.select("entry_id", *STEP, F.col("event_time").alias("at"))
-    merged = materialize_large(union_all([probes, facts]).withColumn("is_marker", F.col("ended_at").isNull()))
+    merged = materialize(union_all([probes, facts]).withColumn("is_marker", F.col("ended_at").isNull()))
     following = latest(F.when(F.col("is_marker"), F.struct("entry_id", "at")))
     drain_us = micros_between("ended_at", "marker.at")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.statuses import is_failure
 from jobtrail.operators.events import latest_statuses, plugin_spans
-from jobtrail.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import skew_join, union_all
 from jobtrail.skew.ordered import latest, running
 
@@ -27,7 +27,7 @@ def with_parents(runs: DataFrame) -> DataFrame:
         F.struct(F.col("output_dir").alias("folder"), F.lit(True).alias("writes")),
     )
     writer = latest(F.when(F.col("writes") & (F.col("folder") != ""), F.struct(*own)))
-    folder_uses = materialize_large(runs.select(*own, F.inline(uses)))
+    folder_uses = materialize(runs.select(*own, F.inline(uses)))
     return (
         running(folder_uses, ["folder"], ["request_id", "writes"], parent=writer)
         .where(~F.col("writes"))

@@ -8,7 +8,7 @@ from jobtrail.functions.times import DAY, HOUR, SECOND, floor_div, micros_betwee
 from jobtrail.model import SUCCEEDED
 from jobtrail.operators import kubernetes
 from jobtrail.operators.events import first_copies, plugin_spans, recency, reports, step_spans, terminal_reports
-from jobtrail.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import STEP, or_zero, skew_join
 from jobtrail.skew.ordered import exact_percentiles, highest, latest, running, total
 
@@ -18,7 +18,7 @@ KILLED_EXIT_CODE = 137
 
 def stale_reports(status_events: DataFrame) -> DataFrame:
     """The reports that lose against the one stored when they arrive, and whether that hides an end."""
-    arrivals = materialize_large(reports(status_events).select(*STEP, "entry_id", "event_id", "event_time", "status"))
+    arrivals = materialize(reports(status_events).select(*STEP, "entry_id", "event_id", "event_time", "status"))
     stored = highest(F.struct(*recency(), "event_id", "status")).before
     behind_us = micros_between("event_time", "stored.event_time")
     is_copy = F.col("event_id") == F.col("stored.event_id")
@@ -90,7 +90,7 @@ def daily_peaks(status_events: DataFrame) -> DataFrame:
         .select("job_type", (F.col("day") * DAY).alias("at"), F.lit(0).alias("change"))
     )
     stops = changes.unionByName(midnights).groupBy("job_type", "at").agg(F.sum("change").alias("change"))
-    stops = materialize_large(stops)
+    stops = materialize(stops)
     level, since = F.col("level"), F.timestamp_micros("since")
     return (
         running(stops, ["job_type"], ["at"], level=total(F.col("change")).before, since=latest(F.col("at")).before)

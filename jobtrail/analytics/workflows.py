@@ -11,9 +11,9 @@ from jobtrail.functions.text import severity
 from jobtrail.functions.times import SECOND, micros_between, utc_day
 from jobtrail.model import CLEANUP, COMPLETED, ERRORED, FAILED, RUNNING, WORKFLOW_STEPS
 from jobtrail.operators.events import distinct_lines, first_copies, latest_statuses, lines
-from jobtrail.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import STEP, grand_total, last_per_key, union_all
-from jobtrail.skew.ordered import exact_percentiles, latest, running
+from jobtrail.skew.ordered import KeyOrder, exact_percentiles, latest
 
 _JOB = ["job_id"]
 _TIME_ORDER = ["event_time", "entry_id"]
@@ -66,18 +66,22 @@ def recorded_routes(history: DataFrame) -> DataFrame:
 def route_counts(workflow_events: DataFrame) -> DataFrame:
     """How many jobs took each route and with which outcome. Immediate repeats of a step count once.
 
-    Only the changes of step, which the route's text has to hold anyway, are gathered per job.
+    A busy job's route is spelled out slice by slice, and only those pieces of text are put together.
     """
-    history = materialize_large(_history(workflow_events, "event_time", "error"))
-    step = F.col("current_step")
-    change = F.when(~step.eqNullSafe(F.col("step_before")), F.struct(*_TIME_ORDER, step))
+    order = KeyOrder(materialize(_history(workflow_events, "event_time", "error")), _JOB, _TIME_ORDER)
+    step, moment = F.col("current_step"), F.struct(*_TIME_ORDER).alias("moment")
+    changes = F.sort_array(F.collect_list(F.when(~step.eqNullSafe(F.col("step_before")), F.struct(moment, step))))
+    pieces = order.scan(order.rows, step_before=latest(step).before).groupBy(*order.group).agg(
+        F.max(F.struct(moment, "workflow_status")).alias("last"),
+        F.when(F.size(changes) > 0, F.array_join(changes["current_step"], ">")).alias("piece"),
+        F.bool_or(F.col("error") != "").alias("had_error"),
+    )
     routes = materialize(
-        running(history, _JOB, _TIME_ORDER, step_before=latest(step).before)
-        .groupBy("job_id")
+        pieces.groupBy("job_id")
         .agg(
-            F.array_join(F.sort_array(F.collect_list(change))["current_step"], ">").alias("path"),
-            F.max_by("workflow_status", F.struct(*_TIME_ORDER)).alias("outcome"),
-            F.bool_or(F.col("error") != "").alias("had_error"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("last", "piece")))["piece"], ">").alias("path"),
+            F.max("last")["workflow_status"].alias("outcome"),
+            F.bool_or("had_error").alias("had_error"),
         )
         .groupBy("path", "outcome")
         .agg(F.count("*").alias("jobs"), F.count_if("had_error").alias("jobs_with_error"))

@@ -2,22 +2,36 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail import lookups
 from jobtrail.jobs import delivery, maintenance
-from jobtrail.model import ACKNOWLEDGED, DOCKER, ENVIRONMENTS, LOG_RETENTION_DAYS, LOGS, SHARDS, STATUS
+from jobtrail.model import (
+    ACKNOWLEDGED,
+    DOCKER,
+    ENVIRONMENTS,
+    EVENT_TYPES,
+    KUBERNETES,
+    LOG_RETENTION_DAYS,
+    LOGS,
+    PATIENCE_SECONDS,
+    SHARDS,
+    STATUS,
+    runtime_of,
+)
 from jobtrail.operators import recovery
 from jobtrail.operators.serving import DEFAULT_PAGE_LINES
 from jobtrail.plans import forwarding, logs, models, monitors, runtimes, serving, statuses, streams, workflows
 from jobtrail.session import build_session
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
-from jobtrail.streaming import consumers, control, forwarders, runner
+from jobtrail.streaming import consumers, control, forwarders, handlers, ingest, runner, waiting
 
 SERVICES = ("status-forwarder", "log-forwarder", "status-consumer", "log-consumer", "orchestrator", "cleanup-timer")
 
@@ -54,8 +68,8 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _start(service: str, store: Warehouse, options: argparse.Namespace) -> StreamingQuery:
-    data, every = Telemetry(store.spark, options.telemetry, namespace=options.namespace), options.every
+def _start(service: str, data: Telemetry, store: Warehouse, options: argparse.Namespace) -> StreamingQuery:
+    every = options.every
     match service:
         case "status-forwarder":
             return forwarders.forward_statuses(data, store, *options.environments, every=every)
@@ -64,7 +78,7 @@ def _start(service: str, store: Warehouse, options: argparse.Namespace) -> Strea
         case "status-consumer":
             return consumers.consume_statuses(store.stream(STATUS).entry_stream(), store, every)
         case "log-consumer":
-            return consumers.consume_logs(store.stream(LOGS).entry_stream(), store, every)
+            return consumers.consume_logs_through_outages(store.stream(LOGS).entry_stream(), store, every=every)
         case "orchestrator":
             return consumers.orchestrate(data, store.stream(STATUS).entry_stream(), store, every)
     return control.time_cleanups(store)
@@ -72,27 +86,60 @@ def _start(service: str, store: Warehouse, options: argparse.Namespace) -> Strea
 
 def _run(options: argparse.Namespace) -> None:
     store = _warehouse(options)
+    data = Telemetry(store.spark, options.telemetry, namespace=options.namespace, patience_seconds=options.patience)
     chosen = [service for service in SERVICES if service in (options.services or SERVICES)]
     if options.every:
-        runner.finish(*(_start(service, store, options) for service in chosen))
+        timers = [control.time_releases(data, store, options.every)] if "status-forwarder" in chosen else []
+        runner.finish(*timers, *(_start(service, data, store, options) for service in chosen))
         return
+    waiting.stop_waiting(store, datetime.now(UTC) - timedelta(seconds=options.patience))
     for service in chosen:
         if service == "cleanup-timer":
             control.check_cleanups(store)
         else:
-            runner.finish(_start(service, store, options))
+            runner.finish(_start(service, data, store, options))
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    store = _warehouse(options)
+    jobs = {DOCKER: ingest.ingest_docker, KUBERNETES: ingest.ingest_kubernetes}
+    data, runtimes = Telemetry(store.spark, options.telemetry), set(map(runtime_of, options.environments))
+    runner.finish(*(jobs[runtime](data, store, options.every) for runtime in runtimes))
 
 
 def _reclaim(options: argparse.Namespace) -> None:
     store, now = _warehouse(options), datetime.now(UTC)
+    if options.handler:
+        name, target = options.handler
+        sweep = handlers.drain_to_handler if options.drain else handlers.redeliver_to_handler
+        _print(sweep(store.stream(STATUS).read(), store, name, resolve_name(target), now).groupBy("outcome").count())
+        return
     settle = delivery.drain if options.drain else delivery.reclaim
     for event_type in ACKNOWLEDGED:
-        entries, pending = store.stream(event_type).read(), recovery.aged(store.pending(event_type).read(), now)
-        _print(settle(store, entries, pending, event_type, now).groupBy("event_type", "outcome").count())
+        pending = recovery.aged(store.pending(event_type).read().where(handlers.is_due_to(None)), now)
+        settled = settle(store, store.stream(event_type).read(), pending, event_type, now)
+        _print(settled.groupBy("event_type", "outcome").count())
+
+
+def _replay(options: argparse.Namespace) -> None:
+    for event_type in ACKNOWLEDGED:
+        _print(delivery.replay_dead_letters(_warehouse(options), event_type).groupBy("effect").count())
+
+
+def _print_retired(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(json.dumps({"retired_folder": folder}))
 
 
 def _expire(options: argparse.Namespace) -> None:
-    _print(maintenance.expire_logs(_warehouse(options), datetime.now(UTC), options.days).orderBy("log_date"))
+    store = _warehouse(options)
+    _print(maintenance.expire_logs(store, datetime.now(UTC), options.days).orderBy("log_date"))
+    _print_retired(store.log_index.retired_folders())
+
+
+def _trim(options: argparse.Namespace) -> None:
+    caps = (dict.fromkeys(EVENT_TYPES, options.cap), options.cap) if options.cap else ()
+    _print_retired(maintenance.enforce_caps(_warehouse(options), *caps))
 
 
 def _metrics(options: argparse.Namespace) -> None:
@@ -129,15 +176,25 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "Run some services, or all, until they have caught up or for good.")
     run.add_argument("services", nargs="*", choices=SERVICES, metavar="SERVICE", help=", ".join(SERVICES))
-    run.add_argument("--telemetry", required=True, help="the folder of the input tables")
-    run.add_argument("--environments", nargs="+", choices=ENVIRONMENTS, default=[DOCKER])
     run.add_argument("--namespace", default="default", help="the Kubernetes namespace of the workers")
-    run.add_argument("--every", help="keep running, with a batch at this interval, such as '2 seconds'")
+    run.add_argument("--patience", type=float, default=PATIENCE_SECONDS, help="seconds that a feed may lag behind")
+
+    load = command("ingest", _ingest, "Turn the runtimes' own JSON into typed feeds under WAREHOUSE/feeds.")
+    for each in (run, load):
+        each.add_argument("--telemetry", required=True, help="the folder of the input tables")
+        each.add_argument("--environments", nargs="+", choices=ENVIRONMENTS, default=[DOCKER])
+        each.add_argument("--every", help="keep running, with a batch at this interval, such as '2 seconds'")
 
     reclaim = command("reclaim", _reclaim, "Deliver idle pending entries again and quarantine exhausted ones.")
     reclaim.add_argument("--drain", action="store_true", help="settle the whole backlog, idle or not")
+    reclaim.add_argument("--handler", nargs=2, metavar=("NAME", "MODULE:FUNCTION"), help="deliver to your own handler")
+
+    command("replay-dead-letters", _replay, "Append the valid dead letters to their streams again.")
+
+    trim = command("trim", _trim, "Cap the streams and dead letters, and list the folders that are no longer read.")
+    trim.add_argument("--cap", type=int, help="one cap for all shards and dead-letter tables, in place of the defaults")
 
-    expire = command("expire-logs", _expire, "Remove old lines from the log index.")
+    expire = command("expire-logs", _expire, "Remove old lines from the log index, and list the retired folders.")
     expire.add_argument("--days", type=int, default=LOG_RETENTION_DAYS)
 
     command("metrics", _metrics, "Print the depth and backlog of every shard.")

@@ -1,19 +1,24 @@
 """Applying stream events to the warehouse, for the first time or when they are recovered."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.concurrency import concurrently
 from jobtrail.model import LOGS, STATUS
 from jobtrail.operators import flushing, recovery
-from jobtrail.operators.events import confirmations, status_rows
+from jobtrail.operators.events import confirmations, reports, status_rows
 from jobtrail.operators.recovery import RecoveryPolicy
 from jobtrail.scratch import materialize
-from jobtrail.sources.payloads import parse_entries
+from jobtrail.skew.keyed import STEP, lacking_key, skew_join
+from jobtrail.skew.ordered import highest, running
+from jobtrail.sources.payloads import decode_events, encode_event, parse_entries
 from jobtrail.sources.warehouse import Warehouse
 
+# The `part` of a stream entry that replays the dead letter whose origin is its `seq`.
+REPLAYED = -1
+
 
 def apply_statuses(store: Warehouse, status_events: DataFrame) -> None:
     """Store each step's newest report, then confirm every terminal one, stale or not."""
@@ -27,7 +32,26 @@ def apply_logs(store: Warehouse, log_events: DataFrame) -> None:
     store.flush_markers.upsert(flushing.markers(log_events.where("eos")))
 
 
-_APPLY = {STATUS: apply_statuses, LOGS: apply_logs}
+def closed_between(start: datetime, end: datetime) -> Callable[[Warehouse, DataFrame], None]:
+    """`apply_logs` for an index that takes no entries of a period, as in a maintenance window or a drill."""
+
+    def write(store: Warehouse, log_events: DataFrame) -> None:
+        if not log_events.where((F.col("added_at") >= F.lit(start)) & (F.col("added_at") < F.lit(end))).isEmpty():
+            raise OSError("the log index is closed")
+        apply_logs(store, log_events)
+
+    return write
+
+
+def _reapply_statuses(store: Warehouse, status_events: DataFrame) -> None:
+    """Like `apply_statuses`, but an entry that an earlier delivery got confirmed is not confirmed again."""
+    store.job_status.upsert(status_rows(status_events))
+    stream = store.stream(STATUS)
+    confirmed = materialize(confirmations(status_events).withColumn("data", encode_event(STATUS)))
+    stream.publish(stream.absent(confirmed, ["seq", "data"], rising="seq"))
+
+
+_APPLY = {STATUS: _reapply_statuses, LOGS: apply_logs}
 
 
 def quarantine_due(
@@ -51,17 +75,19 @@ def quarantine_exhausted(store: Warehouse, decided: DataFrame, event_type: str,
     store.dead_letters(event_type).append_absent(letters, ["origin_id"], rising="origin_id")
 
 
+def close_pass(store: Warehouse, decided: DataFrame, event_type: str, now: datetime) -> None:
+    """Quarantine what is exhausted, and then bring the decided rows of the ledger up to date, and only those."""
+    quarantine_exhausted(store, decided, event_type, now)
+    store.pending(event_type).upsert(recovery.ledger_after(decided, now), delete_if=~F.col("still_pending"))
+
+
 def _settle(store: Warehouse, decided: DataFrame, event_type: str, now: datetime) -> DataFrame:
     """Act on decided pending rows. The ledger goes last, so a failed write leaves its entries pending."""
     decided = materialize(decided)
     # Markers and confirmations date from the redelivery, not from the entry's first arrival.
-    redelivered = decided.where("applied").withColumn("added_at", F.lit(now))
-    concurrently(
-        store.spark,
-        lambda: _APPLY[event_type](store, redelivered),
-        lambda: quarantine_exhausted(store, decided, event_type, now),
-    )
-    store.pending(event_type).replace(recovery.remaining_ledger(decided, now))
+    redelivered = decided.where("applied").dropDuplicates(["entry_id"]).withColumn("added_at", F.lit(now))
+    _APPLY[event_type](store, redelivered)
+    close_pass(store, decided, event_type, now)
     return decided
 
 
@@ -87,3 +113,39 @@ def drain(
 ) -> DataFrame:
     """Settle a stream's whole backlog, idle or not, and leave its ledger empty."""
     return _settle(store, recovery.drain(pending, entries, event_type, policy), event_type, now)
+
+
+def load_ledger(store: Warehouse, pending: DataFrame, event_type: str, as_of: datetime) -> None:
+    """Take over a stream's pending rows from elsewhere, with the idle times they had at `as_of`, once."""
+    rows = pending.where(F.col("event_type") == event_type).withColumn("as_of", F.lit(as_of))
+    store.for_batch("load").pending(event_type).upsert(rows)
+
+
+def _status_effects(store: Warehouse, events: DataFrame) -> DataFrame:
+    """What each report does to job_status at its turn."""
+    offered = reports(events).select(*STEP, "entry_id", "event_time")
+    stored = store.job_status.lookup(offered).select(*STEP, "updated_at")
+    ordered = running(offered, STEP, ["entry_id"], newest=highest(F.col("event_time")).before)
+    known = F.greatest("updated_at", "newest")
+    effect = F.when(known.isNull(), "inserted").when(F.col("event_time") > known, "updated").otherwise("stale")
+    effects = skew_join(ordered, stored, STEP, "left").select("entry_id", effect.alias("effect"))
+    return events.join(effects, "entry_id", "left").fillna("ignored", ["effect"])
+
+
+def replay_dead_letters(store: Warehouse, event_type: str) -> DataFrame:
+    """Append a stream's valid dead letters to it again, as the events they were, and take them off the table.
+
+    Returns those events under their original `entry_id`, each with the `effect` that consuming it has on the
+    tables as they stand. The stream remembers what was replayed, so a rerun sends no letter twice.
+    """
+    letters, stream = store.dead_letters(event_type), store.stream(event_type)
+    entries = letters.read().where("replayable").select(F.col("origin_id").alias("entry_id"), "added_at", "data")
+    events = materialize(decode_events(entries, event_type))
+    if event_type == STATUS:
+        events = materialize(_status_effects(store, events))
+    else:
+        events = events.withColumn("effect", F.when(F.col("eos"), recovery.MARKED).otherwise(recovery.INDEXED))
+    envelope = {"added_at": F.current_timestamp(), "seq": F.col("entry_id"), "part": F.lit(REPLAYED)}
+    stream.publish(stream.absent(events.withColumns(envelope), ["seq", "part"], rising="seq"))
+    letters.rewrite(lambda kept: lacking_key(kept, events.withColumnRenamed("entry_id", "origin_id"), ["origin_id"]))
+    return events

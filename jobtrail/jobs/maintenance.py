@@ -10,9 +10,11 @@ from jobtrail.concurrency import for_each
 from jobtrail.functions.ids import shard_of
 from jobtrail.functions.text import byte_count
 from jobtrail.jobs.loading import quarantine_invalid
+from jobtrail.lookups import stream_health
 from jobtrail.model import DEAD_LETTER_CAP, LOG_RETENTION_DAYS, SHARD_CAPS
 from jobtrail.operators import flushing, search, shards
 from jobtrail.scratch import materialize
+from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import is_valid, parse_entries
 from jobtrail.sources.schemas import ENTRIES
 from jobtrail.sources.tables import Table
@@ -46,7 +48,7 @@ def term_index(store: Warehouse) -> Table:
 
 def build_term_index(store: Warehouse, log_events: DataFrame) -> None:
     """Index the distinct lines for `search.search_index`."""
-    term_index(store).replace(search.postings(log_events))
+    term_index(store).replace(materialize(search.postings(log_events)))
 
 
 def trim_streams(store: Warehouse, entries: DataFrame, name: str, caps: Mapping[str, int] = SHARD_CAPS) -> Table:
@@ -57,9 +59,48 @@ def trim_streams(store: Warehouse, entries: DataFrame, name: str, caps: Mapping[
 
 
 def trim_dead_letters(store: Warehouse, event_type: str, cap: int = DEAD_LETTER_CAP) -> None:
-    """Keep only the newest `cap` dead letters of a stream."""
-    letters = store.dead_letters(event_type)
-    letters.replace(letters.read().orderBy(F.desc("dead_at"), F.desc("origin_id")).limit(cap))
+    """Keep only the newest `cap` dead letters of a stream. Only their ids are ranked."""
+
+    def newest(letters: DataFrame) -> DataFrame:
+        ids = letters.select(F.lit(event_type).alias("event_type"), "dead_at", "origin_id")
+        ranked = numbered(ids, ["event_type"], ["dead_at", "origin_id"], descending=True)
+        return letters.join(ranked.where(F.col("pos") <= cap), "origin_id", "left_semi")
+
+    if store.dead_letters(event_type).read().count() > cap:
+        store.dead_letters(event_type).rewrite(newest)
+
+
+def enforce_caps(
+    store: Warehouse, caps: Mapping[str, int] = SHARD_CAPS, dead_letter_cap: int = DEAD_LETTER_CAP
+) -> list[str]:
+    """Trim the stored streams and dead letters, and name the folders that no reader needs any more.
+
+    Pending entries are trimmed like any other. The ledger keeps their rows until a recovery pass drops them.
+    """
+    if min(caps.values()) < 1:
+        raise ValueError("a shard must keep its newest entry, from which the next ids follow")
+
+    def trim_stream(event_type: str) -> list[str]:
+        stream = store.stream(event_type)
+        stream.trim(shards.trim_positions(stream.read().withColumn("event_type", F.lit(event_type)), caps))
+        trim_dead_letters(store, event_type, dead_letter_cap)
+        return [*stream.retired_folders(), *store.dead_letters(event_type).retired_folders()]
+
+    return [folder for folders in for_each(store.spark, trim_stream, caps) for folder in folders]
+
+
+def recorded_metrics(store: Warehouse) -> Table:
+    """What `record_metrics` has seen."""
+    schema = """
+        occasion string, recorded_at timestamp, event_type string, shard int, stream_name string,
+        entries bigint, pending bigint, dead_letters bigint"""
+    return store.table("recorded_metrics", schema)
+
+
+def record_metrics(store: Warehouse, occasion: str) -> None:
+    """Keep a snapshot of every shard's depth, pending entries and dead letters."""
+    moment = {"occasion": F.lit(occasion), "recorded_at": F.current_timestamp()}
+    recorded_metrics(store).append(stream_health(store).withColumns(moment))
 
 
 def reshard_streams(store: Warehouse, streams: Mapping[str, DataFrame], new_shards: int) -> Table:

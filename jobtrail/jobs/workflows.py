@@ -1,20 +1,24 @@
 """The life of a run in the warehouse: submission, advancing, cleanup, and its event history."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.concurrency import concurrently
+from jobtrail.functions.steps import implied_status, status_columns
 from jobtrail.model import CLEANUP, COMPLETED, JOB_TYPES, STARTED, SUCCEEDED, WORKFLOW
 from jobtrail.operators import flushing, orchestration, outbox
 from jobtrail.operators.events import first_copies
 from jobtrail.operators.flushing import CleanupPolicy
+from jobtrail.operators.orchestration import ends_at_once
 from jobtrail.operators.requests import new_workflows, parse_requests
-from jobtrail.scratch import materialize, materialize_large
-from jobtrail.skew.keyed import having_key, lacking_key, or_zero, skew_join, union_all
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import lacking_key, or_zero, skew_join, union_all
 from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import EVENT_FORMATS
+from jobtrail.sources.schemas import TABLES
 from jobtrail.sources.tables import Table
 from jobtrail.sources.warehouse import Warehouse
 
@@ -25,19 +29,24 @@ def rejected_requests(store: Warehouse) -> Table:
     return store.table("rejected_requests", schema)
 
 
-def _set_aside(store: Warehouse, requests: DataFrame) -> None:
-    invalid = parse_requests(requests).where(F.col("bad_fields") != "")
-    rejected_requests(store).append_absent(invalid, ["request_id"], rising="request_id")
+def _early_reports(store: Warehouse) -> Table:
+    """Terminal reports that came before their job had a run. Only the start of that run reads them."""
+    schema = "job_id string, job_type string, entry_id bigint, status string, added_at timestamp"
+    return store.table("orchestrator/early_reports", schema, lookup_by="job_id")
 
 
-def _new_runs(store: Warehouse, requests: DataFrame) -> DataFrame:
-    """A job_workflow row for each job with a valid request that has none yet."""
-    return lacking_key(new_workflows(parse_requests(requests)), store.job_workflow.lookup(requests), ["job_id"])
+def _cleanup_queue(store: Warehouse) -> Table:
+    """The jobs that may be in cleanup, so that the timer need not search all runs."""
+    return store.table("orchestrator/cleanup_queue", "job_id string")
+
+
+def _set_aside(store: Warehouse, parsed: DataFrame) -> None:
+    rejected_requests(store).append_absent(parsed.where(F.col("bad_fields") != ""), ["request_id"], rising="request_id")
 
 
 def _announce(store: Warehouse, events: DataFrame) -> None:
     """Publish and then record the workflow events that the history lacks."""
-    news = materialize_large(store.workflow_history.absent(events, ["event_id"], rising="submitted_at"))
+    news = materialize(store.workflow_history.absent(events, ["job_id", "event_id"]))
     envelope = {"added_at": F.col("event_time"), "seq": F.col("pos"), "part": F.lit(0)}
     store.stream(WORKFLOW).publish(news.withColumns(envelope), order=["job_id", "pos"])
     store.workflow_history.append(news.withColumn("entry_id", F.lit(None).cast("long")))
@@ -53,54 +62,94 @@ def request_steps(store: Warehouse, advanced: DataFrame) -> None:
 
 
 def submit(store: Warehouse, requests: DataFrame) -> None:
-    """Start a run for each job's first valid request. Jobs that have a run are left as they are."""
+    """Start a run for each job's first valid request, and ask for its first step. Existing runs stay as they are."""
+    parsed = materialize(parse_requests(requests))
+    started = materialize(store.job_workflow.absent(new_workflows(parsed), ["job_id"]))
+    first_steps = started.withColumns({"step": F.col("current_step"), "entered_at": F.col("created_at")})
+    concurrently(
+        store.spark,
+        lambda: _set_aside(store, parsed),
+        lambda: _request(store, outbox.start_requests(first_steps)),
+        lambda: _announce(store, orchestration.current_events(started, STARTED)),
+    )
+    store.job_workflow.upsert(started)
 
-    def start_runs() -> None:
-        started = materialize(_new_runs(store, requests))
-        _announce(store, orchestration.current_events(started, STARTED))
-        store.job_workflow.upsert(started)
 
-    concurrently(store.spark, start_runs, lambda: _set_aside(store, requests))
+def _under_way(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("current_step").isin(*JOB_TYPES))
 
 
-def advance(
-    store: Warehouse,
-    requests: DataFrame,
-    responses: DataFrame,
-    status_events: DataFrame,
-    new_answers: DataFrame | None = None,
-) -> None:
-    """Start runs for new requests and move on every run that these requests, reports or answers concern.
+def _queue_for_cleanup(store: Warehouse, runs: DataFrame) -> None:
+    _cleanup_queue(store).append(runs.where(F.col("current_step") == CLEANUP))
+
+
+def _commit(store: Warehouse, moved: DataFrame, *other_writes: Callable[[], None]) -> None:
+    """Store runs that have begun or moved on, with their requests, markers and events.
 
     The runs' rows are written last. If the job stops before that, it does the same work again and
     finds its requests and events in place, whereas the other order could leave a run waiting in a
     step that nobody was asked to start.
     """
-    concerned = union_all(rows.select("job_id") for rows in (requests, status_events, new_answers) if rows is not None)
-    under_way = store.job_workflow.lookup(concerned).where(F.col("current_step").isin(*JOB_TYPES))
-    runs = _new_runs(store, requests).unionByName(under_way)
-    advanced = materialize(orchestration.advance(runs, having_key(responses, concerned, ["job_id"]), status_events))
+    moved = materialize(moved)
     # A step without a container has no log to wait for.
-    without_container = orchestration.entered_steps(advanced).where("instant").withColumnRenamed("step", "job_type")
+    without_container = orchestration.entered_steps(moved).where("instant").withColumnRenamed("step", "job_type")
     concurrently(
         store.spark,
-        lambda: _set_aside(store, requests),
-        lambda: request_steps(store, advanced),
+        *other_writes,
+        lambda: request_steps(store, moved),
         lambda: store.flush_markers.upsert(flushing.markers(without_container, "entered_at")),
-        lambda: _announce(store, orchestration.transitions(advanced)),
+        lambda: _announce(store, orchestration.transitions(moved)),
+        lambda: _queue_for_cleanup(store, moved),
     )
-    store.job_workflow.upsert(advanced)
+    store.job_workflow.upsert(moved)
+
+
+def advance(store: Warehouse, requests: DataFrame, answers: DataFrame, endings: DataFrame) -> None:
+    """Start runs for new requests, and move on every run that new answers or terminal reports concern.
+
+    Answers and reports may land ahead of their request. They are kept, and count once the run begins.
+    """
+    earlier_answers = store.table("orchestrator/answers", TABLES["schedule_responses"], lookup_by="job_id")
+    concerned = union_all(rows.select("job_id") for rows in (requests, endings, answers.where(ends_at_once())))
+    parsed, stored = concurrently(
+        store.spark,
+        lambda: materialize(parse_requests(requests)),
+        lambda: materialize(store.job_workflow.lookup(concerned)),
+    )
+    begun = lacking_key(new_workflows(parsed), stored, ["job_id"])
+    accepted = parsed.where(F.col("bad_fields") == "").select("job_id")
+    reports = endings.unionByName(_early_reports(store).lookup(lacking_key(accepted, stored, ["job_id"]), ["job_id"]))
+    runs = begun.withColumn("is_new", F.lit(True)).unionByName(_under_way(stored).withColumn("is_new", F.lit(False)))
+    advanced = orchestration.advance(runs, answers.unionByName(earlier_answers.lookup(concerned, ["job_id"])), reports)
+    with_run = accepted.union(stored.select("job_id")).distinct()
+    _commit(
+        store,
+        advanced.where("is_new OR last_pos > first_pos"),
+        lambda: _set_aside(store, parsed),
+        lambda: earlier_answers.append(answers),
+        lambda: _early_reports(store).append(lacking_key(endings, with_run, ["job_id"])),
+    )
+
+
+def apply_answers(store: Warehouse, answers: DataFrame) -> None:
+    """Move on the runs whose current step the control plane refused, or ended without a container."""
+    decisive = answers.where(ends_at_once())
+    if not decisive.isEmpty():
+        runs = _under_way(store.job_workflow.lookup(decisive))
+        _commit(store, orchestration.advance(runs, decisive).where("last_pos > first_pos"))
 
 
 def backfill(store: Warehouse, requests: DataFrame, responses: DataFrame, status_events: DataFrame) -> DataFrame:
     """Rebuild the whole job_workflow table from all requests and reports, and return the advanced runs."""
     advanced = materialize(orchestration.advance(new_workflows(parse_requests(requests)), responses, status_events))
+    _queue_for_cleanup(store, advanced)
     store.job_workflow.replace(advanced)
     return advanced
 
 
 def _in_cleanup(store: Warehouse) -> DataFrame:
-    return materialize(store.job_workflow.matching(F.col("current_step") == CLEANUP))
+    queued = store.job_workflow.lookup(_cleanup_queue(store).read())
+    return materialize(queued.where(F.col("current_step") == CLEANUP))
 
 
 def _finish(store: Warehouse, due: DataFrame) -> DataFrame:
@@ -122,6 +171,7 @@ def _finish(store: Warehouse, due: DataFrame) -> DataFrame:
             lambda: _announce(store, orchestration.current_events(finished, SUCCEEDED)),
         )
         store.job_workflow.upsert(finished)
+        _cleanup_queue(store).rewrite(lambda queued: lacking_key(queued, finished, ["job_id"]))
     return finished
 
 
@@ -139,11 +189,19 @@ def complete_ready(store: Warehouse, now: datetime, policy: CleanupPolicy = Clea
     return _finish(store, flushing.ready_runs(waiting, statuses, markers, now, policy))
 
 
+def complete_at_once(store: Warehouse) -> DataFrame:
+    """Finish and return all runs in cleanup by their stored statuses, without waiting for any log."""
+    waiting = _in_cleanup(store)
+    statuses = store.job_status.lookup(waiting, ["job_id"]).groupBy("job_id").agg(*status_columns())
+    verdict = {"completed_at": F.col("updated_at"), "workflow_status": implied_status()}
+    return _finish(store, waiting.join(statuses, "job_id", "left").withColumns(verdict))
+
+
 def record_history(store: Warehouse, workflow_events: DataFrame) -> None:
     """Append the events of a workflow stream that the history lacks, numbering on within each job."""
     history = store.workflow_history
     firsts = first_copies(workflow_events, *EVENT_FORMATS[WORKFLOW].names, "event_time")
     news = materialize(history.absent(firsts, ["event_id"]))
-    recorded = having_key(history.read(), news, ["job_id"]).groupBy("job_id").agg(F.max("pos").alias("recorded"))
+    recorded = history.lookup(news, ["job_id"]).groupBy("job_id").agg(F.max("pos").alias("recorded"))
     placed = skew_join(numbered(news, ["job_id"], ["entry_id"]), recorded, ["job_id"], "left")
     history.append(placed.withColumns({"pos": F.col("pos") + or_zero("recorded"), "submitted_at": F.lit(None)}))

@@ -14,33 +14,39 @@ from jobtrail.operators import shards
 from jobtrail.operators.serving import DEFAULT_PAGE_LINES
 from jobtrail.operators.subscriptions import REPLAY_LINES, REPLAY_ORDER, json_frame
 from jobtrail.skew.keyed import union_all
+from jobtrail.skew.ordered import numbered
 from jobtrail.sources.tables import Table
 from jobtrail.sources.warehouse import Warehouse
 
 _LOG_ORDER = ("event_time", "entry_id")
 
 
+def _of_job(table: Table, job_id: str) -> DataFrame:
+    return table.lookup(table.spark.range(1, numPartitions=1).select(F.lit(job_id).alias("job_id")), ["job_id"])
+
+
 def step_statuses(store: Warehouse, job_id: str) -> DataFrame:
     """The latest status of each of the job's steps, oldest first."""
-    return store.job_status.read().where(F.col("job_id") == job_id).orderBy("updated_at", "job_type")
+    return _of_job(store.job_status, job_id).orderBy("updated_at", "job_type")
 
 
 def workflow_state(store: Warehouse, job_id: str) -> DataFrame:
     """One row with the job's step and status; the status is 'not_found' if it has no run."""
     state = F.struct("current_step", "status", "created_at", "updated_at")
-    found = store.job_workflow.read().where(F.col("job_id") == job_id).agg(F.max(state).alias("state"))
+    found = _of_job(store.job_workflow, job_id).agg(F.max(state).alias("state"))
     return found.select(F.lit(job_id).alias("job_id"), "state.*").fillna(NOT_FOUND, ["status"])
 
 
 def workflow_history(store: Warehouse, job_id: str) -> DataFrame:
     """The job's workflow events in the order in which they were recorded."""
-    return store.workflow_history.read().where(F.col("job_id") == job_id).orderBy("pos")
+    return _of_job(store.workflow_history, job_id).orderBy("pos")
 
 
 def log_page(store: Warehouse, job_id: str, limit: int = DEFAULT_PAGE_LINES, offset: int = 0) -> DataFrame:
     """The job's newest lines after skipping `offset`, oldest first, each with the job's `total` of lines."""
     lines = store.log_index.of_job(job_id)
-    page = lines.orderBy(*map(F.desc, _LOG_ORDER)).offset(max(offset, 0)).limit(max(limit, 0))
+    ranked = numbered(lines.select("job_id", *_LOG_ORDER), ["job_id"], _LOG_ORDER, descending=True)
+    page = lines.join(ranked.where((F.col("pos") - max(offset, 0)).between(1, limit)), "entry_id", "left_semi")
     return page.withColumn("total", lines.select(F.count("*")).scalar()).orderBy(*_LOG_ORDER)
 
 

@@ -48,6 +48,7 @@ MIN_IDLE_MS = 30_000
 MAX_DELIVERIES = 5
 MARKER_TTL_SECONDS = 3600
 QUIET_SECONDS = 10
+PATIENCE_SECONDS = 30
 LOG_RETENTION_DAYS = 90
 
 

@@ -73,13 +73,18 @@ def lifecycle_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def with_launch_details(changes: DataFrame, inspects: DataFrame) -> DataFrame:
-    """Fill in the command, and the image if it is missing. A destroyed container has neither to give."""
-    details = identities(inspects).select("container_id", F.struct("image", "cmd").alias("launch"))
-    launch = F.when(F.col("cause") != "destroy", F.col("launch"))
+def needs_launch() -> Column:
+    """Whether a row takes details from its container's first snapshot. A destroyed container has none to give."""
+    return (F.col("part") == CHANGE) & (F.col("cause") != "destroy")
+
+
+def with_launch_details(changes: DataFrame, launches: DataFrame) -> DataFrame:
+    """Fill in the command, and the image if it is missing, from one row per `container_id` that has both."""
+    details = launches.select("container_id", F.struct("image", "cmd").alias("launch"))
+    launch = F.when(needs_launch(), F.col("launch"))
     return (
         skew_join(changes, details, _CONTAINER, "left")
-        .withColumns({"image": F.coalesce(non_empty("image"), launch["image"]), "cmd": launch["cmd"]})
+        .withColumns({name: F.coalesce(non_empty(name), launch[name]) for name in ("image", "cmd")})
         .fillna("", ["image", "cmd"])
         .drop("launch")
     )
@@ -88,7 +93,7 @@ def with_launch_details(changes: DataFrame, inspects: DataFrame) -> DataFrame:
 def change_statuses(events: DataFrame, inspects: DataFrame) -> DataFrame:
     """A status event for every create, start, die, kill and oom action."""
     changes = lifecycle_changes(events).where(F.col("cause") != "destroy")
-    return with_launch_details(changes, inspects).withColumn("event_id", status_event_id())
+    return with_launch_details(changes, identities(inspects)).withColumn("event_id", status_event_id())
 
 
 def snapshot_statuses(inspects: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from jobtrail.functions.text import non_empty
 from jobtrail.model import CLEANUP, ERRORED, JOB_TYPES, RUNNING, STARTED
 from jobtrail.operators.events import terminal_reports
 from jobtrail.operators.requests import SITE_SETTINGS
-from jobtrail.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import or_zero, skew_join
 from jobtrail.skew.ordered import KeyOrder, lowest
 
@@ -47,7 +47,7 @@ def _ending_reports(runs: DataFrame, status_events: DataFrame) -> DataFrame:
     """Per job, the report that ends each step, if any, and the number of its terminal reports."""
     routes = runs.select("job_id", "created_at", F.col("current_step").alias("at"), "answers", *SITE_SETTINGS)
     reports = terminal_reports(status_events).select("job_id", "job_type", "entry_id", "status", "added_at")
-    order = KeyOrder(materialize_large(skew_join(reports, routes, ["job_id"])), ["job_id"], ["entry_id"])
+    order = KeyOrder(materialize(skew_join(reports, routes, ["job_id"])), ["job_id"], ["entry_id"])
     rows = order.rows
     for step in JOB_TYPES:
         is_waiting = (F.col("at") == step) & F.col(f"answers.{step}.outcome").isNull()
@@ -58,7 +58,7 @@ def _ending_reports(runs: DataFrame, status_events: DataFrame) -> DataFrame:
     return rows.groupBy("job_id").agg(*ends, F.count("*").alias("terminal_reports"))
 
 
-def advance(workflows: DataFrame, responses: DataFrame, status_events: DataFrame) -> DataFrame:
+def advance(workflows: DataFrame, responses: DataFrame, status_events: DataFrame | None = None) -> DataFrame:
     """Move job_workflow rows on as far as schedule answers and terminal reports take them.
 
     A step ends at once if the control plane refuses it or answers with a terminal status. Otherwise
@@ -68,8 +68,14 @@ def advance(workflows: DataFrame, responses: DataFrame, status_events: DataFrame
     Returns the updated rows with the `visits` from the former current step on, and the numbers of
     `used_reports` and `ignored_reports`.
     """
-    runs = materialize(workflows.join(_answers(responses), "job_id", "left"))
-    runs = runs.join(_ending_reports(runs, status_events), "job_id", "left").withColumn("at", F.col("current_step"))
+    runs = workflows.join(_answers(responses), "job_id", "left")
+    if status_events is None:
+        nothing = F.lit(None).cast("struct<entry_id: bigint, status: string, added_at: timestamp>")
+        runs = runs.withColumns({f"{step}_end": nothing for step in JOB_TYPES}).withColumn("terminal_reports", F.lit(0))
+    else:
+        runs = materialize(runs)
+        runs = runs.join(_ending_reports(runs, status_events), "job_id", "left")
+    runs = runs.withColumn("at", F.col("current_step"))
     for step in JOB_TYPES:
         answer = F.col("answers")[step]
         runs = runs.withColumns(

@@ -10,7 +10,7 @@ that overlap its page. Most jobs fit into one smallest block and skip the descen
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtrail.scratch import materialize, materialize_large
+from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import having_key, or_zero, skew_join, union_all
 from jobtrail.skew.ordered import numbered, running, total
 
@@ -46,7 +46,7 @@ def _descend(blocks: DataFrame, ranked: DataFrame, bits: int, fan_bits: int) ->
     )
     visible = F.col("visible")
     counted = running(
-        materialize_large(union_all([probes, arrivals])),
+        materialize(union_all([probes, arrivals])),
         ["job_id", "block"],
         ["at", "is_probe", "id"],
         visible=total((~F.col("is_probe")).cast("int")),
@@ -70,7 +70,7 @@ def newest_lines(calls: DataFrame, lines: DataFrame, leaf_bits: int = LEAF_BITS,
     line's columns. An empty page is one row with `pos` 0 and nulls for the line.
     """
     details = [name for name in lines.columns if name != "job_id"]
-    asked_for = materialize_large(having_key(lines, calls, ["job_id"]))
+    asked_for = materialize(having_key(lines, calls, ["job_id"]))
     newest_first = numbered(asked_for, ["job_id"], ["event_time", "entry_id"], "rank", descending=True)
     ranked = materialize(newest_first.withColumn("rank", F.col("rank") - 1))
     sizes = ranked.groupBy("job_id").agg(F.count("*").alias("size"))

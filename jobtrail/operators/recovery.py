@@ -10,6 +10,7 @@ from jobtrail.functions.ids import stream_name
 from jobtrail.functions.text import or_empty
 from jobtrail.functions.times import floor_div, micros_between
 from jobtrail.model import LOGS, MAX_DELIVERIES, MIN_IDLE_MS, STATUS
+from jobtrail.skew.intervals import MIN_LONG
 from jobtrail.skew.keyed import top_per_key
 from jobtrail.sources.payloads import MALFORMED, MISSING, is_valid, parse_entries
 
@@ -52,6 +53,9 @@ class RecoveryPolicy:
         return DEAD_LETTER if self.keep_dead_letters else DROPPED
 
 
+REGARDLESS_OF_IDLE_TIME = RecoveryPolicy(min_idle_ms=MIN_LONG)
+
+
 def as_dead_letters(parsed: DataFrame, event_type: str, reason: Column, dead_at: Column) -> DataFrame:
     """Parsed entries as rows of a dead-letter table. Those that are valid can be replayed."""
     return parsed.select(
@@ -61,6 +65,7 @@ def as_dead_letters(parsed: DataFrame, event_type: str, reason: Column, dead_at:
         or_empty("data").alias("data"),
         is_valid().alias("replayable"),
         dead_at.alias("dead_at"),
+        "added_at",
     )
 
 
@@ -141,9 +146,16 @@ def reclaim(
     return decided.withColumn("still_pending", F.col("outcome").isin(WAIT, RETRY))
 
 
-def remaining_ledger(decided: DataFrame, now: datetime) -> DataFrame:
-    """The ledger rows that are left after a pass at `now`. A delivery starts an entry's idle time anew."""
-    return decided.where("still_pending").withColumns(
+def newly_pending(entries: DataFrame, event_type: str, consumer: str) -> DataFrame:
+    """Ledger rows for entries whose first delivery has just failed."""
+    values = {"event_type": event_type, "consumer": consumer, "times_delivered": 1, "idle_ms": 0}
+    rows = entries.withColumns({name: F.lit(value) for name, value in values.items()})
+    return rows.withColumn("as_of", F.current_timestamp())
+
+
+def ledger_after(decided: DataFrame, now: datetime) -> DataFrame:
+    """Decided rows as they stand after a pass at `now`. A delivery starts an entry's idle time anew."""
+    return decided.withColumns(
         {
             "shard": F.col("ledger_shard"),
             "times_delivered": F.col("deliveries"),

@@ -80,17 +80,20 @@ def cap_of(caps: Mapping[str, int]) -> Column:
     return F.map_from_arrays(F.lit(list(caps)), F.lit(list(caps.values())))[F.col("event_type")].cast("long")
 
 
-def trim(entries: DataFrame, caps: Mapping[str, int]) -> DataFrame:
-    """The newest `caps[event_type]` entries of every shard.
+def trim_positions(entries: DataFrame, caps: Mapping[str, int]) -> DataFrame:
+    """The `position` of the newest entry that has to go, for each shard longer than `caps[event_type]`.
 
-    Only the ids of overlong shards are ranked, to find the newest entry to go. Payloads are filtered
-    by that position and take no part in the sort.
+    Only the ids of overlong shards are ranked. Payloads take no part in the sort.
     """
     cap = cap_of(caps)
     overlong = materialize(entries.groupBy(*SHARD).count().where(F.col("count") > cap))
     ids = skew_join(entries.select(*SHARD, "entry_id"), overlong, SHARD, "left_semi")
-    last_to_go = numbered(ids, SHARD, ["entry_id"], descending=True).where(F.col("pos") == cap + 1)
-    return after_positions(entries, materialize(positions(last_to_go))).drop("position")
+    return materialize(positions(numbered(ids, SHARD, ["entry_id"], descending=True).where(F.col("pos") == cap + 1)))
+
+
+def trim(entries: DataFrame, caps: Mapping[str, int]) -> DataFrame:
+    """The newest `caps[event_type]` entries of every shard."""
+    return after_positions(entries, trim_positions(entries, caps)).drop("position")
 
 
 def renumber(events: DataFrame, old_shards: int) -> DataFrame:

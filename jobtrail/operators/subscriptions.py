@@ -1,20 +1,22 @@
 """What subscribers receive: a job's stored history, then its live events."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.concurrency import for_each
+from jobtrail.concurrency import concurrently, for_each
 from jobtrail.functions.times import iso_text
 from jobtrail.model import EVENT_TYPES, LOGS, STATUS, WORKFLOW
 from jobtrail.operators.events import STATUS_DETAILS, first_copies, lines
 from jobtrail.operators.paging import newest_lines
 from jobtrail.operators.serving import stored_statuses
-from jobtrail.scratch import materialize, materialize_large
+from jobtrail.operators.shards import across_streams
+from jobtrail.scratch import materialize
 from jobtrail.skew.intervals import join_within
-from jobtrail.skew.keyed import STEP, first_per_key, having_key, skew_join, union_all
-from jobtrail.skew.ordered import numbered, running, total
+from jobtrail.skew.keyed import STEP, first_per_key, having_key, or_zero, skew_join, union_all
+from jobtrail.skew.ordered import latest, numbered, running, total
 from jobtrail.sources.payloads import encode_event, json_object
 
 ALL = "all"
@@ -23,10 +25,12 @@ REPLAY_LINES = 5000
 REPLAY_ORDER = (STATUS, WORKFLOW, LOGS)
 QUEUE_SIZE = 1000
 
+_FEED = ["job_id", "event_type"]
+_SENT = ["call_id", "event_id"]
 _LIVE = len(REPLAY_ORDER)
 _END_OF_TIME_US = 1 << 58
 
-# Builds what a subscriber is shown of an event, given its type and whether it is being replayed.
+# Builds what a subscriber is shown of an event, given its type and whether it is a replayed status.
 Renderer = Callable[[str, bool], Column]
 
 
@@ -46,24 +50,35 @@ def _closed_us() -> Column:
     return F.coalesce(F.unix_micros("closed_at"), F.lit(_END_OF_TIME_US))
 
 
+def _open_periods(subscriptions: DataFrame) -> DataFrame:
+    endpoint = F.col("endpoint")
+    event_types = F.when(endpoint == ALL, F.lit(list(EVENT_TYPES))).otherwise(F.array(endpoint))
+    return subscriptions.where(F.col("job_id") != "").select(
+        "call_id", "job_id", "opened_at", "closed_at", F.explode(event_types).alias("event_type")
+    )
+
+
 def live_events(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
     """A copy of each event, with `call_id`, for every subscription that was open to it when it came.
 
     `events` are tagged with their `event_type`. Events without a job id reach nobody.
     """
-    endpoint = F.col("endpoint")
-    event_types = F.when(endpoint == ALL, F.lit(list(EVENT_TYPES))).otherwise(F.array(endpoint))
-    open_periods = subscriptions.where(F.col("job_id") != "").select(
-        "call_id", "job_id", "opened_at", "closed_at", F.explode(event_types).alias("event_type")
-    )
-    return join_within(
-        events,
-        open_periods,
-        ["job_id", "event_type"],
-        at=F.unix_micros("added_at"),
-        start=F.unix_micros("opened_at") + 1,
-        end=_closed_us(),
-    ).drop("opened_at", "closed_at")
+    opened, added = F.unix_micros("opened_at"), F.unix_micros("added_at")
+    paired = join_within(events, _open_periods(subscriptions), _FEED, added, opened + 1, _closed_us())
+    return paired.drop("opened_at", "closed_at")
+
+
+def first_live_copies(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
+    """Those `live_events` that are the first of their id and type to reach their subscription.
+
+    A resent copy is news only to the subscriptions opened since the copy before it, and meets no others.
+    """
+    previous = latest(F.unix_micros("added_at")).before
+    copies = materialize(running(events, [*_FEED, "event_id"], ["added_at", "entry_id"], previous=previous))
+    opened, added = F.unix_micros("opened_at"), F.unix_micros("added_at")
+    resent = join_within(_open_periods(subscriptions), copies, _FEED, opened, F.col("previous"), added - 1)
+    resent = resent.where(added <= _closed_us()).drop("opened_at", "closed_at")
+    return live_events(subscriptions, copies.where("previous IS NULL")).unionByName(resent).drop("previous")
 
 
 def _type_rank() -> Column:
@@ -84,7 +99,7 @@ def backlog(subscriptions: DataFrame, events: DataFrame, queue_size: int = QUEUE
     probes = subscriptions.where(F.col("job_id") != "").select(*feed, "call_id", bounds.alias("at", "turn"))
     offered = having_key(events.withColumn("endpoint", F.explode(F.array("event_type", F.lit(ALL)))), probes, feed)
     arrivals = offered.withColumns({"at": F.unix_micros("added_at"), "turn": _type_rank()})
-    merged = materialize_large(union_all([arrivals, probes]).withColumn("id", F.coalesce("call_id", "entry_id")))
+    merged = materialize(union_all([arrivals, probes]).withColumn("id", F.coalesce("call_id", "entry_id")))
     is_event = F.col("call_id").isNull()
     counted = materialize(running(merged, feed, ["at", "turn", "id"], number=total(is_event.cast("int"))))
 
@@ -101,20 +116,48 @@ def backlog(subscriptions: DataFrame, events: DataFrame, queue_size: int = QUEUE
     )
 
 
-def _replay(calls: DataFrame, event_type: str, events: DataFrame, shown: Column, replay_lines: int) -> DataFrame:
-    """One type's stored history for each call. `turn` orders it, ahead of `entry_id`."""
+def _replay(calls: DataFrame, event_type: str, events: DataFrame, replay_lines: int) -> DataFrame:
+    """The ids of one type's stored history for each call. `turn` orders it, ahead of `entry_id`."""
     if event_type == STATUS:
-        replayed = stored_statuses(calls, events, "event_id", shown).withColumnRenamed("pos", "turn")
+        replayed = stored_statuses(calls, events, "event_id").withColumnRenamed("pos", "turn")
     elif event_type == WORKFLOW:
-        history = first_copies(events, "job_id", "added_at", "event_time", shown)
-        replayed = skew_join(history, calls, ["job_id"]).where(F.col("added_at") <= F.col("read_at"))
-        replayed = replayed.withColumn("turn", F.lit(0))
+        history = first_copies(events, "job_id", "added_at")
+        began = history.groupBy("job_id").agg(F.min("added_at").alias("began_at"))
+        times = map(F.unix_micros, ("added_at", "began_at", "read_at"))
+        periods = skew_join(calls, began, ["job_id"])
+        replayed = join_within(history, periods, ["job_id"], *times).withColumn("turn", F.lit(0))
     else:
         pages = calls.withColumns({"skip": F.lit(0), "take": F.lit(replay_lines)})
-        stored = lines(events).select("job_id", "added_at", "entry_id", "event_id", "event_time", shown)
+        stored = lines(events).select("job_id", "added_at", "entry_id", "event_id", "event_time")
         replayed = newest_lines(pages, stored).where(F.col("pos") > 0).withColumnRenamed("pos", "turn")
-    section = F.lit(REPLAY_ORDER.index(event_type)).alias("section")
-    return replayed.select("call_id", section, "turn", "entry_id", "event_id", "event_time", "shown")
+    section, tag = F.lit(REPLAY_ORDER.index(event_type)).alias("section"), F.lit(event_type).alias("event_type")
+    return replayed.select("call_id", section, "turn", tag, "entry_id", "event_id")
+
+
+def _arrivals(subscriptions: DataFrame, streams: Mapping[str, DataFrame]) -> DataFrame:
+    """For each subscription, the first live event of each id, of whatever type."""
+    ids = across_streams(lambda each: streams[each].select("job_id", "added_at", "entry_id", "event_id"), streams)
+    firsts = first_per_key(first_live_copies(subscriptions, ids), _SENT, "added_at", "event_type", "entry_id")
+    place = F.lit(_LIVE).alias("section"), F.unix_micros("added_at").alias("turn")
+    return firsts.select("call_id", *place, "event_type", "entry_id", "event_id")
+
+
+def _rendered(sent: DataFrame, streams: Mapping[str, DataFrame], render: Renderer) -> DataFrame:
+    """Number each call's ids in order, and only then attach what is shown of the events."""
+
+    def details(event_type: str) -> DataFrame:
+        as_replayed = render(event_type, True) if event_type == STATUS else F.lit(None).cast("string")
+        shown = as_replayed.alias("as_replayed"), render(event_type, False).alias("shown")
+        return streams[event_type].select("entry_id", "job_id", "added_at", "event_time", *shown)
+
+    ranked = materialize(sent.withColumn("type_rank", _type_rank()))
+    placed = numbered(ranked, ["call_id"], ["section", "turn", "type_rank", "entry_id"])
+    is_live = F.col("section") == _LIVE
+    phase = F.when(is_live, "live").otherwise("replay").alias("phase")
+    shown = F.coalesce(F.when(~is_live, F.col("as_replayed")), "shown").alias("shown")
+    return skew_join(placed, across_streams(details, streams), ["event_type", "entry_id"]).select(
+        "call_id", "pos", phase, "event_type", "entry_id", "event_id", "event_time", shown, "job_id", "added_at"
+    )
 
 
 def timelines(
@@ -127,27 +170,31 @@ def timelines(
     the two overlap; live events whose id the subscriber already has are left out.
     """
 
-    def replay_and_arrivals(event_type: str) -> tuple[DataFrame, DataFrame]:
-        calls = subscriptions.where(F.col("endpoint").isin(event_type, ALL)).select("call_id", "job_id", "read_at")
+    def calls_for(event_type: str) -> DataFrame:
+        return subscriptions.where(F.col("endpoint").isin(event_type, ALL)).select("call_id", "job_id", "read_at")
+
+    def asked_for(event_type: str) -> DataFrame:
         events = streams[event_type]
         # Workflow events stay whole, because the first copy of an id may belong to another job.
-        events = materialize(events if event_type == WORKFLOW else having_key(events, calls, ["job_id"]))
-        tag = F.lit(event_type).alias("event_type")
-        history = _replay(calls, event_type, events, render(event_type, True).alias("shown"), replay_lines)
-        shown = render(event_type, False).alias("shown")
-        arrivals = events.select("job_id", "added_at", "entry_id", "event_id", "event_time", shown, tag)
-        return materialize(history.select("*", tag)), arrivals
-
-    parts = for_each(subscriptions.sparkSession, replay_and_arrivals, streams)
-    replayed, arrivals = map(union_all, zip(*parts))
-    arrived = live_events(subscriptions, arrivals)
-    live = (
-        first_per_key(arrived, ["call_id", "event_id"], "added_at", "event_type", "entry_id")
-        .join(replayed, ["call_id", "event_id"], "left_anti")
-        .withColumns({"section": F.lit(_LIVE), "turn": F.unix_micros("added_at")})
-    )
-    sent = replayed.unionByName(materialize_large(live.select(*replayed.columns))).withColumn("type_rank", _type_rank())
-    phase = F.when(F.col("section") == _LIVE, "live").otherwise("replay").alias("phase")
-    return numbered(sent, ["call_id"], ["section", "turn", "type_rank", "entry_id"]).select(
-        "call_id", "pos", phase, "event_type", "entry_id", "event_id", "event_time", "shown"
+        return materialize(events if event_type == WORKFLOW else having_key(events, calls_for(event_type), ["job_id"]))
+
+    def history(event_type: str) -> DataFrame:
+        return materialize(_replay(calls_for(event_type), event_type, stored[event_type], replay_lines))
+
+    spark = subscriptions.sparkSession
+    stored = dict(zip(streams, for_each(spark, asked_for, streams)))
+    arrived, *histories = concurrently(
+        spark, lambda: _arrivals(subscriptions, stored), *(partial(history, each) for each in streams)
     )
+    replayed = union_all(histories)
+    return _rendered(replayed.unionByName(arrived.join(replayed, _SENT, "left_anti")), stored, render)
+
+
+def continued_timelines(
+    subscriptions: DataFrame, streams: Mapping[str, DataFrame], render: Renderer, sent: DataFrame
+) -> DataFrame:
+    """The rows that `timelines` gain after those `sent`, from events that came later than all of those."""
+    further = _rendered(_arrivals(subscriptions, streams).join(sent, _SENT, "left_anti"), streams, render)
+    counts = sent.groupBy("call_id").agg(F.max("pos").alias("sent"))
+    placed = skew_join(further, counts, ["call_id"], "left")
+    return placed.withColumn("pos", F.col("pos") + or_zero("sent")).drop("sent")

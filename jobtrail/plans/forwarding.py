@@ -1,6 +1,7 @@
-"""The forwarders, and the whole paths that begin with them."""
+"""The forwarders, and the whole paths that begin with them.
 
-from datetime import datetime
+These queries take the feeds to be `complete`, so that no event is held back for a row that might still land.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +10,30 @@ from jobtrail.analytics import workflows
 from jobtrail.concurrency import for_each
 from jobtrail.functions.text import byte_count
 from jobtrail.functions.times import iso_text
-from jobtrail.model import CLEANUP, COMPLETED, DOCKER, KUBERNETES, LOGS, STATUS
+from jobtrail.jobs.workflows import complete_at_once
+from jobtrail.model import COMPLETED, DOCKER, KUBERNETES, LOGS, STATUS
 from jobtrail.operators import outbox
 from jobtrail.operators.events import reports
-from jobtrail.plans.moments import NOW
 from jobtrail.skew.keyed import STEP, having_key, union_all
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
-from jobtrail.streaming import control, paths
+from jobtrail.streaming import control, paths, subscribers
 from jobtrail.streaming.forwarders import forward_logs, forward_statuses
 from jobtrail.streaming.runner import finish
+from jobtrail.streaming.waiting import stop_waiting
 
 _DETAILS = ["image", "cmd", "message", "exit_code"]
 
 
-def _forwarded_statuses(spark: SparkSession, folder: str, environment: str) -> DataFrame:
+def _store(spark: SparkSession, complete: bool) -> Warehouse:
     store = Warehouse.temporary(spark)
+    if complete:
+        stop_waiting(store)
+    return store
+
+
+def _forwarded_statuses(spark: SparkSession, folder: str, environment: str, complete: bool) -> DataFrame:
+    store = _store(spark, complete)
     finish(forward_statuses(Telemetry(spark, folder), store, environment))
     iso_time = iso_text("event_time").alias("iso_time")
     events = store.stream(STATUS).events()
@@ -40,14 +49,14 @@ def _forwarded_logs(spark: SparkSession, folder: str, environment: str) -> DataF
     )
 
 
-def docker_event_forwarder(spark: SparkSession, folder: str) -> DataFrame:
+def docker_event_forwarder(spark: SparkSession, folder: str, complete: bool = True) -> DataFrame:
     """The status stream that the Docker change feed and snapshots give."""
-    return _forwarded_statuses(spark, folder, DOCKER).drop("previous_status")
+    return _forwarded_statuses(spark, folder, DOCKER, complete).drop("previous_status")
 
 
-def k8s_event_forwarder(spark: SparkSession, folder: str) -> DataFrame:
+def k8s_event_forwarder(spark: SparkSession, folder: str, complete: bool = True) -> DataFrame:
     """The status stream that the Kubernetes Job and pod feeds give."""
-    return _forwarded_statuses(spark, folder, KUBERNETES)
+    return _forwarded_statuses(spark, folder, KUBERNETES, complete)
 
 
 def docker_log_forwarder(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,11 +69,14 @@ def k8s_log_forwarder(spark: SparkSession, folder: str) -> DataFrame:
     return _forwarded_logs(spark, folder, KUBERNETES)
 
 
-def runtime_to_status_table(spark: SparkSession, folder: str) -> DataFrame:
+def runtime_to_status_table(spark: SparkSession, folder: str, complete: bool = True) -> DataFrame:
     """The job_status table of each runtime after its whole status path, with the events per step."""
+    root = Warehouse.temporary(spark)
 
     def table_of(environment: str) -> DataFrame:
-        store = Warehouse.temporary(spark)
+        store = Warehouse(spark, root.path(environment))
+        if complete:
+            stop_waiting(store)
         paths.run_status_path(Telemetry(spark, folder), store, environment)
         forwarded = reports(store.stream(STATUS).events()).groupBy(*STEP).agg(F.count("*").alias("events"))
         return store.job_status.read().join(forwarded, STEP)
@@ -93,35 +105,50 @@ def runtime_to_log_index(spark: SparkSession, folder: str) -> DataFrame:
     return stored.join(flushed, STEP, "full").fillna(0).fillna(False)
 
 
-def runtime_to_workflow_outcome(spark: SparkSession, folder: str) -> DataFrame:
-    """The route and status of every run that the runtimes reported on, without waiting for its logs."""
-    store = Warehouse.temporary(spark)
+def runtime_to_workflow_outcome(spark: SparkSession, folder: str, complete: bool = True) -> DataFrame:
+    """The stored route and status of every run that the runtimes reported on, without waiting for its logs."""
+    store = _store(spark, complete)
     paths.run_workflow_path(Telemetry(spark, folder), store, DOCKER, KUBERNETES)
-    statuses = store.job_status.read()
-    runs = workflows.outcomes(having_key(store.job_workflow.read(), statuses, ["job_id"]), statuses)
-    is_over = F.col("current_step") == CLEANUP
-    return runs.join(workflows.recorded_routes(store.workflow_history.read()), "job_id").select(
-        "job_id",
-        "path",
-        F.when(is_over, COMPLETED).otherwise(F.col("current_step")).alias("current_step"),
-        F.when(is_over, F.col("outcome")).otherwise(F.col("status")).alias("status"),
-    )
-
-
-def _recorded_control_plane(requests: DataFrame) -> None:
-    """Needs to do nothing, since the telemetry already holds its answers and its containers."""
-
-
-def live_control_loop(
-    spark: SparkSession, folder: str, control_plane: control.ControlPlane = _recorded_control_plane, now: datetime = NOW
-) -> DataFrame:
-    """Where each run stands once the whole loop is idle, with the requests sent and the lines stored for it."""
-    store = Warehouse.temporary(spark)
-    control.ControlLoop(Telemetry(spark, folder), store, control_plane, (DOCKER, KUBERNETES)).run_until_idle(now)
-    requests = control.sent_requests(store).read()
-    sent = requests.groupBy("job_id").agg(
-        *(F.count_if(F.col("action") == action).alias(f"{action}_requests") for action in (outbox.START, outbox.REMOVE))
-    )
+    if complete:
+        complete_at_once(store)
+    runs = having_key(store.job_workflow.read(), store.job_status.read(), ["job_id"])
+    routes = workflows.recorded_routes(store.workflow_history.read().where(F.col("current_step") != COMPLETED))
+    return runs.join(routes, "job_id").select("job_id", "path", "current_step", "status")
+
+
+def _replayed(data: Telemetry, complete: bool) -> Warehouse:
+    """The warehouse after all services have worked through recorded feeds, with cleanup timed by the records."""
+    store = _store(data.spark, complete)
+    paths.run_all_paths(data, store, DOCKER, KUBERNETES)
+    if complete:
+        paths.complete_as_recorded(store)
+    return store
+
+
+def live_control_loop(spark: SparkSession, folder: str, control_plane: control.ControlPlane | None = None) -> DataFrame:
+    """Where each run stands after all services have run, with the requests made and the lines stored for it.
+
+    Without a `control_plane` this is a replay: the telemetry already holds the answers and the containers, so
+    requests stay in the outbox. With one, the loop is closed and cleanup goes by the wall clock.
+    """
+    data = Telemetry(spark, folder)
+    if control_plane:
+        store = Warehouse.temporary(spark)
+        control.ControlLoop(data, store, control_plane, (DOCKER, KUBERNETES)).run_until_idle()
+    else:
+        store = _replayed(data, complete=True)
+    actions = (F.count_if(F.col("action") == each).alias(f"{each}_requests") for each in (outbox.START, outbox.REMOVE))
+    requested = store.outbox.read().groupBy("job_id").agg(*actions)
     logged = store.log_index.read().groupBy("job_id").agg(F.count("*").alias("lines"))
     runs = store.job_workflow.read().select("job_id", "current_step", "status", "updated_at")
-    return runs.join(sent, "job_id", "left").join(logged, "job_id", "left").fillna(0)
+    return runs.join(requested, "job_id", "left").join(logged, "job_id", "left").fillna(0)
+
+
+def runtime_to_subscribers(spark: SparkSession, folder: str, complete: bool = True) -> DataFrame:
+    """What everyone who submitted a job is sent about it, from raw runtime feeds through the stored streams."""
+    data = Telemetry(spark, folder)
+    store = _replayed(data, complete)
+    finish(subscribers.serve(subscribers.submitters(data.stream("workflow_requests")), store))
+    sent = subscribers.served(store).read().withColumnsRenamed({"call_id": "request_id", "shown": "detail"})
+    iso_time = iso_text("event_time").alias("iso_time")
+    return sent.select("request_id", "pos", "job_id", "phase", "event_type", "event_id", iso_time, "detail")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from jobtrail.analytics import logs, traffic
 from jobtrail.functions.text import severity
 from jobtrail.functions.times import display_time
-from jobtrail.jobs import loading, maintenance
+from jobtrail.jobs import delivery, loading, maintenance
 from jobtrail.model import LOGS, STATUS, WORKFLOW
-from jobtrail.operators import flushing, search
+from jobtrail.operators import flushing, recovery, search
 from jobtrail.operators.events import lines
-from jobtrail.plans.moments import NOW, RETENTION_RUN
+from jobtrail.plans.moments import NOW, OUTAGE, RETENTION_RUN
 from jobtrail.scratch import materialize
-from jobtrail.skew.keyed import STEP
+from jobtrail.skew.keyed import STEP, union_all
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import consumers
@@ -27,7 +27,7 @@ WATCHED_PHRASES = ("cache miss", "timeout", "scratch space gone", "größe der m
 def log_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The typed archive of the log stream, end-of-log markers included. Invalid entries are set aside."""
     store = Warehouse.temporary(spark)
-    loading.archive(store, Telemetry(spark, folder).payloads(LOGS), LOGS)
+    loading.archive(store, Telemetry(spark, folder).entries(LOGS), LOGS)
     return loading.event_archive(store, LOGS).read()
 
 
@@ -39,12 +39,35 @@ def log_consumer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timed_log_flush(spark: SparkSession, folder: str) -> DataFrame:
-    """The batches, of at most 200 events or 2 seconds, in which the log stream reached the index."""
+    """The writes by which the log stream reached the index, each due at 200 events or after 2 seconds."""
     store = Warehouse.temporary(spark)
     finish(consumers.consume_logs_in_batches(Telemetry(spark, folder).entry_stream(LOGS), store))
     return consumers.flush_reports(store).read()
 
 
+def log_outage_recovery(
+    spark: SparkSession, folder: str, outage: tuple[datetime, datetime] = OUTAGE, now: datetime = NOW
+) -> DataFrame:
+    """An outage drill: per step, what a period without the index leaves pending, and what recovery restores."""
+    data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
+    finish(consumers.consume_logs_through_outages(data.entry_stream(LOGS), store, delivery.closed_between(*outage)))
+
+    def survey(moment: str) -> list[DataFrame]:
+        maintenance.record_metrics(store, f"{moment} recovery")
+        return [
+            store.log_index.read().select(*STEP, F.lit(f"lines_{moment}").alias("fact")),
+            store.flush_markers.read().select(*STEP, F.lit(f"marked_{moment}").alias("fact")),
+        ]
+
+    before, pending = survey("before"), recovery.aged(store.pending(LOGS).read(), now)
+    recovered = delivery.reclaim(store, data.entries(LOGS), pending, LOGS, now, recovery.REGARDLESS_OF_IDLE_TIME)
+    facts = union_all([*before, recovered.select(*STEP, F.lit("pending").alias("fact")), *survey("after")])
+    return facts.groupBy(*STEP).agg(
+        *(F.count_if(F.col("fact") == name).alias(name) for name in ("pending", "lines_before", "lines_after")),
+        *(F.bool_or(F.col("fact") == name).alias(name) for name in ("marked_before", "marked_after")),
+    )
+
+
 def flush_markers(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Each step's flush marker, and whether it is live, has expired or was cleared by completion."""
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
@@ -83,9 +106,12 @@ def log_phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] =
     return search.scan_for_phrases(Telemetry(spark, folder).events(LOGS), phrases)
 
 
-def indexed_phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] = WATCHED_PHRASES) -> DataFrame:
-    """The distinct lines that hold one of the phrases, found through the term index."""
-    return search.search_index(log_term_index(spark, folder), phrases)
+def indexed_phrase_search(
+    spark: SparkSession, folder: str, phrases: Sequence[str] = WATCHED_PHRASES, store: Warehouse | None = None
+) -> DataFrame:
+    """The distinct lines that hold one of the phrases, found through the term index of `store` or a new one."""
+    postings = maintenance.term_index(store).read() if store else log_term_index(spark, folder)
+    return search.search_index(postings, phrases)
 
 
 def failure_log_tail(spark: SparkSession, folder: str) -> DataFrame:

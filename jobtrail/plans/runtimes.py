@@ -1,12 +1,19 @@
-"""Batch views of the raw Docker and Kubernetes feeds and of raw container output."""
+"""The raw Docker and Kubernetes feeds and raw container output: loading them, and batch views of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
-from jobtrail.analytics import steps
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobtrail.analytics import inventory, steps
 from jobtrail.functions.times import iso_text
 from jobtrail.operators import docker, kubernetes, log_text
-from jobtrail.skew.keyed import STEP
+from jobtrail.plans.moments import NOW
+from jobtrail.skew.keyed import STEP, union_all
 from jobtrail.sources.telemetry import Telemetry
+from jobtrail.sources.warehouse import Warehouse
+from jobtrail.streaming import ingest
+from jobtrail.streaming.runner import finish
 
 
 def _docker_status_view(events: DataFrame) -> DataFrame:
@@ -77,10 +84,58 @@ def node_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each chunk of container output, split into time and message."""
-    lines = log_text.text_lines(Telemetry(spark, folder).chunks())
+    lines = log_text.text_lines(Telemetry(spark, folder).table("log_chunks"))
     return lines.select("seq", "line_no", "tail_id", "stamped", "event_time", "line")
 
 
 def log_line_reassembly(spark: SparkSession, folder: str) -> DataFrame:
     """The whole lines of each log connection, also where a chunk ended in the middle of one."""
     return log_text.reassemble_lines(Telemetry(spark, folder).table("log_chunks"))
+
+
+def container_inventory(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The containers and Kubernetes Jobs that still exist, flagging those that cleanup should long have removed."""
+    changes = docker.lifecycle_changes(Telemetry(spark, folder).table("container_events"))
+    observations = kubernetes.job_observations(_watched(spark, folder, "k8s_job_events"))
+    present = union_all([inventory.present_containers(changes), inventory.present_jobs(observations)])
+    return inventory.with_leaks(present, now)
+
+
+def _label_texts(labels: str, name: str = "labels") -> Column:
+    texts = F.transform(F.map_entries(labels), lambda label: F.concat(label["key"], F.lit("="), label["value"]))
+    return F.coalesce(F.sort_array(F.array_compact(texts)), F.array()).alias(name)
+
+
+def _by_record(store: Warehouse, records: str, **typed: DataFrame) -> DataFrame:
+    unused = ingest.unused_records(store, records).read().select("seq", "outcome")
+    return union_all([unused, *(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in typed.items())])
+
+
+def docker_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each of Docker's JSON records: a row of the event or the inspect feed, or a rejection."""
+    store = Warehouse.temporary(spark)
+    finish(ingest.ingest_docker(Telemetry(spark, folder), store))
+    events, inspects = map(ingest.ingested_feeds(store).table, ("container_events", "container_inspects"))
+    return _by_record(
+        store,
+        "docker_records",
+        event=events.select("seq", "container_id", _label_texts("attributes"), "object_type", "action", "time_nano"),
+        inspect=inspects.select(
+            "seq", "container_id", _label_texts("config.labels"), "name", "config.image", "config.cmd", "state.*"
+        ),
+    )
+
+
+def k8s_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each of Kubernetes' JSON records: a row of the Job or the pod feed, skipped, or rejected."""
+    store = Warehouse.temporary(spark)
+    finish(ingest.ingest_kubernetes(Telemetry(spark, folder), store))
+    jobs, pods = map(ingest.ingested_feeds(store).table, ("k8s_job_events", "k8s_pod_events"))
+    shared = ["seq", "watch_type", "namespace", "name", _label_texts("labels")]
+    template = [_label_texts("template.labels", "template_labels"), "template.containers"]
+    return _by_record(
+        store,
+        "k8s_records",
+        job=jobs.select(*shared, "created_at", *template, "status.*"),
+        pod=pods.select(*shared, "uid", "owners", "node", "container_statuses", "init_container_statuses"),
+    )

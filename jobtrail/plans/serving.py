@@ -17,7 +17,8 @@ def _calls(data: Telemetry, *endpoints: str) -> DataFrame:
 
 
 def _timelines(data: Telemetry, render: subscriptions.Renderer, *endpoints: str) -> DataFrame:
-    return subscriptions.timelines(_calls(data, *endpoints), {each: data.events(each) for each in EVENT_TYPES}, render)
+    streams = {each: data.events(each) for each in EVENT_TYPES}
+    return subscriptions.timelines(_calls(data, *endpoints), streams, render).drop("job_id", "added_at")
 
 
 def status_history(spark: SparkSession, folder: str) -> DataFrame:

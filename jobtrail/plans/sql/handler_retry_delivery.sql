@@ -5,10 +5,7 @@ WITH offered AS (
             WHEN c.data IS NULL THEN 'missing'
             WHEN doc IS NULL THEN 'malformed'
             WHEN NOT valid THEN 'off_schema'
-            WHEN job_id = '' THEN 'ValueError: the event names no job'
-            WHEN status = 'finishedSuccessfully' AND exit_code <> 0
-                THEN 'ValueError: a success has a non-zero exit code'
-            WHEN c.event_time > c.added_at + INTERVAL 60 SECOND THEN 'ValueError: the event is dated after its arrival'
+            WHEN status = 'undefined' THEN 'LookupError: unavailable'
         END AS error
     FROM checked_entries c LEFT JOIN status_events USING (event_type, entry_id)
     ANTI JOIN pending_entries USING (event_type, entry_id)

@@ -1,26 +1,14 @@
--- uses: docker_emissions, k8s_emissions, workflow_submit, step_routes
-WITH RECURSIVE reports AS (
-    SELECT *, row_number() OVER (ORDER BY arrival, source, seq, feed) AS number
-    FROM (FROM docker_emissions UNION ALL FROM k8s_emissions)
-), visits (job_id, turn, step, last_used) AS (
-    SELECT job_id, 1, current_step, 0::BIGINT FROM workflow_submit
-    UNION ALL
-    SELECT v.job_id, v.turn + 1,
-        CASE coalesce(r.instant, e.status) WHEN 'finishedSuccessfully' THEN r.on_success ELSE r.on_failure END,
-        coalesce(e.number, v.last_used)
-    FROM visits v
-    JOIN step_routes r USING (job_id, step)
-    LEFT JOIN reports e ON e.job_id = v.job_id AND e.job_type = v.step AND r.instant IS NULL
-        AND e.status NOT IN ('notStarted', 'started') AND e.arrival >= r.created_at AND e.number > v.last_used
-    WHERE coalesce(r.instant, e.status) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY v.job_id ORDER BY e.number) = 1
-), routes AS (
+-- uses: runtime_reports, runtime_visits, workflow_submit
+WITH routes AS (
     SELECT job_id, string_agg(step, '>' ORDER BY turn) AS path, arg_max(step, turn) AS last_step
-    FROM visits
+    FROM runtime_visits
     GROUP BY job_id
 ), statuses AS (
     SELECT job_id, map(list(job_type), list(status)) AS status_of
-    FROM (FROM reports QUALIFY row_number() OVER (PARTITION BY job_id, job_type ORDER BY event_time DESC, number) = 1)
+    FROM (
+        FROM runtime_reports
+        QUALIFY row_number() OVER (PARTITION BY job_id, job_type ORDER BY event_time DESC, number) = 1
+    )
     GROUP BY job_id
 )
 SELECT job_id, path, CASE last_step WHEN 'cleanup' THEN 'completed' ELSE last_step END AS current_step,

@@ -23,7 +23,7 @@ _EVENT = [*STEP, "status", "previous_status", "image", "cmd", "message", "exit_c
 def status_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The typed archive of the status stream. Invalid entries are set aside."""
     store = Warehouse.temporary(spark)
-    loading.archive(store, Telemetry(spark, folder).payloads(STATUS), STATUS)
+    loading.archive(store, Telemetry(spark, folder).entries(STATUS), STATUS)
     return loading.event_archive(store, STATUS).read().select("entry_id", "shard", "event_id", *_EVENT)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from jobtrail.analytics import traffic
 from jobtrail.concurrency import for_each
-from jobtrail.functions.ids import stream_name
+from jobtrail.functions.ids import shard_of, stream_name
 from jobtrail.jobs import delivery, maintenance
-from jobtrail.model import ACKNOWLEDGED, EVENT_TYPES, LOGS, SHARD_CAPS, STATUS
+from jobtrail.model import ACKNOWLEDGED, DEAD_LETTER_CAP, EVENT_TYPES, LOGS, SHARD_CAPS, STATUS
 from jobtrail.operators import recovery, shards
 from jobtrail.operators.shards import SHARD, across_streams
 from jobtrail.plans.moments import LAST_MONTH, NOW
@@ -19,9 +19,11 @@ from jobtrail.sources.payloads import parse_entries
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import dispatch, handlers
+from jobtrail.streaming.consumers import consume_logs, consume_statuses
 from jobtrail.streaming.runner import finish
 
 TRIM_SETTINGS = {"default": SHARD_CAPS, "tight": dict.fromkeys(EVENT_TYPES, 200)}
+DEAD_LETTER_CAPS = {"default": DEAD_LETTER_CAP, "tight": 200}
 
 
 def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,13 +42,13 @@ def shard_high_water(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_skew(spark: SparkSession, folder: str) -> DataFrame:
     """The five busiest jobs in each shard of the log stream."""
-    return traffic.heaviest_jobs(parse_entries(Telemetry(spark, folder).payloads(LOGS), LOGS))
+    return traffic.heaviest_jobs(parse_entries(Telemetry(spark, folder).entries(LOGS), LOGS))
 
 
 def payload_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     """How many entries of each stream and day were unusable, repeated or new."""
     data = Telemetry(spark, folder)
-    return traffic.daily_payload_quality(across_streams(lambda each: parse_entries(data.payloads(each), each)))
+    return traffic.daily_payload_quality(across_streams(lambda each: parse_entries(data.entries(each), each)))
 
 
 def approx_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,16 +61,37 @@ def pending_sweep_batch(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.sweep_batch(Telemetry(spark, folder).table("pending_entries"))
 
 
+def _quarantine(data: Telemetry, store: Warehouse, event_type: str, now: datetime) -> None:
+    delivery.quarantine_due(store, data.entries(event_type), data.table("pending_entries"), event_type, now)
+
+
 def dead_letters(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The dead letters of the status and log streams, once everything that is due is quarantined."""
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
-    pending = data.table("pending_entries")
-    for_each(spark, lambda each: delivery.quarantine_due(store, data.entries(each), pending, each, now), ACKNOWLEDGED)
+    for_each(spark, lambda each: _quarantine(data, store, each, now), ACKNOWLEDGED)
     letters = across_streams(lambda each: store.dead_letters(each).read(), ACKNOWLEDGED)
     entry_id = F.col("origin_id").alias("entry_id")
     return letters.select("event_type", entry_id, "origin_stream", "reason", "data", "replayable", "dead_at")
 
 
+def dead_letter_replay(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """What each dead letter changes when the valid ones go through their streams again. Invalid ones are 'kept'."""
+    data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
+
+    def replayed(event_type: str) -> DataFrame:
+        stream, consume = store.stream(event_type), consume_statuses if event_type == STATUS else consume_logs
+        _quarantine(data, store, event_type, now)
+        letters = store.dead_letters(event_type).read().select(F.col("origin_id").alias("entry_id"))
+        stream.load(data.entries(event_type).join(letters, "entry_id", "left_anti"))
+        finish(consume(stream.entry_stream(), store))
+        events = delivery.replay_dead_letters(store, event_type).select("entry_id", "effect", "event_id", *STEP)
+        finish(consume(stream.entry_stream(), store))
+        return letters.join(events, "entry_id", "left").select(F.lit(event_type).alias("event_type"), "*")
+
+    letters = union_all(for_each(spark, replayed, ACKNOWLEDGED)).fillna("kept", ["effect"])
+    return letters.withColumn("shard", shard_of("job_id", store.shards))
+
+
 def _reclaimed(spark: SparkSession, folder: str, event_type: str, now: datetime) -> DataFrame:
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
     decided = delivery.reclaim(store, data.entries(event_type), data.table("pending_entries"), event_type, now)
@@ -99,16 +122,33 @@ def pending_drain(spark: SparkSession, folder: str, now: datetime = NOW) -> Data
     )
 
 
-def handler_retry_delivery(spark: SparkSession, folder: str, handler: handlers.Handler | None = None) -> DataFrame:
-    """How each status entry that is not pending yet fares with a handler, by default a consistency check."""
-    data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
-    handler = handler or handlers.consistency_check()
-    backlog = data.table("pending_entries").where(F.col("event_type") == STATUS)
-    handlers.pending_entries(store, "main").replace(backlog.withColumn("as_of", F.lit(NOW)))
+def _handled(data: Telemetry, handler: handlers.Handler) -> Warehouse:
+    store = Warehouse.temporary(data.spark)
+    delivery.load_ledger(store, data.table("pending_entries"), STATUS, NOW)
     finish(handlers.deliver_to_handler(data.entry_stream(STATUS), store, "main", handler))
+    return store
+
+
+def handler_retry_delivery(spark: SparkSession, folder: str, handler: handlers.Handler | None = None) -> DataFrame:
+    """How each status entry that is not pending yet fares with a handler, by default one that puts off 'undefined'."""
+    store = _handled(Telemetry(spark, folder), handler or handlers.patient_with_undefined())
     return handlers.handled_entries(store, "main").read()
 
 
+def handler_redelivery(spark: SparkSession, folder: str, handler: handlers.Handler | None = None) -> DataFrame:
+    """The fate of each pending status entry, a handler's own failures included, when sweeps empty the ledger."""
+    data, handler = Telemetry(spark, folder), handler or handlers.patient_with_undefined()
+    sweeps = handlers.drain_to_handler(data.entries(STATUS), _handled(data, handler), "main", handler, NOW)
+    origin = F.when(F.col("consumer").startswith(handlers.CONSUMER_PREFIX), "consumer").otherwise("earlier")
+    raised = F.when(F.col("applied"), F.regexp_replace("error", r"^\w+: ", "")).otherwise("invalid")
+    return sweeps.groupBy("entry_id", F.col("ledger_shard").alias("shard"), origin.alias("origin")).agg(
+        F.max_by("outcome", "sweep_no").alias("fate"),
+        F.max("sweep_no").alias("sweep_no"),
+        F.max("deliveries").alias("deliveries"),
+        F.max_by(raised, F.when(F.col("error").isNotNull(), F.col("sweep_no"))).alias("last_error"),
+    )
+
+
 def resume_after_offsets(spark: SparkSession, folder: str, cut: datetime = LAST_MONTH) -> DataFrame:
     """What a reader gets that pinned each shard's position at `cut`."""
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
@@ -121,7 +161,7 @@ def resume_after_offsets(spark: SparkSession, folder: str, cut: datetime = LAST_
 def reshard_streams(spark: SparkSession, folder: str, new_shards: int = 12) -> DataFrame:
     """Where each event lands when the three streams are rewritten for another number of shards."""
     data = Telemetry(spark, folder)
-    streams = {each: data.payloads(each) for each in EVENT_TYPES}
+    streams = {each: data.entries(each) for each in EVENT_TYPES}
     moved = maintenance.reshard_streams(Warehouse.temporary(spark), streams, new_shards).read()
     name = stream_name("event_type", "new_shard").alias("stream_name")
     return moved.select("event_type", "entry_id", "job_id", "old_shard", "new_shard", name, "pos", "misrouted")
@@ -144,3 +184,41 @@ def stream_trim(
     before = entries.groupBy(*SHARD).agg(F.count("*").alias("entries"))
     after = union_all(for_each(spark, kept_under, settings))
     return after.join(before, SHARD).select("setting", *SHARD, "cap", "entries", "kept", "oldest_kept", "newest_kept")
+
+
+def _stream_lengths(store: Warehouse) -> DataFrame:
+    """Per shard and dead-letter stream, what a new reader gets: its count, its oldest id, and how much is pending."""
+    entries = across_streams(lambda each: store.stream(each).read())
+    ledger = across_streams(lambda each: store.pending(each).read().select("entry_id", "consumer"))
+    letters = across_streams(lambda each: store.dead_letters(each).read(), ACKNOWLEDGED)
+    letter_names = {"entry_id": F.col("origin_id"), "stream_name": F.format_string("stream:job-%s-dlq", "event_type")}
+    named = entries.join(ledger, ["event_type", "entry_id"], "left").withColumn("stream_name", stream_name(*SHARD))
+    return (
+        union_all([named, letters.withColumns(letter_names)])
+        .groupBy("stream_name", *SHARD)
+        .agg(F.count("*").alias("kept"), F.min("entry_id").alias("oldest_kept"), F.count("consumer").alias("pending"))
+    )
+
+
+def store_caps(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """What readers get from each stored stream after the default and then the tight caps, and what is orphaned."""
+    data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
+
+    def load(event_type: str) -> None:
+        store.stream(event_type).load(data.entries(event_type))
+        delivery.load_ledger(store, data.table("pending_entries"), event_type, now)
+        if event_type in ACKNOWLEDGED:
+            _quarantine(data, store, event_type, now)
+
+    def trimmed(setting: str) -> DataFrame:
+        shard_caps, letter_cap = TRIM_SETTINGS[setting], DEAD_LETTER_CAPS[setting]
+        maintenance.enforce_caps(store, shard_caps, letter_cap)
+        cap = F.when(F.col("shard").isNull(), letter_cap).otherwise(shards.cap_of(shard_caps))
+        return _stream_lengths(store).withColumns({"setting": F.lit(setting), "cap": cap})
+
+    for_each(spark, load, EVENT_TYPES)
+    before = _stream_lengths(store).selectExpr("stream_name", "kept AS entries", "pending AS were_pending")
+    after = union_all([trimmed(setting) for setting in TRIM_SETTINGS])
+    return after.join(before, "stream_name").selectExpr(
+        "setting", "stream_name", "cap", "entries", "kept", "oldest_kept", "were_pending - pending AS orphaned"
+    )

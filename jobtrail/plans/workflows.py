@@ -2,18 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrail.analytics import lineage
 from jobtrail.analytics import workflows as reports
+from jobtrail.functions.statuses import is_terminal
+from jobtrail.functions.text import non_empty
 from jobtrail.jobs import loading, workflows
-from jobtrail.model import LOGS, STATUS, WORKFLOW
+from jobtrail.model import FAILED, JOB_TYPES, LOGS, STATUS, WORKFLOW
 from jobtrail.operators import orchestration, outbox, requests
 from jobtrail.operators.events import latest_statuses
 from jobtrail.plans.moments import NOW
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
+from jobtrail.streaming import scheduling
 from jobtrail.streaming.consumers import orchestrate
 from jobtrail.streaming.runner import finish
 
@@ -39,6 +42,22 @@ def workflow_submit(spark: SparkSession, folder: str) -> DataFrame:
     return store.job_workflow.read().drop("updated_at", "last_pos")
 
 
+def submit_and_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Each start request that submissions lead to before any container reports, with the control plane's answer."""
+    data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
+    scheduling.submit_and_schedule(data, store, scheduling.recorded_answers(data.table("schedule_responses")))
+    four_steps = Window.partitionBy("job_id").orderBy(F.array_position(F.lit(list(JOB_TYPES)), F.col("step")))
+    status = F.col("compute_status")
+    result = F.when(F.col("error").isNotNull(), FAILED).when(is_terminal(status), status).otherwise("scheduled")
+    return (
+        scheduling.step_answers(store)
+        .read()
+        .join(store.job_workflow.read(), "job_id")
+        .withColumns({"pos": F.row_number().over(four_steps), "result": result, "error": non_empty("error")})
+        .select("job_id", "pos", "request_id", "step", "endpoint", "result", "error", "current_step")
+    )
+
+
 def workflow_orchestrator(spark: SparkSession, folder: str) -> DataFrame:
     """The history of transitions that the orchestrator records while it follows the status stream."""
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
@@ -72,7 +91,7 @@ def workflow_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 def workflow_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The typed archive of the workflow stream. Invalid entries are set aside."""
     store = Warehouse.temporary(spark)
-    loading.archive(store, Telemetry(spark, folder).payloads(WORKFLOW), WORKFLOW)
+    loading.archive(store, Telemetry(spark, folder).entries(WORKFLOW), WORKFLOW)
     return loading.event_archive(store, WORKFLOW).read()
 
 

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtrail.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_SETTING = "spark.jobtrail.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 2 << 20
 
 _made_in_scope: ContextVar[list["_ScratchFolder"] | None] = ContextVar("scratch_folders", default=None)
 
@@ -77,19 +75,3 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all files and caches that `rows` is computed from. Unknown sizes count as huge."""
-    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` come from so little data that guarding against skew would cost more than skew."""
-    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-
-
-def materialize_large(rows: DataFrame) -> DataFrame:
-    """`materialize` for rows that are read again only when they are not small."""
-    return rows if is_small(rows) else materialize(rows)

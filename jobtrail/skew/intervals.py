@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.scratch import materialize_large
+from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import skew_join, union_all
 from jobtrail.skew.ordered import lowest, running
 
@@ -69,7 +69,7 @@ def lowest_covering(
     and backwards through odd ones, therefore meets exactly the intervals that hold a point.
     """
     sized = _non_empty(intervals, start, end).select(*keys, "_start", "_end", value)
-    sized = materialize_large(sized.withColumn("_level", _highest_bit(F.col("_start").bitwiseXOR(F.col("_end")))))
+    sized = materialize(sized.withColumn("_level", _highest_bit(F.col("_start").bitwiseXOR(F.col("_end")))))
     ends = (
         sized.withColumn("_at", F.explode(F.array("_start", "_end")))
         .groupBy(*keys, "_level", "_at")
@@ -79,7 +79,7 @@ def lowest_covering(
     probes = _on_grids(points.select(*keys, F.col(at).alias("_at")), sized, keys).withColumn("_is_point", F.lit(True))
     forwards = F.col("_cell").bitwiseAND(1) == 0
     step = F.when(forwards, F.col("_at")).otherwise(F.bitwise_not("_at"))
-    sweep = materialize_large(union_all([ends, probes]).withColumn("_step", step))
+    sweep = materialize(union_all([ends, probes]).withColumn("_step", step))
     swept = running(sweep, [*keys, "_level", "_cell"], ["_step", "_is_point"], _least=lowest(F.col(value)))
     return (
         swept.where(F.col("_is_point") & F.col("_least").isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from jobtrail.scratch import is_small, materialize, materialize_large
+from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import or_zero, skew_join
 
 SLICE_ROWS_SETTING = "spark.jobtrail.minSliceRows"
@@ -86,8 +86,6 @@ def _coordinates(rows: DataFrame, order: Sequence[str], descending: bool) -> lis
 
 def _sample_cuts(points: DataFrame) -> list[dict]:
     """Ascending points, each a key hash and coordinates, that divide the keys holding two slices or more."""
-    if is_small(points):
-        return []
     min_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     count = points.count()
     if count < 2 * min_rows:
@@ -120,33 +118,33 @@ class KeyOrder:
     """Rows prepared for one or more passes in `order` within each key; all passes share one shuffle.
 
     Keys and order columns must not be null. The order columns are integers, booleans or times and
-    must together tell a key's rows apart. A large input is read up to three times, so pass it
-    through `materialize_large` if it is costly to compute.
+    must together tell a key's rows apart. The input is read up to four times, so pass it
+    through `materialize` if it is costly to compute. `group` names the columns that identify a slice.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False):
         key_hash = F.xxhash64(*keys)
         point = [key_hash.alias("key"), *_coordinates(rows, order, descending)]
-        self._keys = self._group = list(keys)
+        self._keys = self.group = list(keys)
         self._order = [F.desc(name) if descending else F.asc(name) for name in order]
         self._point = F.struct(*point)
         self._is_hot = None
         self.rows = rows
         if cuts := _sample_cuts(rows.select(*point)):
-            self._group = [*keys, "_slice"]
+            self.group = [*keys, "_slice"]
             self._is_hot = key_hash.isin(*{cut["key"] for cut in cuts})
             sliced = _with_slices(rows.withColumn("_point", self._point), cuts).drop("_point")
             self.rows = sliced.withColumn("_slice", F.when(self._is_hot, F.col("_slice")).otherwise(0))
 
     def scan(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add running aggregates to `self.rows`, or to the filtered or extended result of a scan."""
-        in_order = Window.partitionBy(*self._group).orderBy(*self._order)
+        in_order = Window.partitionBy(*self.group).orderBy(*self._order)
         own = {name: each.along(in_order) for name, each in aggregates.items()}
         if self._is_hot is None:
             return rows.withColumns({name: each.merge(own[name], F.lit(None)) for name, each in aggregates.items()})
         return (
             rows.withColumns(own)
-            .join(F.broadcast(self._carried(rows, aggregates)), self._group, "left")
+            .join(F.broadcast(self._carried(rows, aggregates)), self.group, "left")
             .withColumns({name: each.merge(F.col(name), F.col("_carried")[name]) for name, each in aggregates.items()})
             .drop("_carried")
         )
@@ -156,11 +154,11 @@ class KeyOrder:
         earlier = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         summaries = (
             rows.where(self._is_hot)
-            .groupBy(*self._group)
+            .groupBy(*self.group)
             .agg(*(each.summary(self._point).alias(name) for name, each in aggregates.items()))
         )
         carried = (each.aggregate(F.col(name)).over(earlier).alias(name) for name, each in aggregates.items())
-        return materialize(summaries.select(*self._group, F.struct(*carried).alias("_carried")))
+        return materialize(summaries.select(*self.group, F.struct(*carried).alias("_carried")))
 
 
 def running(
@@ -183,7 +181,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, **perce
 
     The built-in exact percentiles hold all of a key's values in one task's memory; this does not.
     """
-    tally = materialize_large(rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count())
+    tally = materialize(rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count())
     sizes = tally.groupBy(*keys).agg(F.sum("count").alias("size"))
     ranked = skew_join(running(tally, keys, [column], rank=total(F.col("count"))), sizes, keys)
     return ranked.groupBy(*keys).agg(

@@ -1,11 +1,13 @@
 """The stored log lines: one folder per day, sorted by job and time within it."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.functions.times import utc_day
+from jobtrail.skew.keyed import having_key
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.tables import Commit, Table
 
@@ -34,6 +36,10 @@ class LogIndex(Table):
             lines = lines.where((F.col("commit") >= str(expiry)) | (F.col("log_date") > _last_day(expiry)))
         return lines.drop("commit")
 
+    def lookup(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The lines that have not expired and share `columns` with `wanted`."""
+        return having_key(self.read(), wanted, columns)
+
     def of_job(self, job_id: str) -> DataFrame:
         """The lines of one job."""
         return self.read().where(F.col("job_id") == job_id)
@@ -45,13 +51,13 @@ class LogIndex(Table):
         them is written anew in the same commit. Later days are not touched.
         """
         with self._lock:
-            last_day = before.astimezone(UTC).date()
+            seen, last_day = self._published(), before.astimezone(UTC).date()
             if earlier := _last_expiry(self._commits()):
                 last_day = max(last_day, _last_day(earlier))
             affected = self.read().where(F.col("log_date") <= last_day)
             is_expired = F.col("event_time") < F.lit(before)
             if not affected.where(is_expired).isEmpty():
-                self._publish(self._arranged(affected.where(~is_expired)), f"{_EXPIRY}{last_day}")
+                self._publish(self._arranged(affected.where(~is_expired)), f"{_EXPIRY}{last_day}", seen)
         return affected.where(is_expired)
 
     def retired_folders(self) -> list[str]:
@@ -64,8 +70,10 @@ class LogIndex(Table):
                 retired += [f"{folder}/{day}" for day in days if "log_date=" < day <= f"log_date={_last_day(expiry)}"]
         return retired
 
-    def _compactable(self) -> list[Commit]:
-        commits = self._commits()
+    def _clashes(self, own: Commit, other: Commit) -> bool:
+        return _last_expiry([own, other]) is not None or super()._clashes(own, other)
+
+    def _compactable(self, commits: list[Commit]) -> list[Commit]:
         expiry = _last_expiry(commits)
         return commits[commits.index(expiry) + 1 :] if expiry else commits
 

@@ -1,15 +1,25 @@
 """From the JSON that Docker and Kubernetes print to rows of the runtime tables.
 
-Each function takes rows, batch or streaming, with `seq`, `received_at` and one JSON document in
-`value`, as a collector would land them. Documents that are unreadable or name no object are left out.
+Each reader takes records, batch or streaming, with one JSON document in `data`. It adds the record's `outcome`
+and, for each outcome that stands for a table, a struct of that name with the typed row. Nothing is repaired.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobtrail.functions.times import parse_time
+from jobtrail.sources.payloads import json_members
 from jobtrail.sources.schemas import TABLES
 
+DOCKER_FEEDS = {"event": "container_events", "inspect": "container_inspects"}
+KUBERNETES_FEEDS = {"job": "k8s_job_events", "pod": "k8s_pod_events"}
+REJECTED = "rejected"
+SKIPPED = "skipped"
+
 # The parts of the runtimes' API objects that are read. Nested fields are listed in the order of the
 # matching table column, so that a cast renames them.
 _LABELS = "map<string, string>"
@@ -19,69 +29,113 @@ _DOCKER_INSPECT = f"""
     State struct<
         Status string, Running boolean, Paused boolean, OOMKilled boolean, Dead boolean,
         ExitCode int, StartedAt string, FinishedAt string>"""
-_METADATA = f"""
-    metadata struct<
-        namespace string, name string, uid string, labels {_LABELS}, creationTimestamp timestamp,
-        ownerReferences array<struct<kind string, name string>>>"""
-_JOB = f"""{_METADATA},
+_JOB = f"""
+    metadata struct<namespace string, name string, labels {_LABELS}, creationTimestamp string>,
     spec struct<template struct<
         metadata struct<labels {_LABELS}>,
         spec struct<containers array<struct<name string, image string, command array<string>, args array<string>>>>>>,
     status struct<
         conditions array<struct<type string, status string>>, active int, succeeded int, failed int,
-        startTime timestamp, completionTime timestamp>"""
+        startTime string, completionTime string>"""
 _CONTAINERS = """array<struct<
     name string, image string,
     state struct<
         waiting struct<reason string, message string>,
-        running struct<startedAt timestamp>,
+        running struct<startedAt string>,
         terminated struct<exitCode int>>>>"""
-_POD = f"""{_METADATA},
+_POD = f"""
+    metadata struct<
+        namespace string, name string, uid string, labels {_LABELS},
+        ownerReferences array<struct<kind string, name string>>>,
     spec struct<nodeName string>, status struct<containerStatuses {_CONTAINERS}, initContainerStatuses {_CONTAINERS}>"""
 
 
-def _as_table(documents: DataFrame, schema: str, table: str, identity: list[str], *values: Column | str) -> DataFrame:
-    """Parse `value` into `doc` and shape `values`, in the table's column order, into its rows."""
-    row = F.struct("seq", "received_at", *values).cast(StructType.fromDDL(TABLES[table]))
-    parsed = documents.withColumn("doc", F.from_json("value", schema))
-    return parsed.select(row.alias("row")).select("row.*").dropna(subset=identity)
+def _typed_row(table: str, required: list[Column], *others: Column) -> Column:
+    """A row of `table` from values in its column order, or null if one of the `required` first ones is null."""
+    row = F.struct("seq", "received_at", *required, *others).cast(StructType.fromDDL(TABLES[table]))
+    return F.when(reduce(and_, (value.isNotNull() for value in required)), row)
+
 
+def _within(parent: Column, *values: Column) -> Column:
+    """A struct of `values` that is null where `parent` is."""
+    return F.when(parent.isNotNull(), F.struct(*values))
 
-def docker_events(documents: DataFrame) -> DataFrame:
-    """`container_events` from the lines of `docker events --format json`."""
-    values = ("doc.Type", "doc.Action", "doc.Actor.ID", "doc.Actor.Attributes", "doc.timeNano")
-    return _as_table(documents, _DOCKER_EVENT, "container_events", ["object_type", "action", "container_id"], *values)
 
+def _judged(parsed: DataFrame, records: DataFrame, typed: dict[str, Column], is_skipped: Column) -> DataFrame:
+    kinds = (F.when(F.col(kind).isNotNull(), kind) for kind in typed)
+    outcome = F.when(F.col("members").isNotNull(), F.coalesce(F.when(is_skipped, SKIPPED), *kinds))
+    judged = parsed.withColumns(typed).withColumn("outcome", F.coalesce(outcome, F.lit(REJECTED)))
+    return judged.select(*records.columns, *typed, "outcome")
 
-def docker_inspects(documents: DataFrame, cause: str) -> DataFrame:
-    """`container_inspects` from the objects of `docker inspect`, taken for a 'list', 'sweep' or 'lookup'."""
-    values = (F.lit(cause), "doc.Id", "doc.Name", "doc.Config", "doc.State")
-    return _as_table(documents, _DOCKER_INSPECT, "container_inspects", ["container_id"], *values)
 
+def read_docker(records: DataFrame) -> DataFrame:
+    """Read `docker events` lines, whose `cause` is 'event', and `docker inspect` objects: 'event' or 'inspect'."""
+    is_event, event, inspect = F.col("cause") == "event", F.col("event"), F.col("inspect")
+    parsed = records.withColumns(
+        {
+            "members": json_members(F.col("data")),
+            "event": F.when(is_event, F.from_json("data", _DOCKER_EVENT)),
+            "inspect": F.when(~is_event, F.from_json("data", _DOCKER_INSPECT)),
+        }
+    )
+    typed = {
+        "event": _typed_row(
+            DOCKER_FEEDS["event"], [event.Type, event.Action, event.Actor.ID], event.Actor.Attributes, event.timeNano
+        ),
+        "inspect": _typed_row(
+            DOCKER_FEEDS["inspect"], [F.col("cause"), inspect.Id], inspect.Name, inspect.Config, inspect.State
+        ),
+    }
+    return _judged(parsed, records, typed, F.lit(False))
+
+
+def _container_status(container: Column) -> Column:
+    state = container.state
+    running = _within(state.running, parse_time(state.running.startedAt))
+    typed_state = _within(state, state.waiting, running, state.terminated)
+    return _within(container, container["name"], container.image, typed_state)
+
+
+def _job_row(watch_type: Column, job: Column) -> Column:
+    metadata, template, status = job.metadata, job.spec.template, job.status
+    counters = (status[name] for name in ("conditions", "active", "succeeded", "failed"))
+    return _typed_row(
+        KUBERNETES_FEEDS["job"],
+        [watch_type, metadata.namespace, metadata["name"]],
+        metadata.labels,
+        parse_time(metadata.creationTimestamp),
+        _within(template, template.metadata.labels, template.spec.containers),
+        _within(status, *counters, parse_time(status.startTime), parse_time(status.completionTime)),
+    )
+
+
+def _pod_row(watch_type: Column, pod: Column) -> Column:
+    metadata = pod.metadata
+    return _typed_row(
+        KUBERNETES_FEEDS["pod"],
+        [watch_type, metadata.namespace, metadata["name"], metadata.uid],
+        metadata.labels,
+        metadata.ownerReferences,
+        pod.spec.nodeName,
+        *(F.transform(pod.status[name], _container_status) for name in ("containerStatuses", "initContainerStatuses")),
+    )
 
-def _watch_events(documents: DataFrame, schema: str, table: str, *values: Column | str) -> DataFrame:
-    leading = ("doc.type", "doc.object.metadata.namespace", "doc.object.metadata.name")
-    identity = ["watch_type", "namespace", "name"]
-    return _as_table(documents, f"type string, object struct<{schema}>", table, identity, *leading, *values)
 
+def read_kubernetes(records: DataFrame) -> DataFrame:
+    """Read listed objects and watch events of the `resource` 'jobs' or 'pods': 'job' or 'pod'.
 
-def kubernetes_jobs(documents: DataFrame) -> DataFrame:
-    """`k8s_job_events` from the events of a watch on Jobs."""
-    job = F.col("doc.object")
-    pod = job["spec"]["template"]
-    template = F.struct(pod["metadata"]["labels"], pod["spec"]["containers"])
-    values = (job["metadata"]["labels"], job["metadata"]["creationTimestamp"], template, job["status"])
-    return _watch_events(documents, _JOB, "k8s_job_events", *values)
+    Watch events that report no change to an object, such as bookmarks and errors, are 'skipped'.
+    """
+    is_listed, stated_type = F.col("cause") == "list", F.col("members")["type"]
+    is_text = F.schema_of_variant(stated_type) == "STRING"
+    watch_type = F.when(is_listed, "LISTED").when(is_text, stated_type.cast("string"))
 
+    def document(resource: str, schema: str) -> Column:
+        watched = F.from_json("data", f"object struct<{schema}>")["object"]
+        return F.when(F.col("resource") == resource, F.when(is_listed, F.from_json("data", schema)).otherwise(watched))
 
-def kubernetes_pods(documents: DataFrame) -> DataFrame:
-    """`k8s_pod_events` from the events of a watch on pods."""
-    members = (
-        "metadata.uid",
-        "metadata.labels",
-        "metadata.ownerReferences",
-        "spec.nodeName",
-        "status.containerStatuses",
-        "status.initContainerStatuses",
+    parsed = records.withColumns(
+        {"members": json_members(F.col("data")), "job": document("jobs", _JOB), "pod": document("pods", _POD)}
     )
-    return _watch_events(documents, _POD, "k8s_pod_events", *(f"doc.object.{member}" for member in members))
+    typed = {"job": _job_row(watch_type, F.col("job")), "pod": _pod_row(watch_type, F.col("pod"))}
+    return _judged(parsed, records, typed, ~is_listed & ~watch_type.isin("ADDED", "MODIFIED", "DELETED"))

@@ -147,8 +147,8 @@ EVENT_FORMATS = {
 }
 
 
-def _json_types(text: Column) -> Column:
-    """The type of each member of a JSON object; null if the text is not exactly one object."""
+def json_members(text: Column) -> Column:
+    """The members of a JSON object as a map of variants; null if the text is not exactly one object."""
     # The parser ignores whatever follows the first value. Putting the text in a list ahead of its
     # own checksum shows whether it really was a single value.
     checksum = F.crc32(text.cast("binary"))
@@ -158,7 +158,11 @@ def _json_types(text: Column) -> Column:
         return F.when(is_single, F.try_variant_get(listed, "$[0]", "map<string, variant>"))
 
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    return F.transform_values(let(listed, members), lambda _, member: F.schema_of_variant(member))
+    return let(listed, members)
+
+
+def _json_types(text: Column) -> Column:
+    return F.transform_values(json_members(text), lambda _, member: F.schema_of_variant(member))
 
 
 @cache

@@ -38,6 +38,8 @@ TABLES = {
         seq bigint, received_at timestamp, watch_type string, namespace string, name string, uid string,
         labels {_LABELS}, owners array<struct<kind string, name string>>, node string,
         container_statuses {_CONTAINER_STATUSES}, init_container_statuses {_CONTAINER_STATUSES}""",
+    "docker_records": "seq bigint, received_at timestamp, cause string, data string",
+    "k8s_records": "seq bigint, received_at timestamp, resource string, cause string, data string",
     "log_chunks": """
         seq bigint, received_at timestamp, tail_id bigint, runtime string, source_id string,
         text string, closed string""",

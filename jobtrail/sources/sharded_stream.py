@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions.ids import shard_of
 from jobtrail.model import SHARDS
 from jobtrail.sources.payloads import decode_events, encode_event
-from jobtrail.sources.tables import FollowedTable
+from jobtrail.sources.tables import Commit, FollowedTable, Table
 
 # `seq` is the input row that caused an event, and `part` tells the events of one row apart.
 _SCHEMA = "entry_id bigint, added_at timestamp, seq bigint, part int, data string, shard int"
@@ -29,12 +29,19 @@ class ShardedStream(FollowedTable):
         Finding the ranges reads `events` an extra time.
         """
         with self._lock:
-            self.append(
-                events.repartitionByRange(*order)
-                .sortWithinPartitions(*order)
-                .withColumn("entry_id", F.monotonically_increasing_id() + self.high_water() + 1)
-                .withColumns({"shard": shard_of("job_id", self.shards), "data": encode_event(self.event_type)})
-            )
+            seen = self._published()
+            if not self._has_batch(seen):
+                entries = (
+                    events.repartitionByRange(*order)
+                    .sortWithinPartitions(*order)
+                    .withColumn("entry_id", F.monotonically_increasing_id() + self.high_water() + 1)
+                    .withColumns({"shard": shard_of("job_id", self.shards), "data": encode_event(self.event_type)})
+                )
+                self._publish(self._arranged(entries), self._batch or "write", seen)
+
+    def load(self, entries: DataFrame) -> None:
+        """Take over the raw entries of a stream kept elsewhere, with their ids and shards, once each."""
+        self.append_absent(entries.withColumns({"seq": F.col("entry_id"), "part": F.lit(0)}), ["entry_id"], "entry_id")
 
     def high_water(self) -> int:
         """The greatest entry id so far, 0 for an empty stream."""
@@ -43,6 +50,14 @@ class ShardedStream(FollowedTable):
                 return greatest
         return 0
 
+    def read(self) -> DataFrame:
+        """The entries that have not been trimmed."""
+        return self._untrimmed(super().read())
+
+    def stream(self) -> DataFrame:
+        """The entries that had not been trimmed when the reader started, and all later ones."""
+        return self._untrimmed(super().stream())
+
     def events(self) -> DataFrame:
         """All entries, validated and decoded."""
         return decode_events(self.read(), self.event_type)
@@ -51,5 +66,28 @@ class ShardedStream(FollowedTable):
         """The entries of all shards as a stream, from the earliest."""
         return self.stream().select("entry_id", "added_at", "shard", "data")
 
+    def trim(self, positions: DataFrame) -> None:
+        """End each `shard`'s entries up to its `position`. No file changes, so readers keep their places."""
+        self._trims().append(positions)
+
+    def retired_folders(self) -> list[str]:
+        """The folders, each of one shard in one commit, that hold only trimmed entries."""
+        folders = self._scan(self._commits()).groupBy("commit", "shard").agg(F.max("entry_id").alias("entry_id"))
+        spent = folders.exceptAll(self._untrimmed(folders)).collect()
+        return sorted(f"{self.path}/commit={commit}/shard={shard}" for commit, shard, _ in spent)
+
+    def _trims(self) -> Table:
+        return Table(self.spark, f"{self.path}_trims", "shard int, position bigint")
+
+    def _untrimmed(self, entries: DataFrame) -> DataFrame:
+        if self._trims().version():
+            for shard, position in self._trims().read().groupBy("shard").agg(F.max("position")).collect():
+                entries = entries.where((F.col("shard") != shard) | (F.col("entry_id") > position))
+        return entries
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).sortWithinPartitions(*self._layout)
+
+    def _clashes(self, own: Commit, other: Commit) -> bool:
+        """Always: two producers that do not see each other hand out the same entry ids."""
+        return True

@@ -5,31 +5,39 @@ is published by one rename, so readers see all of it or none. The published name
 the batch that wrote it, which lets a replayed batch skip what it has already done. Published files
 are never changed or removed; `retired_folders` tells which ones are no longer read.
 
-As for streaming checkpoints, the storage must rename folders atomically. Several jobs may write to
-one table at the same time only if they run in the same application.
+As for streaming checkpoints, the storage must rename folders atomically. Within an application, writes
+take turns. Appends of different applications all count; any write that would hide another one fails.
 """
 
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import log
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from jobtrail.scratch import input_bytes
 from jobtrail.skew.keyed import having_key, lacking_key, last_per_key
 from jobtrail.sources.folders import Folder
 
-# Micro-batches leave many small files. This many commits are merged if together they are this small.
+# Micro-batches leave many small files. This many commits of one generation are merged into one of the next,
+# so a row is rewritten, and a reader has folders to open, only logarithmically often.
 COMMITS_PER_COMPACTION = 16
-COMPACTION_BYTES = 256 << 20
+
+# Tables with lookups are sorted by a hash of the lookup column, in pages small enough to be skipped singly.
+LOOKUP_BUCKETS = 1 << 14
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000", "parquet.dictionary.page.size": str(16 << 10)}
 
 _write_locks: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
+class ConcurrentWriteError(OSError):
+    """Another application wrote to the table meanwhile. This write did not take effect and can be repeated."""
+
+
 class Commit(NamedTuple):
     """One published folder. It stands in for all versions from `since` up to its own."""
 
@@ -40,6 +48,15 @@ class Commit(NamedTuple):
     def __str__(self) -> str:
         return f"{self.version:010d}-{self.since}-{self.label}"
 
+    @property
+    def generation(self) -> int:
+        """How many compactions its rows have been through."""
+        return int(log(self.version - self.since + 1, COMMITS_PER_COMPACTION))
+
+    def covers(self, other: "Commit") -> bool:
+        """Whether it stands in for the other one."""
+        return self.since <= other.version < self.version
+
     @classmethod
     def parse(cls, name: str) -> "Commit":
         version, since, label = name.removeprefix("commit=").split("-", 2)
@@ -50,6 +67,7 @@ class Table:
     """A table that grows by appends.
 
     With a `batch` label, the table reads as it was before that batch and takes one write from it.
+    With `lookup_by`, finding rows by that column reads only the Parquet pages that may hold them.
     """
 
     def __init__(
@@ -60,18 +78,32 @@ class Table:
         batch: str | None = None,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        lookup_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(f"{schema}, _bucket int" if lookup_by else schema)
         self._batch = batch
         self._partition_by = list(partition_by)
         self._layout = [*partition_by, *sort_by]
+        self._lookup_by = lookup_by
         self._lock = _write_locks[path]
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show up in the result."""
-        return self._scan(self._commits()).drop("commit")
+        return self._scan(self._commits()).drop("commit", "_bucket")
+
+    def version(self) -> int:
+        """A number that rises with every write, 0 before the first."""
+        return max((commit.version for commit in self._commits()), default=0)
+
+    def has_batch(self) -> bool:
+        """Whether this batch has made its write already."""
+        return self._has_batch(self._published())
+
+    def lookup(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that share `columns` with `wanted`."""
+        return self._rows_like(wanted, columns, self._commits()).drop("commit", "_bucket")
 
     def absent(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
         """The rows whose key the table lacks.
@@ -80,21 +112,20 @@ class Table:
         rows below its least value among `rows` cannot match, so files that hold only such are skipped.
 
         An anti join could broadcast only the table. Picking out the shared keys first lets Spark
-        broadcast a small batch instead, so a large table is scanned but not shuffled.
+        broadcast a small batch instead, so a large table is not shuffled.
         """
-        if not self._commits():
+        if not self.version():
             return rows
-        stored = self.read()
+        stored = self.lookup(rows, keys)
         if rising:
             stored = stored.where((F.col(rising) >= _least(rows, rising)) | F.col(rising).isNull())
-        return lacking_key(rows, having_key(stored, rows, keys), keys)
+        return lacking_key(rows, stored, keys)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that the table does not have are left out."""
         with self._lock:
-            if not self._has_batch():
-                self._compact_recent()
-                self._publish(self._arranged(rows), self._batch or "write")
+            if not self._has_batch(seen := self._published()):
+                self._publish(self._arranged(rows), self._batch or "write", self._compacted(seen))
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> None:
         """Add the `absent` ones among rows."""
@@ -102,10 +133,14 @@ class Table:
             self.append(self.absent(rows, keys, rising))
 
     def replace(self, rows: DataFrame) -> None:
-        """Swap the whole content for `rows`, which may be computed from it."""
+        """Swap the whole content for `rows`. Use `rewrite` if they come from a table that others append to."""
+        self.rewrite(lambda _: rows)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap the content for what `change` makes of it. Rows that are appended meanwhile stay."""
         with self._lock:
-            if not self._has_batch():
-                self._publish(self._arranged(rows), self._batch or "replace", since=0)
+            if not self._has_batch(seen := self._published()):
+                self._publish(self._arranged(change(self.read())), self._batch or "replace", seen, since=0)
 
     def retired_folders(self) -> list[str]:
         """Folders that new readers no longer use, for the storage's clean-up policy to reclaim."""
@@ -122,8 +157,8 @@ class Table:
     def _commits(self) -> list[Commit]:
         return _current([commit for commit in self._published() if commit.label != self._batch])
 
-    def _has_batch(self) -> bool:
-        return self._batch is not None and any(commit.label == self._batch for commit in self._published())
+    def _has_batch(self, published: Sequence[Commit]) -> bool:
+        return any(commit.label == self._batch for commit in published)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits, with the name of each row's commit in `commit`."""
@@ -133,30 +168,75 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder_of, commits)).select(*schema.names)
 
+    def _bucket(self) -> Column:
+        value = F.col(self._lookup_by).cast(self.schema[self._lookup_by].dataType)
+        return F.pmod(F.hash(value), F.lit(LOOKUP_BUCKETS))
+
+    def _rows_like(self, wanted: DataFrame, columns: Sequence[str], commits: Sequence[Commit]) -> DataFrame:
+        stored = self._scan(commits)
+        if not commits:
+            return stored
+        if self._lookup_by in columns:
+            buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+            stored = stored.where(f"_bucket IN ({','.join(map(str, buckets))})" if buckets else "false")
+        return having_key(stored, wanted, columns)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Sorted ranges give files of even size, whose statistics let filters skip most of them."""
+        if self._lookup_by:
+            return rows.withColumn("_bucket", self._bucket()).select(*self.schema.names).sortWithinPartitions("_bucket")
         rows = rows.select(*self.schema.names)
         if self._layout == self._partition_by:
             return rows
         return rows.repartitionByRange(*self._layout).sortWithinPartitions(*self._layout)
 
-    def _publish(self, rows: DataFrame, label: str, since: int | None = None) -> None:
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        rows.to(self.schema).write.partitionBy(*self._partition_by).parquet(staging)
-        version = max((commit.version for commit in self._published()), default=0) + 1
-        commit = Commit(version, version if since is None else since, label)
-        Folder(self.spark, staging).rename(Folder(self.spark, self._folder_of(commit)))
+    def _publish(self, rows: DataFrame, label: str, seen: Sequence[Commit], since: int | None = None) -> None:
+        """Write the version that follows `seen`.
 
-    def _compactable(self) -> list[Commit]:
-        return self._commits()
+        Writers look for strangers again after their own rename, so of two that clash at least one notices.
+        """
+        version = max((commit.version for commit in seen), default=0) + 1
+        own = Commit(version, version if since is None else since, label)
+        location = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        writer = rows.to(self.schema).write.options(**(_SMALL_PAGES if self._lookup_by else {}))
+        writer.partitionBy(*self._partition_by).parquet(location)
+
+        def is_contested() -> bool:
+            return any(self._clashes(own, other) for other in set(self._published()) - {*seen, own})
+
+        staging, published = Folder(self.spark, location), Folder(self.spark, self._folder_of(own))
+        if not published.names() and not is_contested():
+            staging.rename(published)
+            # Renaming onto a folder that has just appeared moves into it.
+            if location.rpartition("/")[2] not in published.names():
+                if not is_contested():
+                    return
+                published.rename(staging)
+        raise ConcurrentWriteError(f"another application has written to {self.path}")
+
+    def _clashes(self, own: Commit, other: Commit) -> bool:
+        """Whether two commits whose writers did not see each other cannot both stand."""
+        both_rewrite = own.since < own.version and other.since < other.version
+        return both_rewrite or own.covers(other) or other.covers(own)
+
+    def _compactable(self, commits: list[Commit]) -> list[Commit]:
+        return commits
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan(commits)
 
-    def _compact_recent(self) -> None:
-        recent = self._compactable()[-COMMITS_PER_COMPACTION:]
-        if len(recent) == COMMITS_PER_COMPACTION and input_bytes(self._scan(recent)) < COMPACTION_BYTES:
-            self._publish(self._arranged(self._merged(recent).hint("rebalance")), "compact", since=recent[0].since)
+    def _compacted(self, seen: list[Commit]) -> list[Commit]:
+        """Merge the newest commits for as long as enough are of one generation, and list the commits after that."""
+        while len(recent := self._compactable(_current(seen))[-COMMITS_PER_COMPACTION:]) == COMMITS_PER_COMPACTION:
+            if recent[0].generation > recent[-1].generation:
+                break
+            merged = self._merged(recent := _from_version(_current(seen), recent[0].since))
+            # The second column lets the rows of a hot key spread over several tasks.
+            ranges = ("_bucket", F.hash(*merged.columns))
+            spread = merged.repartitionByRange(*ranges) if self._lookup_by else merged.hint("rebalance")
+            self._publish(self._arranged(spread), "compact", seen, since=recent[0].since)
+            seen = self._published()
+        return seen
 
 
 def _least(rows: DataFrame, column: str) -> Column:
@@ -169,12 +249,20 @@ def _least(rows: DataFrame, column: str) -> Column:
 def _current(commits: Sequence[Commit]) -> list[Commit]:
     """The commits that no later one stands in for, oldest first."""
     kept: list[Commit] = []
+    rewrite = None
     for commit in reversed(commits):
-        if not kept or commit.version < kept[-1].since:
+        if not (rewrite and rewrite.covers(commit)):
             kept.append(commit)
+            rewrite = commit if commit.since < commit.version else rewrite
     return kept[::-1]
 
 
+def _from_version(commits: list[Commit], version: int) -> list[Commit]:
+    """The commits from `version` on. Those of two applications that share a version are never parted."""
+    later = [commit for commit in commits if commit.version >= version]
+    return later if later[0].since >= version else _from_version(commits, later[0].since)
+
+
 class FollowedTable(Table):
     """A table that other jobs read as a stream."""
 
@@ -186,7 +274,7 @@ class FollowedTable(Table):
         in_file_order = [schema[name] for name in (*(n for n in schema.names if n not in partitions), *partitions)]
         return self.spark.readStream.schema(StructType(in_file_order)).parquet(self.path).select(*self.schema.names)
 
-    def _compactable(self) -> list[Commit]:
+    def _compactable(self, commits: list[Commit]) -> list[Commit]:
         """None: followers would take rewritten files for new rows."""
         return []
 
@@ -196,6 +284,7 @@ class KeyedTable(Table):
 
     The row written last is the current one. With `newest_by` it is the row with the greatest value
     in that column and, among equals, the one written first, so stale updates never take effect.
+    A deletion removes rows up to its own value. Lookups that include the first key are pruned by it.
     """
 
     def __init__(
@@ -207,7 +296,7 @@ class KeyedTable(Table):
         batch: str | None = None,
         newest_by: str | None = None,
     ):
-        super().__init__(spark, path, f"{schema}, _deleted boolean", batch)
+        super().__init__(spark, path, f"{schema}, _deleted boolean", batch, lookup_by=keys[0])
         self.keys = list(keys)
         self._newest_by = newest_by
 
@@ -217,20 +306,12 @@ class KeyedTable(Table):
         return _without_deleted(self._winners(self._scan(commits), commits))
 
     def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that share `columns`, by default the key, with `wanted`.
+        """The current rows that share `columns` of the key, by default all, with `wanted`.
 
         Rows are picked out before their versions are compared, so the table is not shuffled.
         """
         commits = self._commits()
-        versions = having_key(self._scan(commits), wanted, columns or self.keys)
-        if columns and not set(columns) <= set(self.keys):
-            # A later version of a key may no longer match.
-            return having_key(self.lookup(versions), wanted, columns)
-        return _without_deleted(self._winners(versions, commits))
-
-    def matching(self, condition: Column) -> DataFrame:
-        """The current rows that meet a selective condition, which is pushed down to the files."""
-        return self.lookup(self._scan(self._commits()).where(condition)).where(condition)
+        return _without_deleted(self._winners(self._rows_like(wanted, columns or self.keys, commits), commits))
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Insert or update one row per key; rows that meet `delete_if` remove their key instead."""
@@ -243,9 +324,9 @@ class KeyedTable(Table):
         changed = old.join(new, self.keys, "full").where(~F.col("new").eqNullSafe(F.col("old")))
         self.upsert(changed.select(*self.keys, "new.*", "new"), delete_if=F.col("new").isNull())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap the whole content for `rows`, which hold each key once."""
-        super().replace(rows.withColumn("_deleted", F.lit(False)))
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap the content for what `change` makes of it, which holds each key once."""
+        super().rewrite(lambda rows: change(rows).withColumn("_deleted", F.lit(False)))
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         winners = self._winners(self._scan(commits), commits)
@@ -255,10 +336,10 @@ class KeyedTable(Table):
     def _winners(self, versions: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) > 1:
             version = F.substring_index("commit", "-", 1).cast("long")
-            precedence = [self._newest_by, -version] if self._newest_by else [version]
+            precedence = [self._newest_by, "_deleted", -version] if self._newest_by else [version]
             versions = last_per_key(versions, self.keys, *precedence)
         return versions.select(*self.schema.names)
 
 
 def _without_deleted(versions: DataFrame) -> DataFrame:
-    return versions.where(~F.col("_deleted")).drop("_deleted")
+    return versions.where(~F.col("_deleted")).drop("_deleted", "_bucket")

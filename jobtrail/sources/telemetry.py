@@ -4,16 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtrail.model import LOGS
-from jobtrail.scratch import input_bytes
+from jobtrail.model import LOGS, PATIENCE_SECONDS
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.payloads import decode_events, decode_log_closings
 from jobtrail.sources.schemas import STREAM_TABLES, TABLES
 
-# Spark gives a task at least this much of a file, which is far too much text for one core while
-# the others idle. Below the second size, spreading the work costs more than it saves.
-_BYTES_PER_CORE = 4 << 20
-_WORTH_SPREADING_BYTES = 1 << 20
+# A micro-batch takes at most this much of a table for each core, unless a single file is larger.
+BATCH_BYTES_PER_CORE = 128 << 20
+
+# The tables that need not be read in step with another.
+_BOUNDED = (*STREAM_TABLES.values(), "log_chunks", "docker_records", "k8s_records")
 
 
 @dataclass(frozen=True)
@@ -21,15 +21,17 @@ class Telemetry:
     """Reads `<folder>/<table>.parquet`, which may be one file or a folder that keeps growing.
 
     Files must land in arrival order; the order of rows within and across files that land together
-    does not matter. `files_per_batch` limits how much of an event stream or of the log chunks one
-    micro-batch takes. Tables that have to be read in step with another are never limited.
-    `namespace` is the Kubernetes namespace in which the workers run.
+    does not matter as long as they fit into one micro-batch. A backlog of stream entries, log chunks or
+    records is worked off in batches of `BATCH_BYTES_PER_CORE`, or of `files_per_batch` if that is given.
+    `namespace` is the Kubernetes namespace in which the workers run, and `patience_seconds` is how far one
+    feed of a runtime may lag behind the other.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
     namespace: str = "default"
+    patience_seconds: float = PATIENCE_SECONDS
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -37,13 +39,16 @@ class Telemetry:
 
     def table(self, name: str) -> DataFrame:
         """Everything that has landed in a table so far."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name), recursiveFileLookup=True)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream, from its earliest row."""
-        reader = self.spark.readStream.schema(TABLES[name])
-        if self.files_per_batch and name in (*STREAM_TABLES.values(), "log_chunks"):
+        reader = self.spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+        if name in _BOUNDED and self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif name in _BOUNDED:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         # A file stream accepts folders and patterns, so a single file is given as a pattern.
         is_file = Folder(self.spark, self.path(name)).is_file()
         return reader.parquet(self.path(f"{{{name}}}" if is_file else name))
@@ -52,13 +57,9 @@ class Telemetry:
         """The raw entries of all shards of an event stream."""
         return self.table(STREAM_TABLES[event_type])
 
-    def payloads(self, event_type: str) -> DataFrame:
-        """The same rows as `entries`, laid out for decoding all of them."""
-        return self._spread(self.entries(event_type), STREAM_TABLES[event_type])
-
     def events(self, event_type: str) -> DataFrame:
         """The valid entries of an event stream, decoded."""
-        return decode_events(self.payloads(event_type), event_type)
+        return decode_events(self.entries(event_type), event_type)
 
     def log_closings(self) -> DataFrame:
         """The end-of-log markers among the `events` of the log stream."""
@@ -66,18 +67,4 @@ class Telemetry:
 
     def entry_stream(self, event_type: str) -> DataFrame:
         """The raw entries of all shards of an event stream, as a stream."""
-        return self._spread(self.stream(STREAM_TABLES[event_type]), STREAM_TABLES[event_type])
-
-    def chunks(self) -> DataFrame:
-        """The raw container output, laid out for splitting all of it into lines."""
-        return self._spread(self.table("log_chunks"), "log_chunks")
-
-    def chunk_stream(self) -> DataFrame:
-        """The raw container output as a stream."""
-        return self._spread(self.stream("log_chunks"), "log_chunks")
-
-    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        """Deal a table out to all cores, by its unique first column, if it is too small for its scan to do so."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_worthwhile = _WORTH_SPREADING_BYTES < input_bytes(self.table(table)) < cores * _BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if is_worthwhile else rows
+        return self.stream(STREAM_TABLES[event_type])

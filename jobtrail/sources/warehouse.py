@@ -32,7 +32,8 @@ OUTBOX = """
     submitted_at timestamp"""
 LEDGER = f"{PENDING}, as_of timestamp"
 DEAD_LETTERS = """
-    origin_id bigint, origin_stream string, reason string, data string, replayable boolean, dead_at timestamp"""
+    origin_id bigint, origin_stream string, reason string, data string, replayable boolean, dead_at timestamp,
+    added_at timestamp"""
 
 
 @dataclass(frozen=True)
@@ -61,14 +62,25 @@ class Warehouse:
         """Where a table, model or checkpoint lies."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        lookup_by: str | None = None,
+    ) -> Table:
         """An append-only table of a job's own."""
-        return Table(self.spark, self.path(name), schema, self.batch, partition_by, sort_by)
+        return Table(self.spark, self.path(name), schema, self.batch, partition_by, sort_by, lookup_by)
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], newest_by: str | None = None) -> KeyedTable:
         """An updatable table of a job's own."""
         return KeyedTable(self.spark, self.path(name), schema, keys, self.batch, newest_by)
 
+    def followed_table(self, name: str, schema: str) -> FollowedTable:
+        """An append-only table that other jobs read as a stream."""
+        return FollowedTable(self.spark, self.path(name), schema, self.batch)
+
     def stream(self, event_type: str) -> ShardedStream:
         """The status, log or workflow stream."""
         return ShardedStream(self.spark, self.path(f"streams/{event_type}"), event_type, self.shards, self.batch)
@@ -77,9 +89,9 @@ class Warehouse:
         """The entries of one stream that were given up on."""
         return self.table(f"dead_letters/{event_type}", DEAD_LETTERS)
 
-    def pending(self, event_type: str) -> Table:
+    def pending(self, event_type: str) -> KeyedTable:
         """The ledger of one stream's entries that were delivered but not acknowledged."""
-        return self.table(f"pending/{event_type}", LEDGER)
+        return self.keyed_table(f"pending/{event_type}", LEDGER, ["entry_id", "consumer"])
 
     @property
     def job_status(self) -> KeyedTable:
@@ -94,7 +106,7 @@ class Warehouse:
     @property
     def workflow_history(self) -> Table:
         """Every workflow event, once. Those recorded from a stream have an `entry_id` but no `submitted_at`."""
-        return self.table("workflow_history", WORKFLOW_HISTORY)
+        return self.table("workflow_history", WORKFLOW_HISTORY, lookup_by="job_id")
 
     @property
     def log_index(self) -> LogIndex:
@@ -103,10 +115,10 @@ class Warehouse:
 
     @property
     def flush_markers(self) -> KeyedTable:
-        """The steps whose logs are known to be stored completely."""
-        return self.keyed_table("flush_markers", FLUSH_MARKERS, STEP)
+        """The steps whose logs are known to be stored completely. A marker never replaces a later one."""
+        return self.keyed_table("flush_markers", FLUSH_MARKERS, STEP, newest_by="set_at")
 
     @property
     def outbox(self) -> FollowedTable:
         """Requests for the control plane to start a step or to remove its container."""
-        return FollowedTable(self.spark, self.path("outbox"), OUTBOX, self.batch)
+        return self.followed_table("outbox", OUTBOX)

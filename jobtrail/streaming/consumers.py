@@ -4,27 +4,34 @@ The consumers take raw entries as a stream, from `Telemetry.entry_stream` or fro
 warehouse.
 """
 
+import logging
+import time
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.concurrency import concurrently
-from jobtrail.functions.times import SECOND, floor_div, floor_time, shifted
+from jobtrail.functions.times import utc_day
 from jobtrail.jobs import workflows
 from jobtrail.jobs.delivery import apply_logs, apply_statuses
 from jobtrail.jobs.loading import quarantine_invalid
 from jobtrail.model import LOGS, STATUS
 from jobtrail.operators.events import terminal_reports
-from jobtrail.operators.orchestration import ends_at_once
+from jobtrail.operators.recovery import newly_pending
 from jobtrail.skew.keyed import STEP
-from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import decode_events, parse_entries, valid_events, without_valid_payloads
-from jobtrail.sources.schemas import TABLES
 from jobtrail.sources.tables import Table
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import runner
 
+_log = logging.getLogger(__name__)
+
 
 def consume_statuses(entries: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep job_status up to date, confirm terminal reports and quarantine invalid entries.
@@ -48,73 +55,93 @@ def consume_logs(entries: DataFrame, store: Warehouse, every: str | None = None)
     return runner.start(store, "log_consumer", apply_logs, every, log_events=decode_events(entries, LOGS))
 
 
+def _unwritten_days(write: Callable[[Sequence[date]], None], days: Sequence[date]) -> list[date]:
+    """Write the events of all days at once, or else of each half, and name the days that fail by themselves."""
+    try:
+        write(days)
+    except (OSError, Py4JJavaError, PySparkException) as error:
+        if len(days) > 1:
+            return _unwritten_days(write, days[: len(days) // 2]) + _unwritten_days(write, days[len(days) // 2 :])
+        _log.warning("the log entries of %s stay pending: %s", days[0], error)
+        return list(days)
+    return []
+
+
+def consume_logs_through_outages(
+    entries: DataFrame,
+    store: Warehouse,
+    write: Callable[[Warehouse, DataFrame], None] = apply_logs,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like `consume_logs`, but events whose `write` fails go to the pending ledger, and the consumer goes on.
+
+    A failing batch that spans several days of arrival is halved down to single days, so that an outage within
+    a long backlog holds back only its own days.
+    """
+    day = utc_day("added_at")
+
+    def process(store: Warehouse, log_events: DataFrame) -> None:
+        def write_days(days: Sequence[date]) -> None:
+            part = store.for_batch(f"{store.batch}-{days[0]}-{days[-1]}")
+            write(part, log_events.where(day.between(days[0], days[-1])))
+
+        if days := sorted(log_events.agg(F.collect_set(day)).first()[0]):
+            if failed := _unwritten_days(write_days, days):
+                store.pending(LOGS).upsert(newly_pending(log_events.where(day.isin(failed)), LOGS, "log_consumer"))
+
+    return runner.start(store, "log_consumer", process, every, log_events=decode_events(entries, LOGS))
+
+
 def flush_reports(store: Warehouse) -> Table:
-    """One row per batch that `consume_logs_in_batches` flushed."""
+    """One row per write that `consume_logs_in_batches` made to the index."""
     schema = """
         first_entry_id bigint, last_entry_id bigint, events bigint, lines bigint, markers bigint,
         opened_at timestamp, flushed_at timestamp, reason string"""
     return store.table("flush_reports", schema)
 
 
-def flush_batches(log_events: DataFrame, max_events: int, max_seconds: int) -> DataFrame:
-    """Cut events, in order of arrival, into batches that close when full or when the timer ticks.
-
-    The timer ticks on the clock rather than from the last flush, so ticks are cut independently.
-    """
-    period = max_seconds * SECOND
-    ticking = log_events.select("entry_id", "added_at", "eos", floor_time("added_at", period).alias("tick"))
-    is_full = F.count("*") == max_events
-    return (
-        numbered(ticking, ["tick"], ["entry_id"])
-        .groupBy("tick", floor_div(F.col("pos") - 1, max_events).alias("batch"))
-        .agg(
-            F.min("entry_id").alias("first_entry_id"),
-            F.max("entry_id").alias("last_entry_id"),
-            F.count("*").alias("events"),
-            F.count_if(~F.col("eos")).alias("lines"),
-            F.count_if("eos").alias("markers"),
-            F.min("added_at").alias("opened_at"),
-            F.when(is_full, F.max("added_at")).otherwise(shifted("tick", period)).alias("flushed_at"),
-            F.when(is_full, "size").otherwise("time").alias("reason"),
-        )
-        .drop("tick", "batch")
-    )
-
-
 def consume_logs_in_batches(
-    entries: DataFrame, store: Warehouse, max_events: int = 200, max_seconds: int = 2, keep_running: bool = False
+    entries: DataFrame, store: Warehouse, max_events: int = 200, max_seconds: float = 2, keep_running: bool = False
 ) -> StreamingQuery:
-    """Like `consume_logs`, every `max_seconds`, with a report on each batch of up to `max_events`.
+    """Like `consume_logs`, flushing as soon as `max_events` wait or else `max_seconds` after the last flush.
 
-    All batches that are due at a trigger are written in one commit, since a file per batch would
-    flood the index with tiny files.
+    A flush is one write of all that Spark has read, which under load is far more than `max_events`. Its report
+    gives the wall-clock times at which the events were read and were stored, and 'size' or 'time' as the reason.
     """
+    flushed_at = datetime.now(UTC)
 
     def process(store: Warehouse, log_events: DataFrame) -> None:
+        nonlocal flushed_at
+        opened_at, waiting = datetime.now(UTC), log_events.count()
+        if not waiting:
+            return
+        if waiting < max_events:
+            time.sleep(min(max(max_seconds - (datetime.now(UTC) - flushed_at).total_seconds(), 0), max_seconds))
         apply_logs(store, log_events)
-        flush_reports(store).append(flush_batches(log_events, max_events, max_seconds))
+        flushed_at = datetime.now(UTC)
+        flush_reports(store).append(
+            log_events.agg(
+                F.min("entry_id").alias("first_entry_id"),
+                F.max("entry_id").alias("last_entry_id"),
+                F.count("*").alias("events"),
+                F.count_if(~F.col("eos")).alias("lines"),
+                F.count_if("eos").alias("markers"),
+                F.lit(opened_at).alias("opened_at"),
+                F.lit(flushed_at).alias("flushed_at"),
+                F.lit("time" if waiting < max_events else "size").alias("reason"),
+            )
+        )
 
-    every = f"{max_seconds} seconds" if keep_running else None
+    every = "0 seconds" if keep_running else None
     return runner.start(store, "batching_log_consumer", process, every, log_events=decode_events(entries, LOGS))
 
 
 def orchestrate(telemetry: Telemetry, entries: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:
     """Start a run for each new submission, and advance runs as their steps end or are refused."""
-
-    def process(store: Warehouse, endings: DataFrame, answers: DataFrame, requests: DataFrame) -> None:
-        # Answers are taken from the stream only, so that a replayed batch does not see newer ones.
-        earlier = store.table("orchestrator/answers", TABLES["schedule_responses"])
-        responses = earlier.read().unionByName(answers)
-        concurrently(
-            store.spark,
-            lambda: earlier.append(answers),
-            lambda: workflows.advance(store, requests, responses, endings, answers.where(ends_at_once())),
-        )
-
     return runner.start(
         store,
         "orchestrator",
-        process,
+        workflows.advance,
         every,
         endings=terminal_reports(decode_events(entries, STATUS)).select(*STEP, "entry_id", "status", "added_at"),
         answers=telemetry.stream("schedule_responses"),

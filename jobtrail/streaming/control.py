@@ -17,6 +17,7 @@ from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import runner
 from jobtrail.streaming.consumers import consume_logs, consume_statuses, orchestrate
 from jobtrail.streaming.forwarders import forward_logs, forward_statuses
+from jobtrail.streaming.waiting import release_overdue, stop_waiting
 
 # Carries out a batch of outbox rows, for instance by posting them from `foreachPartition`. Its answers
 # and the containers that it starts come back through the telemetry folder. A batch that was cut short
@@ -45,18 +46,30 @@ def check_cleanups(store: Warehouse, now: datetime | None = None, policy: Cleanu
         workflows.complete_ready(store, now or datetime.now(UTC), policy)
 
 
+def _clock(store: Warehouse) -> DataFrame:
+    return store.spark.readStream.format("rate").option("numPartitions", 1).load()
+
+
 def time_cleanups(store: Warehouse, policy: CleanupPolicy = CleanupPolicy()) -> StreamingQuery:
     """Check the runs in cleanup by the wall clock, also while no events arrive.
 
     Other jobs change what a check sees, so one that was cut short is not replayed under its batch's
     label. The next check adds whatever is missing. It may publish a final event again, with the same id.
     """
-    clock = store.spark.readStream.format("rate").option("numPartitions", 1).load()
 
     def process(_: Warehouse, ticks: DataFrame) -> None:
         check_cleanups(store, policy=policy)
 
-    return runner.start(store, "cleanup_timer", process, f"{policy.retry_seconds} seconds", ticks=clock)
+    return runner.start(store, "cleanup_timer", process, f"{policy.retry_seconds} seconds", ticks=_clock(store))
+
+
+def time_releases(telemetry: Telemetry, store: Warehouse, every: str = "2 seconds") -> StreamingQuery:
+    """Release by the wall clock what the status forwarder holds back, also while its feeds are quiet."""
+
+    def process(_: Warehouse, ticks: DataFrame) -> None:
+        release_overdue(store, telemetry.patience_seconds)
+
+    return runner.start(store, "release_timer", process, every, ticks=_clock(store))
 
 
 @dataclass(frozen=True)
@@ -74,6 +87,7 @@ class ControlLoop:
         return [
             *self._forward(every),
             *self._consume(every),
+            time_releases(self.telemetry, self.store, every),
             time_cleanups(self.store, self.cleanup),
             send_requests(self.store, self.control_plane, every),
         ]
@@ -81,9 +95,10 @@ class ControlLoop:
     def run_until_idle(self, now: datetime | None = None) -> None:
         """Run the parts in turn until a cycle has no request to send. Shares its checkpoints with `start`.
 
-        Cleanup goes by the wall clock unless `now` is given.
+        Each cycle takes the feeds to be complete. Cleanup goes by the wall clock unless `now` is given.
         """
         while True:
+            stop_waiting(self.store)
             runner.finish(*self._forward())
             runner.finish(*self._consume())
             check_cleanups(self.store, now, self.cleanup)

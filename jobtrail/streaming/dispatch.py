@@ -89,7 +89,10 @@ def dispatch(telemetry: Telemetry, store: Warehouse, every: str | None = None) -
     """Write a delivery of each event for every subscription that is open to it."""
 
     def take(store: Warehouse, entries: DataFrame) -> None:
-        subscriptions = calls_to(telemetry.table("api_calls"), *SUBSCRIPTION_ENDPOINTS)
+        span = entries.agg(F.min(F.unix_micros("added_at")), F.max(F.unix_micros("added_at"))).first()
+        first, last = (F.timestamp_micros(F.lit(moment).cast("long")) for moment in span)
+        is_open = (F.col("opened_at") < last) & (F.col("closed_at").isNull() | (F.col("closed_at") >= first))
+        subscriptions = calls_to(telemetry.table("api_calls").where(is_open), *SUBSCRIPTION_ENDPOINTS)
         deliveries(store).append(live_events(subscriptions, entries))
 
     return _follow(telemetry, store, DISPATCHER, take, every)

@@ -3,19 +3,24 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.concurrency import concurrently, for_each
 from jobtrail.model import DOCKER, KUBERNETES, LOGS, STATUS, runtime_of
 from jobtrail.operators import docker, kubernetes, log_text
-from jobtrail.scratch import materialize, materialize_large
-from jobtrail.skew.keyed import first_per_key, having_key, lacking_key, last_per_key, union_all
+from jobtrail.scratch import materialize
+from jobtrail.skew.keyed import STEP, first_per_key, having_key, lacking_key, last_per_key, skew_join, union_all
 from jobtrail.sources.payloads import EVENT_FORMATS
+from jobtrail.sources.schemas import TABLES
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import runner
+from jobtrail.streaming.waiting import Held, deadlines, in_step, is_overdue
+
+_EVENT = ["event_id", *EVENT_FORMATS[STATUS].names, "event_time", "added_at", "seq", "part"]
+_LOG_SOURCE = ["source_id", "container_name", *STEP]
 
 
 @dataclass(frozen=True)
@@ -30,24 +35,46 @@ class DockerFeeds:
         snapshots = docker.snapshot_statuses(self.telemetry.stream("container_inspects"))
         return {"changes": changes, "snapshots": snapshots.drop("event_id")}
 
-    def status_events(self, store: Warehouse, new_rows: Mapping[str, DataFrame]) -> DataFrame:
-        """The events that a batch gives. What must be remembered of it is stored."""
-        schema = "container_id string, status string"
-        memory = store.keyed_table("forwarder/container_statuses", schema, ["container_id"])
-        changes = docker.with_launch_details(new_rows["changes"], self._snapshots_of(new_rows["changes"]))
-        observations = materialize(union_all([changes, new_rows["snapshots"]]))
-        sent, remembered = docker.status_changes(observations, memory.lookup(observations))
-        memory.upsert(remembered, delete_if=F.col("status").isNull())
-        return sent
-
-    def log_events(self, store: Warehouse, chunks: DataFrame) -> DataFrame:
-        """The events of a batch of chunks. Output that is read twice is sent twice, with the same ids."""
-        snapshots = self._snapshots_of(chunks.withColumnRenamed("source_id", "container_id"))
-        containers = docker.identities(snapshots).where(F.col("container_name") != "")
-        return log_text.log_events(chunks, containers.withColumnRenamed("container_id", "source_id"))
+    def status_events(self, store: Warehouse, overdue: Column, new_rows: Mapping[str, DataFrame]) -> DataFrame:
+        """The events that a batch gives. What must be remembered of it is stored.
 
-    def _snapshots_of(self, containers: DataFrame) -> DataFrame:
-        return having_key(self.telemetry.table("container_inspects"), containers, ["container_id"])
+        A change needs its container's first snapshot, and its job's later events wait behind it.
+        """
+        key = ["container_id"]
+        memory = store.keyed_table("forwarder/container_statuses", "container_id string, status string", key)
+        launches = store.table("forwarder/launches", "container_id string, image string, cmd string", lookup_by=key[0])
+        observations = materialize(union_all(in_step(store, new_rows, overdue)))
+        sent, remembered = docker.status_changes(observations, memory.lookup(observations))
+        first_snapshots = first_per_key(new_rows["snapshots"], key, "seq")
+        new_launches = launches.absent(first_snapshots.select(*key, "image", "cmd"), key)
+        held, *_ = concurrently(
+            store.spark,
+            lambda: Held(store, "docker_events", materialize(sent.select(*_EVENT, *key, "cause"))),
+            lambda: memory.upsert(remembered, delete_if=F.col("status").isNull()),
+            lambda: launches.append(new_launches),
+        )
+        known = new_launches.unionByName(launches.lookup(held.rows, key))
+        events = docker.with_launch_details(held.rows, known)
+        waiting = lacking_key(held.rows.where(docker.needs_launch() & ~overdue), known, key)
+        if waiting.isEmpty():
+            held.keep(None)
+            return events
+        queues = skew_join(events, waiting.groupBy("job_id").agg(F.min("seq").alias("stuck_at")), ["job_id"], "left")
+        queues = materialize(queues)
+        held.keep(queues.where("seq >= stuck_at"))
+        return queues.where("stuck_at IS NULL OR seq < stuck_at")
+
+    def descriptions(self) -> DataFrame:
+        """The stream that `log_sources` works on."""
+        return self.telemetry.stream("container_inspects").select("seq", "container_id", "name", "config")
+
+    def log_sources(self, descriptions: DataFrame) -> DataFrame:
+        """The job and step behind each `source_id`, from its first description."""
+        return docker.identities(descriptions).withColumnRenamed("container_id", "source_id")
+
+    def wanted_chunks(self, store: Warehouse, chunks: DataFrame) -> DataFrame:
+        """All of them: output that is read twice is sent twice, with the same ids."""
+        return chunks
 
 
 @dataclass(frozen=True)
@@ -58,10 +85,10 @@ class KubernetesFeeds:
 
     def sources(self) -> dict[str, DataFrame]:
         """The streams that `status_events` works on."""
-        jobs, pods = (self._watched(self.telemetry.stream(feed)) for feed in ("k8s_job_events", "k8s_pod_events"))
-        return {"jobs": kubernetes.job_observations(jobs), "pods": pods}
+        jobs = kubernetes.job_observations(self._watched("k8s_job_events"))
+        return {"jobs": jobs, "pods": self._watched("k8s_pod_events").withColumn("added_at", F.col("received_at"))}
 
-    def status_events(self, store: Warehouse, new_rows: Mapping[str, DataFrame]) -> DataFrame:
+    def status_events(self, store: Warehouse, overdue: Column, new_rows: Mapping[str, DataFrame]) -> DataFrame:
         """The events that a batch gives. What must be remembered of it is stored."""
         memory = store.keyed_table(
             "forwarder/job_statuses", "job_name string, status string, failure_sent boolean", ["job_name"]
@@ -69,10 +96,10 @@ class KubernetesFeeds:
         exited_pods = store.keyed_table(
             "forwarder/exited_pods", "pod_name string, seq bigint, job_name string, exit_code int", ["pod_name"]
         )
-        jobs = new_rows["jobs"]
-        failures = kubernetes.pod_failures(new_rows["pods"])
-        versions = kubernetes.pod_versions(new_rows["pods"])
-        all_versions = versions.unionByName(exited_pods.lookup(jobs, ["job_name"]))
+        pod_names = store.table("forwarder/pod_names", "job_name string, pod_name string", lookup_by="job_name")
+        jobs, pods = in_step(store, new_rows, overdue)
+        failures, versions = kubernetes.pod_failures(pods), kubernetes.pod_versions(pods)
+        all_versions = versions.unionByName(exited_pods.lookup(pod_names.lookup(jobs, ["job_name"])))
         known = memory.lookup(union_all([jobs, failures]))
         sent, remembered = kubernetes.status_changes(jobs, failures, all_versions, known)
         last_versions = last_per_key(versions, ["pod_name"], "seq")
@@ -80,23 +107,28 @@ class KubernetesFeeds:
             store.spark,
             lambda: memory.upsert(remembered, delete_if=F.col("status") == ""),
             lambda: exited_pods.upsert(last_versions, delete_if=F.col("exit_code").isNull()),
+            lambda: pod_names.append(last_versions.dropna()),
         )
         return sent
 
-    def log_events(self, store: Warehouse, chunks: DataFrame) -> DataFrame:
-        """The events of a batch of chunks. Every tail starts at the top of the log, so only the first counts."""
-        tails = store.table("forwarder/pod_tails", "source_id string, tail_id bigint")
-        known = having_key(tails.read(), chunks, ["source_id"])
+    def descriptions(self) -> DataFrame:
+        """The stream that `log_sources` works on."""
+        return self._watched("k8s_pod_events")
+
+    def log_sources(self, descriptions: DataFrame) -> DataFrame:
+        """The job and step behind each `source_id`, from the first row that shows its pod as started."""
+        return kubernetes.identities(descriptions).withColumnRenamed("uid", "source_id")
+
+    def wanted_chunks(self, store: Warehouse, chunks: DataFrame) -> DataFrame:
+        """Those of each pod's first tail, since every tail starts at the top of the log."""
+        tails = store.table("forwarder/pod_tails", "source_id string, tail_id bigint", lookup_by="source_id")
+        known = tails.lookup(chunks, ["source_id"])
         new = materialize(lacking_key(log_text.first_tails(chunks), known, ["source_id"]))
         tails.append(new)
-        first_tails = known.unionByName(new)
-        pods = self._watched(self.telemetry.table("k8s_pod_events"))
-        started = kubernetes.identities(having_key(pods, first_tails.withColumnRenamed("source_id", "uid"), ["uid"]))
-        first_reading = having_key(chunks, first_tails, ["source_id", "tail_id"])
-        return log_text.log_events(first_reading, started.withColumnRenamed("uid", "source_id"))
+        return having_key(chunks, known.unionByName(new), ["source_id", "tail_id"])
 
-    def _watched(self, feed: DataFrame) -> DataFrame:
-        return kubernetes.watched(feed, self.telemetry.namespace)
+    def _watched(self, feed: str) -> DataFrame:
+        return kubernetes.watched(self.telemetry.stream(feed), self.telemetry.namespace)
 
 
 def _feeds(telemetry: Telemetry, environments: Iterable[str]) -> dict[str, DockerFeeds | KubernetesFeeds]:
@@ -111,23 +143,44 @@ def forward_statuses(
 ) -> StreamingQuery:
     """Publish the status changes of one or more compute environments, each event id once per runtime.
 
-    The events of one runtime keep the order of its feeds. The counters of two runtimes cannot be
-    compared, so their events are merged by time of arrival.
+    A job's events keep the order of its runtime's feeds. The counters of two runtimes cannot be compared,
+    so their events are merged by time of arrival. Rows wait for the runtime's other feed until
+    `waiting.stop_waiting` releases them or, in a job that keeps running, the telemetry's patience runs out.
     """
     feeds = _feeds(telemetry, environments)
+    sources = {runtime: each.sources() for runtime, each in feeds.items()}
     order = ["seq", "part"] if len(feeds) == 1 else ["added_at", "source", "seq", "part"]
-    columns = ["event_id", *EVENT_FORMATS[STATUS].names, "event_time", "added_at", "seq", "part"]
     identity = ["source", "event_id"]
 
-    def process(store: Warehouse, **new_rows: DataFrame) -> None:
-        sent_ids = store.table("forwarder/sent_ids", "source string, event_id string, event_time timestamp")
-        events = union_all(for_each(store.spark, lambda each: each.status_events(store, new_rows), feeds.values()))
-        firsts = materialize(first_per_key(events.select(*columns), identity, "seq", "part"))
-        unsent = sent_ids.absent(firsts, identity, rising="event_time")
+    def process(store: Warehouse, new_deadlines: DataFrame, **new_rows: DataFrame) -> None:
+        overdue = is_overdue(new_rows if every else {}, new_deadlines, telemetry.patience_seconds)
+
+        def events_of(runtime: str) -> DataFrame:
+            own_rows = {name: new_rows[name] for name in sources[runtime]}
+            return feeds[runtime].status_events(store, overdue, own_rows).select(*_EVENT)
+
+        sent_ids = store.table("forwarder/sent_ids", "source string, event_id string", lookup_by="event_id")
+        firsts = materialize(first_per_key(union_all(for_each(store.spark, events_of, feeds)), identity, "seq", "part"))
+        unsent = materialize(sent_ids.absent(firsts, identity))
         concurrently(store.spark, lambda: store.stream(STATUS).publish(unsent, order), lambda: sent_ids.append(unsent))
 
-    sources = {name: rows for each in feeds.values() for name, rows in each.sources().items()}
-    return runner.start(store, "_".join([*feeds, "status_forwarder"]), process, every, **sources)
+    streams = {name: rows for each in sources.values() for name, rows in each.items()}
+    name = "_".join([*feeds, "status_forwarder"])
+    return runner.start(store, name, process, every, new_deadlines=deadlines(store).stream(), **streams)
+
+
+def _log_events(store: Warehouse, runtime: str, chunks: DataFrame, described: DataFrame) -> DataFrame:
+    """The events of the chunks whose source is known. The others are parked until it is first described."""
+    key = ["source_id"]
+    schema = "source_id string, container_name string, job_id string, job_type string"
+    sources = store.table(f"forwarder/{runtime}_log_sources", schema, lookup_by="source_id")
+    parked = store.table(f"forwarder/{runtime}_parked_chunks", TABLES["log_chunks"], lookup_by="source_id")
+    new = materialize(sources.absent(described.select(*_LOG_SOURCE), key))
+    known, released = new.unionByName(sources.lookup(chunks, key)), parked.lookup(new, key)
+    concurrently(store.spark, lambda: sources.append(new), lambda: parked.append(lacking_key(chunks, known, key)))
+    # A nameless container is no job's, whereas a pod is told by its uid.
+    named = known.where(F.col("container_name") != "") if runtime == DOCKER else known
+    return log_text.log_events(chunks.unionByName(released), named)
 
 
 def forward_logs(
@@ -135,13 +188,17 @@ def forward_logs(
 ) -> StreamingQuery:
     """Publish the container output of one or more compute environments as lines and end-of-log markers.
 
-    A container's snapshot or pod row must land no later than its output, or that output has no job.
+    Output that lands before its container's snapshot or pod row goes out, in order, when that row lands.
     """
     feeds = _feeds(telemetry, environments)
 
-    def process(store: Warehouse, chunks: DataFrame) -> None:
-        events = (each.log_events(store, chunks.where(F.col("runtime") == name)) for name, each in feeds.items())
-        store.stream(LOGS).publish(materialize_large(union_all(events)))
+    def process(store: Warehouse, chunks: DataFrame, **descriptions: DataFrame) -> None:
+        def events_of(runtime: str) -> DataFrame:
+            wanted = feeds[runtime].wanted_chunks(store, chunks.where(F.col("runtime") == runtime))
+            return _log_events(store, runtime, wanted, feeds[runtime].log_sources(descriptions[runtime]))
+
+        store.stream(LOGS).publish(materialize(union_all(for_each(store.spark, events_of, feeds))))
 
-    chunks = telemetry.chunk_stream().where(F.col("runtime").isin(*feeds))
-    return runner.start(store, "_".join([*feeds, "log_forwarder"]), process, every, chunks=chunks)
+    chunks = telemetry.stream("log_chunks").where(F.col("runtime").isin(*feeds))
+    descriptions = {runtime: each.descriptions() for runtime, each in feeds.items()}
+    return runner.start(store, "_".join([*feeds, "log_forwarder"]), process, every, chunks=chunks, **descriptions)

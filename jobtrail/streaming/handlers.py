@@ -1,31 +1,43 @@
 """Delivering status events to a function of your own, with retries."""
 
+import heapq
 import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtrail.jobs.delivery import quarantine_exhausted
+from jobtrail.functions.times import floor_div
+from jobtrail.jobs.delivery import close_pass
 from jobtrail.jobs.loading import quarantine_invalid
-from jobtrail.model import STATUS, SUCCEEDED
+from jobtrail.jobs.maintenance import record_metrics
+from jobtrail.model import STATUS, SUCCEEDED, UNDEFINED
 from jobtrail.operators import recovery
-from jobtrail.operators.recovery import ACKED, DEAD_LETTER, RETRY, RecoveryPolicy
-from jobtrail.scratch import materialize
+from jobtrail.operators.recovery import ACKED, DEAD_LETTER, REGARDLESS_OF_IDLE_TIME, RETRY, RecoveryPolicy
+from jobtrail.scratch import materialize, scratch_folder
+from jobtrail.skew.keyed import lacking_key, union_all
+from jobtrail.skew.ordered import numbered
 from jobtrail.sources.payloads import EVENT_FORMATS, MISSING, is_valid, parse_entries, without_valid_payloads
 from jobtrail.sources.tables import Table
-from jobtrail.sources.warehouse import LEDGER, Warehouse
+from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming import runner
 
 PENDING = "pending"
 
+# In the ledger, a handler's rows have this prefix and its name as their consumer.
+CONSUMER_PREFIX = "handler:"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_TIMES = ("added_at", "event_time")
+
+Batches = Iterator[pa.RecordBatch]
 
-# Takes one event as a dict, and raises if it could not deal with it.
+# Takes one event as a dict, with the number of its `deliveries` so far, and raises if it could not deal with it.
 Handler = Callable[[dict], None]
 
 
@@ -36,6 +48,7 @@ class RetryPolicy:
     tries: int = 3
     first_pause_seconds: float = 0.2
     max_pause_seconds: float = 2.0
+    wave_events: int = 100_000
 
     def pauses(self) -> list[float]:
         """The pause ahead of each try."""
@@ -56,50 +69,74 @@ def consistency_check(max_lead_seconds: float = 60) -> Handler:
     return check
 
 
-def call_handler(parsed: DataFrame, handler: Handler, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """Call `handler` in the executors, and give each entry's `attempts` and last `error`, null on success.
+def patient_with_undefined(deliveries: int = 3) -> Handler:
+    """A handler that puts off 'undefined' reports until their n-th delivery, to give a real end time to arrive."""
 
-    A task offers its events in order of job and arrival, then pauses once and offers the failed
-    ones again, so one bad event does not hold up the rest. A very busy job is spread over several
-    tasks. Invalid entries never reach the handler. A lost task offers its events again, so the
-    handler must tolerate repeats, which it can tell by `event_id`.
-    """
-    pauses = policy.pauses()
-    times = ("added_at", "event_time")
+    def check(event: dict) -> None:
+        if event["status"] == UNDEFINED and event["deliveries"] < deliveries:
+            raise LookupError("unavailable")
 
-    def with_times(event: dict) -> dict:
-        return event | {name: _EPOCH + timedelta(microseconds=event[name]) for name in times}
+    return check
+
+
+def _in_job_order(handler: Handler, pauses: list[float]) -> Callable[[Batches], Batches]:
+    """A task that offers each job's events in turn. While one event pauses, its job waits and the others go on."""
 
-    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def error_of(event: dict) -> str | None:
+        try:
+            handler(event | {name: _EPOCH + timedelta(microseconds=event[name]) for name in _TIMES})
+        except Exception as error:
+            return f"{type(error).__name__}: {error}"
+        return None
+
+    def deliver(batches: Batches) -> Batches:
         for batch in batches:
-            events = batch.drop_columns("problem").to_pylist()
-            errors = batch["problem"].to_pylist()
-            attempts = [0] * len(events)
-            waiting = [index for index, problem in enumerate(errors) if problem is None]
-            for pause in pauses:
-                time.sleep(pause if waiting else 0)
-                for index in waiting:
-                    attempts[index] += 1
-                    try:
-                        handler(with_times(events[index]))
-                        errors[index] = None
-                    except Exception as error:
-                        errors[index] = f"{type(error).__name__}: {error}"
-                waiting = [index for index in waiting if errors[index]]
+            events, errors = batch.drop_columns("problem").to_pylist(), batch["problem"].to_pylist()
+            attempts, queues = [0] * len(events), defaultdict(deque)
+            for index in (index for index, problem in enumerate(errors) if problem is None):
+                queues[events[index]["job_id"]].append(index)
+            turns = sorted((0.0, job_id) for job_id in queues)
+            while turns:
+                due, job_id = heapq.heappop(turns)
+                if (pause := due - time.monotonic()) > 0:
+                    time.sleep(pause)
+                index = queues[job_id].popleft()
+                attempts[index] += 1
+                errors[index] = error_of(events[index])
+                if errors[index] and attempts[index] < len(pauses):
+                    queues[job_id].appendleft(index)
+                    due = time.monotonic() + pauses[attempts[index]]
+                if queues[job_id]:
+                    heapq.heappush(turns, (due, job_id))
             yield (
                 batch.select(["entry_id", "shard", "event_id", "problem"])
                 .append_column("attempts", pa.array(attempts, pa.int32()))
                 .append_column("error", pa.array(errors, pa.string()))
             )
 
-    event = ["event_id", *EVENT_FORMATS[STATUS].names, "event_time"]
-    return (
-        parsed.select("entry_id", "shard", "added_at", "problem", *event)
-        .withColumns({name: F.unix_micros(name) for name in times})
-        .repartitionByRange("job_id", "entry_id")
-        .sortWithinPartitions("job_id", "entry_id")
-        .mapInArrow(deliver, "entry_id bigint, shard int, event_id string, problem string, attempts int, error string")
-    )
+    return deliver
+
+
+def call_handler(parsed: DataFrame, handler: Handler, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Call `handler` in the executors, and give each entry's `attempts` and last `error`, null on success.
+
+    A job's next event is offered only after all tries of the one before. Events go out in waves, one after
+    another, of at most `policy.wave_events` per job, which bounds a busy job's share of any task. Invalid
+    entries never reach the handler. A lost task offers its events again, so the handler must tolerate repeats,
+    which it can tell by `event_id`.
+    """
+    event = ["event_id", *EVENT_FORMATS[STATUS].names, "event_time", "deliveries"]
+    rows = parsed.select("entry_id", "shard", "added_at", "problem", *event).fillna("", ["job_id"])
+    placed = numbered(rows.withColumns({name: F.unix_micros(name) for name in _TIMES}), ["job_id"], ["entry_id"])
+    placed = materialize(placed.withColumn("wave", floor_div(F.col("pos") - 1, policy.wave_events)).drop("pos"))
+    schema = "entry_id bigint, shard int, event_id string, problem string, attempts int, error string"
+    results = scratch_folder(parsed.sparkSession, "handled")
+    for wave in range((placed.agg(F.max("wave")).first()[0] or 0) + 1):
+        queued = placed.where(F.col("wave") == wave).drop("wave").repartition("job_id")
+        in_order = queued.sortWithinPartitions("job_id", "entry_id")
+        handled = in_order.mapInArrow(_in_job_order(handler, policy.pauses()), schema)
+        handled.write.mode("append").parquet(results)
+    return parsed.sparkSession.read.schema(schema).parquet(results)
 
 
 def handled_entries(store: Warehouse, name: str) -> Table:
@@ -108,9 +145,10 @@ def handled_entries(store: Warehouse, name: str) -> Table:
     return store.table(f"handlers/{name}/entries", schema)
 
 
-def pending_entries(store: Warehouse, name: str) -> Table:
-    """The ledger of the entries that the handler called `name` has not dealt with yet."""
-    return store.table(f"handlers/{name}/pending", LEDGER)
+def is_due_to(name: str | None) -> Column:
+    """Whether a ledger row is the concern of handler `name`: its own, or one that belongs to no handler."""
+    consumer = F.col("consumer")
+    return ~consumer.startswith(CONSUMER_PREFIX) | consumer.eqNullSafe(name and CONSUMER_PREFIX + name)
 
 
 def deliver_to_handler(
@@ -121,7 +159,7 @@ def deliver_to_handler(
     policy: RetryPolicy = RetryPolicy(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Offer each status entry to `handler`, and add those that fail to the pending ledger.
+    """Offer each status entry to `handler`, and add those that fail to the stream's pending ledger.
 
     Entries that are pending already are left to `redeliver_to_handler`. Those without a payload can
     never succeed and go straight to the dead letters.
@@ -131,20 +169,14 @@ def deliver_to_handler(
         "outcome": F.when(F.col("error").isNull(), ACKED).when(is_missing, DEAD_LETTER).otherwise(PENDING),
         "event_id": F.when(is_valid(), F.col("event_id")),
     }
-    ledger_row = {
-        "event_type": F.lit(STATUS),
-        "consumer": F.lit(name),
-        "times_delivered": F.lit(1),
-        "idle_ms": F.lit(0),
-        "as_of": F.current_timestamp(),
-    }
 
     def process(store: Warehouse, parsed: DataFrame) -> None:
-        ledger = pending_entries(store, name)
-        offered = ledger.absent(parsed, ["entry_id"])
-        results = materialize(call_handler(offered, handler, policy)).withColumns(verdict)
+        ledger = store.pending(STATUS)
+        offered = lacking_key(parsed, ledger.lookup(parsed, ["entry_id"]).where(is_due_to(name)), ["entry_id"])
+        results = call_handler(offered.withColumn("deliveries", F.lit(1)), handler, policy).withColumns(verdict)
         quarantine_invalid(store, offered.where(is_missing), STATUS)
-        ledger.append(results.where(F.col("outcome") == PENDING).withColumns(ledger_row))
+        failed = results.where(F.col("outcome") == PENDING)
+        ledger.upsert(recovery.newly_pending(failed, STATUS, CONSUMER_PREFIX + name))
         handled_entries(store, name).append(results)
 
     parsed = without_valid_payloads(parse_entries(entries, STATUS))
@@ -159,20 +191,36 @@ def redeliver_to_handler(
     now: datetime,
     policy: RecoveryPolicy = RecoveryPolicy(),
 ) -> DataFrame:
-    """One recovery pass over a handler's ledger, with one try for each idle entry; see `recovery.reclaim`.
+    """One recovery pass over the ledger rows due to a handler, with one try for each idle entry.
 
-    Entries that fail again stay pending until they are exhausted. The pass rewrites the ledger, so run
-    it while `deliver_to_handler` is not running.
+    Returns the rows of `recovery.reclaim` with the `error` of this try. Entries that fail again stay pending
+    until they are exhausted. The pass may run while `deliver_to_handler` does.
     """
-    ledger = pending_entries(store, name)
-    decided = materialize(recovery.reclaim(recovery.aged(ledger.read(), now), entries, STATUS, policy))
-    errors = call_handler(decided.where("applied"), handler, RetryPolicy(tries=1)).select("entry_id", "error")
+    pending = recovery.aged(store.pending(STATUS).read().where(is_due_to(name)), now)
+    decided = materialize(recovery.reclaim(pending, entries, STATUS, policy))
+    tried = call_handler(decided.where("applied").dropDuplicates(["entry_id"]), handler, RetryPolicy(tries=1))
     failed = F.col("error").isNotNull()
     verdict = {
         "outcome": F.when(failed, RETRY).otherwise(F.col("outcome")),
         "still_pending": F.col("still_pending") | failed,
+        "error": F.coalesce("error", F.when(F.col("outcome") == RETRY, F.col("problem"))),
     }
-    settled = materialize(decided.join(errors, "entry_id", "left").withColumns(verdict))
-    quarantine_exhausted(store, settled, STATUS, now)
-    ledger.replace(recovery.remaining_ledger(settled, now))
+    errors = tried.select("entry_id", F.lit(True).alias("applied"), "error")
+    settled = materialize(decided.join(errors, ["entry_id", "applied"], "left").withColumns(verdict))
+    close_pass(store, settled, STATUS, now)
     return settled
+
+
+def drain_to_handler(entries: DataFrame, store: Warehouse, name: str, handler: Handler, now: datetime) -> DataFrame:
+    """Sweep the ledger, idle or not, until nothing is due to the handler, recording the metrics around each sweep.
+
+    Returns the rows of all passes with their `sweep_no` from 1. Every sweep raises the delivery count of
+    what stays, so there is at most one more sweep than an entry may have deliveries.
+    """
+    sweeps: list[DataFrame] = []
+    record_metrics(store, "before sweep 1")
+    while not sweeps or not sweeps[-1].where("still_pending").isEmpty():
+        settled = redeliver_to_handler(entries, store, name, handler, now, REGARDLESS_OF_IDLE_TIME)
+        sweeps.append(settled.withColumn("sweep_no", F.lit(len(sweeps) + 1)))
+        record_metrics(store, f"after sweep {len(sweeps)}")
+    return union_all(sweeps)

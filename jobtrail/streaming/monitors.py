@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.analytics import activity
+from jobtrail.concurrency import concurrently
 from jobtrail.functions.statuses import is_terminal
 from jobtrail.functions.text import severity
 from jobtrail.functions.times import SECOND, shifted
 from jobtrail.model import LOGS, STATUS
-from jobtrail.operators.events import lines, reports, step_spans, terminal_reports
+from jobtrail.operators.events import first_copies, lines, reports, step_spans, terminal_reports
 from jobtrail.operators.shards import across_streams
 from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import STEP, skew_join, union_all
@@ -38,17 +39,37 @@ def first_arrivals(events: DataFrame, *columns: Column | str, within: Sequence[s
 
     `dropDuplicates` would keep any one of the copies that share a batch, and would send all copies of
     an id to one task. An aggregate keeps the earliest and combines copies ahead of the shuffle. It is
-    emitted again whenever a copy comes, so it carries the time of the batch that first saw it.
+    emitted again whenever a copy comes; `_on_first_arrivals` passes those rows over.
     """
-    this_batch = F.current_timestamp()
-    return (
-        events.withColumn("_seen_at", this_batch)
-        .groupBy(*within, "event_id")
-        .agg(F.min_by(F.struct("_seen_at", "entry_id", *columns), F.struct("_seen_at", "entry_id")).alias("first"))
-        .where(F.col("first._seen_at") == this_batch)
-        .select(*within, "event_id", "first.*")
-        .drop("_seen_at")
-    )
+    first = F.min_by(F.struct("entry_id", *columns), "entry_id").alias("first")
+    return events.groupBy(*within, "event_id").agg(first).select(*within, "first.*")
+
+
+def _on_first_arrivals(
+    store: Warehouse, name: str, process: Callable[[Warehouse, DataFrame], None], every: str | None, firsts: DataFrame
+) -> StreamingQuery:
+    """Call `process` with each batch's new `first_arrivals`: those beyond the entries that earlier batches had."""
+
+    def with_fresh_rows(store: Warehouse, firsts: DataFrame) -> None:
+        tagged = firsts if "event_type" in firsts.columns else firsts.withColumn("event_type", F.lit(""))
+        passed = store.table(f"monitors/{name}_positions", "event_type string, position bigint")
+        reached = passed.read().groupBy("event_type").agg(F.max("position").alias("position"))
+        fresh = tagged.join(F.broadcast(reached), "event_type", "left").where("position IS NULL OR entry_id > position")
+        concurrently(
+            store.spark,
+            lambda: process(store, fresh.drop("event_type", "position")),
+            lambda: passed.append(tagged.groupBy("event_type").agg(F.max("entry_id").alias("position"))),
+        )
+
+    return runner.start(store, name, with_fresh_rows, every, "update", firsts=firsts)
+
+
+def _near_the_news(rows: DataFrame, news: DataFrame, first: str, last: str, seconds: int) -> DataFrame:
+    """The rows whose times `first` to `last` come within `seconds` of the span of their step's new events."""
+    touched = news.groupBy(*STEP).agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
+    reach = seconds * SECOND
+    is_near = (F.col(last) >= shifted("earliest", -reach)) & (F.col(first) <= shifted("latest", reach))
+    return skew_join(rows, touched, STEP).where(is_near).drop("earliest", "latest")
 
 
 def _accumulate(table: KeyedTable, news: DataFrame, stored: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
@@ -65,17 +86,17 @@ def _accumulate(table: KeyedTable, news: DataFrame, stored: DataFrame, **merges:
 def distinct_statuses(store: Warehouse) -> Table:
     """The table of `deduplicate_statuses`."""
     schema = f"event_id string, entry_id bigint, {EVENT_FORMATS[STATUS].schema}, event_time timestamp"
-    return store.table("distinct_statuses", schema)
+    return store.table("distinct_statuses", schema, lookup_by="event_id")
 
 
 def deduplicate_statuses(status_entries: DataFrame, store: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Pass on the first copy of each status event, however late the others come."""
+    """Pass on the first copy of each status event, however late the others come. The table is its own memory."""
 
-    def process(store: Warehouse, fresh: DataFrame) -> None:
-        distinct_statuses(store).append(fresh)
+    def process(store: Warehouse, events: DataFrame) -> None:
+        firsts = first_copies(events, *EVENT_FORMATS[STATUS].names, "event_time")
+        distinct_statuses(store).append_absent(firsts, ["event_id"])
 
-    fresh = first_arrivals(decode_events(status_entries, STATUS), *EVENT_FORMATS[STATUS].names, "event_time")
-    return runner.start(store, "status_dedup", process, every, "update", fresh=fresh)
+    return runner.start(store, "status_dedup", process, every, events=decode_events(status_entries, STATUS))
 
 
 def log_progress(store: Warehouse) -> KeyedTable:
@@ -114,7 +135,7 @@ def count_statuses(status_entries: DataFrame, store: Warehouse, every: str | Non
 
     events = decode_events(status_entries, STATUS)
     fresh = reports(first_arrivals(events, "source", "job_type", "status", "exit_code", "event_time"))
-    return runner.start(store, "status_counts", process, every, "update", fresh=fresh.drop("event_id"))
+    return _on_first_arrivals(store, "status_counts", process, every, fresh)
 
 
 def error_bursts(store: Warehouse) -> KeyedTable:
@@ -135,7 +156,7 @@ def alert_on_error_bursts(
 
     rated = severity(F.col("line")).alias("severity")
     fresh = lines(first_arrivals(decode_events(log_entries, LOGS), "job_id", "eos", "event_time", rated))
-    return runner.start(store, "error_bursts", process, every, "update", fresh=fresh.drop("event_id"))
+    return _on_first_arrivals(store, "error_bursts", process, every, fresh)
 
 
 def log_sessions(store: Warehouse) -> KeyedTable:
@@ -151,12 +172,12 @@ def track_log_sessions(
 
     def process(store: Warehouse, fresh: DataFrame) -> None:
         sessions = log_sessions(store)
-        stored = sessions.lookup(fresh, STEP)
+        stored = _near_the_news(sessions.lookup(fresh, STEP), fresh, "first_at", "last_at", gap_seconds)
         spans = union_all([activity.line_spans(fresh, gap_seconds), stored])
         sessions.revise(stored, activity.merge_sessions(spans, gap_seconds))
 
     fresh = lines(first_arrivals(decode_events(log_entries, LOGS), *STEP, "eos", "event_time"))
-    return runner.start(store, "log_sessions", process, every, "update", fresh=fresh.select(*STEP, "event_time"))
+    return _on_first_arrivals(store, "log_sessions", process, every, fresh)
 
 
 def drain_times(store: Warehouse) -> KeyedTable:
@@ -176,21 +197,13 @@ def match_endings_with_logs(
 
     def process(store: Warehouse, fresh: DataFrame) -> None:
         matches = drain_times(store)
-        markers = store.table("monitors/log_closings", f"entry_id bigint, {_STEP}, event_time timestamp")
+        schema = f"entry_id bigint, {_STEP}, event_time timestamp"
+        markers = store.table("monitors/log_closings", schema, lookup_by="job_id")
         endings, closings = terminal_reports(fresh), fresh.where("eos")
-        touched = (
-            union_all([endings, closings])
-            .groupBy(*STEP)
-            .agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
-        )
-
-        def near_the_news(rows: DataFrame, time: str, seconds: int) -> DataFrame:
-            is_near = F.col(time).between(shifted("earliest", -seconds * SECOND), shifted("latest", seconds * SECOND))
-            return skew_join(rows, touched, STEP).where(is_near)
-
-        affected = near_the_news(matches.lookup(closings, STEP), "ended_at", within_seconds)
+        affected = _near_the_news(matches.lookup(closings, STEP), fresh, "ended_at", "ended_at", within_seconds)
         to_match = union_all([endings.withColumnRenamed("event_time", "ended_at"), affected])
-        candidates = union_all([closings, near_the_news(markers.read(), "event_time", 2 * within_seconds)])
+        earlier = _near_the_news(markers.lookup(fresh, STEP), fresh, "event_time", "event_time", 2 * within_seconds)
+        candidates = union_all([closings, earlier])
         matches.upsert(activity.drain_times(to_match, candidates, within_seconds))
         markers.append(closings)
 
@@ -199,7 +212,7 @@ def match_endings_with_logs(
     # Every event claims its id, but only ends need to be remembered with their details.
     end = F.when(is_terminal(F.col("status")) | F.col("eos"), F.struct(*STEP, "status", "eos", "event_time"))
     fresh = first_arrivals(events, end.alias("end"), within=["event_type"]).where(F.col("end").isNotNull())
-    return runner.start(store, "drain_times", process, every, "update", fresh=fresh.select("entry_id", "end.*"))
+    return _on_first_arrivals(store, "drain_times", process, every, fresh.select("event_type", "entry_id", "end.*"))
 
 
 def silence_alerts(store: Warehouse) -> KeyedTable:
@@ -225,13 +238,26 @@ def alert_on_silence(
         alerts = silence_alerts(store)
         lives = store.keyed_table("monitors/step_lives", _STEP_LIVES, STEP)
         spans = store.keyed_table("monitors/line_spans", _LINE_SPANS, [*STEP, "period"])
-        still_running = lives.read().where(F.col("started_at").isNotNull() & F.col("ended_at").isNull())
-        touched = materialize(union_all(rows.select(*STEP) for rows in (statuses, logs, still_running)).distinct())
+        open_steps = store.table("monitors/open_steps", f"{_STEP}, event_time timestamp")
+        moment = now or datetime.now(UTC)
+        # Nothing changes for a step before its earliest news or, if it is open, before its last check.
+        news = union_all(rows.select(*STEP, "event_time") for rows in (statuses, logs, open_steps.read()))
+        touched = materialize(news.groupBy(*STEP).agg(F.least(F.min("event_time"), F.lit(moment)).alias("since")))
         steps = _accumulate(lives, step_spans(statuses), lives.lookup(touched), started_at=F.min, ended_at=F.min)
+
+        stored = skew_join(spans.lookup(touched, STEP), touched, STEP)
+        is_recent = F.col("period") > shifted("since", -limit_seconds * SECOND)
         new_signs = activity.line_spans(logs, limit_seconds)
-        signs = _accumulate(spans, new_signs, spans.lookup(touched, STEP), first_at=F.min, last_at=F.max)
-        current = activity.silences(steps, signs, now or datetime.now(UTC), limit_seconds)
-        alerts.revise(alerts.lookup(touched, STEP), current)
+        signs = _accumulate(spans, new_signs, stored.where(is_recent), first_at=F.min, last_at=F.max)
+        last_signs = stored.where(~is_recent).groupBy(*STEP).agg(F.max("last_at").alias("last_at"))
+
+        def changeable(silences: DataFrame) -> DataFrame:
+            return skew_join(silences, touched, STEP).where("silent_until >= since").drop("since")
+
+        current = activity.silences(steps, union_all([signs, last_signs]), moment, limit_seconds)
+        alerts.revise(changeable(alerts.lookup(touched, STEP)), changeable(current))
+        still_open = steps.where("started_at IS NOT NULL AND ended_at IS NULL")
+        open_steps.replace(still_open.withColumn("event_time", F.lit(moment)))
 
     statuses = decode_events(status_entries, STATUS).select(*STEP, "entry_id", "status", "exit_code", "event_time")
     logs = lines(decode_events(log_entries, LOGS)).select(*STEP, "event_time")

@@ -1,6 +1,9 @@
 """Whole paths from raw runtime feeds to the tables. Each call catches up on what has landed."""
 
+from jobtrail.concurrency import for_each
+from jobtrail.jobs import workflows
 from jobtrail.model import LOGS, STATUS
+from jobtrail.sources.payloads import decode_log_closings
 from jobtrail.sources.telemetry import Telemetry
 from jobtrail.sources.warehouse import Warehouse
 from jobtrail.streaming.consumers import consume_logs, consume_statuses, orchestrate
@@ -25,3 +28,13 @@ def run_workflow_path(telemetry: Telemetry, store: Warehouse, *environments: str
     finish(forward_statuses(telemetry, store, *environments))
     entries = store.stream(STATUS).entry_stream()
     finish(consume_statuses(entries, store), orchestrate(telemetry, entries, store))
+
+
+def run_all_paths(telemetry: Telemetry, store: Warehouse, *environments: str) -> None:
+    """The workflow path and the log path, side by side."""
+    for_each(store.spark, lambda path: path(telemetry, store, *environments), (run_workflow_path, run_log_path))
+
+
+def complete_as_recorded(store: Warehouse) -> None:
+    """Finish the runs in cleanup when timely checks would have, going by the arrival times in the stored streams."""
+    workflows.complete(store, store.stream(STATUS).events(), decode_log_closings(store.stream(LOGS).read()))

@@ -16,12 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobtrail.plans import sql
-from jobtrail.scratch import SMALL_INPUT_SETTING
 from jobtrail.skew.ordered import SLICE_ROWS_SETTING
 from jobtrail.sources.schemas import TABLES
 
-# These make a dozen rows a hot key, so that small inputs take the paths meant for skew.
-HOT_KEY_SETTINGS = {SLICE_ROWS_SETTING: "6", SMALL_INPUT_SETTING: "0"}
+# This makes a dozen rows a hot key, so that small inputs are cut into slices.
+HOT_KEY_SETTINGS = {SLICE_ROWS_SETTING: "6"}
 
 
 def sample_folder(name: str) -> str:

@@ -201,27 +201,22 @@ def _first_entries(events: list[dict]) -> list[tuple]:
 def tangled_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of all telemetry tables, in order of arrival.
 
-    Every container and pod is introduced by the first rows, so that later files change no lookups.
+    Container and pod 'w' are first described long after their output and events begin.
     The streams begin with one job that ran the day before and then stalled.
     """
     dice = _Tangler(seed)
     config = {"image": "first", "cmd": ["run", None, "now"], "labels": DOCKER_WORKER}
     started = [{"state": {"running": {"started_at": None}}}]
-    known = list(enumerate(zip("xyz", ("hot", "a-copy", "a"))))
     day_before = [report("started", -86_400, job_id="old"), report("finishedSuccessfully", -80_000, job_id="old")]
     stalled = {**day_before[0], "current_step": "plugin", "current_step_status": "", "workflow_status": "running"}
     steps = product(dict.fromkeys(JOBS), JOB_TYPES)
     answers = [dice.answer(*step, attempt) for step in steps for attempt in dice.pick([], [2, 1])]
     return {
         "container_events": dice.arrivals(250, dice.docker_event),
-        "container_inspects": [(seq, at(0), "lookup", key, f"/{name}", config, None) for seq, (key, name) in known]
-        + dice.arrivals(250, dice.inspect),
+        "container_inspects": [*dice.arrivals(250, dice.inspect), (600, at(SECONDS), "lookup", "w", "/a", config)],
         "k8s_job_events": dice.arrivals(250, dice.job),
-        "k8s_pod_events": [
-            (seq, at(0), "ADDED", "default", name, key, KUBERNETES_WORKER, None, None, started)
-            for seq, (key, name) in known
-        ]
-        + dice.arrivals(250, dice.pod),
+        "k8s_pod_events": dice.arrivals(250, dice.pod)
+        + [(600, at(SECONDS), "ADDED", "default", "hot", "w", KUBERNETES_WORKER, None, None, started)],
         "log_chunks": dice.arrivals(250, dice.chunk),
         "status_stream": _first_entries(day_before) + dice.entries(500, dice.status),
         "log_stream": dice.entries(700, dice.log),

@@ -81,7 +81,7 @@ def test_the_command_line_runs_the_services_and_answers_lookups(landing, store,
     plane = InstantContainers(landing, failing=["a"])
     plane.run("a", "plugin")
     plane.run("a", "delete")
-    command("run", "--telemetry", landing.path)
+    command("run", "--telemetry", landing.path, "--patience", "0")
 
     assert [step["status"] for step in command("show", "status", "a")] == [ERRORED, SUCCEEDED]
     assert [state["status"] for job in "aA" for state in command("show", "workflow", job)] == [ERRORED, "not_found"]
@@ -92,4 +92,7 @@ def test_the_command_line_runs_the_services_and_answers_lookups(landing, store,
     assert sum(shard["entries"] for shard in command("metrics")) == 4 + 6
     assert command("reclaim") == []
     assert "EqualTo(job_id,a)" in physical_plan(lookups.log_page(store, "a"))
-    assert sum(day["removed_lines"] for day in command("expire-logs", "--days", "0")) == 4
+    expired = command("expire-logs", "--days", "0")
+    assert sum(line.get("removed_lines", 0) for line in expired) == 4 and "log_date=" in expired[-1]["retired_folder"]
+    assert command("replay-dead-letters") == []
+    assert command("trim", "--cap", "1") and sum(shard["entries"] for shard in command("metrics")) == 2

@@ -1,18 +1,21 @@
 """What the jobs leave in the warehouse besides their main result, and that reruns change nothing."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from jobtrail import Warehouse, lookups
 from jobtrail.jobs import delivery, loading, maintenance, workflows
 from jobtrail.model import ERRORED, JOB_TYPES, LOGS, STARTED, STATUS, SUCCEEDED, WORKFLOW
 from jobtrail.operators import recovery
+from jobtrail.plans import forwarding, streams
 from jobtrail.sources.log_index import LogIndex
-from jobtrail.sources.tables import KeyedTable
-from jobtrail.streaming import consumers, forwarders, handlers
+from jobtrail.sources.tables import KeyedTable, Table
+from jobtrail.streaming import consumers, forwarders, handlers, scheduling, waiting
 from jobtrail.streaming.runner import finish
 from tests.landing import DOCKER_WORKER, at, entry, log, pending, report, request
 from tests.support import rows
@@ -62,12 +65,57 @@ def test_a_log_is_marked_as_flushed_only_once_its_lines_are_stored(landing, stor
     assert rows(store.flush_markers.read(), "job_type", "expires_at") == [("copy", at(3604)), ("plugin", at(3602))]
 
 
-def test_log_batches_close_when_full_or_on_the_timer(landing, store):
-    landing.land(log_stream=[entry(n, log("x", n), added) for n, added in enumerate([0, 0.5, 1, 1.5, 2])])
-    finish(consumers.consume_logs_in_batches(landing.data.entry_stream(LOGS), store, max_events=3))
-    batches = rows(consumers.flush_reports(store).read(), "first_entry_id", "events", "reason", "flushed_at")
-    assert batches == [(0, 3, "size", at(1)), (3, 1, "time", at(2)), (4, 1, "time", at(4))]
-    assert store.log_index.read().count() == 5
+def test_each_reported_flush_is_one_write_made_when_full_or_on_time(landing, store):
+    for batch in ([0, 1, 2, 3], [4]):
+        landing.land(log_stream=[entry(n, log("x", n)) for n in batch])
+        finish(consumers.consume_logs_in_batches(landing.data.entry_stream(LOGS), store, max_events=3, max_seconds=3))
+    full, timed = rows(consumers.flush_reports(store).read(), "first_entry_id", "events", "reason", "flushed_at")
+    assert (full[:3], timed[:3]) == ((0, 4, "size"), (4, 1, "time"))
+    assert (timed[3] - full[3]).total_seconds() >= 3
+    assert store.log_index.version() == 2 and store.log_index.read().count() == 5
+
+
+def test_output_and_events_wait_for_their_snapshot(landing, store):
+    def forward():
+        finish(*(job(landing.data, store, "docker") for job in (forwarders.forward_statuses, forwarders.forward_logs)))
+        return [event[1:] for event in rows(store.stream(STATUS).events(), "entry_id", "job_id", "message", "cmd")]
+
+    def event(seq, action, name):
+        return seq, at(seq), "container", action, name, {**DOCKER_WORKER, "name": name}
+
+    def inspect(seq, name):
+        return seq, at(seq), "lookup", name, name, {"labels": DOCKER_WORKER, "cmd": ["run"]}
+
+    landing.land(
+        container_events=[event(1, "start", "a"), event(2, "destroy", "a"), event(3, "die", "b"), event(4, "die", "c")],
+        container_inspects=[inspect(5, "b")],
+        log_chunks=[(1, at(1), 1, "docker", "a", "one\ntwo", "eof")],
+    )
+    assert forward() == [("b", "die", "run")]
+    landing.land(container_inspects=[inspect(6, "a")], container_events=[event(7, "destroy", "b")])
+    assert forward()[1:] == [("a", "start", "run"), ("a", "destroy", "")]
+    assert [line for _, line in rows(store.stream(LOGS).events(), "entry_id", "line")] == ["one", "two", ""]
+    waiting.release_overdue(store, patience_seconds=(datetime.now(UTC) - NOW).total_seconds())
+    assert forward()[3:] == [("c", "die", "")]
+
+
+def test_a_report_that_lands_before_its_request_counts(landing, store):
+    copied = entry(50, report(SUCCEEDED, 50, "copy"))
+    for table in ({"status_stream": [copied]}, {"workflow_requests": [request(1, "a")]}):
+        landing.land(**table)
+        finish(consumers.orchestrate(landing.data, landing.data.entry_stream(STATUS), store))
+    assert rows(store.job_workflow.read(), "current_step") == [("plugin",)]
+
+
+def test_the_whole_path_stores_its_outcome_and_a_rerun_changes_nothing(spark, tangle, store, monkeypatch):
+    def tables_after_a_run():
+        outcome = rows(forwarding.runtime_to_workflow_outcome(spark, tangle.path), "job_id", "current_step", "status")
+        assert set(outcome) <= set(rows(store.job_workflow.read(), "job_id", "current_step", "status"))
+        assert "completed" in {step for _, step, _ in outcome}
+        return [rows(table.read()) for table in (store.job_status, store.job_workflow, store.workflow_history)]
+
+    monkeypatch.setattr(Warehouse, "temporary", lambda spark: store)
+    assert tables_after_a_run() == tables_after_a_run()
 
 
 def test_submitting_again_changes_nothing(landing, store):
@@ -77,6 +125,7 @@ def test_submitting_again_changes_nothing(landing, store):
         assert rows(store.job_workflow.read(), "request_id", "current_step") == [(2, "plugin")]
         assert rows(store.workflow_history.read(), "current_step", "current_step_status") == [("plugin", STARTED)]
         assert rows(workflows.rejected_requests(store).read(), "request_id", "bad_fields") == [(1, "image")]
+        assert rows(store.outbox.read(), "job_id", "step", "action") == [("a", "plugin", "start")]
 
 
 @pytest.mark.parametrize("crashes_first", [False, True])
@@ -198,7 +247,7 @@ def test_a_handler_gets_three_tries(landing, store):
         (4, "pending", 0, "malformed"),
         (5, "dead_letter", 0, "missing"),
     ]
-    assert rows(handlers.pending_entries(store, "flaky").read(), "entry_id") == [(3,), (4,)]
+    assert rows(store.pending(STATUS).read(), "entry_id") == [(3,), (4,)]
     assert handlers.RetryPolicy(tries=7).pauses() == [0, 0.2, 0.4, 0.8, 1.6, 2, 2]
 
 
@@ -207,7 +256,7 @@ def test_pending_entries_return_to_their_handler_until_they_are_exhausted(landin
         status_stream=[entry(1, report(STARTED, 1)), entry(2, report(STARTED, 2, job_id=""))],
         pending_entries=[pending(entry_id, STATUS, times_delivered=4, idle_ms=0) for entry_id in (1, 2)],
     )
-    ledger = handlers.pending_entries(store, "check")
+    ledger = store.pending(STATUS)
     ledger.replace(landing.data.table("pending_entries").withColumn("as_of", F.lit(at(0))))
 
     def outcomes_at(seconds):
@@ -241,3 +290,82 @@ def test_only_live_flush_markers_are_kept(landing, store):
     states = maintenance.rebuild_flush_markers(store, landing.data.log_closings(), landing.data.events(WORKFLOW), NOW)
     assert rows(states.where(F.col("state") != "live"), "job_id", "state") == [("done", "cleared"), ("old", "expired")]
     assert rows(store.flush_markers.read(), "job_id") == [("live",)]
+
+
+def test_a_retried_event_comes_before_the_next_one_of_its_job(landing, store, tmp_path):
+    calls = tmp_path / "calls"
+
+    def fails_once_on_even_events(event):
+        with calls.open("a") as file:
+            print(event["job_id"], event["entry_id"], file=file)
+        if event["entry_id"] % 2 == 0 and calls.read_text().count(f"a {event['entry_id']}\n") == 1:
+            raise ConnectionError("not now")
+
+    landing.land(status_stream=[entry(n, report(STARTED, n, job_id="ab"[n // 5])) for n in range(6)])
+    policy = handlers.RetryPolicy(first_pause_seconds=0.05, wave_events=2)
+    entries = landing.data.entry_stream(STATUS)
+    finish(handlers.deliver_to_handler(entries, store, "ordered", fails_once_on_even_events, policy))
+    assert [line[2] for line in calls.read_text().splitlines() if line[0] == "a"] == list("00122344")
+
+
+def test_a_failure_goes_through_ledger_metrics_and_redelivery_to_a_dead_letter(spark, landing, store, monkeypatch):
+    landing.land(status_stream=[entry(1, report("undefined", 1)), entry(2, "{"), entry(3, report(STARTED, 3))])
+    monkeypatch.setattr(Warehouse, "temporary", lambda spark: store)
+    assert rows(streams.handler_redelivery(spark, landing.path)) == [
+        (1, 0, "consumer", "acked", 2, 3, "unavailable"),
+        (2, 0, "consumer", "dead_letter", 5, 5, "invalid"),
+    ]
+    metrics = maintenance.recorded_metrics(store).read().where("stream_name = 'stream:job-status:0'")
+    seen = [row[1:] for row in rows(metrics, "recorded_at", "pending", "dead_letters")]
+    assert seen == [(2, 0), (2, 0), (1, 0), (1, 0), (1, 0), (0, 1)]
+    assert rows(store.dead_letters(STATUS).read(), "origin_id", "reason", "data") == [(2, recovery.EXHAUSTED, "{")]
+
+
+def test_a_repeated_recovery_pass_confirms_once(landing, store):
+    landing.land(status_stream=[entry(1, report(ERRORED, 1))], pending_entries=[pending(1, STATUS)])
+    for _ in range(2):
+        delivery.reclaim(store, landing.data.entries(STATUS), landing.data.table("pending_entries"), STATUS, NOW)
+    assert rows(store.stream(STATUS).events(), "status") == [(f"confirmed_{ERRORED}",)]
+
+
+def test_an_answered_request_is_not_sent_again_after_a_stop(landing, store, monkeypatch):
+    landing.land(workflow_requests=[request(1, "a")], schedule_responses=[("a", "copy", 1, None, "no room")])
+    sent, recorded = [], scheduling.recorded_answers(landing.data.table("schedule_responses"))
+
+    def control_plane(requests):
+        sent.extend(rows(requests, "step"))
+        return recorded(requests)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(workflows, "apply_answers", outage)
+        scheduling.submit_and_schedule(landing.data, store, control_plane)
+    scheduling.submit_and_schedule(landing.data, store, control_plane)
+    assert sent == [("copy",), ("delete",)]
+    assert rows(store.flush_markers.read(), "job_type") == [("copy",)]
+    assert rows(store.workflow_history.read(), "pos", "error") == [(1, None), (2, "no room"), (3, None)]
+
+
+def test_a_dead_letter_is_replayed_once_as_the_same_event(landing, store, monkeypatch):
+    untimed = {"job_id": "a", "job_type": "plugin", "status": STARTED}
+    landing.land(status_stream=[entry(7, untimed), entry(8, None)], pending_entries=[pending(7, STATUS, 5)])
+    delivery.quarantine_due(store, landing.data.entries(STATUS), landing.data.table("pending_entries"), STATUS, NOW)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "rewrite", outage)
+        delivery.replay_dead_letters(store, STATUS)
+    assert rows(delivery.replay_dead_letters(store, STATUS), "entry_id", "effect") == [(7, "inserted")]
+    identity = ("event_id", "event_time")
+    assert rows(store.stream(STATUS).events(), *identity) == rows(landing.data.events(STATUS), *identity)
+    assert rows(store.dead_letters(STATUS).read(), "origin_id") == [(8,)]
+
+
+def test_consumers_and_metrics_see_the_trimmed_stream(landing, store):
+    stream = store.stream(LOGS)
+    for batch in ([1, 2], [3, 4, 5]):
+        landing.land(log_stream=[entry(n, log("x", n)) for n in batch])
+        stream.load(landing.data.entries(LOGS))
+    for _ in range(2):
+        [retired] = maintenance.enforce_caps(store, {LOGS: 2})
+        assert rows(store.spark.read.parquet(retired), "entry_id") == [(1,), (2,)]
+    finish(consumers.consume_logs(stream.entry_stream(), store))
+    assert rows(store.log_index.read(), "entry_id") == [(4,), (5,)]
+    assert sum(entries for (entries,) in rows(lookups.stream_health(store), "entries")) == 2

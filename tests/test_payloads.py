@@ -4,13 +4,11 @@ import json
 
 import pytest
 
-from jobtrail.model import LOGS, STATUS, SUCCEEDED
-from jobtrail.operators import docker, kubernetes
+from jobtrail.model import LOGS, STATUS
 from jobtrail.operators.requests import parse_requests
-from jobtrail.sources import native
 from jobtrail.sources.payloads import decode_events, decode_log_closings, encode_event, parse_entries
 from jobtrail.sources.schemas import ENTRIES, TABLES
-from tests.landing import DOCKER_WORKER, START, at, entry, request
+from tests.landing import at, entry, request
 from tests.support import frame, rows
 
 FULL = {
@@ -94,34 +92,3 @@ def test_requests_name_their_bad_fields(spark):
     parsed = parse_requests(frame(spark, submissions, TABLES["workflow_requests"]))
     faults = [bad_fields for _, bad_fields in rows(parsed, "request_id", "bad_fields")]
     assert faults == ["", "args,cpu_limit,env", "entrypoint,image", "body"]
-
-
-def documents(spark, document):
-    values = [(1, START, json.dumps(document)), (2, START, "{"), (3, START, None)]
-    return frame(spark, values, "seq bigint, received_at timestamp, value string")
-
-
-def test_native_docker_json(spark):
-    attributes = {**DOCKER_WORKER, "name": "j-copy", "exitCode": "3"}
-    event = {"Type": "container", "Action": "die", "Actor": {"ID": "c", "Attributes": attributes}, "timeNano": 0}
-    config = {"Image": "tool", "Cmd": ["run", "it"], "Labels": DOCKER_WORKER}
-    inspect = {"Id": "c", "Name": "/j-copy", "Config": config, "State": {"Status": "exited", "OOMKilled": True}}
-    inspects = native.docker_inspects(documents(spark, inspect), "list")
-    changes = docker.change_statuses(native.docker_events(documents(spark, event)), inspects)
-    assert rows(changes, "job_id", "job_type", "image", "cmd", "exit_code") == [("j", "copy", "tool", "run it", 3)]
-    assert rows(docker.snapshot_statuses(inspects), "status") == [("finishedWithError",)]
-
-
-def test_native_kubernetes_json(spark):
-    metadata = {"namespace": "default", "name": "j", "uid": "u", "ownerReferences": [{"kind": "Job", "name": "j"}]}
-    job = {
-        "metadata": metadata,
-        "spec": {"template": {"spec": {"containers": [{"image": "tool", "command": ["run"]}]}}},
-        "status": {"succeeded": 1, "completionTime": "2026-04-30T23:00:09Z"},
-    }
-    blocked = {"state": {"waiting": {"reason": "ErrImagePull"}}}
-    pod = {"metadata": metadata, "status": {"initContainerStatuses": [blocked]}}
-    jobs = native.kubernetes_jobs(documents(spark, {"type": "MODIFIED", "object": job}))
-    pods = native.kubernetes_pods(documents(spark, {"type": "ADDED", "object": pod}))
-    assert rows(kubernetes.job_statuses(jobs), "status", "cmd", "event_time") == [(SUCCEEDED, "run", at(9))]
-    assert rows(kubernetes.pod_failures(pods), "job_id", "message") == [("j", "ErrImagePull: pod ErrImagePull")]

@@ -1,7 +1,11 @@
 """Streaming jobs give the same tables wherever their input is cut and whenever they are stopped."""
 
+import inspect
 import time
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from itertools import batched, count
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,14 +17,19 @@ from jobtrail.sources.tables import Table
 from jobtrail.streaming import monitors
 from jobtrail.streaming.consumers import consume_statuses
 from jobtrail.streaming.runner import finish
-from tests.landing import at
+from tests.landing import Landing
 from tests.support import assert_matches_sql, rows
 from tests.tangle import tangled_tables
 
 STREAMING_QUERIES = [
     "docker_event_forwarder",
     "k8s_event_forwarder",
+    "docker_log_forwarder",
     "k8s_log_forwarder",
+    "runtime_to_status_table",
+    "runtime_to_workflow_outcome",
+    "runtime_to_subscribers",
+    "submit_and_schedule",
     "runtime_to_log_index",
     "status_consumer",
     "log_consumer",
@@ -38,36 +47,53 @@ STREAMING_QUERIES = [
 KNOWN_FROM_THE_START = ("pending_entries", "schedule_responses", "api_calls")
 
 
-def crash_after_first_write(patch):
-    """Let one write through and fail right after it, as if the job had been killed."""
-    publish, writes = Table._publish, count()
+@pytest.fixture(scope="module")
+def interrupted(request, spark, tmp_path_factory):
+    """For each selected query, as a future, the number of rows that it ends with. A few run at once.
 
-    def crashing(*arguments, **options):
-        if next(writes) == 0:
-            publish(*arguments, **options)
-        raise OSError("made-up crash")
+    Every table lands in three instalments, cut at points of its own, and the query runs after each. In the
+    second run one write gets through and then all fail, as if the job had been killed.
+    """
+    own_store, doomed, publish = ContextVar("store"), {}, Table._publish
 
-    patch.setattr(Table, "_publish", crashing)
+    def crashing(table, *arguments, **options):
+        writes = next((writes for root, writes in doomed.copy().items() if table.path.startswith(root)), None)
+        if writes is None or next(writes) == 0:
+            publish(table, *arguments, **options)
+        if writes is not None:
+            raise OSError("made-up crash")
+
+    def run(name, folder):
+        query, tables, dice = ready_made_queries()[name], tangled_tables(seed=2), Random(name)
+        unfinished = {"complete": False} if "complete" in inspect.signature(query).parameters else {}
+        landing, store = Landing(spark, folder / "telemetry"), Warehouse(spark, str(folder / "warehouse"))
+        own_store.set(store)
+        landing.land(**{table: tables.pop(table) for table in KNOWN_FROM_THE_START})
+        cuts = {table: [0, *sorted(dice.sample(range(1, len(values)), 2)), None] for table, values in tables.items()}
+
+        def land(part):
+            landing.land(**{table: values[slice(*cuts[table][part : part + 2])] for table, values in tables.items()})
+
+        land(0)
+        query(spark, landing.path, **unfinished)
+        land(1)
+        doomed[store.root] = count()
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            query(spark, landing.path, **unfinished)
+        del doomed[store.root]
+        land(2)
+        return assert_matches_sql(query(spark, landing.path), name, landing.path)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "interrupted" in test.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(Warehouse, "temporary", lambda spark: own_store.get())
+        patch.setattr(Table, "_publish", crashing)
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp("restart")) for name in selected}
 
 
 @pytest.mark.parametrize("name", STREAMING_QUERIES)
-def test_three_instalments_with_a_crash_in_the_second(spark, landing, store, monkeypatch, name):
-    query, tables = ready_made_queries()[name], tangled_tables(seed=2)
-    monkeypatch.setattr(Warehouse, "temporary", lambda spark: store)
-    landing.land(**{table: tables.pop(table) for table in KNOWN_FROM_THE_START})
-
-    def land_between(start, end):
-        for table, values in tables.items():
-            landing.land(**{table: [row for row in values if at(start) <= row[1] < at(end)]})
-
-    land_between(0, 700)
-    query(spark, landing.path)
-    land_between(700, 2000)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        crash_after_first_write(patch)
-        query(spark, landing.path)
-    land_between(2000, 9000)
-    assert assert_matches_sql(query(spark, landing.path), name, landing.path) > 0
+def test_three_instalments_with_a_crash_in_the_second(interrupted, name):
+    assert interrupted[name].result() > 0
 
 
 def test_many_small_batches_with_compaction_in_between(spark, landing, store, monkeypatch):

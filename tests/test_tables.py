@@ -1,6 +1,7 @@
 """Stored tables: atomic commits, replays, updates, compaction and retention."""
 
 from pathlib import Path
+from threading import RLock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from jobtrail.sources import tables
 from jobtrail.sources.payloads import decode_events
 from jobtrail.sources.schemas import ENTRIES
 from tests.landing import at, entry, log
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 
 PAIRS = "key string, value int"
 DAY = 86_400
@@ -50,10 +51,58 @@ def test_compaction_keeps_updates_and_deletions(spark, store, monkeypatch):
     for change in [("a", 1), ("b", 2), ("a", None), ("c", 3), ("b", 4), ("c", None), ("d", 2)]:
         table.upsert(frame(spark, [change], PAIRS), delete_if=F.col("value").isNull())
     assert rows(table.read()) == [("b", 4), ("d", 2)]
-    assert rows(table.matching(F.col("value") == 2)) == [("d", 2)]
+    assert rows(table.lookup(frame(spark, [("a", 0), ("d", 0)], PAIRS))) == [("d", 2)]
     assert len(list(Path(table.path).iterdir())) - len(table.retired_folders()) <= 3
 
 
+def test_a_deletion_removes_guarded_rows_up_to_its_own_value(spark, store):
+    table = store.keyed_table("t", PAIRS, ["key"], newest_by="value")
+    table.upsert(frame(spark, [("same", 5), ("later", 6)], PAIRS))
+    table.upsert(frame(spark, [("same", 5), ("later", 5)], PAIRS), delete_if=F.lit(True))
+    assert rows(table.read()) == [("later", 6)]
+
+
+def interrupt(table, monkeypatch, write):
+    """Have another application, which shares no lock, write while `table` prepares its next write."""
+    arrange = table._arranged
+
+    def interrupted(new_rows):
+        monkeypatch.setattr(table, "_arranged", arrange)
+        stranger = tables.Table(table.spark, table.path, PAIRS, batch=f"stranger-{table.version()}")
+        stranger._lock = RLock()
+        write(stranger)
+        return arrange(new_rows)
+
+    monkeypatch.setattr(table, "_arranged", interrupted)
+
+
+def test_two_applications_lose_nothing(spark, store, monkeypatch):
+    table = store.table("t", PAIRS)
+    interrupt(table, monkeypatch, lambda stranger: stranger.append(frame(spark, [("b", 2)], PAIRS)))
+    table.append(frame(spark, [("a", 1)], PAIRS))
+    interrupt(table, monkeypatch, lambda stranger: stranger.append(frame(spark, [("c", 3)], PAIRS)))
+    table.rewrite(lambda old: old.withColumn("value", -F.col("value")))
+    assert rows(table.read()) == [("a", -1), ("b", -2), ("c", 3)]
+
+    interrupt(table, monkeypatch, lambda stranger: stranger.rewrite(lambda old: old.where("value < 0")))
+    with pytest.raises(tables.ConcurrentWriteError):
+        table.replace(frame(spark, [("d", 4)], PAIRS))
+    assert rows(table.read()) == [("a", -1), ("b", -2)]
+
+
+def test_a_lookup_reads_about_as_much_of_a_tenfold_history(spark, store):
+    def rows_read(history):
+        table = store.keyed_table(f"t{history}", PAIRS, ["key"])
+        table.upsert(spark.range(history, numPartitions=1).selectExpr("string(id) AS key", "int(id) AS value"))
+        found = table.lookup(frame(spark, [(str(key), 0) for key in (7, 8, 9)], PAIRS))
+        assert len(found.collect()) == 3
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert 3 <= rows_read(500_000) <= 2 * rows_read(50_000) < 50_000
+
+
 def test_the_log_index_stores_entries_once_and_expires_them_once(spark, store):
     def add(*times):
         entries = [entry(entry_id, log("x", seconds)) for entry_id, seconds in times]
@@ -64,6 +113,8 @@ def test_the_log_index_stores_entries_once_and_expires_them_once(spark, store):
     assert rows(store.log_index.expire(at(0)), "entry_id") == [(1,), (2,)]
     assert rows(store.log_index.expire(at(0))) == []
     assert len(store.log_index.retired_folders()) == 2
+    days = {str(folder) for folder in Path(store.log_index.path).glob("commit=*/log_date=*")}
+    assert rows(spark.read.parquet(*days - set(store.log_index.retired_folders())), "entry_id") == [(3,), (4,), (5,)]
     add((6, -2 * DAY))
     assert rows(store.log_index.read(), "entry_id") == [(3,), (4,), (5,), (6,)]
 
