@@ -66,7 +66,8 @@ def near_pairs(left: BitTrie, right: BitTrie, depth: int, max_distance: int) ->
             if left is right and left_bit > right_bit:
                 alive &= a != b
             chosen = np.flatnonzero(alive)
-            steps.append((below_a[left_bit][chosen], below_b[right_bit][chosen], errors[chosen] + (left_bit ^ right_bit)))
+            charged = errors[chosen] + (left_bit ^ right_bit)
+            steps.append((below_a[left_bit][chosen], below_b[right_bit][chosen], charged))
         frontier = [np.concatenate(part) for part in zip(*steps)]
         for start in range(0, len(frontier[0]), FRONTIER):
             stack.append((depth + 1, *(part[start : start + FRONTIER] for part in frontier)))

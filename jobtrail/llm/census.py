@@ -34,7 +34,8 @@ BULKY_ROWS = {
 def freeze(table: pa.Table) -> bytes:
     """A table as one compressed value."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as out:
         out.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
 
@@ -99,9 +100,12 @@ class Census:
         tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards = tasks * (1 + int(keys / KEYS_PER_SHARD / tasks))
         measures = ", ".join(f"{measure} binary" for measure in self.reducers)
-        asked = map_batches(blocks, partial(self._ask, shards=shards), f"shard int, block long, keys binary, {measures}")
-        answered = map_groups(asked.repartitionById(tasks, "shard"), "shard", self._answer, f"shard int, block long, {measures}")
-        return stage(map_groups(answered, "block", self._gather, "block long, totals binary"), BULKY_ROWS).toDF("block", name)
+        ask = partial(self._ask, shards=shards)
+        asked = map_batches(blocks, ask, f"shard int, block long, keys binary, {measures}")
+        dealt = asked.repartitionById(tasks, "shard")
+        answered = map_groups(dealt, "shard", self._answer, f"shard int, block long, {measures}")
+        gathered = map_groups(answered, "block", self._gather, "block long, totals binary")
+        return stage(gathered, BULKY_ROWS).toDF("block", name)
 
     def _ask(self, batches: Batches, shards: int) -> Batches:
         for row in each_row(batches):

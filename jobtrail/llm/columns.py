@@ -43,6 +43,11 @@ class Passengers:
         """The positional name of the input column `name`."""
         return self.seats[self._names.index(name)]
 
+    def seats_except(self, *names: str) -> dict[str, str]:
+        """The positional and the own name of every input column but those of `names`, in whatever case."""
+        left_out = {name.lower() for name in names}
+        return {seat: name for seat, name in zip(self.seats, self._names) if name.lower() not in left_out}
+
     def __getitem__(self, name: str) -> Column:
         return F.col(self.seat(name))
 

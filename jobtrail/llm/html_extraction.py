@@ -26,7 +26,7 @@ from jobtrail.llm.min_cut import source_side
 PRIOR = {
     "bias": -3.5,
     "log_words": 0.4,
-    "link_density": -8.0,
+    "link_density": -7.0,
     "ends_sentence": 0.5,
     "is_paragraph": 0.5,
     "is_headline": 4.0,
@@ -47,6 +47,12 @@ RESOLUTION = 1000
 _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 
 
+def _claim(element: Element, prose: float) -> tuple[bool, float]:
+    """An element's claim to be the core. Holding the headline speaks for it against longer reader comments."""
+    leads = element.has_headline and element.parent is not None and element.chars < element.parent.chars
+    return element.has_headline and element.tag == "article", prose * (3 if leads else 1)
+
+
 class _Layout:
     """What surrounds each element, and the page's core: the container, or marked article, with the most prose."""
 
@@ -58,10 +64,11 @@ class _Layout:
         for element in page.elements[1:]:
             parent = element.parent
             # A form, or a class such as 'sidebar-layout', may wrap the whole page.
-            wraps = element.has_main or (element.has_headline and element.tag != "header" and 2 * element.chars > root.chars)
+            holds_most = element.has_headline and element.tag != "header" and 2 * element.chars > root.chars
+            is_furniture = element.role == FURNITURE and not (element.has_main or holds_most)
             is_article = element.role == ARTICLE and not (article[parent] and article[parent].tag == "article")
             self.container[element] = self.container[parent] if element.tag in _TEXT_TAGS else element
-            self.furniture[element] = self.furniture[parent] or (element if element.role == FURNITURE and not wraps else None)
+            self.furniture[element] = self.furniture[parent] or (element if is_furniture else None)
             article[element] = element if is_article else article[parent]
 
         prose: dict[Element, float] = defaultdict(float)
@@ -73,18 +80,13 @@ class _Layout:
                 else:
                     prose[container] += weight
                     prose[container.parent or root] += weight / 2
-        core = max(prose, key=lambda element: prose[element] * (3 if self._leads(element) else 1), default=root)
+        core = max(prose, key=lambda element: _claim(element, prose[element]), default=root)
         self.is_marked = core.role == ARTICLE
         self.core = {core}
         for element in page.elements:
             if element.parent in self.core:
                 self.core.add(element)
 
-    @staticmethod
-    def _leads(element: Element) -> bool:
-        """Whether a part of the page holds the headline, which speaks for it against longer reader comments."""
-        return element.has_headline and element.tag not in ("", "html", "body") and element.chars < element.parent.chars
-
     def markup_odds(self, block: Block, is_headline: bool) -> float:
         """What the markup alone says about a block."""
         furniture = self.furniture[block.element]
@@ -185,7 +187,9 @@ def _extract(batches: Batches, classifier: BlockClassifier) -> Batches:
         yield batch.drop_columns("html").append_column("text", texts)
 
 
-def extract_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier(), html_column: str = "html") -> DataFrame:
+def extract_text(
+    pages: DataFrame, classifier: BlockClassifier = BlockClassifier(), html_column: str = "html"
+) -> DataFrame:
     """Every row with its main `text` in place of its HTML and of any column of that name. Nothing is shuffled.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
@@ -194,7 +198,7 @@ def extract_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier
     other columns pass through. An empty table gives an empty result.
     """
     given = Passengers(pages)
-    others = {seat: name for seat, name in zip(given.seats, pages.columns) if name != html_column and name.lower() != "text"}
+    others = given.seats_except(html_column, "text")
     rows = given.rows.select(*others, _html(given.seat(html_column)))
     schema = rows.withColumnRenamed("html", "text").schema
     return map_batches(rows, partial(_extract, classifier=classifier), schema).toDF(*others.values(), "text")

@@ -24,6 +24,7 @@ from jobtrail.llm.staging import stage
 
 # The kinds of document: only scored, counted, and counted but held out while the weights are learned.
 SCORED, RETAINED, DELETED = range(3)
+_FOLDS = {"retained": RETAINED, "deleted": DELETED}
 
 MAX_ORDER = 4
 BYTES_PER_TOKEN = 6
@@ -34,7 +35,7 @@ GRID_BITS = 24
 
 def _observe(texts: pa.Table, kind: int, order: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     keys = Tokens(texts["text"]).ngrams(order)
-    return keys, {"retained": np.full(len(keys), int(kind == RETAINED)), "deleted": np.full(len(keys), int(kind == DELETED))}
+    return keys, {name: np.full(len(keys), int(kind == fold)) for name, fold in _FOLDS.items()}
 
 
 def _token_counts(row: dict, tokens: Tokens, order: int, folds: tuple[str, ...]) -> list[np.ndarray]:
@@ -125,7 +126,8 @@ class InterpolatedModel:
         """
         score = partial(_scores, weights=self.weights, total=self.train_tokens, vocabulary=self.vocabulary)
         schema = "doc_id long, held_out boolean, n_tokens long, n_known long, unigram_score double, score double"
-        return map_batches(self.counted_blocks, score, schema).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+        scored = map_batches(self.counted_blocks, score, schema)
+        return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def fit(
@@ -150,13 +152,14 @@ def fit(
     kind = F.when(learn_from, fold).otherwise(SCORED)
     blocks = pack(docs.select(doc_id.alias("doc_id"), or_empty(text_column).alias("text"), kind.alias("kind")))
 
-    seen = map_batches(blocks.where(F.col("kind") != SCORED), _block_vocabularies, "token long, count long, retained long")
+    training = blocks.where(F.col("kind") != SCORED)
+    seen = map_batches(training, _block_vocabularies, "token long, count long, retained long")
     sizes = seen.select(F.count_distinct("token"), F.sum("count"), F.sum("retained"))
     vocabulary, total, retained = (size or 0 for size in stage(sizes).first())
 
     counted, held_out = blocks, blocks.where(F.col("kind") == DELETED)
     for length in range(1, order + 1):
-        census = Census(partial(_observe, order=length), {"retained": np.add, "deleted": np.add}, BYTES_PER_TOKEN)
+        census = Census(partial(_observe, order=length), dict.fromkeys(_FOLDS, np.add), BYTES_PER_TOKEN)
         totals = census.totals(blocks, f"order{length}")
         counted, held_out = counted.join(totals, "block"), held_out.join(totals, "block")
     return InterpolatedModel(counted, total, vocabulary, _learn_weights(held_out, order, retained, vocabulary))

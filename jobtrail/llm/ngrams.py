@@ -50,7 +50,9 @@ class Tokens:
         return np.add.reduceat(values, self.offsets[:-1])
 
 
-def estimates(tokens: Tokens, counts: Sequence[np.ndarray], total: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+def estimates(
+    tokens: Tokens, counts: Sequence[np.ndarray], total: int, vocabulary: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each token's bucket, and its uniform, unigram, bigram and further probabilities as a row each.
 
     `counts[k]` is the count of the n-gram of order k + 1 that ends at each token. Its context is the shorter

@@ -69,12 +69,10 @@ def assign_shards(rows: DataFrame, table: ShardTable, keys: Sequence[str] = ("do
     a shard whatever else they hold. An empty table gives an empty result.
     """
     slot = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(table.slots)).cast("int")
-    given = Passengers(rows.select("*", slot))
+    given = Passengers(rows.select("*", slot.alias("slot")))
     placed = given.rows.join(F.broadcast(table.frame(rows.sparkSession)), F.col(given.seats[-1]) == F.col("slot"))
-    others = [
-        F.col(seat).alias(name) for seat, name in zip(given.seats, rows.columns) if name.lower() not in ("slot", "shard")
-    ]
-    return placed.select(*others, "slot", "shard")
+    others = given.seats_except("slot", "shard")
+    return placed.select(*others, "slot", "shard").toDF(*others.values(), "slot", "shard")
 
 
 def write_shards(rows: DataFrame, path: str, table: ShardTable, keys: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -122,11 +122,17 @@ class PieceModel:
         ids, offsets = np.delete(ids, silent), offsets - np.searchsorted(silent, offsets)
         ids[offsets[:-1][np.diff(offsets) > 0]] += size
         data, ends = joined_bytes(self._surfaces.take(ids))
-        raw = cut_bytes(data, ends[offsets])
-        try:
-            return raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([_ESCAPED_BYTE.sub("\ufffd", text.decode(errors="surrogateescape")) for text in raw.to_pylist()])
+        # No character is made of bytes from both sides of a control id.
+        borders = np.sort(np.concatenate([offsets, silent - np.arange(len(silent))]))
+        data, ends = joined_bytes(_repaired(cut_bytes(data, ends[borders])))
+        return cut_bytes(data, ends[np.searchsorted(borders, offsets)]).view(pa.string())
+
+
+def _repaired(raw: pa.Array) -> pa.Array:
+    try:
+        return raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([_ESCAPED_BYTE.sub("\ufffd", text.decode(errors="surrogateescape")) for text in raw.tolist()])
 
 
 def _encode(batches: Batches, model: Broadcast, and_decode: bool) -> Batches:

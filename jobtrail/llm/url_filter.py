@@ -92,7 +92,8 @@ def _suffix(name: str) -> Column:
 
 def _suffix_statistics(labelled: DataFrame) -> DataFrame:
     """Per suffix, the labelled and the blocked URLs outside each fold."""
-    rows = labelled.select(F.explode(F.array(*map(_suffix, SUFFIXES))).alias("suffix"), _fold().alias("fold"), "blocked")
+    suffix = F.explode(F.array(*map(_suffix, SUFFIXES))).alias("suffix")
+    rows = labelled.select(suffix, _fold().alias("fold"), "blocked")
     outside = [F.col("fold") != fold for fold in range(FOLDS)]
     return rows.groupBy("suffix").agg(
         F.array(*map(F.count_if, outside)).alias("suffix_urls"),
