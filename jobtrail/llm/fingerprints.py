@@ -8,20 +8,41 @@ from pyspark.sql import functions as F
 BITS = 64
 _HALF = BITS // 2
 
+# The votes of one row are first added in lanes of four bits. With this many, none reaches the sign bit.
+FEATURES_PER_ROW = 7
+_NIBBLES = 0x1111111111111111
 
-def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with a `fingerprint` whose bits are those set in over half of the key's `feature` hashes.
+
+def simhash(rows: DataFrame, keys: Sequence[str], features: Sequence[str] = ("feature",)) -> DataFrame:
+    """The keys with a `fingerprint` whose bits are those set in over half of the hashes in a key's `features`.
 
     Null features do not vote, and a key without votes gets zero. Each sum counts two bits, one in either
     half of a long, which keeps the aggregation within generated code and cannot overflow for any one text.
     """
+    tallies = [
+        " + ".join(f"(shiftrightunsigned(coalesce({name}, 0L), {bit}) & {_NIBBLES}L)" for name in features)
+        for bit in range(4)
+    ]
+    present = " + ".join(f"int({name} IS NOT NULL)" for name in features)
+    rows = rows.selectExpr(*keys, f"{present} AS voters", *(f"{text} AS tally{n}" for n, text in enumerate(tallies)))
     lanes = (1 << _HALF) | 1
-    sums = [F.expr(f"sum(shiftrightunsigned(feature, {bit}) & {lanes}L) AS votes{bit}") for bit in range(_HALF)]
-    counted = features.groupBy(*keys).agg(F.count("feature").alias("voters"), *sums)
+    sums = [
+        F.expr(f"sum(shiftrightunsigned(tally{bit % 4}, {bit - bit % 4}) & {15 * lanes}L) AS votes{bit}")
+        for bit in range(_HALF)
+    ]
+    counted = rows.groupBy(*keys).agg(F.sum("voters").alias("voters"), *sums)
     # Adding this to a sum carries into the top bit of each half that holds a majority.
     boost = F.expr(f"({(1 << _HALF - 1) - 1}L - shiftright(voters, 1)) * {lanes}L + {-1 << BITS - 1}L")
     majorities = " | ".join(
         f"shiftleft((shiftrightunsigned(votes{bit} + boost, {_HALF - 1}) & {lanes}L) ^ {1 << _HALF}L, {bit})"
         for bit in range(_HALF)
     )
-    return counted.withColumn("boost", boost).select(*keys, F.expr(f"coalesce({majorities}, 0L) AS fingerprint"))
+    return counted.withColumn("boost", boost).select(*keys, F.expr(f"{majorities} AS fingerprint"))
+
+
+def simhash_of_lists(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """`simhash` over a column of lists of hashes, which are dealt out several to a row."""
+    width = F.expr(f"size({column}) DIV {FEATURES_PER_ROW} + 1").cast("int")
+    features = [f"feature{index}" for index in range(FEATURES_PER_ROW)]
+    shares = (F.slice(column, index * width + 1, width).alias(name) for index, name in enumerate(features))
+    return simhash(rows.select(*keys, F.inline_outer(F.arrays_zip(*shares))), keys, features)
