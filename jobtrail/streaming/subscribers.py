@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from jobtrail.concurrency import concurrently
 from jobtrail.functions.statuses import is_confirmation
 from jobtrail.functions.times import SECOND, shifted
-from jobtrail.model import EVENT_TYPES, STATUS
+from jobtrail.model import EVENT_TYPES, LOGS
 from jobtrail.operators.shards import across_streams
 from jobtrail.operators.subscriptions import ALL, continued_timelines, headline, timelines
 from jobtrail.scratch import materialize
-from jobtrail.skew.keyed import STEP, having_key, skew_join
+from jobtrail.skew.keyed import having_key, skew_join
 from jobtrail.sources.payloads import decode_events
 from jobtrail.sources.tables import KeyedTable
 from jobtrail.sources.warehouse import Warehouse
@@ -20,8 +21,8 @@ from jobtrail.streaming import runner
 _JOB = ["job_id"]
 _CALL = "call_id bigint, job_id string, endpoint string, opened_at timestamp, read_at timestamp, closed_at timestamp"
 _EVENT = """
-    event_type string, entry_id bigint, added_at timestamp, event_id string, event_time timestamp,
-    job_id string, job_type string, status string, current_step string, line string, eos boolean"""
+    event_type string, seq bigint, part int, added_at timestamp, event_id string, event_time timestamp,
+    job_id string, job_type string, status string, source string, current_step string, line string, eos boolean"""
 
 
 def served(store: Warehouse) -> KeyedTable:
@@ -46,17 +47,25 @@ def submitters(requests: DataFrame, opens_after_seconds: int = 30, reads_after_s
 
 
 def _published_events(store: Warehouse) -> DataFrame:
-    """The events of the three streams. Ids are renumbered so that a confirmation directly follows its report."""
+    """The events of the three streams, with a `seq` and `part` that order each stream however late it was published.
+
+    A confirmation directly follows its report, and output that had been parked keeps the place of its chunk.
+    """
     events = across_streams(lambda each: decode_events(store.stream(each).stream(), each))
-    confirms = (F.col("event_type") == STATUS) & is_confirmation(F.col("status"))
-    place = F.when(confirms, 2 * F.col("seq") + 1).otherwise(2 * F.col("entry_id")).alias("entry_id")
-    return events.select(
-        "event_type", place, "added_at", "event_id", "event_time", *STEP, "status", "current_step", "line", "eos"
-    )
+    follows_its_cause = (F.col("event_type") == LOGS) | is_confirmation(F.col("status"))
+    place = {
+        "seq": F.when(follows_its_cause, F.col("seq")).otherwise(F.col("entry_id")),
+        "part": F.when(follows_its_cause, F.col("part")).otherwise(-1),
+    }
+    return events.withColumns(place).select(*StructType.fromDDL(_EVENT).names)
 
 
 def _by_type(events: DataFrame) -> dict[str, DataFrame]:
-    return {each: events.where(F.col("event_type") == each) for each in EVENT_TYPES}
+    """Each stream's events, with an `entry_id` that rises with their place. Two runtimes merge by arrival."""
+    order = [F.when(F.col("source").isNotNull(), F.col("added_at")), "source", "seq", "part"]
+    ordered = events.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ordered.withColumn("entry_id", F.monotonically_increasing_id()))
+    return {each: placed.where(F.col("event_type") == each) for each in EVENT_TYPES}
 
 
 def _serve_batch(store: Warehouse, calls: DataFrame, events: DataFrame) -> None:
