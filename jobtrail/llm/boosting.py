@@ -99,15 +99,20 @@ def _binned(sample: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     return sample.groupBy(*centres).agg(F.count("*").alias("_rows"), F.count_if("_label").alias("_positives"))
 
 
-def train(rows: DataFrame, features: Sequence[str], label: str, key: str, boosting: Boosting = Boosting()) -> Ensemble:
+def draw_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, chosen by the hash of `key`. Tasks pass on only about their share of them."""
+    share = rows.where(F.pmod(F.xxhash64(key), F.lit(rows.count() or 1)) < max_rows)
+    return share.orderBy(F.xxhash64(key), *rows.columns).limit(max_rows)
+
+
+def train(rows: DataFrame, features: Sequence[str], label: str, boosting: Boosting = Boosting()) -> Ensemble:
     """Fit the boolean `label` from numeric `features` without nulls, by Newton steps on the logistic loss.
 
-    The sample is the rows with the least hashes of `key`. Each level of each tree is one aggregation, of at most
-    leaves x features x bins rows. With no rows or one class there are no trees, only the smoothed base rate.
+    Each level of each tree is one aggregation, which gives at most leaves x features x bins rows. With no rows or
+    one class there are no trees, only the smoothed base rate.
     """
     with scratch_scope():
-        drawn = rows.orderBy(F.xxhash64(key), label).limit(boosting.max_rows)
-        sample = stage(drawn.select(*(F.col(name).cast("double") for name in features), F.col(label).alias("_label")))
+        sample = stage(rows.select(*(F.col(name).cast("double") for name in features), F.col(label).alias("_label")))
         total, positives = sample.select(F.count("*"), F.count_if("_label")).first()
         model = Ensemble(log((positives + 1) / (total - positives + 1)))
         if not 0 < positives < total:

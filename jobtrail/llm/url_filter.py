@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.binding import let
-from jobtrail.llm.boosting import Boosting, Ensemble, train
+from jobtrail.llm.boosting import Boosting, Ensemble, draw_sample, train
 from jobtrail.llm.columns import ascii_lower, or_empty
 from jobtrail.llm.staging import stage
 from jobtrail.skew.keyed import skew_join
@@ -137,7 +137,8 @@ def fit_classifier(
     parsed = stage(_with_parts(rows.where("blocked IS NOT NULL")))
     statistics = stage(_suffix_statistics(parsed))
     base_rate = parsed.select(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0
-    ensemble = train(_with_features(parsed, statistics, base_rate), FEATURES, "blocked", "url", boosting)
+    sample = draw_sample(parsed, "url", boosting.max_rows)
+    ensemble = train(_with_features(sample, statistics, base_rate), FEATURES, "blocked", boosting)
     return UrlClassifier(ensemble, statistics, base_rate)
 
 
