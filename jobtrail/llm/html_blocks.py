@@ -67,7 +67,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between block borders, with single spaces, and the share of it that lies in links."""
+    """A run of text between block borders, with single spaces, and the share of it in links or inline furniture."""
 
     text: str
     link_density: float
@@ -126,7 +126,8 @@ class _Reader:
             return
         outer, box, role = self._open[-1], self._boxes[-1], _role(tag, attributes)
         element = Element(tag, role, box, box.depth + 1, outer.hidden or role == HIDDEN)
-        element.linked = outer.linked or (tag == "a" and "href" in attributes.lower())
+        is_link = tag == "a" and "href" in attributes.lower()
+        element.linked = outer.linked or is_link or (role == FURNITURE and not is_box)
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_box:

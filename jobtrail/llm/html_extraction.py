@@ -40,6 +40,9 @@ IN_ARTICLE, BESIDE_ARTICLE, IN_FURNITURE = 3.0, -4.0, -16.0
 ADJACENCY, PROXIMITY = 1.5, 0.75
 FAR = 8
 
+# In choosing a page's core: how many times marked prose and the headline's story count, and a story's least length.
+MARKED_BONUS, STORY_BONUS, STORY_CHARS = 4, 8, 100
+
 # Costs are rounded to this many parts, so that the flow is exact.
 RESOLUTION = 1000
 
@@ -47,10 +50,16 @@ RESOLUTION = 1000
 _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 
 
-def _claim(element: Element, prose: float) -> tuple[bool, float]:
-    """An element's claim to be the core. Holding the headline speaks for it against longer reader comments."""
-    leads = element.has_headline and element.parent is not None and element.chars < element.parent.chars
-    return element.has_headline and element.tag == "article", prose * (3 if leads else 1)
+def _story_of_headline(page: Page, blocks: list[Block]) -> Element | None:
+    """The smallest part of the page that holds the headline and a good deal more, unless that is all of it."""
+    headlines = [block for block in blocks if block.element.tag == "h1" and block.link_density < 1]
+    if not headlines:
+        return None
+    headline = max(headlines, key=lambda block: (page.title.startswith(block.text), len(block.text)))
+    story = headline.element
+    while story.parent and story.chars < len(headline.text) + STORY_CHARS:
+        story = story.parent
+    return story if story.chars < page.elements[0].chars else None
 
 
 class _Layout:
@@ -60,33 +69,41 @@ class _Layout:
         root = page.elements[0]
         self.container: dict[Element, Element] = {root: root}
         self.furniture: dict[Element, Element | None] = {root: None}
-        article: dict[Element, Element | None] = {root: None}
+        self.article: dict[Element, Element | None] = {root: None}
         for element in page.elements[1:]:
-            parent = element.parent
-            # A form, or a class such as 'sidebar-layout', may wrap the whole page.
-            holds_most = element.has_headline and element.tag != "header" and 2 * element.chars > root.chars
-            is_furniture = element.role == FURNITURE and not (element.has_main or holds_most)
-            is_article = element.role == ARTICLE and not (article[parent] and article[parent].tag == "article")
-            self.container[element] = self.container[parent] if element.tag in _TEXT_TAGS else element
-            self.furniture[element] = self.furniture[parent] or (element if is_furniture else None)
-            article[element] = element if is_article else article[parent]
-
-        prose: dict[Element, float] = defaultdict(float)
-        for block in page.blocks:
-            if not self.furniture[block.element]:
-                container, weight = self.container[block.element], len(block.text) * (1 - block.link_density)
-                if marked := article[container]:
-                    prose[marked] += 4 * weight
-                else:
-                    prose[container] += weight
-                    prose[container.parent or root] += weight / 2
-        core = max(prose, key=lambda element: _claim(element, prose[element]), default=root)
+            self._inherit(element, root.chars)
+        core = self._core_of(page)
         self.is_marked = core.role == ARTICLE
         self.core = {core}
         for element in page.elements:
             if element.parent in self.core:
                 self.core.add(element)
 
+    def _inherit(self, element: Element, page_chars: int) -> None:
+        parent, outer = element.parent, self.article[element.parent]
+        # A form, or a class such as 'sidebar-layout', may wrap the whole page.
+        holds_most = element.has_headline and element.tag != "header" and 2 * element.chars > page_chars
+        is_furniture = element.role == FURNITURE and not (element.has_main or holds_most)
+        is_article = element.role == ARTICLE and not (outer and outer.tag == "article")
+        self.container[element] = self.container[parent] if element.tag in _TEXT_TAGS else element
+        self.furniture[element] = self.furniture[parent] or (element if is_furniture else None)
+        self.article[element] = element if is_article else outer
+
+    def _core_of(self, page: Page) -> Element:
+        """Standing under the headline speaks for a part of the page, against longer reader comments."""
+        root, blocks = page.elements[0], [block for block in page.blocks if not self.furniture[block.element]]
+        prose: dict[Element, float] = defaultdict(float)
+        for block in blocks:
+            container, weight = self.container[block.element], len(block.text) * (1 - block.link_density)
+            if marked := self.article[container]:
+                prose[marked] += MARKED_BONUS * weight
+            else:
+                prose[container] += weight
+                prose[container.parent or root] += weight / 2
+        if (story := _story_of_headline(page, blocks)) in prose:
+            prose[story] *= STORY_BONUS
+        return max(prose, key=lambda each: (each.has_headline and each.tag == "article", prose[each]), default=root)
+
     def markup_odds(self, block: Block, is_headline: bool) -> float:
         """What the markup alone says about a block."""
         furniture = self.furniture[block.element]

@@ -34,6 +34,9 @@ LAYOUTS = {
     f"<section class='comments'><article>{CHATTER}</article></section></article>",
     "wrapped": f"<form><div class='sidebar-layout'><div>{LINKS}</div><div class=content>{H1}{BODY}</div></div></form>",
     "unmarked": f"<div>{LINKS}</div><div>{H1}{BODY}</div><div><div>{NOTICE}</div>{LINKS}</div>",
+    "unmarked comments": f"<div><h1><a href='/'>Site</a></h1>{LINKS}</div><div><div class=x1>{H1}{BODY}</div>"
+    f"<div class=x2>{CHATTER}</div><div class=x3><p>{NOTICE}</div></div>",
+    "unmarked sections": f"<div>{LINKS}</div><div><div>{H1}</div>{BODY.replace('p>', 'div>')}</div><p>{NOTICE}",
     "table": f"<TABLE><TR><TD>{LINKS}<TD>{H1}{'<BR><BR>'.join(PARAGRAPHS)}<TR><TD>&copy; Site</TABLE>",
     "unclosed": f"<nav>{LINKS}</nav><article>{H1}" + "".join(f"<p><b>{text}" for text in PARAGRAPHS),
 }
