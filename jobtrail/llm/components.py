@@ -38,14 +38,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     no task gathers them. The number of passes grows with the logarithm of a component's size.
     """
 
-    def contract() -> DataFrame:
+    def shrink() -> DataFrame:
         ordered = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         edges = stage(ordered)
         while not _are_stars(edges):
             edges = stage(_small_star(_large_star(edges)))
         return edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
-    return stage_outcome(links.sparkSession, contract)
+    return stage_outcome(links.sparkSession, shrink)
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:

@@ -159,9 +159,9 @@ def remove_repeats(
     input. `removed` lists the maximal runs as (start, end) in UTF-8 bytes, `kept` holds the other bytes, and
     `text` is `kept` with U+FFFD for any character that was cut in two. `crowd` only shapes the work.
 
-    A null text is empty, and texts may be of any length. Rows equal in id and text are one document and get the
-    same result; other ties in id are broken by a hash of the text. A row without an id is left alone. Other
-    columns are ignored, and an empty table gives an empty result.
+    Ids are integers. A null text is empty, and texts may be of any length. Rows equal in id and text are one
+    document and get the same result; other ties in id are broken by a hash of the text. A row without an id is
+    left alone. Other columns are ignored, and an empty table gives an empty result.
     """
     documents = _as_bytes(docs, id_column, text_column)
     repeats = stage_outcome(docs.sparkSession, lambda: _repeats_per_document(documents, min_length, crowd))
