@@ -81,6 +81,8 @@ def _start(service: str, data: Telemetry, store: Warehouse, options: argparse.Na
             return consumers.consume_logs_through_outages(store.stream(LOGS).entry_stream(), store, every=every)
         case "orchestrator":
             return consumers.orchestrate(data, store.stream(STATUS).entry_stream(), store, every)
+        case "request-sender":
+            return control.send_requests(store, resolve_name(options.control_plane), every)
     return control.time_cleanups(store)
 
 
@@ -88,6 +90,7 @@ def _run(options: argparse.Namespace) -> None:
     store = _warehouse(options)
     data = Telemetry(store.spark, options.telemetry, namespace=options.namespace, patience_seconds=options.patience)
     chosen = [service for service in SERVICES if service in (options.services or SERVICES)]
+    chosen += ["request-sender"] if options.control_plane else []
     if options.every:
         timers = [control.time_releases(data, store, options.every)] if "status-forwarder" in chosen else []
         runner.finish(*timers, *(_start(service, data, store, options) for service in chosen))
@@ -177,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "Run some services, or all, until they have caught up or for good.")
     run.add_argument("services", nargs="*", choices=SERVICES, metavar="SERVICE", help=", ".join(SERVICES))
     run.add_argument("--namespace", default="default", help="the Kubernetes namespace of the workers")
+    run.add_argument("--control-plane", metavar="MODULE:FUNCTION", help="also hand the outbox's requests to this")
     run.add_argument("--patience", type=float, default=PATIENCE_SECONDS, help="seconds that a feed may lag behind")
 
     load = command("ingest", _ingest, "Turn the runtimes' own JSON into typed feeds under WAREHOUSE/feeds.")

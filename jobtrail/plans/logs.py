@@ -52,16 +52,16 @@ def log_outage_recovery(
     data, store = Telemetry(spark, folder), Warehouse.temporary(spark)
     finish(consumers.consume_logs_through_outages(data.entry_stream(LOGS), store, delivery.closed_between(*outage)))
 
-    def survey(moment: str) -> list[DataFrame]:
+    def take_stock(moment: str) -> list[DataFrame]:
         maintenance.record_metrics(store, f"{moment} recovery")
         return [
             store.log_index.read().select(*STEP, F.lit(f"lines_{moment}").alias("fact")),
             store.flush_markers.read().select(*STEP, F.lit(f"marked_{moment}").alias("fact")),
         ]
 
-    before, pending = survey("before"), recovery.aged(store.pending(LOGS).read(), now)
+    before, pending = take_stock("before"), recovery.aged(store.pending(LOGS).read(), now)
     recovered = delivery.reclaim(store, data.entries(LOGS), pending, LOGS, now, recovery.REGARDLESS_OF_IDLE_TIME)
-    facts = union_all([*before, recovered.select(*STEP, F.lit("pending").alias("fact")), *survey("after")])
+    facts = union_all([*before, recovered.select(*STEP, F.lit("pending").alias("fact")), *take_stock("after")])
     return facts.groupBy(*STEP).agg(
         *(F.count_if(F.col("fact") == name).alias(name) for name in ("pending", "lines_before", "lines_after")),
         *(F.bool_or(F.col("fact") == name).alias(name) for name in ("marked_before", "marked_after")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobtrail import cli, lookups
 from jobtrail.model import ERRORED, JOB_TYPES, SUCCEEDED
 from jobtrail.operators.flushing import CleanupPolicy
-from jobtrail.streaming.control import ControlLoop
+from jobtrail.streaming.control import ControlLoop, sent_requests
 from tests.landing import DOCKER_WORKER, request
 from tests.support import physical_plan, rows
 
@@ -81,7 +81,8 @@ def test_the_command_line_runs_the_services_and_answers_lookups(landing, store,
     plane = InstantContainers(landing, failing=["a"])
     plane.run("a", "plugin")
     plane.run("a", "delete")
-    command("run", "--telemetry", landing.path, "--patience", "0")
+    command("run", "--telemetry", landing.path, "--patience", "0", "--control-plane", "tests.support:rows")
+    assert sent_requests(store).read().count() == 2 + len(JOB_TYPES)
 
     assert [step["status"] for step in command("show", "status", "a")] == [ERRORED, SUCCEEDED]
     assert [state["status"] for job in "aA" for state in command("show", "workflow", job)] == [ERRORED, "not_found"]

@@ -25,7 +25,7 @@ def comparisons(request, spark, tangle):
         return assert_matches_sql(QUERIES[name](spark, folder), name, folder)
 
     selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
-    with settings(spark, changes), ThreadPoolExecutor(4) as pool:
+    with settings(spark, changes), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(compare, name) for name in sorted(selected)}
         pool.shutdown(cancel_futures=True)
 

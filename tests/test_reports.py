@@ -164,7 +164,7 @@ def results(spark, tmp_path_factory):
     def result(name):
         return rows(ready_made_queries()[name](spark, landing.path), *EXPECTED[name][0].split())
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(result, name) for name in EXPECTED}
 
 

@@ -85,7 +85,7 @@ def interrupted(request, spark, tmp_path_factory):
         return assert_matches_sql(query(spark, landing.path), name, landing.path)
 
     selected = [test.callspec.params["name"] for test in request.session.items if "interrupted" in test.fixturenames]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         patch.setattr(Warehouse, "temporary", lambda spark: own_store.get())
         patch.setattr(Table, "_publish", crashing)
         return {name: pool.submit(run, name, tmp_path_factory.mktemp("restart")) for name in selected}
