@@ -111,9 +111,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page: by `URL_RULES`, or else by trees trained on the URLs that those decide."""
+    """Allow or block every page: by `URL_RULES`, or else by trees trained on hosts with unwanted words."""
     pages = read_table(spark, folder, "pages")
-    classifier = url_filter.fit_classifier(url_filter.label_by_rules(pages, URL_RULES))
+    classifier = url_filter.fit_classifier(url_filter.label_by_words(pages))
     return url_filter.judge_urls(pages, classifier, URL_RULES)
 
 

@@ -15,10 +15,14 @@ from jobtrail.skew.keyed import skew_join
 ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
-# The endings that statistics are kept on: the host's last label, its last two, and the path's file extension.
+# Words by which a host gives itself away as adult content, gambling, drug selling, spam or advertising.
+UNWANTED_WORDS = "adult porn xxx bets betting casino poker pills viagra spam ads adserver".split()
+
+# The endings that statistics are kept on: the host's last one, two and three labels, and the path's file extension.
 SUFFIXES = {
     "tld": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
+    "site": "substring_index(host, '.', -3)",
     "extension": r"lower(regexp_extract(path, '\\.([^./]*)$', 1))",
 }
 
@@ -120,10 +124,11 @@ class UrlClassifier:
     base_rate: float
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url") -> DataFrame:
-    """(url, blocked) for the URLs that the rules decide: labels for a classifier that judges the others alike."""
-    ruled = _with_rule(_with_parts(pages.select(or_empty(url_column).alias("url"))), rules)
-    return ruled.where("verdict IS NOT NULL").select("url", (F.col("verdict") == BLOCK).alias("blocked"))
+def label_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS, url_column: str = "url") -> DataFrame:
+    """(url, blocked) for every row, by whether the host has one of the `words`: labels where there are no better."""
+    parsed = _with_parts(pages.select(or_empty(url_column).alias("url")))
+    blocked = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    return parsed.select("url", blocked.alias("blocked"))
 
 
 def fit_classifier(

@@ -58,7 +58,7 @@ def test_rules_and_odd_urls(spark):
     untrained = url_filter.fit_classifier(frame(spark, [], LABELLED))
     verdicts = url_filter.judge_urls(pages, untrained, URL_RULES).drop("block_probability")
     assert sorted(rows(verdicts), key=str) == sorted(((key, *case[1:]) for key, case in table), key=str)
-    assert rows(url_filter.label_by_rules(pages, URL_RULES).groupBy("blocked").count()) == [(False, 4), (True, 4)]
+    assert rows(url_filter.label_by_words(pages, ["www", "my"]).where("blocked"), "url") == [(cases[4][0],)]
     assert url_filter.judge_urls(pages.limit(0), untrained).count() == 0
 
 
