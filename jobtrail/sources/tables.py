@@ -125,7 +125,8 @@ class Table:
         """Add rows. Columns that the table does not have are left out."""
         with self._lock:
             if not self._has_batch(seen := self._published()):
-                self._publish(self._arranged(rows), self._batch or "write", self._compacted(seen))
+                label = self._batch or f"write-{uuid.uuid4().hex[:8]}"
+                self._publish(self._arranged(rows), label, self._compacted(seen))
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> None:
         """Add the `absent` ones among rows."""
