@@ -74,7 +74,7 @@ def _join_subtries(batches: Batches, depth: int, max_distance: int) -> Batches:
         for same, a, b in zip(batch["same"].to_pylist(), batch["a_values"], batch["b_values"]):
             left = BitTrie(a.values.to_numpy())
             right = left if same else BitTrie(b.values.to_numpy())
-            values = left.values if same else np.concatenate([left.values, right.values])
+            values = left.values if same else np.sort(np.concatenate([left.values, right.values]))
             links = spanning_links(values, near_pairs(left, right, depth, max_distance))
             yield pa.record_batch([end.view(np.int64) for end in links], names=["a", "b"])
 
