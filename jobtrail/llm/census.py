@@ -20,6 +20,7 @@ from jobtrail.llm.staging import stage
 
 BLOCK_BYTES = 2 << 20
 KEYS_PER_SHARD = 1 << 20
+_ESCAPE = 255
 
 # Rows of a megabyte each, compressed already, need small row groups to be read in little memory.
 BULKY_ROWS = {
@@ -85,6 +86,21 @@ def key_numbers(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def _narrowed(name: str, values: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Stretches of int64 values at a byte each. The few that do not fit follow in a second column."""
+    small = np.minimum(values.view(np.uint64), _ESCAPE).astype(np.uint8)
+    large = np.flatnonzero(small == _ESCAPE)
+    return {name: cut_bytes(small, offsets), f"{name}_large": cut_bytes(values[large], np.searchsorted(large, offsets))}
+
+
+def measure(table: pa.Table, name: str) -> np.ndarray:
+    """The int64 values of one measure, such as the totals of a block's keys in key order."""
+    small = joined_bytes(table[name])[0]
+    values = small.astype(np.int64)
+    values[small == _ESCAPE] = joined_bytes(table[f"{name}_large"])[0].view(np.int64)
+    return values
+
+
 @dataclass(frozen=True)
 class Census:
     """What to total. `observe(texts, kind)` gives a block's evenly hashed uint64 keys, and for each of the
@@ -95,11 +111,11 @@ class Census:
     bytes_per_key: float
 
     def totals(self, blocks: DataFrame, name: str = "totals") -> DataFrame:
-        """For each block that has keys, a frozen table of their totals over all blocks, in key order."""
+        """For each block that has keys, a frozen table of their totals over all blocks; see `measure`."""
         keys = (blocks.select(F.sum("n_bytes")).first()[0] or 0) / self.bytes_per_key
         tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards = tasks * (1 + int(keys / KEYS_PER_SHARD / tasks))
-        measures = ", ".join(f"{measure} binary" for measure in self.reducers)
+        measures = ", ".join(f"{each} binary, {each}_large binary" for each in self.reducers)
         ask = partial(self._ask, shards=shards)
         asked = map_batches(blocks, ask, f"shard int, block long, keys binary, {measures}")
         dealt = asked.repartitionById(tasks, "shard")
@@ -113,23 +129,25 @@ class Census:
             if not len(keys):
                 continue
             order, starts = sorted_runs(keys)
-            reduced = {"keys": keys[order[starts]]}
-            reduced |= {name: reduce.reduceat(values[name][order], starts) for name, reduce in self.reducers.items()}
-            owners = (((reduced["keys"] >> 32) * shards) >> 32).astype(np.int32)
+            distinct = keys[order[starts]]
+            owners = (((distinct >> 32) * shards) >> 32).astype(np.int32)
             cuts = run_starts(owners)
-            parts = {name: cut_bytes(column, np.append(cuts, len(owners))) for name, column in reduced.items()}
-            yield pa.record_batch({"shard": owners[cuts], "block": pa.repeat(row["block"], len(cuts)), **parts})
+            offsets = np.append(cuts, len(owners))
+            asked = {"shard": owners[cuts], "block": pa.repeat(row["block"], len(cuts))}
+            asked["keys"] = cut_bytes(distinct, offsets)
+            for name, reduce in self.reducers.items():
+                asked |= _narrowed(name, reduce.reduceat(values[name][order], starts), offsets)
+            yield pa.record_batch(asked)
 
     def _answer(self, asked: pa.Table) -> pa.Table:
         keys, offsets = joined_bytes(asked["keys"])
         order, starts = sorted_runs(keys.view(np.uint64))
-        numbers, answers = key_numbers(order, starts), asked.select(["shard", "block"])
+        numbers, answers = key_numbers(order, starts), {"shard": asked["shard"], "block": asked["block"]}
         for name, reduce in self.reducers.items():
-            totals = reduce.reduceat(joined_bytes(asked[name])[0].view(np.int64)[order], starts)
-            answers = answers.append_column(name, cut_bytes(totals[numbers], offsets // totals.itemsize))
-        return answers
+            totals = reduce.reduceat(measure(asked, name)[order], starts)
+            answers |= _narrowed(name, totals[numbers], offsets // totals.itemsize)
+        return pa.table(answers)
 
     def _gather(self, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
-        totals = pa.table({name: joined_bytes(answers[name])[0].view(np.int64) for name in self.reducers})
+        totals = answers.sort_by("shard").drop_columns(["shard", "block"])
         return pa.table({"block": answers["block"][:1], "totals": [freeze(totals)]})

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.llm.batches import Batches, map_batches, map_groups
-from jobtrail.llm.census import Census, each_row, key_numbers, pack, sorted_runs, thaw
+from jobtrail.llm.census import Census, each_row, key_numbers, measure, pack, sorted_runs, thaw
 from jobtrail.llm.columns import or_empty
 from jobtrail.llm.ngrams import OCTAVES, Tokens, estimates, even_weights, mixture_weights
 from jobtrail.llm.staging import stage
@@ -43,7 +43,7 @@ def _token_counts(row: dict, tokens: Tokens, order: int, folds: tuple[str, ...])
     counts = []
     for length in range(1, order + 1):
         totals = thaw(row[f"order{length}"])
-        counts.append(sum(totals[fold].to_numpy() for fold in folds)[key_numbers(*sorted_runs(tokens.ngrams(length)))])
+        counts.append(sum(measure(totals, fold) for fold in folds)[key_numbers(*sorted_runs(tokens.ngrams(length)))])
     return counts
 
 
@@ -138,7 +138,7 @@ def fit(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> InterpolatedModel:
-    """Learn from the rows where `learn_from` is true. One of `folds` folds of them, by id, sets the weights.
+    """Learn from the rows where `learn_from` is true. One of `folds` folds, by integer id, sets the weights.
 
     Tokens are the words between ASCII white space, A to Z lower-cased, and one end token; a null or empty text
     is that token alone. Repeated rows count each time, and a null id is an id like any other. Texts of any

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.batches import Batches, cut_bytes, joined_bytes, map_batches, offsets_of, ranges, run_starts
-from jobtrail.llm.census import Census, each_row, key_numbers, pack, sorted_runs, thaw
+from jobtrail.llm.census import Census, each_row, key_numbers, measure, pack, sorted_runs, thaw
 from jobtrail.llm.columns import DOCUMENT
 from jobtrail.llm.hashing import minimizers, scrambled
 from jobtrail.llm.staging import stage, stage_outcome
@@ -66,11 +66,11 @@ def _cut_pieces(batches: Batches, window: int, anchor: int, crowd: int) -> Batch
         texts, totals = thaw(row["texts"]), thaw(row["totals"])
         runs = _Runs(texts, window, anchor)
         numbers = key_numbers(*sorted_runs(runs.anchors))
-        counts = totals["count"].to_numpy()[numbers]
+        counts = measure(totals, "count")[numbers]
         shared = np.flatnonzero(counts > 1)
         if not len(shared):
             continue
-        zones, crowded = totals["zone"].to_numpy()[numbers[shared]], counts[shared] > crowd
+        zones, crowded = measure(totals, "zone")[numbers[shared]], counts[shared] > crowd
         touching = (runs.firsts[shared[1:]] == runs.ends[shared[:-1]]) & (np.diff(runs.rows[shared]) == 0)
         joined = touching & (zones[1:] == zones[:-1]) & ~crowded[1:] & ~crowded[:-1]
         heads, tails = np.append(True, ~joined), np.append(~joined, True)
