@@ -38,11 +38,3 @@ def simhash(rows: DataFrame, keys: Sequence[str], features: Sequence[str] = ("fe
         for bit in range(_HALF)
     )
     return counted.withColumn("boost", boost).select(*keys, F.expr(f"{majorities} AS fingerprint"))
-
-
-def simhash_of_lists(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """`simhash` over a column of lists of hashes, which are dealt out several to a row."""
-    width = F.expr(f"size({column}) DIV {FEATURES_PER_ROW} + 1").cast("int")
-    features = [f"feature{index}" for index in range(FEATURES_PER_ROW)]
-    shares = (F.slice(column, index * width + 1, width).alias(name) for index, name in enumerate(features))
-    return simhash(rows.select(*keys, F.inline_outer(F.arrays_zip(*shares))), keys, features)
