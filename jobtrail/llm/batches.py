@@ -35,13 +35,17 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Tabl
     return rows.groupBy(key).applyInArrow(lambda group: function(group), schema)
 
 
+def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive slices of items whose `lengths` add up to at most `size` and one more item."""
+    starts = run_starts(offsets_of(lengths)[:-1] // size).tolist()
+    return map(slice, starts, [*starts[1:], len(lengths)])
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
-    """The same rows in batches whose `column` holds at most `size` bytes and one more row."""
+    """The same rows in `portions` by the bytes of `column`."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = run_starts(offsets_of(lengths)[:-1] // size)
-        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-            yield batch.slice(start, end - start)
+        for some in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size):
+            yield batch[some]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

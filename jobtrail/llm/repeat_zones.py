@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtrail.llm.batches import Batches, cut_bytes, joined_bytes, map_batches, offsets_of, ranges, run_starts
+from jobtrail.llm.batches import Batches, cut_bytes, joined_bytes, map_batches, offsets_of, portions, ranges, run_starts
 from jobtrail.llm.census import Census, each_row, key_numbers, measure, pack, sorted_runs, thaw
 from jobtrail.llm.columns import DOCUMENT
 from jobtrail.llm.hashing import minimizers, scrambled
@@ -28,6 +28,7 @@ from jobtrail.skew.keyed import first_per_key, union_all
 
 # A document gives its name to a zone for each stretch of this many bytes.
 ZONE_BYTES = 1 << 15
+PORTION_BYTES = 1 << 20
 
 # Where a text lies. If it is part of a piece that has mirrors, `model` names that piece, which starts at `model_start`.
 ORIGIN = "doc_id long, text_hash long, model binary, model_start long"
@@ -76,10 +77,13 @@ def _cut_pieces(batches: Batches, window: int, anchor: int, crowd: int) -> Batch
         heads, tails = np.append(True, ~joined), np.append(~joined, True)
         firsts = runs.firsts[shared[heads]]
         lengths = runs.ends[shared[tails]] - firsts + window - 1
-        pieces = texts.select(ORIGIN_COLUMNS).take(runs.rows[shared[heads]])
-        pieces = pieces.append_column("start", pa.array(runs.starts[shared[heads]]))
-        pieces = pieces.append_column("text", cut_bytes(runs.data[ranges(firsts, lengths)], offsets_of(lengths)))
-        yield from pieces.append_column("zone", pa.array(zones[heads], mask=crowded[heads])).to_batches()
+        leaders, zones = shared[heads], pa.array(zones[heads], mask=crowded[heads])
+        # Pieces overlap, so together they may be a hundred times their block.
+        for some in portions(lengths, PORTION_BYTES):
+            text = cut_bytes(runs.data[ranges(firsts[some], lengths[some])], offsets_of(lengths[some]))
+            pieces = texts.select(ORIGIN_COLUMNS).take(runs.rows[leaders[some]])
+            pieces = pieces.append_column("start", pa.array(runs.starts[leaders[some]])).append_column("text", text)
+            yield from pieces.append_column("zone", zones[some]).to_batches()
 
 
 def _pieces(texts: DataFrame, window: int, anchor: int, crowd: int) -> DataFrame:

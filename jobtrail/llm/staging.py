@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.scratch import scratch_folder, scratch_scope
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is staged, Spark frees its shuffles as soon as it is written and sends Python small batches.
+STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
 
 
 def _write(rows: DataFrame, folder: str, options: Mapping[str, str]) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in STAGING_SETTINGS}
+    _configure(spark, STAGING_SETTINGS)
     try:
         rows.write.mode("append").options(**options).parquet(folder)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        _configure(spark, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
