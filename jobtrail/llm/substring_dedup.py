@@ -2,7 +2,8 @@
 
 The corpus is dealt into zones that share no window of `min_length` bytes (`repeat_zones`). Each task builds the
 enhanced suffix array of some zones and reads the repeat groups off its interval tree (`suffix_array`). Every
-occurrence of a group but the first is then cut out of its document.
+occurrence of a group but the first is then cut out of its document. To list the groups themselves, those that
+zone borders have cut are put together again (`repeat_chains`).
 """
 
 import hashlib
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.llm.batches import Batches, joined_bytes, map_batches, map_groups, slices
 from jobtrail.llm.columns import DOCUMENT, identity, or_empty
+from jobtrail.llm.repeat_chains import grow_to_maximal
 from jobtrail.llm.repeat_zones import ORIGIN, ORIGIN_COLUMNS, Zones, deal_into_zones
 from jobtrail.llm.staging import stage, stage_outcome
 from jobtrail.llm.suffix_array import suffix_buckets
@@ -102,11 +104,13 @@ def repeat_groups(
 ) -> DataFrame:
     """(group_id, length, doc_id, start) for all occurrences of the maximal repeats of `min_length` bytes or more.
 
-    `group_id` is the SHA-256 of the repeated bytes, and `start` counts UTF-8 bytes from 0. A repeat is maximal
-    within its zone. One that runs over several zones, such as a passage with more than `crowd` copies, comes as
-    a chain of overlapping groups that cover the same bytes. Odd rows count as in `remove_repeats`.
+    `group_id` is the SHA-256 of the repeated bytes, and `start` counts UTF-8 bytes from 0. No listed repeat can
+    grow to either side without losing an occurrence. Every repeated string of `min_length` bytes has its group:
+    the longest repeat that occurs wherever it does. A repeat of which every such string also occurs elsewhere
+    adds no repeated byte, and is listed only if one zone holds it. Odd rows count as in `remove_repeats`.
     """
-    zones = _zones(_as_bytes(docs, id_column, text_column), min_length, crowd)
+    documents = _as_bytes(docs, id_column, text_column)
+    zones = _zones(documents, min_length, crowd)
     schema = f"{ORIGIN}, start long, length long, group_id string"
     found = _per_suffix_array(zones.pieces, partial(_all_occurrences, min_length=min_length), schema)
     for mirrors in reversed(zones.mirrors):
@@ -114,7 +118,7 @@ def repeat_groups(
         modelled = found.selectExpr("model AS mirror_of", "start - model_start AS shift", "length", "group_id")
         mirrored = skew_join(mirrors.drop("length"), modelled.where("mirror_of IS NOT NULL"), ["mirror_of"])
         found = found.unionByName(mirrored.withColumn("start", F.expr("start + shift")).drop("mirror_of", "shift"))
-    return found.select("group_id", "length", "doc_id", "start").distinct()
+    return grow_to_maximal(found.select("group_id", "length", *DOCUMENT, "start"), documents)
 
 
 def _repeats_per_document(documents: DataFrame, min_length: int, crowd: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Maximal repeats and their removal against looking at every substring."""
 
+import os.path
 import random
 from collections import defaultdict
 
@@ -86,9 +87,35 @@ def test_groups_list_every_occurrence(spark):
     assert kept == [data for data, _ in remains(map(bytes.decode, texts), 100)]
 
 
+def grown(texts, places):
+    """(length, places) of the longest string that lies around all of the places."""
+    before = len(os.path.commonprefix([texts[key][:start][::-1] for key, start in places]))
+    after = len(os.path.commonprefix([texts[key][start:] for key, start in places]))
+    return before + after, frozenset((key, start - before) for key, start in places)
+
+
+def test_groups_are_maximal_across_zones(spark):
+    front, middle, back = prose("front", 40), prose("middle", 150), prose("back", 40)
+    passage = f"{front} {middle} {back}"
+    texts = [f"{prose(seed, 9)} {seed}{passage}{seed} {prose(-seed, 9)}" for seed in range(1, 30)]
+    texts = [text.encode() for text in (passage, *texts, f"<{middle}>", f"[{middle}]", "", "short")]
+    table = [(key, text.decode()) for key, text in enumerate(texts)]
+    groups, windows = defaultdict(list), defaultdict(list)
+    docs = documents(spark, [*table, table[0], (None, passage), (99, None)])
+    for group, length, key, start in rows(repeat_groups(docs, crowd=8)):
+        groups[group, length].append((key, start))
+    for key, text in enumerate(texts):
+        for start in range(len(text) - 99):
+            windows[text[start : start + 100]].append((key, start))
+    wanted = {grown(texts, places) for places in windows.values() if len(places) > 1}
+    assert {(length, frozenset(places)) for (_, length), places in groups.items()} == wanted
+    assert [len(places) for (_, length), places in groups.items() if length == len(texts[0])] == [30]
+
+
 def test_odd_rows(spark):
     shared = prose("shared", 30)
     table = [(1, f"{shared}é"), (1, f"{shared}é"), (2, f"{shared}è!"), (None, shared)]
     wanted = [(None, shared), (1, f"{shared}é"), (1, f"{shared}é"), (2, "�!")]
     assert rows(remove_repeats(documents(spark, table), crowd=2), "doc_id", "text") == wanted
     assert remove_repeats(documents(spark, [])).count() == 0
+    assert repeat_groups(documents(spark, [])).count() == 0
