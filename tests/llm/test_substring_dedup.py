@@ -2,6 +2,7 @@
 
 import os.path
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -94,22 +95,42 @@ def grown(texts, places):
     return before + after, frozenset((key, start - before) for key, start in places)
 
 
+def groups_of_windows(texts):
+    """Every repeated string of 100 bytes, grown as far as all its places allow."""
+    windows = defaultdict(list)
+    for key, text in enumerate(texts):
+        for start in range(len(text) - 99):
+            windows[text[start : start + 100]].append((key, start))
+    return {grown(texts, places) for places in windows.values() if len(places) > 1}
+
+
+def listed_groups(spark, table):
+    groups = defaultdict(list)
+    for group, length, key, start in rows(repeat_groups(documents(spark, table), crowd=8)):
+        groups[group, length].append((key, start))
+    return {(length, frozenset(places)) for (_, length), places in groups.items()}
+
+
+def test_every_window_of_a_periodic_or_edited_text_has_its_group(spark):
+    texts = [text.encode() for text in crowded_corpus()]
+    listed = listed_groups(spark, list(enumerate(crowded_corpus())))
+    assert not groups_of_windows(texts) - listed
+    for length, places in listed:
+        key, start = min(places)
+        ahead = re.compile(b"(?=%s)" % re.escape(texts[key][start : start + length]))
+        assert places == {(number, hit.start()) for number, text in enumerate(texts) for hit in ahead.finditer(text)}
+        assert grown(texts, places) == (length, places)
+
+
 def test_groups_are_maximal_across_zones(spark):
     front, middle, back = prose("front", 40), prose("middle", 150), prose("back", 40)
     passage = f"{front} {middle} {back}"
     texts = [f"{prose(seed, 9)} {seed}{passage}{seed} {prose(-seed, 9)}" for seed in range(1, 30)]
     texts = [text.encode() for text in (passage, *texts, f"<{middle}>", f"[{middle}]", "", "short")]
     table = [(key, text.decode()) for key, text in enumerate(texts)]
-    groups, windows = defaultdict(list), defaultdict(list)
-    docs = documents(spark, [*table, table[0], (None, passage), (99, None)])
-    for group, length, key, start in rows(repeat_groups(docs, crowd=8)):
-        groups[group, length].append((key, start))
-    for key, text in enumerate(texts):
-        for start in range(len(text) - 99):
-            windows[text[start : start + 100]].append((key, start))
-    wanted = {grown(texts, places) for places in windows.values() if len(places) > 1}
-    assert {(length, frozenset(places)) for (_, length), places in groups.items()} == wanted
-    assert [len(places) for (_, length), places in groups.items() if length == len(texts[0])] == [30]
+    listed = listed_groups(spark, [*table, table[0], (None, passage), (99, None)])
+    assert listed == groups_of_windows(texts)
+    assert [len(places) for length, places in listed if length == len(texts[0])] == [30]
 
 
 def test_odd_rows(spark):
