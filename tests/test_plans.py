@@ -6,9 +6,11 @@ import pytest
 
 from jobtrail.cli import ready_made_queries
 from jobtrail.model import STATUS
+from jobtrail.operators.subscriptions import first_live_copies
 from jobtrail.plans import logs, runtimes, streams
+from jobtrail.skew import intervals, keyed
 from jobtrail.streaming import runner
-from tests.support import physical_plan, sample_folder
+from tests.support import physical_plan, rows, sample_folder
 
 
 @pytest.mark.parametrize(
@@ -30,6 +32,32 @@ def test_copies_are_dropped_ahead_of_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan
 
 
+def test_many_subscribers_and_many_copies_join_about_as_many_rows_as_they_give(spark, monkeypatch):
+    count, joined = 1000, []
+    subscriptions = spark.range(count).selectExpr(
+        "id AS call_id",
+        "'job' AS job_id",
+        f"'{STATUS}' AS endpoint",
+        "timestamp_seconds(2 * id) AS opened_at",
+        "CAST(NULL AS timestamp) AS closed_at",
+    )
+    copies = spark.range(count).selectExpr(
+        "id AS entry_id",
+        "'job' AS job_id",
+        f"'{STATUS}' AS event_type",
+        "'resent' AS event_id",
+        "timestamp_seconds(2 * id + 1) AS added_at",
+    )
+
+    def counting(*arguments):
+        joined.append((pairs := keyed.skew_join(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(intervals, "skew_join", counting)
+    assert rows(first_live_copies(subscriptions, copies), "call_id", "entry_id") == [(n, n) for n in range(count)]
+    assert max(joined) <= 2 * count
+
+
 @pytest.mark.parametrize("mode", ["append", "update"])
 def test_micro_batches_are_processed_with_adaptive_execution(tangle, store, mode):
     entries, plans = tangle.data.entry_stream(STATUS), []
