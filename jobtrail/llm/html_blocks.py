@@ -30,10 +30,11 @@ ENDED_BY = {
 # Tags, and words in a class, id or role, by which pages mark their furniture and their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog discussion foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookiebar cookies copyright dialog discussion "
+    "disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply respond search share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -47,6 +48,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TRAIT = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 
@@ -58,26 +60,33 @@ class Element:
     role: int
     parent: "Element | None"
     depth: int
+    attributes: str = ""
     hidden: bool = False
     linked: bool = False
+    in_inline_furniture: bool = False
     chars: int = 0
     has_headline: bool = False
     has_main: bool = False
+    has_article: bool = False
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between block borders, with single spaces, and the share of it in links or inline furniture."""
+    """A run of text between block borders, with single spaces, and the share of it in links or inline furniture.
+
+    It `is_furniture` if all of it lies in inline furniture, such as an advert in a span.
+    """
 
     text: str
     link_density: float
     element: Element
+    is_furniture: bool
 
 
 @lru_cache(1 << 12)
 def _role(tag: str, attributes: str) -> int:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    if tag in UNSHOWN_TAGS or "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+    if tag in UNSHOWN_TAGS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return HIDDEN
     if tag in ("html", "body"):
         return PLAIN
@@ -104,18 +113,21 @@ class _Reader:
         self.page = Page()
         self._open, self._boxes, self._open_tags = self.page.elements[:], self.page.elements[:], Counter()
         self._texts: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._own_chars = 0
 
     def text(self, raw: str) -> None:
-        if not self._open[-1].hidden:
+        if not (element := self._open[-1]).hidden:
             self._texts.append(unescape(raw))
-            self._link_chars += len(self._texts[-1].strip()) if self._open[-1].linked else 0
+            chars = len(self._texts[-1].strip())
+            self._link_chars += chars if element.linked else 0
+            self._own_chars += 0 if element.in_inline_furniture else chars
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
-            self.page.blocks.append(Block(text, min(self._link_chars / len(text), 1), self._boxes[-1]))
-            self._boxes[-1].chars += len(text)
-        self._texts, self._link_chars = [], 0
+            box = self._boxes[-1]
+            self.page.blocks.append(Block(text, min(self._link_chars / len(text), 1), box, not self._own_chars))
+            box.chars += len(text)
+        self._texts, self._link_chars, self._own_chars = [], 0, 0
 
     def start(self, tag: str, attributes: str) -> None:
         if is_box := tag in BLOCK_TAGS:
@@ -125,13 +137,16 @@ class _Reader:
         if tag in VOID_TAGS or (tag in UNSHOWN_TAGS and attributes.endswith("/")):
             return
         outer, box, role = self._open[-1], self._boxes[-1], _role(tag, attributes)
-        element = Element(tag, role, box, box.depth + 1, outer.hidden or role == HIDDEN)
+        element = Element(tag, role, box, box.depth + 1, attributes, outer.hidden or role == HIDDEN)
         is_link = tag == "a" and "href" in attributes.lower()
-        element.linked = outer.linked or is_link or (role == FURNITURE and not is_box)
+        # Highlighted source code has spans of class 'comment'.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        element.in_inline_furniture = outer.in_inline_furniture or (role == FURNITURE and not (is_box or in_code))
+        element.linked = outer.linked or is_link or element.in_inline_furniture
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_box:
-            element.has_headline, element.has_main = tag == "h1", tag == "main"
+            element.has_headline, element.has_main, element.has_article = tag == "h1", tag == "main", tag == "article"
             self._boxes.append(element)
             self.page.elements.append(element)
 
@@ -168,4 +183,5 @@ def read_page(html: str) -> Page:
         element.parent.chars += element.chars
         element.parent.has_headline |= element.has_headline
         element.parent.has_main |= element.has_main
+        element.parent.has_article |= element.has_article
     return page

@@ -6,6 +6,7 @@ close in the element tree, charge for labelling them differently. The maximum fl
 in which short or doubtful blocks follow their surroundings.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.llm.batches import Batches, map_batches, slices
 from jobtrail.llm.columns import Passengers, or_empty
-from jobtrail.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, Block, Element, Page, read_page
+from jobtrail.llm.html_blocks import ARTICLE, ARTICLE_TAGS, FURNITURE, HEADINGS, Block, Element, Page, read_page
 from jobtrail.llm.min_cut import source_side
 
 # The features of a block, with the log-odds of being content that each is believed to add before training.
@@ -31,6 +32,7 @@ PRIOR = {
     "is_paragraph": 0.5,
     "is_headline": 4.0,
     "in_core": 4.5,
+    "is_copyright": -4.0,
 }
 
 # The log-odds that a page's own markup adds: inside its article, outside it, and inside its furniture.
@@ -49,6 +51,40 @@ RESOLUTION = 1000
 # Elements that hold text directly or only group it, and so are no container of an article.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 
+# How reader comments are headed in English, German, Spanish and French.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user |leave a )?(?:comments?|repl(?:y|ies)|kommentare?|comentarios?|commentaires?)"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
+
+def _comment_sections(page: Page) -> set[Element]:
+    """The elements that open with a heading such as '3 Comments'."""
+    sections, begun = set(), set()
+    for block in page.blocks:
+        element = block.element
+        heads_comments = element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
+        while element.parent and element not in begun:
+            begun.add(element)
+            is_part = element.tag not in HEADINGS and element.chars < page.elements[0].chars
+            if heads_comments and is_part and not element.has_headline:
+                sections.add(element)
+            element = element.parent
+    return sections
+
+
+def _around_title(page: Page) -> set[Element]:
+    """The elements that hold a headline with which the page's title begins."""
+    holders = set()
+    for block in page.blocks:
+        element = block.element
+        if element.tag == "h1" and page.title.startswith(block.text):
+            while element and element not in holders:
+                holders.add(element)
+                element = element.parent
+    return holders
+
 
 def _story_of_headline(page: Page, blocks: list[Block]) -> Element | None:
     """The smallest part of the page that holds the headline and a good deal more, unless that is all of it."""
@@ -63,35 +99,68 @@ def _story_of_headline(page: Page, blocks: list[Block]) -> Element | None:
 
 
 class _Layout:
-    """What surrounds each element, and the page's core: the container, or marked article, with the most prose."""
+    """What surrounds each element, and the page's core.
+
+    The core is the container, or marked article, with the most prose, and those beside it in which it goes on.
+    """
 
     def __init__(self, page: Page):
         root = page.elements[0]
+        self._page_chars, self._comments, self._around_title = root.chars, _comment_sections(page), _around_title(page)
         self.container: dict[Element, Element] = {root: root}
         self.furniture: dict[Element, Element | None] = {root: None}
         self.article: dict[Element, Element | None] = {root: None}
         for element in page.elements[1:]:
-            self._inherit(element, root.chars)
-        core = self._core_of(page)
-        self.is_marked = core.role == ARTICLE
-        self.core = {core}
+            self._inherit(element)
+        blocks = [block for block in page.blocks if not (block.is_furniture or self.furniture[block.element])]
+        core = self._core_of(page, blocks)
+        self.is_marked = self.article[core] is core
+        self.core = {core} | self._other_parts(core, blocks)
         for element in page.elements:
             if element.parent in self.core:
                 self.core.add(element)
 
-    def _inherit(self, element: Element, page_chars: int) -> None:
+    def _wraps_article(self, element: Element) -> bool:
+        """Whether what is marked as furniture holds the article, as a form or a class 'sidebar-layout' may."""
+        if element.has_main or element.tag == "header":
+            return element.has_main
+        holds_most = 2 * element.chars > self._page_chars
+        if element.has_article and (element in self._around_title or (element.tag == "form" and holds_most)):
+            return True
+        return element.has_headline and holds_most
+
+    def _inherit(self, element: Element) -> None:
         parent, outer = element.parent, self.article[element.parent]
-        # A form, or a class such as 'sidebar-layout', may wrap the whole page.
-        holds_most = element.has_headline and element.tag != "header" and 2 * element.chars > page_chars
-        is_furniture = element.role == FURNITURE and not (element.has_main or holds_most)
-        is_article = element.role == ARTICLE and not (outer and outer.tag == "article")
+        is_furniture = (element.role == FURNITURE or element in self._comments) and not self._wraps_article(element)
+        is_marked = element.role == ARTICLE or element.tag in ARTICLE_TAGS
         self.container[element] = self.container[parent] if element.tag in _TEXT_TAGS else element
         self.furniture[element] = self.furniture[parent] or (element if is_furniture else None)
-        self.article[element] = element if is_article else outer
+        self.article[element] = element if is_marked and not (outer and outer.tag == "article") else outer
+
+    def _is_like(self, part: Element, core: Element) -> bool:
+        """Whether an element stands beside the core as a further part would. Articles and cells stand alone."""
+        if (part.parent, part.tag, part.role) != (core.parent, core.tag, core.role):
+            return False
+        if core.tag not in ("div", "section") or (part.has_headline and core.has_headline):
+            return False
+        if core.role == ARTICLE and not core.has_headline:
+            return True
+        is_piece = core.tag == "section" or (not core.has_headline and core.parent.chars < self._page_chars)
+        return is_piece and part.attributes == core.attributes
+
+    def _other_parts(self, core: Element, blocks: list[Block]) -> set[Element]:
+        """The elements like the core that hold prose and no bare links, as where adverts cut an article up."""
+        is_prose: dict[Element, bool] = {}
+        for block in blocks:
+            container = self.container[block.element]
+            part = self.article[container] if self.is_marked else container
+            if part and self._is_like(part, core):
+                is_prose[part] = is_prose.get(part, True) and block.link_density < 1
+        return {part for part, wanted in is_prose.items() if wanted}
 
-    def _core_of(self, page: Page) -> Element:
+    def _core_of(self, page: Page, blocks: list[Block]) -> Element:
         """Standing under the headline speaks for a part of the page, against longer reader comments."""
-        root, blocks = page.elements[0], [block for block in page.blocks if not self.furniture[block.element]]
+        root = page.elements[0]
         prose: dict[Element, float] = defaultdict(float)
         for block in blocks:
             container, weight = self.container[block.element], len(block.text) * (1 - block.link_density)
@@ -104,11 +173,18 @@ class _Layout:
             prose[story] *= STORY_BONUS
         return max(prose, key=lambda each: (each.has_headline and each.tag == "article", prose[each]), default=root)
 
+    def is_headline(self, block: Block, title: str) -> bool:
+        """Whether a block heads the article. Inside the article's own header, a heading of any rank does."""
+        element, furniture = block.element, self.furniture[block.element]
+        if element.tag == "h1":
+            return element in self.core or title.startswith(block.text)
+        return element.tag in HEADINGS and furniture in self.core and furniture.tag == "header"
+
     def markup_odds(self, block: Block, is_headline: bool) -> float:
         """What the markup alone says about a block."""
         furniture = self.furniture[block.element]
         # An article may keep its headline in a header of its own.
-        if furniture and not (is_headline and furniture in self.core and self.is_marked):
+        if block.is_furniture or (furniture and not (is_headline and furniture in self.core and self.is_marked)):
             return IN_FURNITURE
         if not self.is_marked:
             return 0.0
@@ -120,9 +196,9 @@ def _describe(page: Page, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
     features, markup = [], []
     for block in page.blocks:
         text, tag, in_core = block.text, block.element.tag, block.element in layout.core
-        is_headline = tag == "h1" and (in_core or page.title.startswith(text))
-        words = log2(text.count(" ") + 1)
-        features.append((1, words, block.link_density, text[-1] in '.!?。"”', tag == "p", is_headline, in_core))
+        is_headline, words = layout.is_headline(block, page.title), log2(text.count(" ") + 1)
+        ends_sentence, is_copyright = text[-1] in '.!?。"”', text[0] == "©"
+        features.append((1, words, block.link_density, ends_sentence, tag == "p", is_headline, in_core, is_copyright))
         markup.append(layout.markup_odds(block, is_headline))
     return np.array(features, float).reshape(-1, len(PRIOR)), np.array(markup)
 

@@ -22,6 +22,7 @@ HEAD = f"<head><title>{TITLE} | Site</title><style>p>a{{}}</style><script>a='</p
 H1, BODY = f"<h1>{TITLE}</h1>", "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f"<li><a href='/{number}'>{prose(number, 3)}</a>" for number in range(6)) + "</ul>"
 CHATTER = "".join(f"<div><b>reader{number}</b><p>{prose(f'chat{number}', 70)}.</p></div>" for number in range(6))
+OPENING, REST = BODY.replace("</p>", "</p>|", 1).split("|")
 NOTICE = f"{prose('notice', 14)}."
 
 LAYOUTS = {
@@ -39,6 +40,21 @@ LAYOUTS = {
     "unmarked sections": f"<div>{LINKS}</div><div><div>{H1}</div>{BODY.replace('p>', 'div>')}</div><p>{NOTICE}",
     "table": f"<TABLE><TR><TD>{LINKS}<TD>{H1}{'<BR><BR>'.join(PARAGRAPHS)}<TR><TD>&copy; Site</TABLE>",
     "unclosed": f"<nav>{LINKS}</nav><article>{H1}" + "".join(f"<p><b>{text}" for text in PARAGRAPHS),
+    "flat": f"{LINKS}{H1}{BODY}<div>&copy; Site. All rights reserved.</div>",
+    "cut up by an advert": f"<main>{H1}<div class=content>{OPENING}</div><div class=ad>{NOTICE}</div>"
+    f"<div class=content>{REST}</div></main>",
+    "intro apart": f"<div class=post>{H1}<div class=post-intro>{OPENING}</div><div class=post-body>{REST}</div>"
+    f"<div class=post-more><p>{NOTICE}</p>{LINKS}</div></div>",
+    "unmarked parts": f"<div>{LINKS}</div><div>{H1}<div><div>{OPENING}</div><div>{REST}</div></div></div><p>{NOTICE}",
+    "sections": f"{LINKS}<section>{H1}{OPENING}</section><section>{REST}</section><section>{CHATTER}</section>",
+    "wrapped, beside long comments": f"<div class=layout-sidebar><article>{H1}{BODY}</article><aside>{NOTICE}</aside>"
+    f"</div><div id=comments><h1>Comments</h1><article>{CHATTER}</article></div>",
+    "article with a furniture word": f"<article class='comments-open'>{H1}{BODY}</article><div>{CHATTER}</div>",
+    "form without h1": f"<form>{LINKS}<article><h2>{TITLE}</h2>{BODY}</article></form>",
+    "lesser headline": f"<header><h1>Site</h1></header><article><header><h2>{TITLE}</h2></header>{BODY}</article>",
+    "headed comments": f"<article>{H1}{BODY}<section><div><h3>6 Comments</h3></div>{CHATTER}</section></article>",
+    "inline adverts": f"<article>{H1}<span class=ad>{NOTICE}</span>{OPENING}<ins class=adsbygoogle><div>{NOTICE}</div>"
+    f"</ins>{REST}<p style='Visibility : hidden'>{NOTICE}</article>",
 }
 
 
@@ -73,6 +89,11 @@ def test_a_doubtful_block_follows_its_neighbours():
     assert "source" not in BlockClassifier().main_text(f"<article>{BODY}{link * 3}</article>")
 
 
+def test_furniture_words_inside_the_text_cost_nothing():
+    page = f"<article>{H1}{BODY}<h2>Comments</h2><pre><span class=comment># why</span></pre>{BODY}</article>"
+    assert BlockClassifier().main_text(page) == "\n".join([ARTICLE, "Comments", "# why", *PARAGRAPHS])
+
+
 def test_text_is_decoded_and_tidied():
     page = "<article><p title='a>b'> x&amp;lt;y\n <i>&eacute;</i>t&#233; <!-- <p> --> 1 < 2<span hidden>no</span></p>"
     assert BlockClassifier().main_text(page) == "x&lt;y été 1 < 2"
