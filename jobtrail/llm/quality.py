@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from jobtrail.llm.columns import WORD, or_empty, words_of
 
 REPEAT_WINDOW = 5
 
+# A window is sorted as one number: half of its hash, and its position in this many low bits.
+_START_BITS = 32
+
 # The commonest function words of English, German, Spanish and French, a line each.
 STOP_WORDS = """
     the of and to a in is that it for was on with be as by this at are from have not or an
@@ -67,29 +70,38 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The sorted positions of those of the sorted `windows` that equal a neighbour."""
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of `items` whose `key` occurs twice or more. Sorting the items must bring equal keys together."""
 
-    def has_twin(window: Column, index: Column) -> Column:
-        return (window.words == F.get(windows, index - 1).words) | (window.words == F.get(windows, index + 1).words)
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
+        )
 
-    return F.sort_array(F.filter(windows, has_twin).start)
+    return let(F.sort_array(items), beside_a_twin)
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words in windows that occur twice. Windows are compared only if two hashes agree."""
+    """The number of words in windows that occur twice. Only windows whose hashes agree are compared by their words."""
     count = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(1), count)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
-    )
-    exact = let(let(F.sort_array(windows), _repeated_starts), _covered_words)
-    return F.when(count < 2, 0).when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(exact)
+    def spelled(tagged: Column) -> Column:
+        start = tagged.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    def covered(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
+        suspects = _with_twin(tagged, lambda each: F.shiftright(each, _START_BITS))
+        repeated = _with_twin(F.transform(suspects, spelled), lambda each: each.words)
+        exact = let(F.sort_array(repeated.start), _covered_words)
+        return F.when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(exact)
+
+    hashes = F.transform(F.sequence(F.lit(0), count - 1), lambda start: F.xxhash64(*window(start)))
+    return F.when(count < 2, 0).otherwise(let(hashes, covered))
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:

@@ -1,5 +1,6 @@
 """Quality rules against plain counting and against labelled documents."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -35,6 +36,15 @@ def test_counts_match_plain_counting(spark):
     assert Counter(rows(result, "doc_id", *quality.COUNTS)) == Counter((key, *counted(text)) for key, text in table)
 
 
+def test_repeats_are_exact_among_few_words_and_among_colliding_hashes(spark):
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices("ab", k=size)) for size in range(60)]
+    # So many different windows share half a hash about ten times.
+    texts.append(" ".join([*map(str, range(300_000)), "0 1 2 3 4"]))
+    result = quality.assess(documents(spark, list(enumerate(texts))))
+    assert rows(result, "doc_id", *quality.COUNTS) == [(key, *counted(text)) for key, text in enumerate(texts)]
+
+
 def test_each_rule_names_its_own_breach(spark):
     clean = prose("clean", 80)
     lines = [prose(number, 10) for number in range(8)]
