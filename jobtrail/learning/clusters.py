@@ -1,8 +1,8 @@
 """Grouping failed steps by how their logs end and by exit code, so that each cause is looked at once.
 
 Failures with the same exit code and words share a signature. A signature joins a more common one if their
-weighted Jaccard similarity reaches a threshold. Weighted MinHash finds the candidates, and each is compared only
-with the commonest signature of its bucket. There is no limit on words or clusters.
+weighted Jaccard similarity reaches a threshold. Weighted MinHash finds the candidates, and each is compared with
+the signatures of its buckets, commonest first, until one is similar. There is no limit on words or clusters.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from jobtrail.functions.text import or_empty, severity, wording
 from jobtrail.operators.events import distinct_lines, latest_statuses
 from jobtrail.scratch import materialize
 from jobtrail.skew.keyed import STEP, first_per_key, grand_total, having_key, skew_join, top_per_key
+from jobtrail.skew.ordered import numbered
 
 TAIL_LINES = 3
 MIN_SIMILARITY = 0.5
@@ -21,6 +22,9 @@ LABEL_TERMS = 5
 # Buckets per signature, of two samples each. Signatures that are half alike share one 99 times in 100.
 BANDS = 16
 
+# Each pass reaches this many times as far down a bucket as the one before. That shapes the work, never the result.
+LEADER_GROWTH = 4
+
 
 def describe_failures(status_events: DataFrame, log_events: DataFrame, tail_lines: int = TAIL_LINES) -> DataFrame:
     """Per failed step: its exit code, its `telling_line` and its `terms`.
@@ -58,23 +62,45 @@ def _signatures(failures: DataFrame) -> DataFrame:
     return skew_join(uses, weights, ["term"]).groupBy("signature", "exit_code", "count").agg(listed)
 
 
-def _parents(signatures: DataFrame, min_similarity: float) -> DataFrame:
-    """Each signature with the commonest similar leader of its buckets, or else itself, as its `cluster`."""
+def _members(signatures: DataFrame) -> DataFrame:
+    """Each signature in each of its buckets, with its place `pos` there. The commonest has the least `rarity`."""
     # The term whose exponential clock rings first is drawn in proportion to its weight.
     clock = "-ln((shiftrightunsigned(xxhash64(w.term, band, {}), 12) + 0.5D) / pow(2, 52)) / w.weight".format
     draws = (f"array_min(transform(weights, w -> struct({clock(n)}, w.term AS term))).term" for n in range(2))
     samples = ", ".join(draws)
     bucket = F.expr(f"explode(transform(sequence(1, {BANDS}), band -> xxhash64(band, exit_code, {samples})))")
-    members = signatures.withColumn("bucket", bucket)
-    leader = F.struct("signature", "count", "weights").alias("leader")
-    leaders = first_per_key(members, ["bucket"], F.desc("count"), "signature").select("bucket", leader)
-    total = "aggregate({}(weights, leader.weights), 0D, (sum, w) -> sum + w.weight)".format
-    similar = skew_join(members, leaders, ["bucket"]).where(
-        F.expr(total("array_intersect")) >= min_similarity * F.expr(total("array_union"))
-    )
-    chosen = first_per_key(similar, ["signature"], F.desc("leader.count"), "leader.signature")
-    cluster = F.coalesce("leader.signature", "signature").alias("cluster")
-    return signatures.join(chosen, "signature", "left").select("signature", cluster)
+    members = signatures.select(bucket.alias("bucket"), (-F.col("count")).alias("rarity"), "signature")
+    return numbered(materialize(members), ["bucket"], ["rarity", "signature"])
+
+
+def _similar(pairs: DataFrame, signatures: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct (signature, leader) pairs whose weighted Jaccard similarity is high enough."""
+    weights = signatures.select("signature", "weights")
+    pairs = pairs.select("signature", "leader").distinct().withColumn("other", F.col("leader.signature"))
+    pairs = skew_join(skew_join(pairs, weights, ["signature"]), weights.toDF("other", "other_weights"), ["other"])
+    total = "aggregate({}(weights, other_weights), 0D, (sum, w) -> sum + w.weight)".format
+    is_similar = F.expr(total("array_intersect")) >= min_similarity * F.expr(total("array_union"))
+    return pairs.where(is_similar).select("signature", "leader")
+
+
+def _parents(signatures: DataFrame, min_similarity: float) -> DataFrame:
+    """Each signature with the commonest similar one of its buckets, or else itself, as its `cluster`.
+
+    A bucket's members lead it in turn. A member waits only while a leader to come could beat the best that it has
+    found, so a crowd of similar signatures is settled by its first one.
+    """
+    members, standing = materialize(_members(signatures)), F.struct("rarity", "signature")
+    best, waiting = members.select("signature", standing.alias("leader")).distinct(), members.where("pos > 1")
+    tried, reach = 0, 1
+    while not waiting.isEmpty():
+        leaders = members.where(F.col("pos").between(tried + 1, reach)).select("bucket", standing.alias("leader"))
+        pairs = skew_join(waiting, leaders, ["bucket"]).where(F.col("leader") < standing)
+        found = best.unionByName(_similar(pairs, signatures, min_similarity))
+        best = materialize(first_per_key(found, ["signature"], "leader"))
+        upcoming = members.where(F.col("pos") == reach + 1).select("bucket", standing.alias("upcoming"))
+        hopeful = skew_join(waiting, upcoming, ["bucket"]).join(best, "signature").where("upcoming < leader")
+        waiting, tried, reach = materialize(hopeful.select(*members.columns)), reach, reach * LEADER_GROWTH
+    return best.select("signature", F.col("leader.signature").alias("cluster"))
 
 
 def _roots(parents: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models against simple baselines on held-out data, and on small made-up logs with known structure."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ from jobtrail.learning import anomalies, clusters, templates
 from jobtrail.model import ERRORED, LOGS, STARTED, STATUS
 from jobtrail.plans import models, sql
 from tests.landing import entry, log, report
-from tests.support import rows, run_sql, sample_folder
+from tests.support import frame, rows, run_sql, sample_folder
 
 CUT = "2026-04-01"
 
@@ -139,6 +140,21 @@ def test_each_of_many_causes_has_its_own_cluster_however_rare(landing):
     assert all(set(causes[cause_of[int(job)]].split()) <= set(label.split()) for job, _, label in found)
 
 
+def test_recurring_names_do_not_keep_the_rest_of_a_hot_message_apart(spark):
+    dice = Random(4)
+    recurring, one_off = ([made_up_word(dice) for _ in range(size)] for size in (50, 500))
+    endings = [("recurring", f"could not open input file {name}") for name in recurring * 10]
+    endings += [("one-off", f"could not open input file {name}") for name in one_off]
+    endings += [("other", "out of memory")] * 100
+    failures = frame(
+        spark,
+        [(str(job), "plugin", 1, kind, sorted(text.split())) for job, (kind, text) in enumerate(endings)],
+        "job_id string, job_type string, exit_code int, telling_line string, terms array<string>",
+    )
+    examples = rows(clusters.cluster_failures(failures).where("is_example"), "telling_line", "cluster_size")
+    assert Counter(examples) == {("one-off", 500): 1, ("other", 100): 1, ("recurring", 10): 50}
+
+
 def test_planted_anomalies_stand_out_for_the_right_reason(landing):
     logs = {f"usual{n}": [(f"step {i} done", i) for i in range(9 + n % 3)] for n in range(30)}
     logs["volume"] = [(f"step {i} done", i / 20) for i in range(200)]
