@@ -44,13 +44,11 @@ def start(
         # The query's id lives in its checkpoint, so a fresh checkpoint cannot reuse old labels.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            # The session of a query with state has adaptive execution switched off. Reading its batch
-            # back in the store's session restores the handling of skew, and runs the state update once.
-            rows = materialize(batch, store.spark) if output_mode == "update" else batch.persist()
-            try:
-                process(store.for_batch(f"{name}-{query_id[:8]}-{number}"), **_separated(rows, list(sources)))
-            finally:
-                rows.unpersist()
+            # A cached batch is read in whole, uncompressed partitions, whereas files are split by size and pruned
+            # by column. Reading them in the store's session also restores the adaptive handling of skew, which
+            # is switched off for a query with state, and runs the state update once.
+            rows = materialize(batch, store.spark)
+            process(store.for_batch(f"{name}-{query_id[:8]}-{number}"), **_separated(rows, list(sources)))
 
     writer = merged.writeStream.foreachBatch(run_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

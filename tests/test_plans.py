@@ -5,7 +5,7 @@ import re
 import pytest
 
 from jobtrail.cli import ready_made_queries
-from jobtrail.model import STATUS
+from jobtrail.model import LOGS, STATUS
 from jobtrail.operators.subscriptions import first_live_copies
 from jobtrail.plans import logs, runtimes, streams
 from jobtrail.skew import intervals, keyed
@@ -70,6 +70,19 @@ def test_micro_batches_are_processed_with_adaptive_execution(tangle, store, mode
     assert [plan.splitlines()[1].split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
 
 
+def test_a_micro_batch_is_read_back_from_files_by_column(tangle, store):
+    plans = []
+
+    def process(store, statuses, lines):
+        plans.append(physical_plan(statuses.select("entry_id")))
+
+    sources = {"statuses": tangle.data.entry_stream(STATUS), "lines": tangle.data.entry_stream(LOGS)}
+    runner.finish(runner.start(store, "probe", process, **sources))
+    (plan,) = plans
+    assert "InMemoryTableScan" not in plan
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<statuses:struct<entry_id:bigint>>"]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark):
     folder = sample_folder("sf0.001")
     assert "EqualTo(namespace,default)" in physical_plan(runtimes.k8s_job_statuses(spark, folder))
