@@ -69,10 +69,15 @@ def positions(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*SHARD).agg(F.max("entry_id").alias("position"))
 
 
+def with_positions(entries: DataFrame, pinned: DataFrame) -> DataFrame:
+    """Add the `position` of each entry's shard, or null. There is one per shard, so the entries stay where they are."""
+    return entries.join(F.broadcast(pinned), SHARD, "left")
+
+
 def after_positions(entries: DataFrame, pinned: DataFrame) -> DataFrame:
     """The entries strictly after their shard's `position`; all entries of a shard that has none."""
     position = F.col("position")
-    return skew_join(entries, pinned, SHARD, "left").where(position.isNull() | (F.col("entry_id") > position))
+    return with_positions(entries, pinned).where(position.isNull() | (F.col("entry_id") > position))
 
 
 def cap_of(caps: Mapping[str, int]) -> Column:

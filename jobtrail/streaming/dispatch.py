@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.model import EVENT_TYPES
 from jobtrail.operators.serving import calls_to
-from jobtrail.operators.shards import SHARD, across_streams, after_positions, positions
+from jobtrail.operators.shards import SHARD, across_streams, after_positions, positions, with_positions
 from jobtrail.operators.subscriptions import SUBSCRIPTION_ENDPOINTS, live_events
 from jobtrail.scratch import materialize
-from jobtrail.skew.keyed import skew_join
 from jobtrail.sources.payloads import is_valid, parse_entries
 from jobtrail.sources.tables import KeyedTable, Table
 from jobtrail.sources.telemetry import Telemetry
@@ -79,8 +78,8 @@ def tail(telemetry: Telemetry, store: Warehouse, every: str | None = None) -> St
     """Copy every entry after the pinned positions to `tailed_entries`."""
 
     def take(store: Warehouse, entries: DataFrame) -> None:
-        pinned = pinned_positions(store, TAIL).read().withColumnRenamed("position", "start_after")
-        tailed_entries(store).append(skew_join(entries, pinned, SHARD, "left"))
+        placed = with_positions(entries, pinned_positions(store, TAIL).read())
+        tailed_entries(store).append(placed.withColumnRenamed("position", "start_after"))
 
     return _follow(telemetry, store, TAIL, take, every)
 
