@@ -211,9 +211,15 @@ def log_triggers(pods: DataFrame) -> DataFrame:
     return first_per_key(started, ["name", "life"], "seq")
 
 
+def started_pods(pods: DataFrame) -> DataFrame:
+    """The rows that show a pod as started, with only the columns that `identities` needs."""
+    started = pods.where(_has_started())
+    return started.select("uid", "seq", "watch_type", "name", "labels", "owners", "container_statuses")
+
+
 def identities(pods: DataFrame) -> DataFrame:
     """The log owner, job and step of every pod that has started, by `uid`."""
-    described = pods.where(_has_started()).select(
+    described = started_pods(pods).select(
         "uid", "seq", _log_owner().alias("container_name"), *naming.job_and_step(_log_owner(), F.col("labels"))
     )
     return first_per_key(described, ["uid"], "seq").drop("seq")

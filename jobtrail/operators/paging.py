@@ -61,6 +61,13 @@ def _descend(blocks: DataFrame, ranked: DataFrame, bits: int, fan_bits: int) ->
     return placed.where(_is_needed(visible)).select(*blocks.columns)
 
 
+def _in_sight(lines: DataFrame, calls: DataFrame) -> DataFrame:
+    """The lines of the jobs that were called for, but for those known to have come after all of their job's calls."""
+    last_reads = calls.groupBy("job_id").agg(F.expr("if(every(read_at IS NOT NULL), max(read_at), NULL) AS last_read"))
+    is_too_late = (F.col("added_at") > F.col("last_read")).eqNullSafe(True)
+    return skew_join(lines, last_reads, ["job_id"]).where(~is_too_late).drop("last_read")
+
+
 def newest_lines(calls: DataFrame, lines: DataFrame, leaf_bits: int = LEAF_BITS, fan_bits: int = FAN_BITS) -> DataFrame:
     """For each call, `take` lines of its job after skipping the `skip` newest.
 
@@ -70,7 +77,7 @@ def newest_lines(calls: DataFrame, lines: DataFrame, leaf_bits: int = LEAF_BITS,
     line's columns. An empty page is one row with `pos` 0 and nulls for the line.
     """
     details = [name for name in lines.columns if name != "job_id"]
-    asked_for = materialize(having_key(lines, calls, ["job_id"]))
+    asked_for = materialize(_in_sight(lines, calls))
     newest_first = numbered(asked_for, ["job_id"], ["event_time", "entry_id"], "rank", descending=True)
     ranked = materialize(newest_first.withColumn("rank", F.col("rank") - 1))
     sizes = ranked.groupBy("job_id").agg(F.count("*").alias("size"))

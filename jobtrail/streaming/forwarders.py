@@ -112,8 +112,8 @@ class KubernetesFeeds:
         return sent
 
     def descriptions(self) -> DataFrame:
-        """The stream that `log_sources` works on."""
-        return self._watched("k8s_pod_events")
+        """The stream that `log_sources` works on. Every batch is stored once, so it holds no more than that needs."""
+        return kubernetes.started_pods(self._watched("k8s_pod_events"))
 
     def log_sources(self, descriptions: DataFrame) -> DataFrame:
         """The job and step behind each `source_id`, from the first row that shows its pod as started."""

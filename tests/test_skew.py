@@ -94,6 +94,25 @@ def test_points_meet_the_intervals_that_hold_them(spark):
     assert rows(covered) == sorted((*point, n) for point, n in least.items())
 
 
+def test_lines_that_come_after_every_call_are_not_ranked(spark, monkeypatch):
+    ranked = []
+
+    def counting(lines, *arguments, **options):
+        ranked.append(lines.count())
+        return ordered.numbered(lines, *arguments, **options)
+
+    monkeypatch.setattr(paging, "numbered", counting)
+    calls = [(1, "a", at(1), 0, 5), (2, "a", at(2), 0, 1), (3, "b", at(-1), 0, 5)]
+    lines = [(job, at(n), at(n), first + n) for job, first in (("a", 0), ("b", 100)) for n in range(100)]
+    result = paging.newest_lines(
+        frame(spark, calls, "call_id bigint, job_id string, read_at timestamp, skip int, take int"),
+        frame(spark, lines, "job_id string, added_at timestamp, event_time timestamp, entry_id bigint"),
+    )
+    expected = [(1, 1, 2, 0), (1, 2, 2, 1), (2, 1, 3, 2), (3, 0, 0, None)]
+    assert rows(result, "call_id", "pos", "total", "entry_id") == expected
+    assert ranked == [3]
+
+
 def test_pages_through_several_levels_of_blocks(spark):
     dice = Random(4)
     lines = [(dice.choice("hhhhhhhab"), at(dice.randrange(50)), at(dice.randrange(50)), n) for n in range(150)]
