log_outage_recovery: stop rereading the batch at every write attempt

Symptom: Consuming 1.2 million log entries through an outage read 98.8 million rows.
Evidence: Each of 45 write attempts picked its days by an expression that Parquet cannot filter on, so its scans went through nearly the whole batch.
Fix: The batch stores each entry's day of arrival, so an attempt skips the pages of other days, and an outage once found is followed day by day instead of being searched for again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1067 -> 996 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 16.42 -> 4.16 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 5098 -> 4260 s, shuffle 39.77 -> 41.54 GB, spill 0.00 -> 0.00 GB, read 104.26 -> 30.69 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1104 -> 846 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 16.42 -> 4.16 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -61,7 +61,13 @@ def _unwritten_days(write: Callable[[Sequence[date]], None], days: Sequence[date
         write(days)
     except (OSError, Py4JJavaError, PySparkException) as error:
         if len(days) > 1:
-            return _unwritten_days(write, days[: len(days) // 2]) + _unwritten_days(write, days[len(days) // 2 :])
+            tried = len(days) // 2
+            failed = _unwritten_days(write, days[:tried])
+            # An outage tends to last, so follow it day by day instead of halving down to each of its days.
+            while tried < len(days) - 1 and days[tried - 1] in failed:
+                failed += _unwritten_days(write, [days[tried]])
+                tried += 1
+            return failed + _unwritten_days(write, days[tried:])
         _log.warning("the log entries of %s stay pending: %s", days[0], error)
         return list(days)
     return []
@@ -78,18 +84,20 @@ def consume_logs_through_outages(
     A failing batch that spans several days of arrival is halved down to single days, so that an outage within
     a long backlog holds back only its own days.
     """
-    day = utc_day("added_at")
+    day = F.col("added_on")
 
     def process(store: Warehouse, log_events: DataFrame) -> None:
         def write_days(days: Sequence[date]) -> None:
             part = store.for_batch(f"{store.batch}-{days[0]}-{days[-1]}")
-            write(part, log_events.where(day.between(days[0], days[-1])))
+            write(part, log_events.where(day.between(days[0], days[-1])).drop("added_on"))
 
         if days := sorted(log_events.agg(F.collect_set(day)).first()[0]):
             if failed := _unwritten_days(write_days, days):
                 store.pending(LOGS).upsert(newly_pending(log_events.where(day.isin(failed)), LOGS, "log_consumer"))
 
-    return runner.start(store, "log_consumer", process, every, log_events=decode_events(entries, LOGS))
+    # Entries land in order of arrival, so with the day stored in the batch an attempt skips the pages of other days.
+    dated = decode_events(entries, LOGS).withColumn("added_on", utc_day("added_at"))
+    return runner.start(store, "log_consumer", process, every, log_events=dated)
 
 
 def flush_reports(store: Warehouse) -> Table:
