@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtrail.llm import language_model
+from jobtrail.llm.census import measure, thaw
 from jobtrail.llm.ngrams import OCTAVES, mixture_weights
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, words
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def chain_text(seed, size):
@@ -67,6 +68,31 @@ def test_scores_match_dictionary_counts_and_beat_unigrams(spark):
         assert sum(shares) == pytest.approx(1)
 
 
+def test_only_the_deleted_fold_is_sent_what_sets_the_weights(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(language_model, "_learn_weights", lambda held_out, *_: plans.append(physical_plan(held_out)))
+    model = language_model.fit(documents(spark, [(key, chain_text(key, 20)) for key in range(60)]), F.lit(True), 2)
+    assert plans[0].count(f"EqualTo(kind,{language_model.DELETED})") == 3
+    blocks = model.counted_blocks.toArrow()
+    told = [len(measure(thaw(totals), "deleted")) > 0 for totals in blocks["order2"]]
+    assert told == [kind == language_model.DELETED for kind in blocks["kind"].to_pylist()]
+    assert any(told) and not all(told)
+
+
+def test_words_that_many_blocks_and_folds_share_count_once(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(language_model, "_learn_weights", lambda _, order, *given: sizes.extend(given))
+    texts = [*ODD_TEXTS, None, "", *(f"all w{key % 7} own{key} all" for key in range(80))]
+    table = [*enumerate(texts), *enumerate(texts[:30]), (None, "no id")]
+    docs, learn_from = documents(spark, table).repartition(5), F.col("doc_id") % 5 != 1
+    model = language_model.fit(docs, learn_from, order=1, folds=3)
+    training = docs.where(learn_from)
+    folds = training, training.where("pmod(xxhash64(doc_id), 3) != 0")
+    counted, retained = (Counted(text for (text,) in rows(each, "text")) for each in folds)
+    assert (model.train_tokens, model.vocabulary) == (counted.contexts[()], len(counted.vocabulary))
+    assert sizes == [retained.contexts[()], len(counted.vocabulary)]
+
+
 def test_expectation_maximisation_recovers_a_mixture():
     parts = np.array([[0.25, 0.25, 0.25, 0.25], [0.7, 0.3, 0, 0], [0, 0.1, 0.9, 0]])
     weights = mixture_weights(np.full(3, 1 / 3), parts, 10**6 * np.array([0.2, 0.5, 0.3]) @ parts)
