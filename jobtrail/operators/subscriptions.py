@@ -76,7 +76,8 @@ def first_live_copies(subscriptions: DataFrame, events: DataFrame) -> DataFrame:
     previous = latest(F.unix_micros("added_at")).before
     copies = materialize(running(events, [*_FEED, "event_id"], ["added_at", "entry_id"], previous=previous))
     opened, added = F.unix_micros("opened_at"), F.unix_micros("added_at")
-    resent = join_within(_open_periods(subscriptions), copies, _FEED, opened, F.col("previous"), added - 1)
+    later_copies = materialize(copies.where("previous IS NOT NULL"))
+    resent = join_within(_open_periods(subscriptions), later_copies, _FEED, opened, F.col("previous"), added - 1)
     resent = resent.where(added <= _closed_us()).drop("opened_at", "closed_at")
     return live_events(subscriptions, copies.where("previous IS NULL")).unionByName(resent).drop("previous")
 
@@ -142,6 +143,17 @@ def _arrivals(subscriptions: DataFrame, streams: Mapping[str, DataFrame]) -> Dat
     return firsts.select("call_id", *place, "event_type", "entry_id", "event_id")
 
 
+def _without_overlap(replayed: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All replayed rows, and the `_arrivals` with other ids. A full join gives both from one pass over each."""
+    is_replayed = F.col("replayed.section").isNotNull()
+
+    def either(name: str) -> Column:
+        return F.when(is_replayed, F.col(f"replayed.{name}")).otherwise(F.col(f"live.{name}")).alias(name)
+
+    both = replayed.alias("replayed").join(arrived.alias("live"), _SENT, "full")
+    return both.select(*_SENT, *map(either, ("section", "turn", "event_type", "entry_id")))
+
+
 def _rendered(sent: DataFrame, streams: Mapping[str, DataFrame], render: Renderer) -> DataFrame:
     """Number each call's ids in order, and only then attach what is shown of the events."""
 
@@ -167,7 +179,7 @@ def timelines(
 
     The 'replay' phase has the latest step statuses, the workflow history and the last log lines as
     of `read_at`. The 'live' phase follows. A subscriber is registered before its history is read, so
-    the two overlap; live events whose id the subscriber already has are left out.
+    the two overlap; live events whose id the subscriber already has are left out. Each stream is read once.
     """
 
     def calls_for(event_type: str) -> DataFrame:
@@ -179,15 +191,14 @@ def timelines(
         return materialize(events if event_type == WORKFLOW else having_key(events, calls_for(event_type), ["job_id"]))
 
     def history(event_type: str) -> DataFrame:
-        return materialize(_replay(calls_for(event_type), event_type, stored[event_type], replay_lines))
+        return _replay(calls_for(event_type), event_type, stored[event_type], replay_lines)
 
     spark = subscriptions.sparkSession
     stored = dict(zip(streams, for_each(spark, asked_for, streams)))
     arrived, *histories = concurrently(
         spark, lambda: _arrivals(subscriptions, stored), *(partial(history, each) for each in streams)
     )
-    replayed = union_all(histories)
-    return _rendered(replayed.unionByName(arrived.join(replayed, _SENT, "left_anti")), stored, render)
+    return _rendered(_without_overlap(union_all(histories), arrived), stored, render)
 
 
 def continued_timelines(

@@ -46,7 +46,7 @@ class DockerFeeds:
         observations = materialize(union_all(in_step(store, new_rows, overdue)))
         sent, remembered = docker.status_changes(observations, memory.lookup(observations))
         first_snapshots = first_per_key(new_rows["snapshots"], key, "seq")
-        new_launches = launches.absent(first_snapshots.select(*key, "image", "cmd"), key)
+        new_launches = materialize(launches.absent(first_snapshots.select(*key, "image", "cmd"), key))
         held, *_ = concurrently(
             store.spark,
             lambda: Held(store, "docker_events", materialize(sent.select(*_EVENT, *key, "cause"))),
@@ -102,7 +102,7 @@ class KubernetesFeeds:
         all_versions = versions.unionByName(exited_pods.lookup(pod_names.lookup(jobs, ["job_name"])))
         known = memory.lookup(union_all([jobs, failures]))
         sent, remembered = kubernetes.status_changes(jobs, failures, all_versions, known)
-        last_versions = last_per_key(versions, ["pod_name"], "seq")
+        last_versions = materialize(last_per_key(versions, ["pod_name"], "seq"))
         concurrently(
             store.spark,
             lambda: memory.upsert(remembered, delete_if=F.col("status") == ""),
@@ -161,7 +161,7 @@ def forward_statuses(
 
         sent_ids = store.table("forwarder/sent_ids", "source string, event_id string", lookup_by="event_id")
         firsts = materialize(first_per_key(union_all(for_each(store.spark, events_of, feeds)), identity, "seq", "part"))
-        unsent = materialize(sent_ids.absent(firsts, identity))
+        unsent = materialize(sent_ids.absent(firsts, identity)) if sent_ids.version() else firsts
         concurrently(store.spark, lambda: store.stream(STATUS).publish(unsent, order), lambda: sent_ids.append(unsent))
 
     streams = {name: rows for each in sources.values() for name, rows in each.items()}

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,18 +10,31 @@ from jobtrail.scratch import materialize, scratch_scope
 from jobtrail.skew.keyed import union_all
 from jobtrail.sources.warehouse import Warehouse
 
+_SOURCE = "_source"
+
 
 def _merged(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Several streams as one, with a struct column for each, so that they advance in step."""
     if len(sources) == 1:
         return next(iter(sources.values()))
-    return union_all(rows.select(F.struct("*").alias(source)) for source, rows in sources.items())
+    return union_all(
+        rows.select(F.struct("*").alias(source), F.lit(source).alias(_SOURCE)) for source, rows in sources.items()
+    )
+
+
+def _stored(batch: DataFrame, sources: Sequence[str], spark: SparkSession) -> DataFrame:
+    """A batch as files, with a folder for each source, so that reading one source passes over the others."""
+    if len(sources) == 1:
+        return materialize(batch, spark)
+    # A task reads a single source and need not sort its rows into folders. The batch's session is the query's own.
+    batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(sources))
+    return materialize(batch, spark, partition_by=_SOURCE)
 
 
 def _separated(batch: DataFrame, sources: Sequence[str]) -> dict[str, DataFrame]:
     if len(sources) == 1:
         return {sources[0]: batch}
-    return {source: batch.where(batch[source].isNotNull()).select(f"{source}.*") for source in sources}
+    return {source: batch.where(F.col(_SOURCE) == source).select(f"{source}.*") for source in sources}
 
 
 def start(
@@ -47,7 +60,7 @@ def start(
             # A cached batch is read in whole, uncompressed partitions, whereas files are split by size and pruned
             # by column. Reading them in the store's session also restores the adaptive handling of skew, which
             # is switched off for a query with state, and runs the state update once.
-            rows = materialize(batch, store.spark)
+            rows = _stored(batch, list(sources), store.spark)
             process(store.for_batch(f"{name}-{query_id[:8]}-{number}"), **_separated(rows, list(sources)))
 
     writer = merged.writeStream.foreachBatch(run_batch).outputMode(output_mode)

@@ -60,12 +60,22 @@ def _published_events(store: Warehouse) -> DataFrame:
     return events.withColumns(place).select(*StructType.fromDDL(_EVENT).names)
 
 
-def _by_type(events: DataFrame) -> dict[str, DataFrame]:
-    """Each stream's events, with an `entry_id` that rises with their place. Two runtimes merge by arrival."""
+def _placed(events: DataFrame) -> DataFrame:
+    """Events with an `entry_id` that rises with their place in their stream. Two runtimes merge by arrival.
+
+    The ids differ from one read to the next, so read the result only once.
+    """
     order = [F.when(F.col("source").isNotNull(), F.col("added_at")), "source", "seq", "part"]
     ordered = events.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ordered.withColumn("entry_id", F.monotonically_increasing_id()))
-    return {each: placed.where(F.col("event_type") == each) for each in EVENT_TYPES}
+    return ordered.withColumn("entry_id", F.monotonically_increasing_id())
+
+
+def _by_type(events: DataFrame) -> dict[str, DataFrame]:
+    return {each: events.where(F.col("event_type") == each) for each in EVENT_TYPES}
+
+
+def _whole_timelines(calls: DataFrame, events: DataFrame) -> DataFrame:
+    return timelines(calls, {each: _placed(rows) for each, rows in _by_type(events).items()}, headline)
 
 
 def _serve_batch(store: Warehouse, calls: DataFrame, events: DataFrame) -> None:
@@ -73,7 +83,7 @@ def _serve_batch(store: Warehouse, calls: DataFrame, events: DataFrame) -> None:
     known = store.table("subscribers/subscriptions", _CALL, lookup_by="job_id")
     history = store.table("subscribers/history", _EVENT, lookup_by="job_id")
     if not (known.version() or history.version()):
-        deliveries.upsert(timelines(calls, _by_type(events), headline))
+        deliveries.upsert(_whole_timelines(calls, events))
     else:
         news = events.groupBy("job_id").agg(F.min("added_at").alias("news_from"))
         touched = skew_join(known.lookup(events, _JOB), news, _JOB)
@@ -82,8 +92,8 @@ def _serve_batch(store: Warehouse, calls: DataFrame, events: DataFrame) -> None:
         is_late = F.col("news_from") <= F.greatest("read_at", "reached")
         touched = materialize(touched.join(reached, "call_id", "left").select(*calls.columns, is_late.alias("late")))
         redone = calls.unionByName(touched.where("late").drop("late"))
-        whole = timelines(redone, _by_type(events.unionByName(history.lookup(redone, _JOB))), headline)
-        further = continued_timelines(touched.where("NOT late"), _by_type(events), headline, sent)
+        whole = _whole_timelines(redone, events.unionByName(materialize(history.lookup(redone, _JOB))))
+        further = continued_timelines(touched.where("NOT late"), _by_type(materialize(_placed(events))), headline, sent)
         deliveries.revise(having_key(sent, redone, ["call_id"]), whole.unionByName(further))
     concurrently(store.spark, lambda: known.append(calls), lambda: history.append(events))
 

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from jobtrail.cli import ready_made_queries
-from jobtrail.model import LOGS, STATUS
+from jobtrail.model import EVENT_TYPES, LOGS, STATUS, WORKFLOW
 from jobtrail.operators.subscriptions import first_live_copies
 from jobtrail.plans import logs, runtimes, streams
 from jobtrail.skew import intervals, keyed
 from jobtrail.streaming import runner
+from tests.landing import entry
 from tests.support import physical_plan, rows, sample_folder
 
 
@@ -83,6 +84,22 @@ def test_a_micro_batch_is_read_back_from_files_by_column(tangle, store):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<statuses:struct<entry_id:bigint>>"]
 
 
+def test_reading_one_source_of_a_micro_batch_passes_over_the_others(landing, store):
+    seen = {}
+
+    def process(store, **batch):
+        for source, entries in batch.items():
+            found = len(entries.collect())
+            scan = entries._jdf.queryExecution().executedPlan().collectLeaves().head()
+            seen[source] = found, scan.metrics().apply("numOutputRows").value()
+
+    landing.land(status_stream=[entry(1, None), entry(1, None), {}], log_stream=[entry(n, None) for n in range(50)])
+    sources = {each: landing.data.entry_stream(each) for each in EVENT_TYPES}
+    runner.finish(runner.start(store, "probe", process, **sources))
+    assert seen == {STATUS: (3, 3), LOGS: (50, 50), WORKFLOW: (0, 0)}
+    assert store.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_filters_and_column_choices_reach_the_scan(spark):
     folder = sample_folder("sf0.001")
     assert "EqualTo(namespace,default)" in physical_plan(runtimes.k8s_job_statuses(spark, folder))
